@@ -1,0 +1,72 @@
+"""From the collections of a document to child rows.
+
+A *set* is what one document offers to one parent: a row with the parent's key and an array of
+`members`. Sets are chosen and de-duplicated whole, and only the winners are unnested and typed.
+"""
+
+from pyspark.sql import DataFrame
+
+from quayhouse.model import records
+from quayhouse.model.fields import Record
+from quayhouse.model.sequences import row_key
+from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS, Table
+from quayhouse.operators.merges import Changes
+from quayhouse.operators.picking import last_per
+from quayhouse.plans.batch import Batch
+
+_CARRIED = (*LOAD_ORDER, "family AS doc_source", "document_key", "keys", *records.CHILD_CONTEXT.names)
+
+_PARENT_KIND = "CASE WHEN invoice_key IS NOT NULL THEN 2 WHEN sub_shipment_key IS NOT NULL THEN 1 ELSE 0 END"
+
+
+def sets_of(documents: DataFrame, members: str, *more: str, **parents: str) -> DataFrame:
+    """A set per row of `documents`, under the parent keys given as SQL. The others are null."""
+    parent_keys = (f"{parents.get(name, 'CAST(NULL AS BIGINT)')} AS {name}" for name in PARENT_KEYS)
+    return documents.selectExpr(*_CARRIED, *parent_keys, f"{members} AS members", *more)
+
+
+def by_family(for_invoice: str, for_shipment: str) -> str:
+    return f"if(family = 'AR', {for_invoice}, {for_shipment})"
+
+
+def own_sets(batch: Batch, members: str, *more: str, offered: str | None = None) -> DataFrame:
+    """What invoice documents offer to their invoice, and shipment documents to their shipment.
+
+    Unless `offered` says otherwise, a document without members offers nothing and so removes nothing.
+    """
+    has_parent = "(family = 'CSL' OR invoice_key IS NOT NULL)"
+    documents = batch.documents.rows.where(f"{has_parent} AND {offered or f'size({members}) > 0'}")
+    return sets_of(documents, members, *more, invoice_key="invoice_key", shipment_key=by_family("NULL", "shipment_key"))
+
+
+def embedded_sets(batch: Batch, members: str, *more: str) -> DataFrame:
+    """What invoice documents offer to the shipment that they embed."""
+    documents = batch.documents.rows.where(f"family = 'AR' AND shipment_key IS NOT NULL AND size({members}) > 0")
+    return sets_of(documents, members, *more, shipment_key="shipment_key")
+
+
+def latest(sets: DataFrame) -> DataFrame:
+    """The last set that each parent is offered by each family."""
+    return last_per(sets, ["shipment_key", "invoice_key", "doc_source"], LOAD_ORDER)
+
+
+def replaced_by(batch: Batch, table: Table, sets: DataFrame) -> Changes:
+    """Remove the stored rows of each parent and family that is offered a set."""
+    if not batch.stored.has(table):
+        return Changes()
+    return Changes(removed=batch.stored_under(table, sets.select(*table.parents, "doc_source")))
+
+
+def shred(sets: DataFrame, table: Table, record: Record, *more: str) -> DataFrame:
+    """One typed row per member, with its key, its parent, its position and its document's context."""
+    context = (name for name in records.CHILD_CONTEXT.names if name not in record.names)
+    return sets.selectExpr("* EXCEPT (members)", "posexplode(members) AS (place, member)").selectExpr(
+        f"{row_key('member._no', _PARENT_KIND)} AS {table.key[0]}",
+        *table.parents,
+        *LOAD_ORDER,
+        "doc_source",
+        "place + 1 AS position",
+        *context,
+        *record.columns("member"),
+        *more,
+    )

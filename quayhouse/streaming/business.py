@@ -1,0 +1,198 @@
+"""Live business figures: shipment progress, open balances, and invoices that wait for their shipment.
+
+The state of each is a table in the warehouse. A micro-batch reads and rewrites only the rows of the
+invoices and shipments that it brings.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from quayhouse.functions import dates
+from quayhouse.functions.totals import total
+from quayhouse.functions.values import clean
+from quayhouse.model import layout, records, tables
+from quayhouse.model.fields import BIGINT, INT, STRING, derived
+from quayhouse.model.tables import LOAD_ORDER, Table
+from quayhouse.operators.intervals import events_within
+from quayhouse.operators.joins import look_up, union_all
+from quayhouse.operators.merges import Changes
+from quayhouse.operators.picking import last_per
+from quayhouse.scratch import materialize_counted, work_folder
+from quayhouse.sources.documents import read_documents
+from quayhouse.sources.inbox import Selection, inbox_of, spread
+from quayhouse.sources.xml_reader import Each
+from quayhouse.streaming.runner import StreamJob, replay
+from quayhouse.warehouse import views
+from quayhouse.warehouse.setup import empty_warehouse, working_copy
+from quayhouse.warehouse.store import Run
+
+SHIPMENT_STATUS = Table(
+    "shipment_status",
+    derived(STRING, "shipment_ref", *LOAD_ORDER),
+    derived(INT, "milestones", "reached"),
+    derived(STRING, "last_event"),
+    derived(INT, "last_date_key"),
+    derived(STRING, "next_event"),
+)
+
+OPEN_AMOUNTS = Table(
+    "open_amounts",
+    derived(STRING, "invoice_number", *LOAD_ORDER, "company_code", "currency_code"),
+    derived(DecimalType(18, 4), "open_amount"),
+)
+
+OPEN_BALANCES = Table(
+    "open_balances",
+    derived(STRING, "company_code", "currency_code"),
+    derived(BIGINT, "open_invoices"),
+    derived(DecimalType(28, 4), "outstanding"),
+    key=("company_code", "currency_code"),
+)
+
+JOB_ARRIVALS = Table(
+    "job_arrivals",
+    derived(STRING, *LOAD_ORDER, "family", "invoice_number", "shipment_ref"),
+    derived(BIGINT, "landed_microseconds"),
+    key=LOAD_ORDER,
+)
+
+INVOICE_MATCHES = Table(
+    "invoice_matches",
+    derived(STRING, *LOAD_ORDER, "invoice_number", "shipment_ref"),
+    derived(BIGINT, "partners"),
+    derived(STRING, "first_partner", "status"),
+    key=LOAD_ORDER,
+)
+
+MATCH_WITHIN_SECONDS = 7 * 24 * 3600
+
+_OPEN_AMOUNT = "CASE WHEN is_cancelled IS NOT TRUE AND outstanding != 0 THEN outstanding END AS open_amount"
+
+
+def _documents(files: DataFrame, family: str | None = None, **parts) -> DataFrame:
+    return read_documents(spread(Selection(family=family).apply(files), files), parts)
+
+
+def _track_shipments(run: Run, files: DataFrame) -> None:
+    milestone = records.MILESTONE.only("actual_date_key", "event_code")
+    day, event = (field.value("step") for field in milestone)
+    is_reached = dates.is_calendar_date("step.day")
+    statuses = (
+        _documents(files, "CSL", listed=Each(layout.first_collection("Milestone"), milestone.shape()))
+        .where("size(listed) > 0")
+        .withColumn("steps", F.expr(f"transform(listed, step -> struct({day} AS day, step._no AS number, {event} AS event))"))
+        .withColumn("done", F.expr(f"filter(steps, step -> {is_reached})"))
+        .selectExpr(
+            "shipment_ref",
+            *LOAD_ORDER,
+            "size(steps) AS milestones",
+            "size(done) AS reached",
+            "array_max(done).event AS last_event",
+            "array_max(done).day AS last_date_key",
+            f"get(filter(steps, step -> {is_reached} IS NOT TRUE), 0).event AS next_event",
+        )
+    )
+    with work_folder(run.warehouse.spark) as folder:
+        arrived = materialize_counted(statuses, "statuses", folder)
+        known = run.before.read(SHIPMENT_STATUS, among=arrived.few(arrived.rows.select("shipment_ref")))
+        latest = last_per(union_all([known, arrived.rows]), ["shipment_ref"], LOAD_ORDER)
+        run.apply(SHIPMENT_STATUS, Changes(latest.where("updated_at IS NULL").drop("updated_at")))
+
+
+def _as_balances(amounts: DataFrame, sign: int = 1) -> DataFrame:
+    return amounts.where("open_amount IS NOT NULL").selectExpr(
+        *OPEN_BALANCES.key, f"{sign}L AS open_invoices", f"{sign} * open_amount AS outstanding"
+    )
+
+
+def _write_balances(run: Run, *contributions: DataFrame) -> None:
+    groups = union_all(contributions).groupBy(*OPEN_BALANCES.key)
+    balances = groups.agg(F.expr("sum(open_invoices) AS open_invoices"), F.expr(f"{total('outstanding')} AS outstanding"))
+    run.overwrite(OPEN_BALANCES, balances.where("open_invoices > 0"))
+
+
+def seed_balances(run: Run) -> None:
+    """Start the open amounts and balances from the stored invoices."""
+    invoices = views.with_codes(
+        run.before, run.before.read(tables.INVOICES), company_code="company_key", currency_code="local_currency_key"
+    )
+    run.overwrite(OPEN_AMOUNTS, invoices.selectExpr("invoice_number", *LOAD_ORDER, *OPEN_BALANCES.key, _OPEN_AMOUNT))
+    _write_balances(run, _as_balances(run.written(OPEN_AMOUNTS)))
+
+
+def _update_balances(run: Run, files: DataFrame) -> None:
+    """Withdraw what the batch's invoices contributed so far, and add what their last versions say."""
+    if not run.before.has(OPEN_BALANCES):
+        seed_balances(run)
+    state, values = run.after, records.INVOICE.only("outstanding", "is_cancelled")
+    parts = {"context": layout.context("Company/Code"), "header": layout.header("LocalCurrency/Code", *values.paths)}
+    versions = (
+        _documents(files, "AR", **parts)
+        .selectExpr("*", *values.columns("header"))
+        .selectExpr(
+            "invoice_number",
+            *LOAD_ORDER,
+            f"{clean('context.`Company/Code`')} AS company_code",
+            f"{clean('header.`LocalCurrency/Code`')} AS currency_code",
+            _OPEN_AMOUNT,
+        )
+    )
+    with work_folder(run.warehouse.spark) as folder:
+        arrived = materialize_counted(versions, "versions", folder)
+        withdrawn = state.read(OPEN_AMOUNTS, among=arrived.few(arrived.rows.select("invoice_number"))).drop("updated_at")
+        run.apply(OPEN_AMOUNTS, Changes(last_per(union_all([withdrawn, arrived.rows]), ["invoice_number"], LOAD_ORDER)))
+        _write_balances(run, state.read(OPEN_BALANCES), _as_balances(withdrawn, -1), _as_balances(run.written(OPEN_AMOUNTS)))
+
+
+def _match_invoices(run: Run, files: DataFrame) -> None:
+    """Record the arrivals, then judge anew the invoices of every job that the batch touches."""
+    arrivals = _documents(files).where("shipment_ref IS NOT NULL")
+    run.apply(JOB_ARRIVALS, Changes(arrivals.withColumn("landed_microseconds", F.expr(dates.microseconds("landed_at")))))
+    with work_folder(run.warehouse.spark) as folder:
+        jobs = run.written(JOB_ARRIVALS).select("shipment_ref").distinct()
+        touched = materialize_counted(run.after.read(JOB_ARRIVALS, among=jobs), "arrivals", folder)
+        matches = events_within(
+            touched.rows.where("family = 'AR'"),
+            touched.rows.where("family = 'CSL'"),
+            "shipment_ref",
+            "landed_microseconds",
+            MATCH_WITHIN_SECONDS * 1_000_000,
+            [*LOAD_ORDER, "invoice_number"],
+            touched.count,
+            folder,
+        )
+        stored = run.before.read(tables.SHIPMENTS, among=touched.few(touched.rows.select("shipment_ref")))
+        judged = look_up(matches, "shipment_ref", stored, "shipment_ref", is_stored="true").selectExpr(
+            "*",
+            "events AS partners",
+            "first_event.file_name AS first_partner",
+            "CASE WHEN events > 0 THEN 'matched' WHEN is_stored THEN 'stored' ELSE 'missing' END AS status",
+        )
+        run.apply(INVOICE_MATCHES, Changes(judged))
+
+
+PROGRESS = StreamJob(_track_shipments)
+BALANCES = StreamJob(_update_balances)
+MATCHES = StreamJob(_match_invoices)
+
+
+def stream_shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each shipment's last reached and next milestone. An older version that arrives later changes nothing."""
+    stored = replay(PROGRESS, inbox_of(spark, data_dir).rows, empty_warehouse(spark))
+    return stored.read(SHIPMENT_STATUS).drop("folder", "updated_at")
+
+
+def stream_open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep open balances per company and currency current, as new invoice versions retract old amounts."""
+    warehouse = working_copy(spark, data_dir)
+    run = warehouse.begin()
+    seed_balances(run)
+    run.commit()
+    return replay(BALANCES, inbox_of(spark, data_dir).rows, warehouse).read(OPEN_BALANCES).drop("updated_at")
+
+
+def stream_match_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match invoices to the shipment documents of their job that land within a week, and flag those without any."""
+    stored = replay(MATCHES, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
+    return stored.read(INVOICE_MATCHES).drop("updated_at")
