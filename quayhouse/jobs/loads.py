@@ -9,7 +9,7 @@ from quayhouse.operators.joins import union_all
 from quayhouse.plans import dimensions, headers, intake, outcomes
 from quayhouse.plans.bulk import prepare_bulk_load
 from quayhouse.plans.load import load, prepare
-from quayhouse.plans.ranges import ResumableLoad, load_folder
+from quayhouse.plans.ranges import ResumableLoad
 from quayhouse.sources.inbox import Selection, inbox_of
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
@@ -18,7 +18,7 @@ from quayhouse.warehouse.store import Snapshot, Warehouse
 
 def load_day(spark: SparkSession, data_dir: str, day: str = "20250731") -> DataFrame:
     """Load one day folder into every table, and say for each file whether it added, updated or was quarantined."""
-    run = load_folder(working_copy(spark, data_dir), inbox_of(spark, data_dir), day)
+    run = load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(Selection(day, day)))
     return outcomes.file_outcomes(run).where("family IS NOT NULL").drop("folder")
 
 

@@ -1,21 +1,18 @@
 """Loads by day folder: one day, or a long range that commits as it goes and can be resumed."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from quayhouse.functions.file_names import is_day_folder
-from quayhouse.plans.load import load, prepare
+from quayhouse.plans.load import prepare
 from quayhouse.sources.inbox import Inbox, Selection
 from quayhouse.warehouse.store import Run, Warehouse
 
 
-def load_folder(
-    warehouse: Warehouse, inbox: Inbox, day: str, family: str | None = None, limit: int | None = None
-) -> Run:
-    """The daily load. Unlike in a range, a missing folder is an error: the delivery has failed."""
-    selection = Selection(day, day, family, limit)
+def require_folder(inbox: Inbox, day: str) -> None:
+    """In a daily load, unlike in a range, a missing folder is an error: the delivery has failed."""
     if inbox.names(Selection(day, day)).isEmpty():
-        raise FileNotFoundError(f"The inbox has no folder {day}")
-    return load(warehouse, inbox.files(selection))
+        raise FileNotFoundError(f"The inbox has no files in a folder {day}")
 
 
 class ResumableLoad:
@@ -42,11 +39,15 @@ class ResumableLoad:
         run.notes[self._note] = folders[-1]
         return run
 
-    def finish(self, folders_per_commit: int | None = None) -> list[Run]:
-        """Load all pending folders, by default in one commit."""
-        pending, runs = self.pending_folders(), []
-        size = folders_per_commit or len(pending) or 1
-        for start in range(0, len(pending), size):
-            runs.append(self.prepare(pending[start : start + size]))
-            runs[-1].commit()
-        return runs
+    def steps(self, folders_per_commit: int) -> Iterator[Run]:
+        """Prepared runs that cover the pending folders. Commit each before asking for the next."""
+        if folders_per_commit < 1:
+            raise ValueError("A commit covers at least one day")
+        pending = self.pending_folders()
+        for start in range(0, len(pending), folders_per_commit):
+            yield self.prepare(pending[start : start + folders_per_commit])
+
+    def finish(self) -> None:
+        """Load all pending folders in one commit."""
+        if pending := self.pending_folders():
+            self.prepare(pending).commit()

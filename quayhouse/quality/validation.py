@@ -68,12 +68,13 @@ def validate_files(files: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     )
 
 
-def summarize_validation(verdicts: DataFrame, listed: int = LISTED_FAILURES) -> DataFrame:
+def summarize_validation(verdicts: DataFrame, listed: int = LISTED_FAILURES, with_messages: bool = False) -> DataFrame:
     """Per family: all files, those that passed, the paths of the first failures and how many more there are."""
-    verdicts = materialize(verdicts.selectExpr("family", "passed", "concat(folder, '/', file_name) AS path"), "verdicts")
+    verdicts = materialize(verdicts.selectExpr("*", "concat(folder, '/', file_name) AS path"), "verdicts")
     totals = verdicts.groupBy("family").agg(F.expr("count(1) AS total"), F.expr("count_if(passed) AS passed"))
     failures = top_per(verdicts.where("NOT passed"), ["family"], ["path"], listed, "place")
-    first = failures.groupBy("family").agg(F.expr("sort_array(collect_list(path)) AS paths"))
+    entry = "concat(path, ': ', message)" if with_messages else "path"
+    first = failures.groupBy("family").agg(F.expr(f"sort_array(collect_list({entry})) AS paths"))
     return totals.join(first, "family", "left").selectExpr(
         "family",
         "total",
