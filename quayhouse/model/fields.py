@@ -49,8 +49,8 @@ class Record:
     def only(self, *names: str) -> "Record":
         return Record(self[name] for name in names)
 
-    def shape(self, *more_paths: str, **parts) -> Texts:
-        return Texts(*self.paths, *more_paths, **parts)
+    def shape(self, *more_paths: str) -> Texts:
+        return Texts(*self.paths, *more_paths)
 
     def values(self, record: str) -> dict[str, str]:
         return {field.name: field.value(record) for field in self}

@@ -84,6 +84,8 @@ def mentions(dimensions: Collection[str]) -> Each:
     return Each(one_after_another(*selectors), MENTION)
 
 
+_JOURNALS = by_family(AR=first_collection("PostingJournal"))
+
 # What every read needs to tell documents from other files and to find their business keys.
 IDENTITY = {
     "numbered": header("Number"),
@@ -91,10 +93,12 @@ IDENTITY = {
 }
 
 PARTS = {
-    "context": First(DATA_CONTEXT, records.CONTEXT.shape("EventBranch/Code", sources=_DATA_SOURCES)),
+    "context": First(DATA_CONTEXT, records.CONTEXT.shape("EventBranch/Code")),
+    "invoice_sources": First(by_family(AR=DATA_CONTEXT), _DATA_SOURCES),
     "header": header(*records.INVOICE.paths),
     "shipment": shipment(*records.SHIPMENT.paths),
-    "subs": subs(*records.SUB_SHIPMENT.paths),
+    "subs": subs("WayBillNumber"),
+    "sub_shipments": Each(SUBS, records.SUB_SHIPMENT.shape()),
     "mentions": mentions(CODE_DIMENSIONS),
     "branch": First(
         header_elements("Branch", "BranchAddress"),
@@ -132,9 +136,9 @@ PARTS = {
         by_family(AR=members_of(anywhere("AdditionalReferenceCollection"), "AdditionalReference")),
         records.ADDITIONAL_REFERENCE.shape(),
     ),
-    "journals": Each(
-        by_family(AR=first_collection("PostingJournal")),
-        records.POSTING_JOURNAL.shape(details=Each(members("PostingJournalDetail"), records.POSTING_DETAIL.shape())),
+    "journals": Each(_JOURNALS, records.POSTING_JOURNAL.shape()),
+    "journal_details": Each(
+        _JOURNALS, Texts("Sequence", details=Each(members("PostingJournalDetail"), records.POSTING_DETAIL.shape()))
     ),
     "milestones": Each(
         by_family(AR=anywhere("Milestone"), CSL=first_collection("Milestone")), records.MILESTONE.shape()

@@ -41,9 +41,10 @@ SEQUENCES = {
 # order, and a child can work out the key of its parent row without a join.
 ELEMENT_BITS = 24
 ROW_BITS = ELEMENT_BITS + 2
+UNDER_SHIPMENT, UNDER_SUB, UNDER_INVOICE = range(3)
 
 
-def row_key(element_no: str, parent_kind: str = "0") -> str:
+def row_key(element_no: str, parent_kind: int | str = UNDER_SHIPMENT) -> str:
     """SQL for the key of the row made from an element of the document with `document_key`."""
     return f"(document_key * {1 << ROW_BITS} + {element_no} * 4 + {parent_kind})"
 

@@ -15,9 +15,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def is_few(at_most: int | None) -> bool:
+    return at_most is not None and at_most <= BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int | None) -> DataFrame:
     """Mark narrow rows for broadcast if their measured bound is small; else leave the join to Spark."""
-    return rows.hint("broadcast") if at_most is not None and at_most <= BROADCAST_ROWS else rows
+    return rows.hint("broadcast") if is_few(at_most) else rows
 
 
 def join_null_safe(
@@ -40,15 +44,13 @@ def look_up(rows: DataFrame, column: str, table: DataFrame, key: str, **attribut
     return rows.join(side, F.expr(f"{column} = _looked_up"), "left").drop("_looked_up")
 
 
-def join_hot_first(
-    rows: DataFrame, members: DataFrame, on: str, uses: str, member_count: int, hot_members: int = BROADCAST_ROWS
-) -> DataFrame:
+def join_hot_first(rows: DataFrame, members: DataFrame, on: str, uses: str, member_count: int) -> DataFrame:
     """Inner join to unique `members`, some of which may match a large share of all rows.
 
     The members with the most `uses` are broadcast, so their rows never move. Each member that is
-    left has at most 1 / `hot_members` of the rows, which a shuffle join spreads evenly.
+    left has at most 1 / `BROADCAST_ROWS` of the rows, which a shuffle join spreads evenly.
     """
-    if member_count <= hot_members:
+    if is_few(member_count):
         return rows.join(F.broadcast(members.drop(uses)), on)
-    hot = F.broadcast(members.orderBy(F.desc(uses), on).limit(hot_members).drop(uses))
+    hot = F.broadcast(members.orderBy(F.desc(uses), on).limit(BROADCAST_ROWS).drop(uses))
     return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(members.drop(uses), on))

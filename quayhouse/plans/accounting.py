@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.functions import freight
 from quayhouse.model import records, tables
-from quayhouse.model.sequences import row_key
+from quayhouse.model.sequences import UNDER_INVOICE, row_key
 from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS
 from quayhouse.operators.joins import join_null_safe, union_all
 from quayhouse.operators.lists import without_repeats
@@ -89,8 +89,8 @@ def merge_posting_details(batch: Batch) -> Changes:
     """A journal takes the last details delivered for it, even from a later version than its own."""
     journals = (
         batch.documents.rows.where("invoice_key IS NOT NULL")
-        .selectExpr(*LOAD_ORDER, "invoice_key", "document_key", "keys", "posexplode(journals) AS (journal_place, journal)")
-        .selectExpr("*", f"{row_key('journal._no')} AS journal_key", *records.POSTING_JOURNAL.only("seq_no").columns("journal"))
+        .selectExpr(*LOAD_ORDER, "invoice_key", "document_key", "keys", "posexplode(journal_details) AS (journal_place, journal)")
+        .selectExpr("*", f"{row_key('journal._no', UNDER_INVOICE)} AS journal_key", *records.POSTING_JOURNAL.only("seq_no").columns("journal"))
         .selectExpr("*", "journal_place + 1 AS journal_position", _UNNUMBERED)
     )
     details = journals.selectExpr("*", "posexplode(journal.details) AS (place, detail)").selectExpr(
@@ -117,4 +117,4 @@ INVOICE_CHARGE_LINES = Plan(tables.CHARGE_LINES, CHARGE_LINES.parts, _invoice_ch
 SHIPMENT_CHARGE_LINES = Plan(tables.CHARGE_LINES, ("charge_lines",), _shipment_charge_lines, uses_subs=True)
 JOB_COSTING = Plan(tables.JOB_COSTING, ("costings", "invoice_costing"), merge_job_costing, uses_subs=True)
 POSTING_JOURNALS = Plan(tables.POSTING_JOURNALS, ("journals",), merge_posting_journals)
-POSTING_DETAILS = Plan(tables.POSTING_DETAILS, ("journals",), merge_posting_details)
+POSTING_DETAILS = Plan(tables.POSTING_DETAILS, ("journal_details",), merge_posting_details)

@@ -15,7 +15,7 @@ from quayhouse.plans.batch import Batch, Plan
 
 def invoice_rows(documents: DataFrame) -> DataFrame:
     """A fact row per invoice document. Its organization is the first one with an address and a code."""
-    source = freight.first_typed_source("context.sources")
+    source = freight.first_typed_source("invoice_sources")
     debtor = "get(filter(parties, party -> party._name = 'OrganizationAddress' AND party.OrganizationCode != ''), 0)"
     return documents.where("invoice_key IS NOT NULL").selectExpr(
         *LOAD_ORDER,
@@ -73,5 +73,5 @@ def merge_shipments(batch: Batch) -> Changes:
     return Changes(by_precedence(claims).where("NOT is_stored"))
 
 
-INVOICES = Plan(tables.INVOICES, ("header",), merge_invoices)
+INVOICES = Plan(tables.INVOICES, ("header", "invoice_sources"), merge_invoices)
 SHIPMENTS = Plan(tables.SHIPMENTS, ("shipment", "branch"), merge_shipments)

@@ -16,7 +16,7 @@ from quayhouse.model import codes, records, tables
 from quayhouse.model.fields import BIGINT, token
 from quayhouse.model.sequences import ROW_BITS, SEQUENCES, referenced_table, token_sequence
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import BROADCAST_ROWS, join_hot_first, union_all
+from quayhouse.operators.joins import is_few, join_hot_first, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.numbering import number_rows
 from quayhouse.scratch import Counted, materialize_measured
@@ -85,7 +85,7 @@ def assign_keys(
     Issued keys stay. New members continue their sequence without gaps, in the order of the first
     file to mention them, so the keys do not depend on how the rows are partitioned.
     """
-    if at_most is not None and at_most <= BROADCAST_ROWS:
+    if is_few(at_most):
         issued = issued.join(F.broadcast(mentions.select("token")), "token", "left_semi")
     members = (
         union_all([mentions.selectExpr("token", f"struct({', '.join(LOAD_ORDER)}) AS origin"), issued])

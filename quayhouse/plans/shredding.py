@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayhouse.model import records
 from quayhouse.model.fields import Record
-from quayhouse.model.sequences import row_key
+from quayhouse.model.sequences import UNDER_INVOICE, UNDER_SHIPMENT, UNDER_SUB, row_key
 from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS, Table
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import last_per
@@ -16,7 +16,7 @@ from quayhouse.plans.batch import Batch
 
 _CARRIED = (*LOAD_ORDER, "family AS doc_source", "document_key", "keys", *records.CHILD_CONTEXT.names)
 
-_PARENT_KIND = "CASE WHEN invoice_key IS NOT NULL THEN 2 WHEN sub_shipment_key IS NOT NULL THEN 1 ELSE 0 END"
+_PARENT_KIND = f"nvl2(invoice_key, {UNDER_INVOICE}, nvl2(sub_shipment_key, {UNDER_SUB}, {UNDER_SHIPMENT}))"
 
 
 def sets_of(documents: DataFrame, members: str, *more: str, **parents: str) -> DataFrame:

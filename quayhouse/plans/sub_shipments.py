@@ -119,8 +119,8 @@ def refreshed_sub_sets(batch: Batch, table: Table, part: str) -> tuple[list[Data
 
 
 def merge_sub_shipments(batch: Batch) -> Changes:
-    sets = sets_of(_governing_documents(batch), "subs", shipment_key="shipment_key")
+    sets = sets_of(_governing_documents(batch), "sub_shipments", shipment_key="shipment_key")
     return Changes(shred(sets, tables.SUB_SHIPMENTS, records.SUB_SHIPMENT)) + _removed_with_subs(batch, tables.SUB_SHIPMENTS)
 
 
-SUB_SHIPMENTS = Plan(tables.SUB_SHIPMENTS, (), merge_sub_shipments, uses_subs=True)
+SUB_SHIPMENTS = Plan(tables.SUB_SHIPMENTS, ("sub_shipments",), merge_sub_shipments, uses_subs=True)

@@ -111,11 +111,13 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> Data
 def audit(stored: Snapshot) -> DataFrame:
     """Every broken constraint of the star, as table_name, rule, column_name and the number of violations."""
     present = [table for table in tables.STAR if stored.has(table)]
+    # A waybill that repeats within a shipment is worth a look, but the model allows it.
+    keyed = [table for table in present if table is not tables.SUB_SHIPMENTS]
 
     def finding(rows: DataFrame, table: Table, rule: str, column: str = "NULL", violations: str = "1") -> DataFrame:
         return rows.selectExpr(f"'{table.name}' AS table_name", f"'{rule}' AS rule", f"{column} AS column_name", f"{violations} AS violations")
 
-    findings = [finding(repeated_rows(stored, table), table, "unique", violations="row_count - 1") for table in present]
+    findings = [finding(repeated_rows(stored, table), table, "unique", violations="row_count - 1") for table in keyed]
     findings += [finding(misparented_rows(stored, table), table, "one_parent") for table in present if table.parents]
     for table in present:
         missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.required)

@@ -126,8 +126,8 @@ def container_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = documents_of(spark, data_dir, "CSL", **parts)
     shipments = materialize(last_per(documents, ["shipment_ref"], LOAD_ORDER).select("shipment_ref", *parts), "shipments")
     unit = "member.`WeightUnit/Code` AS unit"
-    boxes = shipments.selectExpr("shipment_ref", "explode(boxes) AS member").selectExpr(
-        "shipment_ref", "member._no", unit, *box.columns("member")
+    boxes = shipments.selectExpr("shipment_ref", "posexplode(boxes) AS (place, member)").selectExpr(
+        "shipment_ref", "place", unit, *box.columns("member")
     )
     loads = (
         shipments.selectExpr("shipment_ref", "explode(lines) AS member")
@@ -136,7 +136,7 @@ def container_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(1) AS packing_lines"), F.expr(f"sum({kilograms('weight', 'unit')}) AS packed"))
     )
     return (
-        first_per(boxes.where("link IS NOT NULL"), ["shipment_ref", "link"], ["_no"])
+        first_per(boxes.where("link IS NOT NULL"), ["shipment_ref", "link"], ["place"])
         .join(loads, ["shipment_ref", "link"], "left")
         .withColumn("capacity", F.expr(kilograms("weight_capacity", "unit")))
         .selectExpr(

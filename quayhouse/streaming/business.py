@@ -81,7 +81,7 @@ def _track_shipments(run: Run, files: DataFrame) -> None:
     statuses = (
         _documents(files, "CSL", listed=Each(layout.first_collection("Milestone"), milestone.shape()))
         .where("size(listed) > 0")
-        .withColumn("steps", F.expr(f"transform(listed, step -> struct({day} AS day, step._no AS number, {event} AS event))"))
+        .withColumn("steps", F.expr(f"transform(listed, (step, place) -> struct({day} AS day, place, {event} AS event))"))
         .withColumn("done", F.expr(f"filter(steps, step -> {is_reached})"))
         .selectExpr(
             "shipment_ref",
@@ -112,20 +112,22 @@ def _write_balances(run: Run, *contributions: DataFrame) -> None:
     run.overwrite(OPEN_BALANCES, balances.where("open_invoices > 0"))
 
 
-def seed_balances(run: Run) -> None:
-    """Start the open amounts and balances from the stored invoices."""
+def _seed_balances(warehouse: Warehouse) -> None:
+    """The first time, start the open amounts and balances from the stored invoices."""
+    run = warehouse.begin()
+    if run.before.has(OPEN_BALANCES):
+        return
     invoices = views.with_codes(
         run.before, run.before.read(tables.INVOICES), company_code="company_key", currency_code="local_currency_key"
     )
     run.overwrite(OPEN_AMOUNTS, invoices.selectExpr("invoice_number", *LOAD_ORDER, *OPEN_BALANCES.key, _OPEN_AMOUNT))
     _write_balances(run, _as_balances(run.written(OPEN_AMOUNTS)))
+    run.commit()
 
 
 def _update_balances(run: Run, files: DataFrame) -> None:
     """Withdraw what the batch's invoices contributed so far, and add what their last versions say."""
-    if not run.before.has(OPEN_BALANCES):
-        seed_balances(run)
-    state, values = run.after, records.INVOICE.only("outstanding", "is_cancelled")
+    state, values = run.before, records.INVOICE.only("outstanding", "is_cancelled")
     parts = {"context": layout.context("Company/Code"), "header": layout.header("LocalCurrency/Code", *values.paths)}
     versions = (
         _documents(files, "AR", **parts)
@@ -173,7 +175,7 @@ def _match_invoices(run: Run, files: DataFrame) -> None:
 
 
 PROGRESS = StreamJob(_track_shipments)
-BALANCES = StreamJob(_update_balances)
+BALANCES = StreamJob(_update_balances, set_up=_seed_balances)
 MATCHES = StreamJob(_match_invoices)
 
 
@@ -185,11 +187,8 @@ def stream_shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep open balances per company and currency current, as new invoice versions retract old amounts."""
-    warehouse = working_copy(spark, data_dir)
-    run = warehouse.begin()
-    seed_balances(run)
-    run.commit()
-    return replay(BALANCES, inbox_of(spark, data_dir).rows, warehouse).read(OPEN_BALANCES).drop("updated_at")
+    stored = replay(BALANCES, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
+    return stored.read(OPEN_BALANCES).drop("updated_at")
 
 
 def stream_match_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ class Warehouse:
 class Run:
     """Writes to any number of tables, invisible to readers until `commit`.
 
-    Different tables may be written from different threads.
+    A run writes each table at most once. Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse, before: Snapshot):
@@ -136,8 +136,12 @@ class Run:
 
     @property
     def timestamp(self) -> str:
-        """The start of the run in UTC, as an SQL literal."""
-        return f"TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S.%f}'"
+        """SQL for the start of the run in UTC.
+
+        A bare literal would be compiled into the code of each table's projection. Inside an array it
+        is only handed to that code, which every later run can then use again.
+        """
+        return f"get(array(TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S.%f}'), least(spark_partition_id(), 0))"
 
     def has_written(self, table: Table) -> bool:
         return self.folders.get(table.name) != self.before.folders.get(table.name)

@@ -33,3 +33,14 @@ def sample():
 def hostile(tmp_path_factory):
     """The made-up data folder full of odd rows."""
     return Folder(write_data_folder(tmp_path_factory.mktemp("hostile")))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Plan as for large data: no small partitions are merged and Spark broadcasts nothing by itself."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
