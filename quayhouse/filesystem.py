@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, path = _locate(spark, folder)

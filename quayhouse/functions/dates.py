@@ -2,8 +2,6 @@
 
 import datetime
 
-from quayhouse.functions.values import text
-
 CALENDAR_START = datetime.date(2000, 1, 1)
 CALENDAR_END = datetime.date(2040, 12, 31)
 
@@ -22,7 +20,7 @@ def time_text(value: str) -> str:
 
 def effective_moment(date_time: str, value: str) -> str:
     """An event's DateTime or, if that is blank, its free Value when it starts like a date and time."""
-    return f"coalesce({text(date_time)}, CASE WHEN {value} RLIKE '^{DATE_FORM}T[0-9]{{2}}:[0-9]{{2}}' THEN {value} END)"
+    return f"coalesce({date_time}, CASE WHEN {value} RLIKE '^{DATE_FORM}T[0-9]{{2}}:[0-9]{{2}}' THEN {value} END)"
 
 
 def year_of(key: str) -> str:

@@ -13,8 +13,8 @@ SHIPMENT_NAME = r"(?id)^CSL[^_]*_.*_(\d{8})_(\d{4})\.xml$"
 
 def family(file_name: str) -> str:
     """AR or CSL; null for a stray name."""
-    cases = " ".join(f"WHEN startswith({file_name}, '{prefix}') THEN '{name}'" for name, prefix in FAMILY_PREFIXES.items())
-    return f"CASE WHEN NOT endswith({file_name}, '.xml') THEN NULL {cases} END"
+    cases = (f"WHEN startswith({file_name}, '{prefix}') THEN '{name}'" for name, prefix in FAMILY_PREFIXES.items())
+    return f"CASE WHEN NOT endswith({file_name}, '.xml') THEN NULL {' '.join(cases)} END"
 
 
 def is_day_folder(folder: str) -> str:

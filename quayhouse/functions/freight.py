@@ -1,39 +1,36 @@
-"""Conventions of freight documents: polymorphic nodes, data sources, legs, ports and weights."""
+"""Conventions of freight documents: polymorphic nodes, jobs, legs, ports and weights."""
 
 from quayhouse.functions.dates import date_key, effective_moment, time_text
-from quayhouse.functions.values import clean, integer, integer_or_zero, text
+from quayhouse.functions.values import clean, integer, integer_or_zero
 
 SHIPMENT_JOB = "ForwardingShipment"
 CONSOL_JOB = "ForwardingConsol"
 
 KILOGRAMS_PER_UNIT = {"KG": "1", "LB": "0.45359237", "T": "1000"}
 
-LEG_TIMES = tuple(f"{basis}{end}" for basis in ("Actual", "Estimated", "Scheduled") for end in ("Arrival", "Departure"))
+LEG_TIMES = (
+    "ActualArrival",
+    "ActualDeparture",
+    "EstimatedArrival",
+    "EstimatedDeparture",
+    "ScheduledArrival",
+    "ScheduledDeparture",
+)
 
 
 def type_code(own_text: str, code: str, description: str) -> str:
     """The code of a Type node, which holds either Code and Description or plain text."""
-    return f"if({code} != '' OR {description} != '', {text(code)}, {text(own_text)})"
+    return f"if({code} IS NULL AND {description} IS NULL, {own_text}, {code})"
 
 
-def transport_mode(description: str, own_text: str) -> str:
-    """The mode of a TransportMode node, which holds either a Description or plain text."""
-    return f"coalesce({text(description)}, {text(own_text)})"
-
-
-def source_key(sources: str, source_type: str) -> str:
-    """The Key of the last data source of one Type."""
-    return text(f"try_element_at(filter({sources}, source -> source.Type = '{source_type}'), -1).Key")
-
-
-def first_typed_source(sources: str) -> str:
-    """The first data source whose Type is not blank."""
-    return f"get(filter({sources}, source -> source.Type != ''), 0)"
+def job_code(job_type: str, number: str) -> str:
+    """Type and number of a job as one text, null if either is blank. Clean text holds no tab."""
+    return rf"concat({clean(job_type)}, '\t', {clean(number)})"
 
 
-def job_code(job_type: str, job_number: str) -> str:
-    """Type and number of a job as one text, null if either is blank. Clean text holds no tab."""
-    return rf"concat({clean(job_type)}, '\t', {clean(job_number)})"
+def job_number(job_type: str, number: str) -> str:
+    """A job's number counts only if the job has a type."""
+    return f"if({job_type} IS NULL, NULL, {number})"
 
 
 def port_country(port_code: str) -> str:
@@ -45,12 +42,12 @@ def leg_identity(leg: str) -> str:
     """What is equal in two transport legs that differ only in spelling."""
     parts = [
         integer_or_zero(f"{leg}.LegOrder"),
-        f"upper({clean(f'{leg}.`PortOfLoading/Code`')})",
-        f"upper({clean(f'{leg}.`PortOfDischarge/Code`')})",
-        f"lower({text(f'{leg}.TransportMode')})",
-        f"coalesce({text(f'{leg}.VesselLloydsIMO')}, upper({text(f'{leg}.VesselName')}))",
-        f"upper({text(f'{leg}.VoyageFlightNo')})",
-        *(text(f"{leg}.{name}") for name in LEG_TIMES),
+        f"upper({leg}.`PortOfLoading/Code`)",
+        f"upper({leg}.`PortOfDischarge/Code`)",
+        f"lower({leg}.TransportMode)",
+        f"coalesce({leg}.VesselLloydsIMO, upper({leg}.VesselName))",
+        f"upper({leg}.VoyageFlightNo)",
+        *(f"{leg}.{name}" for name in LEG_TIMES),
     ]
     return f"struct({', '.join(parts)})"
 
@@ -64,13 +61,12 @@ def event_date_identity(date: str) -> str:
 
 def container_identity(container: str) -> str:
     """What is equal in two mentions of one container at different levels of a shipment."""
-    job, number = text(f"{container}.ContainerJobID"), text(f"{container}.ContainerNumber")
-    return f"struct({job}, {number}, {integer(f'{container}.Link')})"
+    return f"struct({container}.ContainerJobID, {container}.ContainerNumber, {integer(f'{container}.Link')})"
 
 
 def charge_identity(line: str) -> str:
     """What identifies a charge line under its parent: display sequence and charge code."""
-    return f"struct({integer_or_zero(f'{line}.DisplaySequence')}, {text(f'{line}.`ChargeCode/Code`')})"
+    return f"struct({integer_or_zero(f'{line}.DisplaySequence')}, {line}.`ChargeCode/Code`)"
 
 
 def kilograms(weight: str, unit_code: str) -> str:

@@ -1,4 +1,4 @@
-"""Texts, numbers and flags. Inputs are trimmed element texts: '' if blank, null if missing."""
+"""Texts, numbers and flags, from trimmed element texts."""
 
 # Spellings of a flag, compared without case.
 TRUE_TOKENS = ("true", "1", "y", "yes")
@@ -17,8 +17,7 @@ def one_of(value: str, options) -> str:
     return f"({value} IN ({', '.join(repr(option) for option in options)}))"
 
 
-def text(value: str) -> str:
-    """The text, null if blank."""
+def blank_to_null(value: str) -> str:
     return f"if({value} = '', NULL, {value})"
 
 
@@ -29,16 +28,12 @@ def text_or_empty(value: str) -> str:
 
 def clean(value: str) -> str:
     """The text with each run of Unicode white space made one space; null if blank."""
-    return rf"regexp_replace({text(value)}, r'(?U)\s+', ' ')"
+    return rf"regexp_replace({blank_to_null(value)}, r'(?U)\s+', ' ')"
 
 
-def clean_or_empty(value: str) -> str:
-    return text_or_empty(clean(value))
-
-
-def first_clean(*values: str) -> str:
-    """The first of several texts that is not blank, cleaned: a label, say, and else its code."""
-    return clean(f"coalesce({', '.join(map(text, values))})")
+def first_given(*values: str) -> str:
+    """The first of several texts that is not null: a label, say, and else its code."""
+    return f"coalesce({', '.join(values)})"
 
 
 def utf16_length(value: str) -> str:
@@ -76,7 +71,7 @@ def strict_flag(value: str) -> str:
 
 def true_flag(value: str) -> str:
     """Null if blank, else whether the text is the word true."""
-    return _spelled(text(value), "true")
+    return _spelled(blank_to_null(value), "true")
 
 
 def present_flag(value: str) -> str:
@@ -86,4 +81,4 @@ def present_flag(value: str) -> str:
 
 def affirmed_flag(value: str) -> str:
     """Null if blank, else whether the text is any spelling of true."""
-    return _spelled(text(value), *TRUE_TOKENS)
+    return _spelled(blank_to_null(value), *TRUE_TOKENS)

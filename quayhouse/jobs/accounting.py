@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.functions.values import text
+from quayhouse.functions.values import blank_to_null
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import tables
 from quayhouse.operators.joins import union_all
@@ -15,56 +15,75 @@ from quayhouse.warehouse.store import Snapshot
 
 def _distinct_lines(stored: Snapshot, parent: str, *also: str) -> DataFrame:
     """A parent's charge lines, once per sequence and code. Rows that were taken over may repeat; the oldest counts."""
-    lines = views.under(stored, tables.CHARGE_LINES, parent).withColumn("charge_code", F.expr(text("charge_code")))
-    return first_per(lines, [parent, *also, "display_sequence", "charge_code"], ["charge_line_key"])
+    lines = views.under(stored, tables.CHARGE_LINES, parent)
+    coded = lines.withColumn("charge_code", F.expr(blank_to_null("charge_code")))
+    return first_per(coded, [parent, *also, "display_sequence", "charge_code"], ["charge_line_key"])
 
 
 def merge_invoice_charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each invoice's charge lines once, those under its sub-shipments included. No line is overwritten."""
+    """Add each invoice's charge lines once, those that appear only under its sub-shipments included.
+
+    What was billed is history, so no line is overwritten. Returns a row per invoice, display sequence and charge
+    code, with the file that first brought it.
+    """
     stored = merged_into_stored(spark, data_dir, accounting.INVOICE_CHARGE_LINES, family="AR")
     lines = views.of_invoices(stored, _distinct_lines(stored, "invoice_key"))
-    return views.with_codes(stored, lines, debtor_code="debtor_org_key", creditor_code="creditor_org_key").selectExpr(
-        *"invoice_number display_sequence charge_code file_name description debtor_code creditor_code".split(),
-        *"cost_local_amount sell_local_amount sell_is_posted posted_number paid_date_key".split(),
+    return views.with_codes(stored, lines, debtor_code="debtor_org_key", creditor_code="creditor_org_key").select(
+        "invoice_number", "display_sequence", "charge_code", "file_name", "description", "debtor_code",
+        "creditor_code", "cost_local_amount", "sell_local_amount", "sell_is_posted", "posted_number", "paid_date_key",
     )
 
 
 def merge_shipment_charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the charge lines of shipments (position 0) and their subs, and quarantine repeated lines."""
+    """Replace the charge lines of shipments and their subs by those of the governing document.
+
+    Lines that repeat a sequence and code go to the quarantine. Returns the lines of every shipment, at
+    `sub_position` 0, and of each of its subs.
+    """
     plans = sub_shipments.SUB_SHIPMENTS, accounting.SHIPMENT_CHARGE_LINES, intake.QUARANTINED_CHARGE_LINES
     stored = merged_into_stored(spark, data_dir, *plans)
     own = views.of_shipments(stored, _distinct_lines(stored, "shipment_key", "doc_source"))
     of_subs = views.of_sub_shipments(stored, _distinct_lines(stored, "sub_shipment_key", "doc_source"))
-    return union_all([own.withColumn("sub_position", F.lit(0)), of_subs]).selectExpr(
-        *"shipment_ref sub_position doc_source display_sequence charge_code file_name description".split(),
-        *"cost_local_amount sell_local_amount sell_is_posted".split(),
+    return union_all([own.withColumn("sub_position", F.lit(0)), of_subs]).select(
+        "shipment_ref", "sub_position", "doc_source", "display_sequence", "charge_code", "file_name", "description",
+        "cost_local_amount", "sell_local_amount", "sell_is_posted",
     )
 
 
 def merge_job_costing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one costing per invoice and shipment. An invoice without its own gets the sums over its subs."""
-    stored = built_from_inbox(spark, data_dir, accounting.JOB_COSTING)
+    """Keep one costing per invoice and shipment, from the last version that has one.
+
+    An invoice without a costing of its own gets the sums over its subs. Returns a row per invoice and shipment,
+    whose `basis` says which of the two it is.
+    """
+    stored = built_from_inbox(spark, data_dir, accounting.JOB_COSTING.above_subs)
     costings = views.of_documents(stored, tables.JOB_COSTING)
-    return views.with_codes(stored, costings, currency_code="currency_key", branch_code="branch_key").selectExpr(
-        *"family business_key file_name basis currency_code branch_code".split(),
-        *"total_cost total_revenue total_job_profit total_wip total_accrual agent_revenue".split(),
+    return views.with_codes(stored, costings, currency_code="currency_key", branch_code="branch_key").select(
+        "family", "business_key", "file_name", "basis", "currency_code", "branch_code", "total_cost", "total_revenue",
+        "total_job_profit", "total_wip", "total_accrual", "agent_revenue",
     )
 
 
 def merge_posting_journals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post each invoice's journals once per sequence number. Those without a number all stay."""
+    """Post each invoice's journals once per sequence number, so that a re-sent invoice is not booked twice.
+
+    Journals without a number cannot be recognized and all stay. Returns each journal with its file and position.
+    """
     stored = built_from_inbox(spark, data_dir, accounting.POSTING_JOURNALS, family="AR")
-    return views.of_invoices(stored, stored.read(tables.POSTING_JOURNALS)).selectExpr(
-        *"folder file_name position invoice_number seq_no charge_code gl_account gl_post_date_key".split(),
-        *"local_amount local_vat local_total tax_code tax_rate is_final_charge".split(),
+    return views.of_invoices(stored, stored.read(tables.POSTING_JOURNALS)).select(
+        "folder", "file_name", "position", "invoice_number", "seq_no", "charge_code", "gl_account", "gl_post_date_key",
+        "local_amount", "local_vat", "local_total", "tax_code", "tax_rate", "is_final_charge",
     )
 
 
 def merge_posting_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each journal the last debit and credit details that were delivered for it."""
+    """Give each journal the last debit and credit details that were delivered for it.
+
+    A later delivery without details removes nothing. Returns each detail with its file, journal and position.
+    """
     stored = built_from_inbox(spark, data_dir, accounting.POSTING_DETAILS, family="AR")
     details = views.of_invoices(stored, stored.read(tables.POSTING_DETAILS))
-    return views.with_codes(stored, details, currency_code="currency_key").selectExpr(
-        *"folder file_name journal_position position invoice_number seq_no debit_account credit_account".split(),
-        *"amount currency_code posting_date_key posting_period".split(),
+    return views.with_codes(stored, details, currency_code="currency_key").select(
+        "folder", "file_name", "journal_position", "position", "invoice_number", "seq_no", "debit_account",
+        "credit_account", "amount", "currency_code", "posting_date_key", "posting_period",
     )

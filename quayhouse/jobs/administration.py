@@ -31,12 +31,18 @@ def row_counts(stored: Snapshot) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create all 44 tables, fill the calendar, copy in the stored rows, and count what was written."""
+    """Create all 44 tables, fill the calendar and take over the stored rows with their keys, dirty or not.
+
+    Returns the number of rows in each table that has any, read back from what was written.
+    """
     return row_counts(initialize(empty_warehouse(spark), take_over=open_tables(spark, data_dir)))
 
 
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load two years of the calendar, widen it, reload one year, and count the stored invoices of each day."""
+    """Keep the calendar: load two years, widen it to its full range, then delete and reload one year.
+
+    Returns each day of the written calendar with the number of stored invoices dated on it.
+    """
     warehouse = working_copy(spark, data_dir)
     fill_calendar(warehouse, datetime.date(2024, 1, 1), datetime.date(2025, 12, 31))
     fill_calendar(warehouse, CALENDAR_START, CALENDAR_END)
@@ -47,7 +53,10 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_query_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the invoice register as tab-separated text, and return each invoice's line."""
+    """Run SQL over the tables by name and export the answer, here the invoice register, as tab-separated text.
+
+    Returns each invoice's line as it was written.
+    """
     register = run_sql(open_tables(spark, data_dir), INVOICE_REGISTER)
     write_tsv(register, new_folder(spark, "invoice-register"))
     return register.select("invoice_number", tsv_line(register).alias("line"))

@@ -1,30 +1,35 @@
 """Merge the inbox into dimensions, and show the members as they are afterwards."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.functions.freight import CONSOL_JOB, SHIPMENT_JOB
-from quayhouse.functions.values import clean, one_of
+from quayhouse.functions.values import one_of
 from quayhouse.jobs.common import merged_into_stored
 from quayhouse.model import layout, records, tables
 from quayhouse.model.codes import CODE_DIMENSIONS, SYSTEMS
+from quayhouse.model.fields import BIGINT, derived
 from quayhouse.model.sequences import token_code, token_entity
-from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import look_up
+from quayhouse.model.tables import LOAD_ORDER, Table
+from quayhouse.operators.joins import look_up, union_all
 from quayhouse.operators.picking import last_per
 from quayhouse.plans import dimensions, keys
-from quayhouse.plans.load import merge, staged
-from quayhouse.scratch import materialize, materialize_counted
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.scratch import materialize_counted
+from quayhouse.session import run_together
 from quayhouse.sources.documents import documents_of
-from quayhouse.sources.inbox import inbox_of
+from quayhouse.sources.xml_reader import Clean
 from quayhouse.warehouse import views
-from quayhouse.warehouse.setup import working_copy
 from quayhouse.warehouse.store import open_tables
 
 TYPED_DIMENSIONS = ("service_level", "unit")
 
 PLAIN_DIMENSIONS = tuple(
-    name for name, dimension in CODE_DIMENSIONS.items() if not dimension.attributes and name not in (*TYPED_DIMENSIONS, *SYSTEMS)
+    name
+    for name, dimension in CODE_DIMENSIONS.items()
+    if not dimension.attributes and name not in (*TYPED_DIMENSIONS, *SYSTEMS)
 )
 
 # The children of a Shipment that play a role of a shared dimension, and that dimension.
@@ -34,45 +39,65 @@ SHIPMENT_ROLES = {
     if field.entity in ("port", "currency", *TYPED_DIMENSIONS) and field.paths[0].count("/") == 1
 }
 
+# How many documents of the last load mentioned each code.
+CODE_USES = Table("code_uses", derived(BIGINT, "key", "uses"))
+
+
+def _count_uses(batch: Batch, plan: Plan) -> DataFrame:
+    return batch.members.of("code").rows
 
-def _merged_codes(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> DataFrame:
-    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(*names))
+
+def _merged_codes(spark: SparkSession, data_dir: str, names: Collection[str]) -> DataFrame:
+    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(names))
     return stored.read(tables.CODES).where(one_of("dim_name", names))
 
 
 def merge_code_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the twelve dimensions that are just code and label. The last mention sets the label."""
-    return _merged_codes(spark, data_dir, PLAIN_DIMENSIONS).selectExpr("dim_name", "code", "label", views.IS_NEW, "code_key")
+    """Upsert the twelve dimensions that are just code and label. The last mention sets the label.
+
+    A blank label becomes the code. Returns all their members, with their keys, and marks the new ones.
+    """
+    members = _merged_codes(spark, data_dir, PLAIN_DIMENSIONS)
+    return members.selectExpr("dim_name", "code", "label", views.IS_NEW, "code_key")
 
 
 def merge_typed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert service levels and units. One code serves several roles, and the last one is recorded."""
+    """Upsert service levels and units. One code serves several roles, as KG does for weight and emissions.
+
+    Returns all their members, each with the label and the role of its last mention.
+    """
     return _merged_codes(spark, data_dir, TYPED_DIMENSIONS).select("dim_name", "code", "label", "code_type", "code_key")
 
 
 def merge_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the ports of all roles, each in the country that its code starts with, if that is known."""
-    stored = merged_into_stored(spark, data_dir, dimensions.code_plan("port"))
+    """Upsert the ports of all roles. Documents give no port's country, so it is read from the start of its code.
+
+    Returns all ports, each with its country if that is a known one.
+    """
+    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(["port"]))
     ports = views.with_codes(stored, stored.table("dim_port"), country_code="country_key")
     return ports.select("code", "label", "country_code", "code_key")
 
 
 def merge_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the forwarder's own companies and count their documents. A known country is never cleared."""
-    run, plans = working_copy(spark, data_dir).begin(), [dimensions.code_plan("company")]
-    with staged(run, inbox_of(spark, data_dir).files(), plans) as batch:
-        merge(run, batch, plans)
-        uses = materialize(batch.keys.rows.where(f"{token_entity('token')} = 'company'"), "company-uses")
-    stored = run.commit()
+    """Upsert the forwarder's own companies. A document that names no country leaves the known one in place.
+
+    Returns all companies, with the number of documents that each has issued.
+    """
+    plans = dimensions.code_plan(["company"]), Plan(CODE_USES, Step.MEMBERS, _count_uses)
+    stored = merged_into_stored(spark, data_dir, *plans)
     companies = views.with_codes(stored, stored.table("dim_company"), country_code="country_key")
-    return look_up(companies, "code_key", uses, "key", uses="uses").selectExpr(
+    return look_up(companies, "code_key", stored.read(CODE_USES), "key", uses="uses").selectExpr(
         "code", "label", "country_code", "coalesce(uses, 0) AS mentions", "code_key"
     )
 
 
 def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert branches. Any mention renames one, but only an invoice's branch address changes where it is."""
-    stored = merged_into_stored(spark, data_dir, dimensions.code_plan("branch"))
+    """Upsert branches. Any mention renames one, but only an invoice's branch address changes where it is.
+
+    Returns all branches with street, city, country, port and screening status.
+    """
+    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(["branch"]))
     branches = views.with_codes(
         stored,
         stored.table("dim_branch"),
@@ -84,59 +109,71 @@ def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert organizations from addresses and bare references, each column from the last mention that has it."""
-    plans = dimensions.code_plan("country", "port"), dimensions.ORGANIZATIONS
+    """Upsert customers, agents and carriers from full addresses and from bare references.
+
+    Each column follows the last mention that provides it, so a bare reference never wipes out an address.
+    Returns all organizations.
+    """
+    plans = dimensions.code_plan(["country", "port"]), dimensions.ORGANIZATIONS
     return views.organizations(merged_into_stored(spark, data_dir, *plans))
 
 
 def merge_registration_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the registration numbers in invoices, once per organization, address type and value."""
+    """Add the tax and licence numbers found in invoices, once per organization, address type and value.
+
+    Returns all registration numbers and marks the new ones. A stored one is never changed.
+    """
     return views.registrations(merged_into_stored(spark, data_dir, dimensions.REGISTRATIONS, family="AR"))
 
 
 def register_jobs_and_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert jobs, enterprises, servers and data providers, and list those that are new with their first file.
+    """Insert jobs, enterprises, servers and data providers, whose members never change.
 
-    A job that a stored invoice or shipment already names gets its dimension row, but is no news.
+    Returns those that are new, each with the first file to mention it. A job that a stored invoice or shipment
+    already names gets its dimension row, but is no news.
     """
-    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(*SYSTEMS), dimensions.JOBS)
-    named = stored.read(tables.INVOICES).select("job_type", "job_number").union(
-        stored.read(tables.SHIPMENTS).selectExpr(f"stack(2, '{SHIPMENT_JOB}', shipment_ref, '{CONSOL_JOB}', consol_job)")
+    stored = merged_into_stored(spark, data_dir, dimensions.code_plan(SYSTEMS), dimensions.JOBS)
+    of_invoices = stored.read(tables.INVOICES).select("job_type", "job_number")
+    of_shipments = stored.read(tables.SHIPMENTS).selectExpr(
+        f"stack(2, '{SHIPMENT_JOB}', shipment_ref, '{CONSOL_JOB}', consol_job)"
     )
-    first_file = ["folder AS first_folder", "file_name AS first_file_name"]
-    jobs = stored.read(tables.JOBS).join(named.distinct(), ["job_type", "job_number"], "left_anti")
+    jobs = stored.read(tables.JOBS).join(of_invoices.union(of_shipments).distinct(), of_invoices.columns, "left_anti")
     systems = stored.read(tables.CODES).where(f"{one_of('dim_name', SYSTEMS)} AND folder IS NOT NULL")
+    first_file = ["folder AS first_folder", "file_name AS first_file_name"]
     return jobs.selectExpr("'job' AS dim_name", "job_type", "job_number AS code", *first_file).union(
         systems.selectExpr("dim_name", "''", "code", *first_file)
     )
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number new invoices and shipments without gaps from the highest stored key, in load order."""
+    """Number new invoices and shipments without gaps from the highest stored key, in load order.
+
+    Returns every invoice and shipment, stored or new, with its key. The same files always get the same keys.
+    """
     entities = ("invoice", "shipment")
     issued = keys.issued_keys(open_tables(spark, data_dir), entities)
-    issued = issued.withColumn("sequence", F.expr(token_entity("token")))
-    highest = issued.selectExpr(*(f"coalesce(max(if(sequence = '{name}', key, NULL)), 0) AS {name}" for name in entities))
-    tokens = documents_of(spark, data_dir).selectExpr(*LOAD_ORDER, f"explode({keys.mentioned_tokens(entities)}) AS token")
-    mentions = materialize_counted(tokens, "mentions")
-    new = keys.assign_keys(mentions.rows, issued, highest.first().asDict(), mentions.count).where("is_new")
-    return new.unionByName(issued.withColumn("is_new", F.lit(False)), allowMissingColumns=True).selectExpr(
-        "sequence AS entity", f"{token_code('token')} AS business_key", "key AS surrogate_key", "is_new"
+    known = issued.selectExpr(f"{token_entity('token')} AS entity", f"{token_code('token')} AS code", "key")
+    highest = known.selectExpr(*(f"coalesce(max(if(entity = '{name}', key, NULL)), 0) AS {name}" for name in entities))
+    mentioned = keys.mentions_of(documents_of(spark, data_dir), entities, tokens="array()")
+    mentions, highest = run_together(spark, [lambda: materialize_counted(mentioned, "mentions"), highest.first])
+    new = keys.assign_keys(mentions.rows, issued, highest.asDict(), mentions.count).where("is_new")
+    return union_all([new, known.withColumn("is_new", F.lit(False))]).selectExpr(
+        "entity", "code AS business_key", "key AS surrogate_key", "is_new"
     )
 
 
 def resolve_role_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the 17 port, service level, unit and currency roles of each shipment's last version.
 
-    The roles are turned into rows first, so one join serves them all.
+    Returns a row per shipment and role with the stored key and label, which are null for a code that is not stored
+    yet. The roles are turned into rows first, so one join serves them all.
     """
-    documents = documents_of(spark, data_dir, "CSL", shipment=layout.shipment(*(f"{role}/Code" for role in SHIPMENT_ROLES)))
+    codes = layout.shipment(*(Clean(f"{role}/Code") for role in SHIPMENT_ROLES))
     roles = ", ".join(f"'{role}', '{name}', shipment.`{role}/Code`" for role, name in SHIPMENT_ROLES.items())
     played = (
-        last_per(documents, ["shipment_ref"], LOAD_ORDER)
+        last_per(documents_of(spark, data_dir, "CSL", shipment=codes), ["shipment_ref"], LOAD_ORDER)
         .selectExpr("shipment_ref", f"stack({len(SHIPMENT_ROLES)}, {roles}) AS (role, dim_name, code)")
-        .where("code != ''")
-        .withColumn("code", F.expr(clean("code")))
+        .where("code IS NOT NULL")
     )
     members = open_tables(spark, data_dir).read(tables.CODES)
     return played.join(members, ["dim_name", "code"], "left").select(

@@ -12,21 +12,27 @@ from quayhouse.warehouse import views
 
 def _with_dimensions(plan: Plan) -> list[Plan]:
     """A header plan, the plans of all dimensions that it refers to, and the quarantine."""
-    used = plan.table.entities
+    used = plan.keyed_entities
     organizations = [dimensions.ORGANIZATIONS] if "organization" in used else []
-    codes = dimensions.code_plan(*(name for name in CODE_DIMENSIONS if name in used))
+    codes = dimensions.code_plan([name for name in CODE_DIMENSIONS if name in used])
     return [plan, codes, *organizations, dimensions.JOBS, intake.QUARANTINED_FILES]
 
 
 def load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the invoice family alone. The last version of a number overwrites the whole row; keys stay."""
+    """Load the invoice family alone. The last version of a number overwrites the whole row, and keys stay.
+
+    Returns every invoice, stored or new, with codes in place of keys and the file that it now comes from.
+    """
     return views.invoices(merged_into_stored(spark, data_dir, *_with_dimensions(headers.INVOICES), family="AR"))
 
 
 def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the shipment family alone. The last version of a job overwrites the whole row; keys stay."""
+    """Load the shipment family alone. The last version of a job overwrites the whole row, and keys stay.
+
+    Returns every shipment, stored or new, with codes in place of keys and the file that it now comes from.
+    """
     stored = merged_into_stored(spark, data_dir, *_with_dimensions(headers.SHIPMENTS), family="CSL")
-    return views.with_codes(
+    shipments = views.with_codes(
         stored,
         stored.read(tables.SHIPMENTS),
         company_code="company_key",
@@ -36,13 +42,18 @@ def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
         container_mode="container_mode_key",
         weight_unit="weight_unit_key",
         co2e_unit="co2e_unit_key",
-    ).selectExpr(
-        *"shipment_ref shipment_key file_name consol_job company_code branch_code trigger_date_key".split(),
-        *"loading_port discharge_port container_mode weight_unit total_weight total_volume".split(),
-        *"co2e co2e_unit container_count is_hazardous".split(),
+    )
+    return shipments.select(
+        "shipment_ref", "shipment_key", "file_name", "consol_job", "company_code", "branch_code", "trigger_date_key",
+        "loading_port", "discharge_port", "container_mode", "weight_unit", "total_weight", "total_volume", "co2e",
+        "co2e_unit", "container_count", "is_hazardous",
     )
 
 
 def merge_shipment_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge shipments from both families: shipment documents overwrite, invoices only create what is missing."""
+    """Merge shipments from both families: shipment documents overwrite, invoices only create what is missing.
+
+    An invoice embeds just an excerpt of its shipment, which must never displace the full document. Returns every
+    shipment with its `origin`: csl, stored or ar.
+    """
     return views.shipments(merged_into_stored(spark, data_dir, headers.SHIPMENTS))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from quayhouse import filesystem
 from quayhouse.functions import file_names
-from quayhouse.functions.values import clean
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import layout, tables
 from quayhouse.model.tables import LOAD_ORDER
@@ -15,6 +14,7 @@ from quayhouse.scratch import materialize, new_folder
 from quayhouse.sources.documents import classify_files
 from quayhouse.sources.folders import FolderInbox
 from quayhouse.sources.inbox import Selection, day_files, inbox_of
+from quayhouse.sources.xml_reader import Clean
 from quayhouse.warehouse import views
 from quayhouse.warehouse.store import open_tables
 
@@ -22,42 +22,56 @@ from quayhouse.warehouse.store import open_tables
 def scan_xml_folders(
     spark: SparkSession, data_dir: str, first_day: str = "20250707", last_day: str = "20250812"
 ) -> DataFrame:
-    """Lay the inbox out as day folders and scan them into a staging table that keeps a row for every file."""
+    """Lay the inbox out as day folders of XML files, and scan a range of them into a staging table.
+
+    Returns a row for every invoice or shipment file, also an empty or broken one, with its size. A document has
+    its business key, company and number of sub-shipments too.
+    """
     tree = FolderInbox(spark, filesystem.qualify(spark, new_folder(spark, "inbox")))
     tree.write(inbox_of(spark, data_dir).files())
-    parts = {"context": layout.context("Company/Code"), "subs": layout.subs()}
+    parts = {"context": layout.context(Clean("Company/Code")), "subs": layout.subs()}
     parsed = classify_files(day_files(tree.files(Selection(first_day, last_day))), parts)
-    return materialize(parsed.drop("content"), "staging").selectExpr(
+    return materialize(parsed, "staging").selectExpr(
         *LOAD_ORDER,
         "family",
         "size_bytes",
         "reason IS NULL AS is_document",
         "business_key",
-        f"if(reason IS NULL, {clean('context.`Company/Code`')}, NULL) AS company_code",
+        "if(reason IS NULL, context.`Company/Code`, NULL) AS company_code",
         "if(reason IS NULL, size(subs), NULL) AS sub_count",
     )
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside, with its content and the reason, every file that cannot be loaded."""
+    """Set aside, with its content, every file that cannot be loaded, so that one bad file never ends a run.
+
+    Returns a row per such file with the first reason that applies: stray_name, not_day_folder, too_large, empty,
+    malformed, wrong_root or no_number.
+    """
     stored = built_from_inbox(spark, data_dir, intake.QUARANTINED_FILES)
     return stored.read(tables.QUARANTINED_FILES).select(*LOAD_ORDER, "family", "reason")
 
 
 def log_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each document's name to the ingestion log once, with the date and time that the name carries."""
+    """Add each document's name to the ingestion log once, with the date and time that the name carries.
+
+    A name that carries none takes the day of its first folder. Returns the whole log and marks what is new.
+    """
     return views.file_log(merged_into_stored(spark, data_dir, intake.FILE_LOG))
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, gaps included: files delivered, those produced on an earlier day, and those sent before.
+    """Audit the deliveries, to notice a day that never came or a sender that repeats itself.
 
-    Contents are compared by SHA-256, so no text is shuffled. A name occurs at most once a day, which
-    bounds its window.
+    Returns a row per day, gaps included, that counts its files, those produced on an earlier day, those already
+    in the log, and those sent before with the same or another content. Contents are compared by SHA-256, so no
+    text is shuffled. A name occurs at most once a day, so the calendar bounds both windows.
     """
-    deliveries = day_files(inbox_of(spark, data_dir).rows).selectExpr(*LOAD_ORDER, "coalesce(sha2(content, 256), '') AS digest")
+    deliveries = day_files(inbox_of(spark, data_dir).rows).selectExpr(
+        *LOAD_ORDER, "coalesce(sha2(content, 256), '') AS digest"
+    )
     compared = deliveries.selectExpr("*", "lag(digest) OVER (PARTITION BY file_name ORDER BY folder) AS earlier")
-    logged = look_up(compared, "file_name", open_tables(spark, data_dir).read(tables.FILE_LOG), "file_name", logged="true")
+    log = open_tables(spark, data_dir).read(tables.FILE_LOG)
     counts = {
         "files": "true",
         "late_files": f"{file_names.named_date_key('file_name')} < CAST(folder AS INT)",
@@ -65,8 +79,10 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "resent_same": "digest = earlier",
         "resent_changed": "digest != earlier",
     }
-    days = logged.groupBy(F.expr("CAST(regexp_replace(folder, '(....)(..)(..)', '$1-$2-$3') AS DATE) AS day")).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
+    days = (
+        look_up(compared, "file_name", log, "file_name", logged="true")
+        .groupBy(F.expr("CAST(regexp_replace(folder, '(....)(..)(..)', '$1-$2-$3') AS DATE) AS day"))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
     )
     with_gaps = days.selectExpr("*", "coalesce(date_sub(lead(day) OVER (ORDER BY day), 1), day) AS last_quiet_day")
     return with_gaps.selectExpr("*", "explode(sequence(day, last_quiet_day)) AS listed").selectExpr(

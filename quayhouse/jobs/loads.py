@@ -9,7 +9,7 @@ from quayhouse.operators.joins import union_all
 from quayhouse.plans import dimensions, headers, intake, outcomes
 from quayhouse.plans.bulk import prepare_bulk_load
 from quayhouse.plans.load import load, prepare
-from quayhouse.plans.ranges import ResumableLoad
+from quayhouse.plans.ranges import ResumableLoad, require_folder
 from quayhouse.sources.inbox import Selection, inbox_of
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
@@ -17,27 +17,44 @@ from quayhouse.warehouse.store import Snapshot, Warehouse
 
 
 def load_day(spark: SparkSession, data_dir: str, day: str = "20250731") -> DataFrame:
-    """Load one day folder into every table, and say for each file whether it added, updated or was quarantined."""
-    run = load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(Selection(day, day)))
+    """The daily job: load one day folder into every table. A day without a folder is an error.
+
+    Returns a row per invoice or shipment file, with its business key and whether it `added` that, `updated` it
+    or was `quarantined`.
+    """
+    inbox = inbox_of(spark, data_dir)
+    require_folder(inbox, day)
+    run = load(working_copy(spark, data_dir), inbox.files(Selection(day, day)))
     return outcomes.file_outcomes(run).where("family IS NOT NULL").drop("folder")
 
 
-def load_range(spark: SparkSession, data_dir: str, first_day: str = "20250707", last_day: str = "20250812") -> DataFrame:
-    """Back-fill an inclusive range of days as one load, and count per day and family what its files did."""
+def load_range(
+    spark: SparkSession, data_dir: str, first_day: str = "20250707", last_day: str = "20250812"
+) -> DataFrame:
+    """Back-fill an inclusive range of days as one load, which ends as if the days were loaded one by one.
+
+    Returns a row per day and family that counts its files by what they did; a missing day has zeros.
+    """
     days = Selection(first_day, last_day)
     return outcomes.daily_outcomes(load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(days)), days)
 
 
 def load_with_file_limit(spark: SparkSession, data_dir: str, limit: int = 8) -> DataFrame:
-    """A trial load of the first `limit` files of each day, invoices first. It lists the files taken."""
-    inbox, trial = inbox_of(spark, data_dir), Selection(limit=limit)
-    run = load(working_copy(spark, data_dir), inbox.files(trial))
-    taken = union_all(run.written(table) for table in (tables.DOCUMENTS, tables.QUARANTINED_FILES))
-    return taken.join(trial.places(inbox.names()), list(LOAD_ORDER)).select(*LOAD_ORDER, "family", "place", "business_key")
+    """A trial load of the first `limit` files of each day, invoices first, to try a change on a little of everything.
+
+    Returns a row per file taken, with its place in its folder and, if it is a document, its business key.
+    """
+    trial = Selection(limit=limit)
+    run = load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(trial))
+    place = "row_number() OVER (PARTITION BY folder ORDER BY file_name) AS place"
+    return outcomes.file_outcomes(run).selectExpr(*LOAD_ORDER, "family", place, "business_key")
 
 
 def bulk_load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the invoice headers of the whole tree whose numbers are new, and report each file in codes."""
+    """Seed the invoice fact from the whole file tree: insert the headers with new numbers and overwrite nothing.
+
+    Returns a row per invoice document, in codes, that says whether it was `inserted` or is a `duplicate`.
+    """
     run = prepare_bulk_load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(Selection(family="AR")))
     run.commit()
     return run.written(tables.BULK_FILES).drop("updated_at")
@@ -45,18 +62,27 @@ def bulk_load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applied_versions(stored: Snapshot) -> DataFrame:
     """Per invoice and shipment that has documents: how many were applied, and what the fact row now says."""
-    applied = stored.read(tables.DOCUMENTS).groupBy("family", "business_key")
-    last = ["folder AS last_folder", "file_name AS last_file_name"]
-    facts = stored.read(tables.INVOICES).selectExpr(
-        "'AR' AS family", "invoice_number AS business_key", *last, "local_total AS amount"
+    applied = (
+        stored.read(tables.DOCUMENTS)
+        .groupBy("family", "business_key")
+        .agg(F.expr("count(1) AS versions"), F.expr("min(folder) AS first_folder"))
     )
-    facts = facts.union(stored.read(tables.SHIPMENTS).selectExpr("'CSL'", "shipment_ref", *last, "total_weight"))
-    counted = applied.agg(F.expr("count(1) AS versions"), F.expr("min(folder) AS first_folder"))
-    return counted.join(facts, ["family", "business_key"])
+    facts = views.headers(stored).selectExpr(
+        "if(entity = 'invoice', 'AR', 'CSL') AS family",
+        "business_key",
+        "folder AS last_folder",
+        "file_name AS last_file_name",
+        "amount",
+    )
+    return applied.join(facts, ["family", "business_key"])
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, stop_after: str = "20250720") -> DataFrame:
-    """A recovery drill: stop a load of all days between writing and committing, then let a new run finish it."""
+    """A recovery drill: stop a load of all days between writing and committing, then let a new run finish it.
+
+    Returns a row per invoice and shipment that has documents: how many were applied, the first and the last of
+    them, and its total or weight. These are the rows of a load that was never stopped.
+    """
     inbox = inbox_of(spark, data_dir)
     stopped = ResumableLoad(working_copy(spark, data_dir), inbox)
     folders = stopped.pending_folders()
@@ -80,20 +106,26 @@ def _rows_that_could_repeat(stored: Snapshot) -> DataFrame:
         "additional_references": stored.read(tables.ADDITIONAL_REFERENCES).where("sub_shipment_key IS NULL"),
         "file_log": stored.read(tables.FILE_LOG),
     }
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(1) AS row_count") for name, rows in counted.items())
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(1) AS rows") for name, rows in counted.items())
 
 
 def reload_day(spark: SparkSession, data_dir: str, day: str = "20250731") -> DataFrame:
-    """Load one day twice, and count rows before and after each run to show that the second adds none."""
+    """Load one day twice, to show that a scheduler may safely run a day again.
+
+    Returns, for six tables in which a careless load would repeat rows, their size before and after each run.
+    """
     warehouse, inbox = working_copy(spark, data_dir), inbox_of(spark, data_dir)
     first, second = (load(warehouse, inbox.files(Selection(day, day))) for _ in range(2))
     states = {"rows_before": first.before, "rows_after_first": first.after, "rows_after_second": second.after}
-    counts = union_all(_rows_that_could_repeat(state).withColumnRenamed("row_count", name) for name, state in states.items())
+    counts = union_all(_rows_that_could_repeat(state).withColumnRenamed("rows", name) for name, state in states.items())
     return counts.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in states))
 
 
 def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the inbox into the keyed tables, and count the rows really added, changed and left alone."""
+    """Merge the inbox into the keyed tables and say how much really changed, as many files only repeat what is known.
+
+    Returns, per table, the rows added, updated and unchanged. The same rows are committed with the load.
+    """
     plans = [
         dimensions.CODES,
         dimensions.ORGANIZATIONS,
@@ -110,5 +142,8 @@ def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_file_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole inbox, and list for each file the rows added and updated in the 18 tracked tables."""
+    """Load the whole inbox verbosely, to trace which file put what where.
+
+    Returns a row per file and each of the 18 tracked tables, with the rows added and updated, zeros included.
+    """
     return outcomes.table_counts_by_file(load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files()))

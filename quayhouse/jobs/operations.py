@@ -4,82 +4,114 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import tables
+from quayhouse.model.tables import Table
 from quayhouse.operators.joins import union_all
 from quayhouse.operators.numbering import number_by_key
 from quayhouse.plans import bridges, operations
 from quayhouse.warehouse import views
 
-_LEG_CODES = {"loading_port": "loading_port_key", "discharge_port": "discharge_port_key", "carrier_code": "carrier_org_key"}
+_LEG_CODES = {
+    "loading_port": "loading_port_key",
+    "discharge_port": "discharge_port_key",
+    "carrier_code": "carrier_org_key",
+}
 
 
 def merge_invoice_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each invoice the legs of its last version, without those that differ only in spelling."""
+    """Give each invoice the legs that its last version lists outside any shipment.
+
+    Senders repeat legs in other spellings, of which only the first stays. Returns each invoice's legs in order.
+    """
     stored = built_from_inbox(spark, data_dir, operations.TRANSPORT_LEGS.above_subs, family="AR")
     legs = views.of_invoices(stored, stored.read(tables.TRANSPORT_LEGS))
-    return views.with_codes(stored, legs, **_LEG_CODES).selectExpr(
-        *"invoice_number position leg_order loading_port discharge_port transport_mode vessel_name voyage_no".split(),
-        *"carrier_code est_arrival_date_key est_arrival_time act_arrival_date_key".split(),
+    return views.with_codes(stored, legs, **_LEG_CODES).select(
+        "invoice_number", "position", "leg_order", "loading_port", "discharge_port", "transport_mode", "vessel_name",
+        "voyage_no", "carrier_code", "est_arrival_date_key", "est_arrival_time", "act_arrival_date_key",
     )
 
 
 def merge_shipment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each shipment's legs per family, and mark the route from shipment documents as preferred."""
+    """Replace each shipment's legs per family, so that neither family's route can displace the other's.
+
+    Returns the legs of every shipment and source in order. Those from shipment documents are `is_preferred`,
+    and others only where there are none.
+    """
     stored = merged_into_stored(spark, data_dir, operations.TRANSPORT_LEGS.above_subs)
     legs = views.under(stored, tables.TRANSPORT_LEGS, "shipment_key").drop("position")
     legs = views.with_preference(stored, number_by_key(legs, ["shipment_key", "doc_source"], "leg_key", "position"))
-    return views.with_codes(stored, views.of_shipments(stored, legs), **_LEG_CODES).selectExpr(
-        *"shipment_ref doc_source position file_name is_preferred leg_order loading_port discharge_port".split(),
-        *"transport_mode carrier_code est_arrival_date_key act_arrival_date_key".split(),
+    return views.with_codes(stored, views.of_shipments(stored, legs), **_LEG_CODES).select(
+        "shipment_ref", "doc_source", "position", "file_name", "is_preferred", "leg_order", "loading_port",
+        "discharge_port", "transport_mode", "carrier_code", "est_arrival_date_key", "act_arrival_date_key",
     )
 
 
 def merge_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the event dates of both families into one fact, whether their type is plain text or a code."""
+    """Load the event dates of both families into one fact, whether their type is plain text or a code.
+
+    Returns the dates of each invoice and shipment from its last version that has any; an invoice's without repeats.
+    """
     stored = built_from_inbox(spark, data_dir, operations.EVENT_DATES.above_subs)
-    return views.of_documents(stored, tables.EVENT_DATES).selectExpr(
-        *"family business_key position type_code type_description date_key time_text".split(),
-        *"date_time_text value_text time_zone is_estimate".split(),
+    return views.of_documents(stored, tables.EVENT_DATES).select(
+        "family", "business_key", "position", "type_code", "type_description", "date_key", "time_text",
+        "date_time_text", "value_text", "time_zone", "is_estimate",
     )
 
 
 def merge_embedded_shipment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach an invoice's dates to the shipment that it embeds, except those that its subs already carry."""
+    """Attach an invoice's dates to the shipment that it embeds, except those that its subs already carry.
+
+    The dates from shipment documents are left alone. Returns the dates that each shipment has from invoices.
+    """
     stored = built_from_inbox(spark, data_dir, operations.EVENT_DATES.above_subs, family="AR")
-    return views.of_shipments(stored, stored.read(tables.EVENT_DATES)).selectExpr(
+    return views.of_shipments(stored, stored.read(tables.EVENT_DATES)).select(
         "shipment_ref", "position", "type_code", "date_key", "time_text", "is_estimate"
     )
 
 
 def merge_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the milestones of each invoice and shipment for which a document brings some, and keep the rest."""
+    """Replace the milestones of each invoice and shipment for which a document brings some, and keep the rest.
+
+    Returns all milestones of invoices and shipments in order, with the file that they come from.
+    """
     stored = merged_into_stored(spark, data_dir, operations.MILESTONES.above_subs)
-    milestones = views.of_headers(stored, tables.MILESTONES).drop("position")
-    return number_by_key(milestones, ["parent_kind", "parent_key", "doc_source"], "milestone_key", "position").selectExpr(
-        *"parent_kind business_key doc_source position file_name event_code seq_no".split(),
-        *"estimated_date_key estimated_time actual_date_key actual_time".split(),
+    milestones = views.under_headers(stored, tables.MILESTONES).drop("position")
+    numbered = number_by_key(milestones, ["parent_key", "parent_kind", "doc_source"], "milestone_key", "position")
+    return views.of_headers(stored, numbered).select(
+        "parent_kind", "business_key", "doc_source", "position", "file_name", "event_code", "seq_no",
+        "estimated_date_key", "estimated_time", "actual_date_key", "actual_time",
     )
 
 
 def merge_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect operational exceptions from any depth. The last version that has any replaces the earlier ones."""
+    """Collect operational exceptions from any depth, so that those of subs and containers are not overlooked.
+
+    Returns the exceptions of each invoice and shipment from its last version that has any.
+    """
     stored = built_from_inbox(spark, data_dir, operations.EXCEPTIONS)
-    return views.of_documents(stored, tables.EXCEPTIONS).selectExpr(
-        *"family business_key position exception_id code severity description is_resolved actioned".split(),
-        *"raised_date_key raised_time resolved_date_key duration_hours location_code staff_code".split(),
+    return views.of_documents(stored, tables.EXCEPTIONS).select(
+        "family", "business_key", "position", "exception_id", "code", "severity", "description", "is_resolved",
+        "actioned", "raised_date_key", "raised_time", "resolved_date_key", "duration_hours", "location_code",
+        "staff_code",
     )
 
 
 def merge_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect free-text notes, whole, from any depth. The last version that has any replaces the earlier ones."""
+    """Collect free-text notes, whole and as they were written, from any depth.
+
+    Returns the notes of each invoice and shipment from its last version that has any.
+    """
     stored = built_from_inbox(spark, data_dir, operations.NOTES)
-    return views.of_documents(stored, tables.NOTES).selectExpr(
-        *"family business_key position description note_text is_custom".split(),
-        *"context_code visibility_code collection_content".split(),
+    return views.of_documents(stored, tables.NOTES).select(
+        "family", "business_key", "position", "description", "note_text", "is_custom", "context_code",
+        "visibility_code", "collection_content",
     )
 
 
 def merge_message_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accumulate message numbers over all versions, each with the document and context that first brought it."""
+    """Accumulate message numbers over all versions, so that any message can be traced to its invoice or shipment.
+
+    Returns each number once per parent and type, with the file and the context that first brought it.
+    """
     stored = built_from_inbox(spark, data_dir, operations.MESSAGE_NUMBERS)
     context = {
         "company_code": "company_key",
@@ -88,7 +120,10 @@ def merge_message_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         "data_provider": "data_provider_key",
     }
     return views.with_codes(stored, views.of_documents(stored, tables.MESSAGE_NUMBERS), **context).selectExpr(
-        *"family business_key message_type message_value".split(),
+        "family",
+        "business_key",
+        "message_type",
+        "message_value",
         "folder AS first_folder",
         "file_name AS first_file_name",
         *context,
@@ -96,41 +131,55 @@ def merge_message_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_additional_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load purchase order, booking and customs numbers, replacing those of earlier versions."""
+    """Load the purchase order, booking and customs numbers by which customers ask about their freight.
+
+    Returns the references of each invoice and shipment from its last version that has any.
+    """
     stored = built_from_inbox(spark, data_dir, operations.ADDITIONAL_REFERENCES.above_subs)
-    return views.of_documents(stored, tables.ADDITIONAL_REFERENCES).selectExpr(
-        *"family business_key position type_code reference_number context_information".split(),
-        *"country_code issue_date_key issue_time".split(),
+    return views.of_documents(stored, tables.ADDITIONAL_REFERENCES).select(
+        "family", "business_key", "position", "type_code", "reference_number", "context_information", "country_code",
+        "issue_date_key", "issue_time",
     )
 
 
 def merge_packing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load packing lines: a shipment gets its own, an invoice those of its shipment and all the subs."""
+    """Load packing lines: a shipment gets its own, an invoice those of its shipment and of all the subs.
+
+    Returns the lines of each invoice and shipment in order, with their goods, weights and volumes.
+    """
     stored = built_from_inbox(spark, data_dir, operations.PACKING_LINES.above_subs)
     lines = views.of_documents(stored, tables.PACKING_LINES)
-    return views.with_codes(stored, lines, pack_type="pack_type_key", weight_unit="weight_unit_key").selectExpr(
-        *"family business_key position line_id commodity_code goods_description harmonised_code pack_type".split(),
-        *"weight_unit container_link pack_qty weight volume needs_temperature_control".split(),
+    return views.with_codes(stored, lines, pack_type="pack_type_key", weight_unit="weight_unit_key").select(
+        "family", "business_key", "position", "line_id", "commodity_code", "goods_description", "harmonised_code",
+        "pack_type", "weight_unit", "container_link", "pack_qty", "weight", "volume", "needs_temperature_control",
     )
 
 
 def merge_containers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load containers: a shipment gets its own, an invoice each one once, at whichever levels it is listed."""
+    """Load containers: a shipment gets its own, an invoice each one once, at whichever levels it is listed.
+
+    Returns the containers of each invoice and shipment in order, with their type, seal, weights and gate-in time.
+    """
     stored = built_from_inbox(spark, data_dir, operations.CONTAINERS.above_subs)
-    return views.of_documents(stored, tables.CONTAINERS).selectExpr(
-        *"family business_key position container_job_id container_number link type_code seal".split(),
-        *"tare_weight gross_weight is_damaged gate_in_date_key gate_in_time".split(),
+    return views.of_documents(stored, tables.CONTAINERS).select(
+        "family", "business_key", "position", "container_job_id", "container_number", "link", "type_code", "seal",
+        "tare_weight", "gross_weight", "is_damaged", "gate_in_date_key", "gate_in_time",
     )
 
 
 def merge_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link invoices and shipments to their organizations, and invoices to their recipient roles."""
+    """Link invoices and shipments to all their organizations, and invoices to their recipient roles.
+
+    Links are only ever added. Returns those of all three bridges in codes, with the role that each party plays.
+    """
     plans = bridges.INVOICE_ORGANIZATIONS, bridges.SHIPMENT_ORGANIZATIONS, bridges.INVOICE_RECIPIENT_ROLES
     stored = built_from_inbox(spark, data_dir, *plans)
-    links = union_all(
-        views.with_codes(stored, stored.read(table), business_key=table.unique[0], member_code=table.unique[1]).selectExpr(
-            f"'{table.name.removeprefix('bridge_')}' AS bridge", "*"
-        )
-        for table in tables.BRIDGES
+
+    def in_codes(bridge: Table) -> DataFrame:
+        parent, member = bridge.unique[:2]
+        links = views.with_codes(stored, stored.read(bridge), business_key=parent, member_code=member)
+        return links.selectExpr(f"'{bridge.name.removeprefix('bridge_')}' AS bridge", "*")
+
+    return union_all(map(in_codes, tables.BRIDGES)).selectExpr(
+        "bridge", "business_key", "member_code", "coalesce(address_type, '') AS address_type"
     )
-    return links.selectExpr("bridge", "business_key", "member_code", "coalesce(address_type, '') AS address_type")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.functions.values import text
+from quayhouse.functions.values import blank_to_null
 from quayhouse.jobs.common import merged_into_stored
 from quayhouse.model import layout, tables
 from quayhouse.model.tables import LOAD_ORDER
@@ -13,6 +13,7 @@ from quayhouse.operators.joins import look_up, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.numbering import number_by_key
 from quayhouse.plans import accounting, operations, sub_shipments
+from quayhouse.plans.batch import Step
 from quayhouse.plans.load import ALL_PLANS
 from quayhouse.scratch import materialize_counted
 from quayhouse.session import run_together
@@ -25,20 +26,24 @@ from quayhouse.warehouse.store import open_tables
 def merge_sub_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge sub-shipments as whole sets, with all eight kinds of children.
 
-    Shipment documents replace the set; an invoice supplies one only to a shipment that has none.
+    Shipment documents replace the set; an invoice supplies one only to a shipment that has none. Returns the
+    subs of every shipment in order, with their `origin`: csl, stored or ar.
     """
-    stored = merged_into_stored(spark, data_dir, *(plan for plan in ALL_PLANS if plan.uses_subs))
+    stored = merged_into_stored(spark, data_dir, *(plan for plan in ALL_PLANS if plan.after is Step.SUBS))
     subs = views.with_codes(
         stored, views.sub_shipments(stored), origin_port="origin_port_key", destination_port="destination_port_key"
     )
-    return subs.selectExpr(
-        *"shipment_ref sub_position origin waybill_number transport_mode origin_port destination_port".split(),
-        *"goods_value total_weight pack_count".split(),
+    return subs.select(
+        "shipment_ref", "sub_position", "origin", "waybill_number", "transport_mode", "origin_port",
+        "destination_port", "goods_value", "total_weight", "pack_count",
     )
 
 
 def load_sub_shipment_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the children of new sub-shipments under each one's own key, and count what each received."""
+    """Load the children of new sub-shipments under each one's own key, as waybills may repeat or be missing.
+
+    Returns a row per loaded sub that counts its children and shows its costing.
+    """
     counted = {
         "packing_lines": operations.PACKING_LINES,
         "containers": operations.CONTAINERS,
@@ -70,7 +75,11 @@ def load_sub_shipment_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_invoice_sub_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each sub-shipment in an invoice what it would do to the stored ones: insert, refresh or skip."""
+    """A dry run: match the sub-shipments in invoices to the stored ones by waybill, and write nothing.
+
+    Returns a row per such sub with what it would do: `insert` where the shipment has no subs yet, `refresh` the
+    first stored one with its waybill, or `skip`.
+    """
     stored = open_tables(spark, data_dir)
     subs = stored.read(tables.SUB_SHIPMENTS)
     by_waybill = subs.groupBy("shipment_key", F.expr("coalesce(waybill_number, '') AS waybill")).agg(
@@ -90,14 +99,17 @@ def match_invoice_sub_shipments(spark: SparkSession, data_dir: str) -> DataFrame
         *LOAD_ORDER,
         "place + 1 AS sub_position",
         "shipment_ref",
-        f"{text('waybill')} AS waybill_number",
+        f"{blank_to_null('waybill')} AS waybill_number",
         "CASE WHEN sub_shipment_key IS NOT NULL THEN 'refresh' WHEN has_subs THEN 'skip' ELSE 'insert' END AS action",
         "sub_shipment_key",
     )
 
 
 def cascade_sub_shipment_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the stored sub-shipments that shipment documents supersede, with all children, and list the rows."""
+    """Delete the stored sub-shipments that shipment documents supersede, with all children, so that no orphan stays.
+
+    All tables change in one commit. Returns each deleted row's table and key, and the shipment that it went with.
+    """
     run = working_copy(spark, data_dir).begin()
     superseded = documents_of(spark, data_dir, "CSL", subs=layout.subs()).where("size(subs) > 0").select("shipment_ref")
     subs = views.of_shipments(run.before, run.before.read(tables.SUB_SHIPMENTS)).select("sub_shipment_key", "shipment_ref")
@@ -116,12 +128,16 @@ def cascade_sub_shipment_deletes(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def refresh_sub_shipment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legs under each sub-shipment, after later invoices have refreshed legs and dates by waybill."""
+    """Let later invoices refresh the legs and dates of sub-shipments by waybill, as they often know newer times.
+
+    Returns the legs that each sub ends with, in order per source.
+    """
     plans = sub_shipments.SUB_SHIPMENTS, operations.TRANSPORT_LEGS, operations.EVENT_DATES
     stored = merged_into_stored(spark, data_dir, *plans)
     legs = views.under(stored, tables.TRANSPORT_LEGS, "sub_shipment_key").drop("position")
-    legs = views.of_sub_shipments(stored, number_by_key(legs, ["sub_shipment_key", "doc_source"], "leg_key", "position"))
-    return views.with_codes(stored, legs, loading_port="loading_port_key", discharge_port="discharge_port_key").selectExpr(
-        *"shipment_ref sub_position doc_source position leg_order loading_port discharge_port".split(),
-        *"est_arrival_date_key est_arrival_time".split(),
+    legs = number_by_key(legs, ["sub_shipment_key", "doc_source"], "leg_key", "position")
+    legs = views.with_codes(stored, legs, loading_port="loading_port_key", discharge_port="discharge_port_key")
+    return views.of_sub_shipments(stored, legs).select(
+        "shipment_ref", "sub_position", "doc_source", "position", "leg_order", "loading_port", "discharge_port",
+        "est_arrival_date_key", "est_arrival_time",
     )

@@ -4,7 +4,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
-from quayhouse.functions.values import clean, first_clean, one_of
+from quayhouse.functions.values import first_given, one_of
 from quayhouse.model.records import ADDRESS, LOCATION, SCREENING
 
 
@@ -38,7 +38,9 @@ CODE_DIMENSIONS = {
     for dimension in (
         CodeDimension("country", "Name", ("Country",)),
         CodeDimension("currency", pattern=".*Currency"),
-        CodeDimension("port", "Name", ("EventBranchHomePort",), pattern="(?:Port|PlaceOf).*", attributes=("country_key",)),
+        CodeDimension(
+            "port", "Name", ("EventBranchHomePort",), pattern="(?:Port|PlaceOf).*", attributes=("country_key",)
+        ),
         CodeDimension("company", "Name", in_context=("Company",), attributes=("country_key",)),
         CodeDimension(
             "branch",
@@ -93,7 +95,8 @@ def mention_pattern(dimensions: Collection[str]) -> str:
 
 
 def _by_element(mention: str, choices: dict[str, str]) -> str:
-    return f"map({', '.join(f'{name!r}, {value!r}' for name, value in choices.items())})[{mention}._name]"
+    entries = ", ".join(f"'{name}', '{value}'" for name, value in choices.items())
+    return f"map({entries})[{mention}._name]"
 
 
 def mentioned_dimension(mention: str) -> str:
@@ -106,15 +109,12 @@ def mentioned_dimension(mention: str) -> str:
     return f"coalesce({_by_element(mention, listed)}, CASE {patterns} END)"
 
 
-def mentioned_code(mention: str) -> str:
-    return clean(f"{mention}.Code")
-
-
 def mentioned_label(mention: str, dimension: str) -> str:
     """SQL for a mention's Name or Description. A blank label becomes the code."""
     by_name = one_of(dimension, [each.name for each in CODE_DIMENSIONS.values() if each.label == "Name"])
-    return first_clean(f"if({by_name}, {mention}.Name, {mention}.Description)", f"{mention}.Code")
+    return first_given(f"if({by_name}, {mention}.Name, {mention}.Description)", f"{mention}.Code")
 
 
 def mentioned_role(mention: str) -> str:
+    """SQL for the `code_type` that a mention sets; null in dimensions without roles."""
     return _by_element(mention, {name: role for each in CODE_DIMENSIONS.values() for name, role in each.roles.items()})

@@ -1,24 +1,26 @@
 """The vocabulary of the mappings: a field is a column, the paths it reads and the rule that types it."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegerType, LongType, StringType
 
 from quayhouse.functions import dates, values
-from quayhouse.sources.xml_reader import Texts
+from quayhouse.sources.xml_reader import Clean, Present, Texts
 
 STRING, INT, BIGINT, BOOLEAN = StringType(), IntegerType(), LongType(), BooleanType()
 
 
 @dataclass(frozen=True)
 class Field:
+    """A column. `rule` makes its SQL from that of the texts at `paths`; a foreign key names its `entity`."""
+
     name: str
     data_type: DataType = STRING
     paths: tuple[str, ...] = ()
-    rule: Callable[..., str] | None = None
+    rule: Callable[..., str] = str
     entity: str | None = None
 
     def value(self, record: str) -> str:
@@ -32,7 +34,7 @@ class Record:
     def __init__(self, *groups: Iterable[Field]):
         self._fields = {field.name: field for group in groups for field in group}
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[Field]:
         return iter(self._fields.values())
 
     def __getitem__(self, name: str) -> Field:
@@ -44,7 +46,12 @@ class Record:
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(path for field in self for path in field.paths))
+        return tuple(path for field in self for path in field.paths)
+
+    @property
+    def entities(self) -> set[str]:
+        """The entities whose surrogate keys the fields hold."""
+        return {field.entity for field in self if field.entity}
 
     def only(self, *names: str) -> "Record":
         return Record(self[name] for name in names)
@@ -60,14 +67,9 @@ class Record:
         return [f"{value} AS {name}" for name, value in self.values(record).items()]
 
 
-def token(entity: str, code: str) -> str:
-    """One text for a member of any entity, from SQL for the entity's name and for the member's code."""
-    return rf"concat({entity}, '\t', {code})"
-
-
 def key_of(entity: str, code: str) -> str:
-    """The surrogate key of a code. Each staged document has a map `keys` of all that it mentions."""
-    return f"keys[{token(repr(entity), code)}]"
+    """The surrogate key of a code. A keyed document has, per entity, a map of the members that it mentions."""
+    return f"{entity}_keys[{code}]"
 
 
 def column_name(path: str) -> str:
@@ -79,35 +81,38 @@ def _named(paths: Iterable[str], renamed: dict[str, str]) -> dict[str, str]:
     return renamed | {column_name(path): path for path in paths}
 
 
-def _typed(data_type: DataType, rule: Callable[[str], str], suffix: str = "") -> Callable[..., list[Field]]:
-    """Make a declarer of fields: positional paths are named by rule, keywords give other names."""
+def _declarer(
+    data_type: DataType, rule: Callable[[str], str] = str, read_as: type[str] = str, suffix: str = ""
+) -> Callable[..., list[Field]]:
+    """Make a function that declares fields: positional paths are named by rule, keywords give other names."""
 
     def declare(*paths: str, **renamed: str) -> list[Field]:
-        return [Field(name + suffix, data_type, (path,), rule) for name, path in _named(paths, renamed).items()]
+        named = _named(paths, renamed)
+        return [Field(name + suffix, data_type, (read_as(path),), rule) for name, path in named.items()]
 
     return declare
 
 
 def _decimals(precision: int, scale: int) -> Callable[..., list[Field]]:
-    return _typed(DecimalType(precision, scale), partial(values.decimal, precision=precision, scale=scale))
+    return _declarer(DecimalType(precision, scale), partial(values.decimal, precision=precision, scale=scale))
 
 
-texts = _typed(STRING, values.text)
-clean_texts = _typed(STRING, values.clean)
-address_lines = _typed(STRING, values.clean_or_empty)
-integers = _typed(INT, values.integer)
-integers_or_zero = _typed(INT, values.integer_or_zero)
+texts = _declarer(STRING)
+clean_texts = _declarer(STRING, read_as=Clean)
+address_lines = _declarer(STRING, values.text_or_empty, read_as=Clean)
+integers = _declarer(INT, values.integer)
+integers_or_zero = _declarer(INT, values.integer_or_zero)
 amounts = _decimals(18, 4)
 measures = _decimals(18, 3)
 rates = _decimals(18, 6)
 percentages = _decimals(9, 4)
-token_flags = _typed(BOOLEAN, values.token_flag)
-strict_flags = _typed(BOOLEAN, values.strict_flag)
-true_flags = _typed(BOOLEAN, values.true_flag)
-present_flags = _typed(BOOLEAN, values.present_flag)
-affirmed_flags = _typed(BOOLEAN, values.affirmed_flag)
-days = _typed(INT, dates.date_key, "_date_key")
-times = _typed(STRING, dates.time_text, "_time")
+token_flags = _declarer(BOOLEAN, values.token_flag)
+strict_flags = _declarer(BOOLEAN, values.strict_flag)
+true_flags = _declarer(BOOLEAN, values.true_flag)
+present_flags = _declarer(BOOLEAN, values.present_flag, read_as=Present)
+affirmed_flags = _declarer(BOOLEAN, values.affirmed_flag)
+days = _declarer(INT, dates.date_key, suffix="_date_key")
+times = _declarer(STRING, dates.time_text, suffix="_time")
 
 
 def moments(**paths: str) -> list[Field]:
@@ -117,11 +122,8 @@ def moments(**paths: str) -> list[Field]:
 
 def keys(entity: str, **code_paths: str) -> list[Field]:
     """A surrogate key into `entity` for each role, given the path of the role's code."""
-
-    def rule(code: str) -> str:
-        return key_of(entity, values.clean(code))
-
-    return [Field(f"{role}_key", BIGINT, (path,), rule, entity) for role, path in code_paths.items()]
+    rule = partial(key_of, entity)
+    return [Field(f"{role}_key", BIGINT, (Clean(path),), rule, entity) for role, path in code_paths.items()]
 
 
 def coded(entity: str, *elements: str, **renamed: str) -> list[Field]:

@@ -6,31 +6,35 @@ both have are arrays by *level*: entry 0 belongs to the Shipment, entry n to its
 
 from collections.abc import Collection
 
-from quayhouse.model import records
+from quayhouse.functions.freight import CONSOL_JOB, SHIPMENT_JOB
+from quayhouse.model import limits, records
 from quayhouse.model.codes import CODE_DIMENSIONS, mention_pattern
 from quayhouse.sources.selectors import (
+    Selector,
     anywhere,
-    by_root,
     child,
     children,
     first,
-    gathered,
+    having,
+    last,
+    longer_than,
     members,
     members_of,
     named,
     one_after_another,
+    only_named,
     outside,
-    owners_of,
     within,
 )
-from quayhouse.sources.xml_reader import Each, First, Selector, Texts
+from quayhouse.sources.xml_reader import Clean, Each, First, Texts
 
 # The root element of each family.
 ROOTS = {"AR": "UniversalTransaction", "CSL": "UniversalShipment"}
 
 
 def by_family(**selectors: Selector) -> Selector:
-    return by_root(**{ROOTS[family]: select for family, select in selectors.items()})
+    """A different selection under the root of each family, and nothing under other roots."""
+    return one_after_another(*(within(only_named(ROOTS[family]), select) for family, select in selectors.items()))
 
 
 THE_SHIPMENT = by_family(AR=first(anywhere("Shipment")), CSL=child("Shipment"))
@@ -38,19 +42,17 @@ SUBS = within(THE_SHIPMENT, members("SubShipment"))
 LEVELS = one_after_another(THE_SHIPMENT, SUBS)
 DATA_CONTEXT = within(by_family(AR=child("TransactionInfo"), CSL=child("Shipment")), child("DataContext"))
 
-MENTION = Texts("_name", "Code", "Name", "Description", "Country/Code")
-
-_INVOICE_COSTING = by_family(AR=first(outside("JobCosting", "SubShipment")))
-_DATA_SOURCES = Each(members("DataSource"), Texts("Type", "Key"))
+MENTION = Texts("_name", Clean("Code"), Clean("Name"), Clean("Description"), Clean("Country/Code"))
 
 
-def header_elements(*names: str) -> Selector:
-    return by_family(AR=gathered("TransactionInfo", names))
+def header_element(name: str) -> Selector:
+    """The child of an invoice's TransactionInfo or, only if there is none, the first such element anywhere."""
+    return first(one_after_another(within(child("TransactionInfo"), children(name)), anywhere(name)))
 
 
 def header(*paths: str) -> First:
-    """Header values of an invoice: children of TransactionInfo or else the first match anywhere."""
-    return First(header_elements(*dict.fromkeys(path.split("/")[0] for path in paths)), Texts(*paths))
+    """Header values of an invoice."""
+    return First(only_named(ROOTS["AR"]), Texts(*paths, start=header_element))
 
 
 def context(*paths: str) -> First:
@@ -65,10 +67,6 @@ def subs(*paths: str) -> Each:
     return Each(SUBS, Texts(*paths))
 
 
-def by_level(name: str, shape: Texts, levels: Selector = LEVELS) -> Each:
-    return Each(levels, Each(members(name), shape))
-
-
 def first_collection(name: str) -> Selector:
     """The X children of the first XCollection at any depth."""
     return within(first(anywhere(f"{name}Collection")), children(name))
@@ -81,53 +79,80 @@ def mentions(dimensions: Collection[str]) -> Each:
         selectors.append(within(DATA_CONTEXT, child("Company")))
     if "branch" in dimensions:
         selectors.append(by_family(CSL=within(DATA_CONTEXT, child("EventBranch"))))
-    return Each(one_after_another(*selectors), MENTION)
+    return Each(having(one_after_another(*selectors), "Code"), MENTION)
+
+
+def _by_level(select: Selector, shape: Texts, levels: Selector = LEVELS) -> Each:
+    return Each(levels, Each(select, shape))
+
+
+def _source_key(source_type: str) -> First:
+    sources = within(THE_SHIPMENT, child("DataContext"), members("DataSource"))
+    return First(last(having(sources, "Type", source_type)), Texts("Key"))
+
+
+def _long_texts(field: str, limit: int) -> Selector:
+    """No text has more UTF-16 code units than bytes, so shorter ones need not be measured."""
+    parent, name = field.split("/")
+    return longer_than(within(anywhere(parent), children(name)), limit)
 
 
+_SUB = only_named("SubShipment")
 _JOURNALS = by_family(AR=first_collection("PostingJournal"))
+_INVOICE_COSTING = by_family(AR=first(outside("JobCosting", "SubShipment")))
 
 # What every read needs to tell documents from other files and to find their business keys.
-IDENTITY = {
-    "numbered": header("Number"),
-    "shipment_sources": First(within(THE_SHIPMENT, child("DataContext")), _DATA_SOURCES),
-}
+IDENTITY = {"invoice": header("Number"), "job": _source_key(SHIPMENT_JOB), "consol": _source_key(CONSOL_JOB)}
 
 PARTS = {
-    "context": First(DATA_CONTEXT, records.CONTEXT.shape("EventBranch/Code")),
-    "invoice_sources": First(by_family(AR=DATA_CONTEXT), _DATA_SOURCES),
+    # Headers
+    "context": context(*records.CONTEXT.paths, Clean("EventBranch/Code")),
     "header": header(*records.INVOICE.paths),
+    "invoice_source": First(
+        by_family(AR=having(within(DATA_CONTEXT, members("DataSource")), "Type")), Texts("Type", "Key")
+    ),
+    "debtor": First(having(anywhere("OrganizationAddress"), "OrganizationCode"), Texts(Clean("OrganizationCode"))),
     "shipment": shipment(*records.SHIPMENT.paths),
     "subs": subs("WayBillNumber"),
-    "sub_shipments": Each(SUBS, records.SUB_SHIPMENT.shape()),
+    # Members of dimensions
     "mentions": mentions(CODE_DIMENSIONS),
-    "branch": First(
-        header_elements("Branch", "BranchAddress"),
-        Texts(
-            "Branch/Code",
-            address=First(child("BranchAddress"), records.ADDRESS.shape(*records.LOCATION.paths, *records.SCREENING.paths)),
-        ),
+    "branch": header(Clean("Branch/Code")),
+    "branch_address": First(
+        by_family(AR=header_element("BranchAddress")),
+        records.ADDRESS.shape(*records.LOCATION.paths, *records.SCREENING.paths),
     ),
     "parties": Each(
-        named("OrganizationAddress|Carrier|Creditor|Debtor|Organization"),
-        records.PARTY.shape("_name", *records.ADDRESS.paths, *records.LOCATION.paths, *records.GOVERNMENT_NUMBER.paths),
+        named("OrganizationAddress|Carrier|Creditor|Debtor|Organization"), records.PARTY.shape(*records.LOCATION.paths)
     ),
-    "registrations": Each(
+    "party_roles": Each(
+        having(anywhere("OrganizationAddress"), "OrganizationCode"), Texts(Clean("OrganizationCode"), "AddressType")
+    ),
+    "addresses": Each(
         by_family(AR=anywhere("OrganizationAddress")),
-        Texts("OrganizationCode", "AddressType", numbers=Each(members("RegistrationNumber"), records.REGISTRATION.shape())),
+        records.ADDRESS.shape(*records.PARTY["org_code"].paths, *records.GOVERNMENT_NUMBER.paths),
+    ),
+    "registrations": Each(
+        by_family(AR=within(anywhere("OrganizationAddress"), members("RegistrationNumber"))),
+        records.REGISTRATION.shape(Clean("../../OrganizationCode"), Clean("../../AddressType")),
     ),
     "jobs": Each(by_family(AR=anywhere("Job")), Texts("Type", "Key")),
-    "recipient_roles": Each(by_family(AR=within(DATA_CONTEXT, members("RecipientRole"))), Texts("Code")),
-    "dates": by_level("Date", records.EVENT_DATE.shape()),
-    "legs": by_level("TransportLeg", records.TRANSPORT_LEG.shape()),
-    "packing_lines": by_level("PackingLine", records.PACKING_LINE.shape()),
-    "containers": by_level("Container", records.CONTAINER.shape()),
-    "additional_references": by_level("AdditionalReference", records.ADDITIONAL_REFERENCE.shape()),
-    "level_milestones": by_level("Milestone", records.MILESTONE.shape(), by_family(CSL=LEVELS)),
-    "costings": Each(LEVELS, First(child("JobCosting"), records.JOB_COSTING.shape())),
-    "charge_lines": Each(LEVELS, Each(within(child("JobCosting"), members("ChargeLine")), records.CHARGE_LINE.shape())),
-    "invoice_costing": First(_INVOICE_COSTING, records.JOB_COSTING.shape()),
+    "recipient_roles": Each(by_family(AR=within(DATA_CONTEXT, members("RecipientRole"))), Texts(Clean("Code"))),
+    # Collections by level
+    "sub_shipments": _by_level(_SUB, records.SUB_SHIPMENT.shape()),
+    "dates": _by_level(members("Date"), records.EVENT_DATE.shape()),
+    "legs": _by_level(members("TransportLeg"), records.TRANSPORT_LEG.shape()),
+    "packing_lines": _by_level(members("PackingLine"), records.PACKING_LINE.shape()),
+    "containers": _by_level(members("Container"), records.CONTAINER.shape()),
+    "additional_references": _by_level(members("AdditionalReference"), records.ADDITIONAL_REFERENCE.shape()),
+    "sub_milestones": _by_level(within(_SUB, members("Milestone")), records.MILESTONE.shape(), by_family(CSL=LEVELS)),
+    "costings": _by_level(child("JobCosting"), records.JOB_COSTING.shape()),
+    "charge_lines": _by_level(within(child("JobCosting"), members("ChargeLine")), records.CHARGE_LINE.shape()),
+    # Collections of an invoice
+    "invoice_costings": Each(_INVOICE_COSTING, records.JOB_COSTING.shape()),
     "invoice_charge_lines": Each(within(_INVOICE_COSTING, members("ChargeLine")), records.CHARGE_LINE.shape()),
-    "invoice_dates": Each(within(header_elements("DateCollection"), members("Date")), records.EVENT_DATE.shape()),
+    "invoice_dates": Each(
+        by_family(AR=within(header_element("DateCollection"), children("Date"))), records.EVENT_DATE.shape()
+    ),
     "invoice_legs": Each(
         by_family(AR=members_of(outside("TransportLegCollection", "Shipment", "SubShipment"), "TransportLeg")),
         records.TRANSPORT_LEG.shape(),
@@ -140,11 +165,17 @@ PARTS = {
     "journal_details": Each(
         _JOURNALS, Texts("Sequence", details=Each(members("PostingJournalDetail"), records.POSTING_DETAIL.shape()))
     ),
+    # Collections of a whole document
     "milestones": Each(
         by_family(AR=anywhere("Milestone"), CSL=first_collection("Milestone")), records.MILESTONE.shape()
     ),
     "exceptions": Each(anywhere("Exception"), records.EXCEPTION.shape()),
     "notes": Each(members_of(anywhere("NoteCollection"), "Note"), records.NOTE.shape()),
-    "note_collections": Each(owners_of(anywhere("NoteCollection"), "Note"), Texts("@Content")),
     "message_numbers": Each(first_collection("MessageNumber"), records.MESSAGE_NUMBER.shape()),
+    # Values that are checked against their columns
+    "long_texts": Each(
+        one_after_another(*(_long_texts(field, limit) for field, limit in limits.TEXT_LIMITS.items())),
+        Texts("../_name", "_name", "_text"),
+    ),
+    "typed_texts": Each(longer_than(named("|".join(limits.AMOUNTS + limits.DATES)), 0), Texts("_name", "_text")),
 }

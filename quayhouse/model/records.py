@@ -27,19 +27,10 @@ from quayhouse.model.fields import (
     token_flags,
     true_flags,
 )
+from quayhouse.sources.xml_reader import Clean
 
-
-def _each(prefixes: str, suffixes: str) -> list[str]:
-    """Element names that follow a rule: every prefix with every suffix."""
-    return [prefix + suffix for prefix in prefixes.split() for suffix in suffixes.split()]
-
-
-def _described(*elements: str) -> list[Field]:
-    """Code and Description kept as text, for codes that have no dimension."""
-    return texts(*_each(" ".join(elements), "/Code /Description"))
-
-
-_JOB_KEY = Field("job_key", BIGINT, ("Job/Type", "Job/Key"), lambda *job: key_of("job", freight.job_code(*job)), "job")
+_JOB = ("Job/Type", "Job/Key")
+_JOB_KEY = Field("job_key", BIGINT, _JOB, lambda *job: key_of("job", freight.job_code(*job)), "job")
 
 # The part of a DataContext that every child fact inherits.
 CHILD_CONTEXT = Record(
@@ -66,12 +57,12 @@ INVOICE = Record(
     coded("currency", "LocalCurrency", "OSCurrency"),
     [_JOB_KEY],
     texts("Job/Type"),
-    [Field("job_number", STRING, _JOB_KEY.paths, lambda kind, key: f"if({kind} != '', {values.text(key)}, NULL)")],
+    [Field("job_number", STRING, _JOB, freight.job_number)],
     days(transaction="TransactionDate", post="PostDate", due="DueDate"),
     integers("NumberOfSupportingDocuments", term_days="InvoiceTermDays"),
     amounts("LocalTotal", local_ex_vat="LocalExVATAmount", local_vat="LocalVATAmount"),
     amounts("OSTotal", os_ex_vat="OSExGSTVATAmount", os_vat="OSGSTVATAmount"),
-    amounts(*_each("Local OS", "TaxTransactionsAmount"), outstanding="OutstandingAmount"),
+    amounts("LocalTaxTransactionsAmount", "OSTaxTransactionsAmount", outstanding="OutstandingAmount"),
     rates("ExchangeRate"),
     token_flags("IsCancelled", "IsCreatedByMatchingProcess", "IsPrinted"),
     texts("AgreedPaymentMethod", "Category", "CheckDrawer", "CheckNumberOrPaymentRef", "ComplianceSubType"),
@@ -96,62 +87,62 @@ _CONSIGNMENT = Record(
 
 SHIPMENT = Record(
     _CONSIGNMENT,
-    coded("port", *_each("PlaceOf", "Delivery Issue Receipt"), "PortFirstForeign", "PortLastForeign"),
+    coded("port", "PlaceOfDelivery", "PlaceOfIssue", "PlaceOfReceipt", "PortFirstForeign", "PortLastForeign"),
     coded("service_level", "GatewayServiceLevel", service_level="AWBServiceLevel"),
     coded("screening_status", "ScreeningStatus"),
     coded("payment_method", "PaymentMethod"),
     coded("co2e_status", co2e_status="GreenhouseGasEmission/CO2eDescriptiveStatus"),
     integers("NoCopyBills", "NoOriginalBills"),
-    amounts("ChargeableRate", *_each("Manifested TotalPreallocated", "Chargeable Weight")),
-    rates(*_each("Manifested TotalPreallocated", "Volume")),
-    measures(*_each("MaximumAllowablePackage", "Height Length Width")),
-    present_flags(*_each("Is", "CFSRegistered DirectBooking ForwardRegistered Hazardous NeutralMaster")),
+    amounts("ChargeableRate", "ManifestedChargeable", "ManifestedWeight"),
+    amounts("TotalPreallocatedChargeable", "TotalPreallocatedWeight"),
+    rates("ManifestedVolume", "TotalPreallocatedVolume"),
+    measures("MaximumAllowablePackageHeight", "MaximumAllowablePackageLength", "MaximumAllowablePackageWidth"),
+    present_flags("IsCFSRegistered", "IsDirectBooking", "IsForwardRegistered", "IsHazardous", "IsNeutralMaster"),
     present_flags("RequiresTemperatureControl"),
 )
 
 SUB_SHIPMENT = Record(
     texts("LloydsIMO", "VesselName", waybill_number="WayBillNumber", voyage_no="VoyageFlightNo"),
     texts(waybill_type_code="WayBillType/Code", waybill_type_description="WayBillType/Description"),
-    [Field("transport_mode", STRING, ("TransportMode/Description", "TransportMode"), freight.transport_mode)],
+    [Field("transport_mode", STRING, ("TransportMode/Description", "TransportMode"), values.first_given)],
     _CONSIGNMENT,
     coded("port", origin_port="PortOfOrigin", destination_port="PortOfDestination"),
     coded("service_level", "ServiceLevel"),
     coded("currency", "GoodsValueCurrency", "InsuranceValueCurrency"),
     amounts("ActualChargeable", "GoodsValue", "InsuranceValue"),
-    strict_flags(*_each("Is", "Booking Cancelled CFSRegistered DirectBooking ForwardRegistered")),
-    strict_flags(*_each("Is", "HighRisk NeutralMaster Shipping SplitShipment")),
+    strict_flags("IsBooking", "IsCancelled", "IsCFSRegistered", "IsDirectBooking", "IsForwardRegistered"),
+    strict_flags("IsHighRisk", "IsNeutralMaster", "IsShipping", "IsSplitShipment"),
 )
 
 TRANSPORT_LEG = Record(
     integers("LegOrder"),
     coded("port", loading_port="PortOfLoading", discharge_port="PortOfDischarge"),
     texts("TransportMode", "VesselName", "VesselLloydsIMO", "CarrierBookingReference", voyage_no="VoyageFlightNo"),
-    _described("BookingStatus"),
+    texts("BookingStatus/Code", "BookingStatus/Description"),
     keys("organization", carrier_org="Carrier/OrganizationCode", creditor_org="Creditor/OrganizationCode"),
     moments(sched_departure="ScheduledDeparture", est_departure="EstimatedDeparture", act_departure="ActualDeparture"),
     moments(sched_arrival="ScheduledArrival", est_arrival="EstimatedArrival", act_arrival="ActualArrival"),
 )
 
-_POSTED = "SellPostedTransaction"
-
 CHARGE_LINE = Record(
     integers_or_zero("DisplaySequence"),
     texts("ChargeCode/Description", "Description", charge_code="ChargeCode/Code"),
-    _described("ChargeCodeGroup"),
+    texts("ChargeCodeGroup/Code", "ChargeCodeGroup/Description"),
     coded("branch", "Branch"),
     coded("department", "Department"),
     keys("organization", creditor_org="Creditor/Key", debtor_org="Debtor/Key"),
     coded("currency", cost_currency="CostOSCurrency", sell_currency="SellOSCurrency"),
-    amounts(*_each("Cost Sell", "LocalAmount OSAmount")),
+    amounts("CostLocalAmount", "CostOSAmount", "SellLocalAmount", "SellOSAmount"),
     amounts(cost_os_vat="CostOSGSTVATAmount", sell_os_vat="SellOSGSTVATAmount"),
-    rates(*_each("Cost Sell", "ExchangeRate")),
-    strict_flags(*_each("Cost Sell", "IsPosted")),
+    rates("CostExchangeRate", "SellExchangeRate"),
+    strict_flags("CostIsPosted", "SellIsPosted"),
     texts("CostAPInvoiceNumber", "SupplierReference", "SellInvoiceType", "SellReference"),
     texts(sell_tax_code="SellGSTVATID/TaxCode", sell_tax_description="SellGSTVATID/Description"),
     moments(cost_invoice="CostInvoiceDate", cost_due="CostDueDate"),
-    texts(posted_number=f"{_POSTED}/Number", posted_type=f"{_POSTED}/TransactionType"),
-    moments(sell=f"{_POSTED}/TransactionDate", sell_due=f"{_POSTED}/DueDate", paid=f"{_POSTED}/FullyPaidDate"),
-    amounts(sell_outstanding=f"{_POSTED}/OutstandingAmount"),
+    texts(posted_number="SellPostedTransaction/Number", posted_type="SellPostedTransaction/TransactionType"),
+    moments(sell="SellPostedTransaction/TransactionDate", sell_due="SellPostedTransaction/DueDate"),
+    moments(paid="SellPostedTransaction/FullyPaidDate"),
+    amounts(sell_outstanding="SellPostedTransaction/OutstandingAmount"),
 )
 
 COSTING_ATTRIBUTES = Record(
@@ -163,9 +154,9 @@ COSTING_ATTRIBUTES = Record(
 )
 
 COSTING_MEASURES = Record(
-    amounts(*_each("Total", "Accrual Cost JobProfit Revenue WIP")),
-    amounts(*_each("Accrual WIP", "Recognized NotRecognized")),
-    amounts(*_each("Agent LocalClient OtherDebtor", "Revenue")),
+    amounts("TotalAccrual", "TotalCost", "TotalJobProfit", "TotalRevenue", "TotalWIP"),
+    amounts("AccrualRecognized", "AccrualNotRecognized", "WIPRecognized", "WIPNotRecognized"),
+    amounts("AgentRevenue", "LocalClientRevenue", "OtherDebtorRevenue"),
 )
 
 JOB_COSTING = Record(COSTING_ATTRIBUTES, COSTING_MEASURES)
@@ -190,7 +181,7 @@ MILESTONE = Record(
 
 EXCEPTION = Record(
     texts("ExceptionID", "Category", "Code", "Description", "Notes", "Severity", "Status", "Type"),
-    texts(*_each("Location Staff", "/Code /Name")),
+    texts("Location/Code", "Location/Name", "Staff/Code", "Staff/Name"),
     true_flags("IsResolved"),
     affirmed_flags("Actioned"),
     integers("DurationHours"),
@@ -199,31 +190,32 @@ EXCEPTION = Record(
 
 NOTE = Record(
     texts("Description", "NoteText", context_code="NoteContext/Code", context_description="NoteContext/Description"),
-    _described("Visibility"),
+    texts("Visibility/Code", "Visibility/Description"),
     present_flags(is_custom="IsCustomDescription"),
+    texts(collection_content="../@Content"),
 )
 
 MESSAGE_NUMBER = Record(texts(message_type="@Type", message_value="_text"))
 
 ADDITIONAL_REFERENCE = Record(
-    _described("Type"),
+    texts("Type/Code", "Type/Description"),
     texts("ReferenceNumber", "ContextInformation", country_code="CountryOfIssue/Code"),
     moments(issue="IssueDate"),
 )
 
 PACKING_LINE = Record(
     texts("ContainerNumber", "CountryOfOrigin/Code", "HarmonisedCode", "MarksAndNos", line_id="PackingLineID"),
-    texts("DetailedDescription", "GoodsDescription", "ReferenceNumber", *_each("Export Import", "ReferenceNumber")),
-    _described("Commodity"),
+    texts("DetailedDescription", "GoodsDescription", "Commodity/Code", "Commodity/Description"),
+    texts("ReferenceNumber", "ExportReferenceNumber", "ImportReferenceNumber"),
     integers("ContainerLink", "ContainerPackingOrder", "EndItemNo", "ItemNo", "Link", "PackQty"),
-    coded("unit", "PackType", *_each("Length Volume Weight", "Unit")),
+    coded("unit", "PackType", "LengthUnit", "VolumeUnit", "WeightUnit"),
     measures("Height", "Length", "Volume", "Weight", "Width", "LoadingMeters"),
     amounts("LinePrice"),
     present_flags(needs_temperature_control="RequiresTemperatureControl"),
     texts("OutturnComment", cfs_status_code="LastKnownCFSStatus/Code"),
     moments(cfs_status="LastKnownCFSStatusDate"),
-    integers(*_each("Outturn", "Qty DamagedQty PillagedQty")),
-    measures(*_each("Outturned", "Height Length Volume Weight Width")),
+    integers("OutturnQty", "OutturnDamagedQty", "OutturnPillagedQty"),
+    measures("OutturnedHeight", "OutturnedLength", "OutturnedVolume", "OutturnedWeight", "OutturnedWidth"),
 )
 
 CONTAINER = Record(
@@ -233,14 +225,16 @@ CONTAINER = Record(
     texts(type_iso_code="ContainerType/ISOCode"),
     texts(category_code="ContainerType/Category/Code", category_description="ContainerType/Category/Description"),
     texts(load_mode_code="FCL_LCL_AIR/Code", load_mode_description="FCL_LCL_AIR/Description"),
-    texts("Seal", "SecondSeal", "ThirdSeal", *_each("Seal SecondSeal ThirdSeal", "PartyType/Code")),
-    coded("unit", *_each("Length Volume Weight", "Unit")),
-    measures(*_each("Total", "Height Length Width"), *_each("Volume Weight", "Capacity")),
-    measures(*_each("Dunnage Goods Gross Tare", "Weight"), *_each("Overhang", "Back Front Height Left Right")),
+    texts("Seal", "SecondSeal", "ThirdSeal"),
+    texts("SealPartyType/Code", "SecondSealPartyType/Code", "ThirdSealPartyType/Code"),
+    coded("unit", "LengthUnit", "VolumeUnit", "WeightUnit"),
+    measures("TotalHeight", "TotalLength", "TotalWidth", "VolumeCapacity", "WeightCapacity"),
+    measures("DunnageWeight", "GoodsWeight", "GrossWeight", "TareWeight"),
+    measures("OverhangBack", "OverhangFront", "OverhangHeight", "OverhangLeft", "OverhangRight"),
     measures("AirVentFlow"),
     texts("AirVentFlowRateUnit/Code"),
-    true_flags(*_each("Is", "CFSRegistered ControlledAtmosphere Damaged EmptyContainer SealOk ShipperOwned")),
-    true_flags("ArrivalPickupByRail", "DepartureDeliveryByRail", "NonOperatingReefer"),
+    true_flags("IsCFSRegistered", "IsControlledAtmosphere", "IsDamaged", "IsEmptyContainer", "IsSealOk"),
+    true_flags("IsShipperOwned", "ArrivalPickupByRail", "DepartureDeliveryByRail", "NonOperatingReefer"),
     moments(pack="PackDate", departure_slot="DepartureSlotDateTime", arrival_slot="ArrivalSlotDateTime"),
     moments(gate_in="FCLWharfGateIn", gate_out="FCLWharfGateOut", storage_start="FCLStorageCommences"),
     moments(unpack="LCLUnpack", empty_return="EmptyReadyForReturn"),
@@ -250,7 +244,7 @@ POSTING_JOURNAL = Record(
     integers(seq_no="Sequence"),
     coded("branch", "Branch"),
     coded("department", "Department"),
-    coded("currency", *_each("Charge Local OS", "Currency")),
+    coded("currency", "ChargeCurrency", "LocalCurrency", "OSCurrency"),
     keys("organization", org="Organization/Key"),
     [_JOB_KEY],
     texts("ChargeCode/Description", "Description", charge_code="ChargeCode/Code"),
@@ -279,7 +273,7 @@ POSTING_DETAIL = Record(
 )
 
 ADDRESS = Record(
-    address_lines(*_each("Address", "Type 1 2 Override ShortCode")),
+    address_lines("AddressType", "Address1", "Address2", "AddressOverride", "AddressShortCode"),
     address_lines("City", "State", "Postcode", "Email", "Fax", "Phone"),
 )
 
@@ -289,10 +283,12 @@ SCREENING = Record(coded("screening_status", "ScreeningStatus"))
 
 GOVERNMENT_NUMBER = Record(clean_texts("GovRegNum", "GovRegNumType/Code", "GovRegNumType/Description"))
 
+_PARTY_CODE = (Clean("OrganizationCode"), Clean("Key"))
+
 PARTY = Record(
     [
-        Field("org_code", STRING, ("OrganizationCode", "Key"), values.first_clean),
-        Field("company_name", STRING, ("CompanyName", "OrganizationCode", "Key"), values.first_clean),
+        Field("org_code", STRING, _PARTY_CODE, values.first_given),
+        Field("company_name", STRING, (Clean("CompanyName"), *_PARTY_CODE), values.first_given),
     ]
 )
 

@@ -1,10 +1,27 @@
-"""Surrogate keys: the sequences that number members, and the keys of child rows, which need none."""
+"""Surrogate keys: the sequences that number members, and the keys of child rows, which need none.
+
+A *member* is anything that has a business key and gets a surrogate key: a code, an organization, a job,
+an invoice, a shipment or a document. Its *entity* is its kind, and its *token* is both in one text.
+"""
 
 from dataclasses import dataclass
 
 from quayhouse.functions.values import one_of
 from quayhouse.model import tables
-from quayhouse.model.fields import BIGINT, token
+from quayhouse.model.fields import BIGINT
+
+
+def token(entity: str, code: str) -> str:
+    """SQL for a member's token, from SQL for its entity's name and for its code. It is null without a code."""
+    return rf"concat({code}, '\t', {entity})"
+
+
+def token_entity(member_token: str) -> str:
+    return rf"substring_index({member_token}, '\t', -1)"
+
+
+def token_code(member_token: str) -> str:
+    return f"substr({member_token}, 1, length({member_token}) - length({token_entity(member_token)}) - 1)"
 
 
 @dataclass(frozen=True)
@@ -22,6 +39,8 @@ class KeySequence:
         return token(self.entity, self.code)
 
 
+_DOCUMENT_CODE = "concat_ws('/', content_hash, folder, file_name)"
+
 SEQUENCES = {
     sequence.name: sequence
     for sequence in (
@@ -30,12 +49,16 @@ SEQUENCES = {
         KeySequence("job", tables.JOBS, "job_key", "'job'", r"concat(job_type, '\t', job_number)"),
         KeySequence("invoice", tables.INVOICES, "invoice_key", "'invoice'", "invoice_number"),
         KeySequence("shipment", tables.SHIPMENTS, "shipment_key", "'shipment'", "shipment_ref"),
-        KeySequence(
-            "document", tables.DOCUMENTS, "document_key", "'document'", "concat_ws('/', folder, file_name, content_hash)"
-        ),
+        KeySequence("document", tables.DOCUMENTS, "document_key", "'document'", _DOCUMENT_CODE),
     )
 }
 
+
+def sequence_of(entity: str) -> str:
+    """SQL for the sequence that numbers an entity. All code dimensions share one."""
+    return f"if({one_of(entity, SEQUENCES)}, {entity}, 'code')"
+
+
 # A child row's key is its document's key, then its element's number, then two bits for the kind of
 # parent, as one element can serve several. Such keys are unique, repeatable and follow document
 # order, and a child can work out the key of its parent row without a join.
@@ -49,19 +72,6 @@ def row_key(element_no: str, parent_kind: int | str = UNDER_SHIPMENT) -> str:
     return f"(document_key * {1 << ROW_BITS} + {element_no} * 4 + {parent_kind})"
 
 
-def token_entity(member_token: str) -> str:
-    return rf"substring_index({member_token}, '\t', 1)"
-
-
-def token_code(member_token: str) -> str:
-    return rf"substr({member_token}, instr({member_token}, '\t') + 1)"
-
-
-def token_sequence(member_token: str) -> str:
-    entity = token_entity(member_token)
-    return f"if({one_of(entity, SEQUENCES)}, {entity}, 'code')"
-
-
 def referenced_table(table: tables.Table, column: str) -> tables.Table | None:
     """The table that a foreign key column points at, going by its name; None for other columns."""
     if (column,) == table.key or not column.endswith("_key"):

@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import DateType, DecimalType, MapType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DateType, DecimalType, MapType, StructField, StructType, TimestampNTZType
 
 from quayhouse.model import records
 from quayhouse.model.codes import CODE_DIMENSIONS
-from quayhouse.model.fields import BIGINT, INT, STRING, Field, Record, derived
+from quayhouse.model.fields import BIGINT, BOOLEAN, INT, STRING, Field, Record, derived
 from quayhouse.model.layout import PARTS
 
 # Files are applied by folder, invoices before shipments, then by name. As invoice names sort before
@@ -54,11 +54,6 @@ class Table:
         always = (*self.key, *_REQUIRED, *(self.unique if self.name.startswith("bridge_") else ()))
         return [name for name in self.fields.names if name in always]
 
-    @property
-    def entities(self) -> set[str]:
-        """The entities whose surrogate keys its rows hold."""
-        return {field.entity for field in self.fields if field.entity}
-
 
 _ORIGIN = derived(STRING, *LOAD_ORDER)
 _SOURCE = derived(STRING, "doc_source")
@@ -183,7 +178,7 @@ ADDITIONAL_REFERENCES = _child_fact("fact_additional_references", "reference_key
 PACKING_LINES = _child_fact("fact_packing_lines", "packing_line_key", records.PACKING_LINE)
 CONTAINERS = _child_fact("fact_containers", "container_key", records.CONTAINER)
 EXCEPTIONS = _child_fact("fact_exceptions", "exception_key", records.EXCEPTION, parents=_HEADER_PARENTS)
-NOTES = _child_fact("fact_notes", "note_key", records.NOTE, derived(STRING, "collection_content"), parents=_HEADER_PARENTS)
+NOTES = _child_fact("fact_notes", "note_key", records.NOTE, parents=_HEADER_PARENTS)
 
 CHARGE_LINES = _child_fact(
     "fact_charge_lines", "charge_line_key", records.CHARGE_LINE, unique=("display_sequence", "charge_code")
@@ -206,7 +201,9 @@ MESSAGE_NUMBERS = _child_fact(
     unique=records.MESSAGE_NUMBER.names,
 )
 
-POSTING_JOURNALS = _child_fact("fact_posting_journals", "journal_key", records.POSTING_JOURNAL, parents=("invoice_key",))
+POSTING_JOURNALS = _child_fact(
+    "fact_posting_journals", "journal_key", records.POSTING_JOURNAL, parents=("invoice_key",)
+)
 
 POSTING_DETAILS = Table(
     "fact_posting_details",
@@ -218,8 +215,10 @@ POSTING_DETAILS = Table(
     parents=("journal_key",),
 )
 
-INVOICE_ORGANIZATIONS = _bridge("bridge_invoice_organization", _INVOICE_KEY, _ORG_KEY, derived(STRING, "address_type"))
-SHIPMENT_ORGANIZATIONS = _bridge("bridge_shipment_organization", _SHIPMENT_KEY, _ORG_KEY, derived(STRING, "address_type"))
+_PARTY_ROLE = Record(_ORG_KEY, derived(STRING, "address_type"))
+
+INVOICE_ORGANIZATIONS = _bridge("bridge_invoice_organization", _INVOICE_KEY, _PARTY_ROLE)
+SHIPMENT_ORGANIZATIONS = _bridge("bridge_shipment_organization", _SHIPMENT_KEY, _PARTY_ROLE)
 INVOICE_RECIPIENT_ROLES = _bridge(
     "bridge_invoice_recipient_role", _INVOICE_KEY, derived(BIGINT, "recipient_role_key", entity="recipient_role")
 )
@@ -253,17 +252,31 @@ STAR = DIMENSIONS + FACTS + BRIDGES
 # The 44 names under which the star is queried.
 STAR_NAMES = (*(f"dim_{name}" for name in CODE_DIMENSIONS), *(table.name for table in STAR if table is not CODES))
 
-# Every loaded document in parsed form. A late file is merged together with the later versions kept here.
+# One row per loaded document. `adds_invoice` and `adds_shipment` say whether it was the first to bring them.
 DOCUMENTS = Table(
     "loaded_documents",
     _ORIGIN,
-    derived(STRING, "family", "business_key", "invoice_number", "shipment_ref", "shipment_job", "consol_job"),
-    derived(BIGINT, "content_hash", "document_key", "invoice_key", "shipment_key", *records.CHILD_CONTEXT.names),
-    derived(MapType(STRING, BIGINT), "keys"),
-    [Field(name, part.data_type) for name, part in PARTS.items()],
+    derived(STRING, "family", "business_key", "invoice_number", "shipment_ref"),
+    derived(BIGINT, "content_hash", "document_key"),
+    derived(BOOLEAN, "adds_invoice", "adds_shipment"),
     key=LOAD_ORDER,
 )
 
+_OFFER = StructType().add("table_name", STRING).add("level", INT).add("element_no", INT).add("waybill", STRING)
+
+# Every file of a full load in parsed form. A late file is merged together with the later versions kept here.
+STAGED_FILES = Table(
+    "staged_files",
+    _ORIGIN,
+    derived(BIGINT, "content_hash"),
+    derived(STRING, "family", "reason", "rejected_content"),
+    derived(STRING, "business_key", "invoice_number", "shipment_ref", "shipment_job", "consol_job"),
+    derived(ArrayType(STRING), "tokens"),
+    derived(ArrayType(_OFFER), "offers"),
+    [Field(name, part.data_type) for name, part in PARTS.items()],
+    key=(*LOAD_ORDER, "content_hash"),
+)
+
 # Keys issued by a load of single tables to members whose own table it did not write.
 RESERVED_KEYS = Table("reserved_keys", derived(STRING, "token", "sequence"), derived(BIGINT, "key"))
 
@@ -307,6 +320,7 @@ CHANGE_SUMMARY = Table(
 
 CONTROL = (
     DOCUMENTS,
+    STAGED_FILES,
     RESERVED_KEYS,
     QUARANTINED_FILES,
     QUARANTINED_VALUES,

@@ -34,11 +34,23 @@ def join_null_safe(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def join_back(
+    rows: DataFrame, per_group: DataFrame, on: Sequence[str], how: str = "inner", where: str | None = None
+) -> DataFrame:
+    """Join rows to an aggregate with one row per group, such that a hot group is split over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. A plain
+    join would reuse the partitioning of the aggregation instead, while a null-safe one cannot.
+    """
+    return join_null_safe(rows, per_group, on, how, where)
+
+
 def look_up(rows: DataFrame, column: str, table: DataFrame, key: str, **attributes: str) -> DataFrame:
     """Add attributes of the `table` row whose unique `key` equals `column`.
 
     Each keyword names a new column and gives its expression over `table`. A null or unknown key
-    yields nulls and drops no row. The same table can be looked up in any number of roles.
+    yields nulls and drops no row. The same table can be looked up in any number of roles. Where it is
+    too large to broadcast, adaptive execution splits the rows of a hot key.
     """
     side = table.selectExpr(f"{key} AS _looked_up", *(f"{value} AS {name}" for name, value in attributes.items()))
     return rows.join(side, F.expr(f"{column} = _looked_up"), "left").drop("_looked_up")

@@ -1,38 +1,45 @@
-"""De-duplicate the members of an array column where they are, without a shuffle.
+"""Unnest an array column without its repeats, or only them, without a shuffle.
 
-An array comes from one document, so sorting it in place is bounded by the size of a file.
+An array comes from one document, so sorting it in place is bounded by the size of a file. Each function
+replaces the array by one row per `member`, with its `place` from 0 among the rows from that array.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+_IS_FIRST = "(i = 0 OR entry.identity != get(_ranked, i - 1).identity)"
 
-def _keep(rows: DataFrame, column: str, identity: Callable[[str], str], firsts: bool, pool: str, when: str):
-    ranked = f"sort_array(transform({pool}, (member, place) -> struct({identity('member')} AS identity, place)))"
-    is_first = "(i = 0 OR entry.identity != get(_ranked, i - 1).identity)"
-    places = f"filter(_ranked, (entry, i) -> {is_first if firsts else f'NOT {is_first}'}).place"
-    skipped = f"size(_ranked) - size({column})"
-    kept = f"transform(filter(sort_array({places}), place -> place >= {skipped}), place -> {column}[place - ({skipped})])"
+
+def _unnest(rows: DataFrame, column: str, identity: Callable[[str], str], wanted: str, pool: str, when: str):
+    """Sort the `pool`, which ends with the members, by identity and place, and keep those that are `wanted`."""
+    place = f"i - size(_pool) + size({column})"
+    ranked = f"sort_array(transform(_pool, (member, i) -> struct({identity('member')} AS identity, {place} AS place)))"
+    places = f"sort_array(filter(_ranked, (entry, i) -> entry.place >= 0 AND {wanted}).place)"
+    kept = f"if(_ranked IS NULL, {column}, transform({places}, place -> {column}[place]))"
     return (
-        rows.withColumn("_ranked", F.expr(f"CASE WHEN {when} THEN {ranked} END"))
-        .withColumn(column, F.expr(f"if(_ranked IS NULL, {column}, {kept})"))
-        .drop("_ranked")
+        rows.selectExpr("*", f"{pool} AS _pool")
+        .selectExpr("* EXCEPT (_pool)", f"CASE WHEN {when} THEN {ranked} END AS _ranked")
+        .selectExpr(f"* EXCEPT ({column}, _ranked)", f"posexplode({kept}) AS (place, member)")
     )
 
 
-def without_repeats(
+def unnest(rows: DataFrame, column: str) -> DataFrame:
+    """All members, in list order."""
+    return rows.selectExpr(f"* EXCEPT ({column})", f"posexplode({column}) AS (place, member)")
+
+
+def unnest_firsts(
     rows: DataFrame, column: str, identity: Callable[[str], str], when: str = "true", known: str | None = None
 ) -> DataFrame:
-    """Keep the first member of each identity, in list order, in the rows where `when` holds.
+    """The first member of each identity, in list order; all members in the rows where `when` does not hold.
 
     Members that are the same as one in the array `known` are dropped as well.
     """
     pool = f"coalesce(concat({known}, {column}), {column})" if known else column
-    return _keep(rows, column, identity, True, pool, f"({when}) AND size({pool}) > 1")
+    return _unnest(rows, column, identity, _IS_FIRST, pool, f"({when}) AND size(_pool) > 1")
 
 
-def only_repeats(rows: DataFrame, column: str, identity: Callable[[str], str]) -> DataFrame:
-    """Keep the members that `without_repeats` drops."""
-    return _keep(rows, column, identity, False, column, "true")
+def unnest_repeats(rows: DataFrame, column: str, identity: Callable[[str], str]) -> DataFrame:
+    """The members that `unnest_firsts` drops."""
+    return _unnest(rows, column, identity, f"NOT {_IS_FIRST}", column, "true")

@@ -1,7 +1,8 @@
 """The ways new rows meet stored ones.
 
 A merge returns `Changes`, not a new copy of its table, so a load writes in proportion to what it
-brings and only scans the few stored columns that decide what goes.
+brings and only scans the few stored columns that decide what goes. Each merge is a union and one
+aggregation, which Spark runs partially before the shuffle, so no key is too hot for it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.operators.joins import join_null_safe, union_all
-from quayhouse.operators.picking import first_per
+from quayhouse.operators.joins import union_all
 
 
 @dataclass(frozen=True)
@@ -22,48 +22,68 @@ class Changes:
     removed: DataFrame | None = None
 
     def __add__(self, other: "Changes") -> "Changes":
-        def both(*frames):
+        def both(*frames: DataFrame | None) -> DataFrame | None:
             present = [frame for frame in frames if frame is not None]
             return union_all(present) if present else None
 
         return Changes(both(self.rows, other.rows), both(self.removed, other.removed))
 
 
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns)})"
+
+
 def insert_absent(
     stored: DataFrame,
     rows: DataFrame,
     identity: Sequence[str],
     origin: Sequence[str],
     tie_break: Sequence[str] = (),
-    may_precede: bool = True,
+    key: str | None = None,
 ) -> Changes:
     """Keep only the first row of each `identity`, null matching null.
 
-    First means lowest `origin`, then `tie_break`. A stored row of the same or an earlier origin, or
-    of none, stays as it is. One of a later origin gives way, so the result does not depend on the
-    order in which batches arrive; `may_precede=False` promises that there are none and saves a join.
+    First means lowest `origin`, then `tie_break`. A stored row of the same or an earlier origin, or of
+    none, stays as it is. One of a later origin is replaced and hands on its surrogate `key`, so the
+    result does not depend on the order in which batches arrive.
     """
-    candidates = first_per(rows, identity, [*origin, *tie_break])
-    if not may_precede:
-        return Changes(join_null_safe(candidates, stored.select(*identity), identity, "left_anti"))
-    own = f"struct({', '.join(origin)})"
+    values = [column for column in rows.columns if column not in identity]
+    offered = rows.selectExpr(*identity, f"{_struct(values)} AS _row", f"{_struct([*origin, *tie_break])} AS _turn")
+    rivals = stored.selectExpr(*identity, f"{_struct(origin)} AS _stored", f"{key or 0} AS _stored_key")
+    winners = (
+        union_all([offered, rivals])
+        .groupBy(*identity)
+        .agg(
+            F.expr("min_by(_row, _turn) AS _row"),
+            F.expr("min(_stored) AS _stored"),
+            F.expr("min(_stored_key) AS _stored_key"),
+        )
+        .where(f"_row IS NOT NULL AND (_stored IS NULL OR {_struct([f'_row.{name}' for name in origin])} < _stored)")
+    )
+    kept = (f"coalesce(_stored_key, _row.{name}) AS {name}" if name == key else f"_row.{name}" for name in values)
+    return Changes(winners.selectExpr(*identity, *kept))
 
-    def rivals(frame: DataFrame) -> DataFrame:
-        return frame.selectExpr(*identity, f"{own} AS _rival")
 
-    return Changes(
-        join_null_safe(candidates, rivals(stored), identity, "left_anti", f"_rival <= {own}"),
-        join_null_safe(stored, rivals(candidates), identity, "left_semi", f"_rival < {own}"),
-    )
+def stamp(source: str, place: str | int) -> str:
+    """SQL for when something was said: the sortable name of its source, and a position in that."""
+    return f"named_struct('source', {source}, 'place', {place})"
 
 
-def statement(order: str, provided: str = "true", **values: str) -> str:
-    """SQL for one group of attributes in `merge_attributes`: null unless `provided`.
+def statement(stamped: str, values: Mapping[str, str], provided: str = "true") -> str:
+    """SQL for one group of attributes in `merge_attributes`: null unless `provided`. The last one is the greatest."""
+    fields = (f"{value} AS {name}" for name, value in values.items())
+    return f"CASE WHEN {provided} THEN {_struct([f'{stamped} AS stamp', *fields])} END"
 
-    `order` is two expressions, the source's sortable name and a position in it.
-    """
-    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    return f"CASE WHEN {provided} THEN struct(CAST(struct({order}) AS STRUCT<source: STRING, place: INT>) AS stamp, {fields}) END"
+
+def last_statements(
+    statements: DataFrame, member: Sequence[str], groups: Sequence[str], origin: Sequence[str]
+) -> DataFrame:
+    """One row per member, with the last statement of each group and the lowest `origin`."""
+    return (
+        statements.groupBy(*member)
+        .agg(F.expr(f"min({_struct(origin)}) AS _origin"), *(F.expr(f"max({group}) AS {group}") for group in groups))
+        .selectExpr(*member, "_origin.*", *groups)
+    )
 
 
 def merge_attributes(
@@ -78,32 +98,26 @@ def merge_attributes(
     `statements` has the `member` and `origin` columns and, for any of the `groups`, a column made by
     `statement`. A provided null clears an attribute, while a group that is not provided leaves it
     alone. The map `set_by` remembers the source of each group, so that an older source that arrives
-    late cannot undo a newer one. The lowest `origin` is kept. All of it is one partial aggregation.
+    late cannot undo a newer one.
     """
-    as_stored = [
-        statement(f"coalesce(set_by['{group}'], ''), 0", **dict(zip(columns, columns))) + f" AS {group}"
-        for group, columns in groups.items()
-    ]
-    merged = (
-        union_all([stored.selectExpr(*member, *origin, *as_stored), statements])
-        .groupBy(*member)
-        .agg(
-            F.expr(f"min(struct({', '.join(origin)})) AS _origin"),
-            *(F.expr(f"max({group}) AS {group}") for group in groups),
-        )
-    )
+
+    def as_stored(group: str) -> str:
+        source = f"coalesce(set_by['{group}'], '')"
+        return f"{statement(stamp(source, 0), {column: column for column in groups[group]})} AS {group}"
+
+    everything = union_all([stored.selectExpr(*member, *origin, *map(as_stored, groups)), statements])
     sources = ", ".join(f"'{group}', {group}.stamp.source" for group in groups)
-    return merged.selectExpr(
+    return last_statements(everything, member, list(groups), origin).selectExpr(
         *member,
         *(f"{group}.{column}" for group, columns in groups.items() for column in columns),
-        "_origin.*",
+        *origin,
         f"map_filter(map({sources}), (name, source) -> source != '') AS set_by",
     )
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row of `added`, `updated` and `unchanged`: what really differs between two states of a table."""
-    values = f"struct({', '.join(compared)})"
+    values = _struct(compared)
     sides = union_all([before.selectExpr(*key, f"{values} AS old"), after.selectExpr(*key, f"{values} AS new")])
     return (
         sides.groupBy(*key)

@@ -1 +1,5 @@
-"""The load: stage the files once, give everything its key, then merge each table by its own plan."""
+"""The load: how a batch of files is staged and keyed, and how each table is merged from it.
+
+`load` is the place to start reading. `batch` declares what a plan is, `staging`, `keys` and `sub_shipments`
+are the steps that all plans share, and the other modules hold the plans of the tables.
+"""

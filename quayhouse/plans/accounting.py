@@ -1,68 +1,53 @@
 """The accounting child facts: charge lines, job costing and the posting journals with their details."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.functions import freight
+from quayhouse.functions.values import blank_to_null
 from quayhouse.model import records, tables
 from quayhouse.model.sequences import UNDER_INVOICE, row_key
-from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS
+from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS, Table
 from quayhouse.operators.joins import join_null_safe, union_all
-from quayhouse.operators.lists import without_repeats
 from quayhouse.operators.merges import Changes
-from quayhouse.operators.picking import first_per, last_set_per
-from quayhouse.plans.batch import Batch, Plan
-from quayhouse.plans.shredding import by_family, latest, own_sets, replaced_by, shred
-from quayhouse.plans.sub_shipments import sub_sets
+from quayhouse.plans import sets
+from quayhouse.plans.batch import Batch, Offer, Plan, SetRule, Step
 
 # Journals are identified by invoice and sequence number; one without a number only by itself.
 _JOURNAL_IDENTITY = ("invoice_key", "seq_no", "unnumbered")
 _UNNUMBERED = "if(seq_no IS NULL, journal_key, NULL) AS unnumbered"
 
 
-def _of_subs(part: str) -> str:
-    return f"slice({part}, 2, size({part}))"
+def _of_all_subs(part: str) -> str:
+    return f"flatten(slice({part}, 2, size({part})))"
 
 
-def _invoice_charge_lines(batch: Batch) -> Changes:
-    lines = f"concat(invoice_charge_lines, flatten({_of_subs('charge_lines')}))"
-    offered = own_sets(batch, lines, offered="family = 'AR'")
-    stored = batch.stored_under(tables.CHARGE_LINES, offered.select(*PARENT_KEYS))
-    return batch.insert_absent(
-        tables.CHARGE_LINES,
-        stored.withColumn("charge_code", F.expr("nullif(charge_code, '')")),
-        shred(offered, tables.CHARGE_LINES, records.CHARGE_LINE),
+def add_invoice_charge_lines(batch: Batch, plan: Plan) -> Changes:
+    """An invoice only ever gains lines: its own, and then those of its subs."""
+    lines = sets.own_members(batch, plan, f"concat(invoice_charge_lines, {_of_all_subs('charge_lines')})", "AR")
+    stored = batch.ever_stored(plan.table, sets.own_parents(batch, "AR").select(*PARENT_KEYS))
+    return sets.add_absent_children(
+        plan.table,
+        stored.withColumn("charge_code", F.expr(blank_to_null("charge_code"))),
+        sets.child_rows(lines, plan.table, records.CHARGE_LINE),
     )
 
 
-def _shipment_charge_lines(batch: Batch) -> Changes:
-    offered = own_sets(batch, "get(charge_lines, 0)", offered="family = 'CSL' AND size(get(charge_lines, 0)) > 0")
-    of_subs, removed = sub_sets(batch, tables.CHARGE_LINES, "charge_lines[level]")
-    sets = union_all([latest(offered), *of_subs])
-    rows = shred(without_repeats(sets, "members", freight.charge_identity), tables.CHARGE_LINES, records.CHARGE_LINE)
-    return Changes(rows) + replaced_by(batch, tables.CHARGE_LINES, offered) + removed
-
-
-def merge_charge_lines(batch: Batch) -> Changes:
-    """An invoice only ever gains lines, while those of a shipment or sub are replaced as a set.
+def merge_charge_lines(batch: Batch, plan: Plan) -> Changes:
+    """The lines of invoices are added, while those of a shipment or sub are replaced as a set.
 
     The lines of an invoice's subs stand under the invoice as well, so a sum over this table must
     keep to one kind of parent.
     """
-    return _invoice_charge_lines(batch) + _shipment_charge_lines(batch)
+    return add_invoice_charge_lines(batch, plan) + sets.replace_sets(batch, plan)
 
 
-def merge_job_costing(batch: Batch) -> Changes:
+def merge_job_costing(batch: Batch, plan: Plan) -> Changes:
     """One row per parent. An invoice without a costing of its own gets the sums over its subs."""
-    of_invoice = f"if(invoice_costing IS NULL, {_of_subs('costings')}, array(invoice_costing))"
-    offered = own_sets(
-        batch,
-        f"array_compact({by_family(of_invoice, 'slice(costings, 1, 1)')})",
-        "family = 'AR' AND invoice_costing IS NULL AS is_rollup",
-    )
-    of_subs, removed = sub_sets(batch, tables.JOB_COSTING, "array_compact(array(costings[level]))")
-    sets = union_all([latest(offered), *of_subs])
-    costings = shred(sets, tables.JOB_COSTING, records.JOB_COSTING, "if(is_rollup, 'rollup', 'header') AS basis")
+    basis = f"if(level = {sets.INVOICE_LEVEL} AND size(invoice_costings) = 0, 'rollup', 'header') AS basis"
+    costings = sets.child_rows(sets.taken_members(batch, plan, basis), plan.table, records.JOB_COSTING, basis="basis")
     context = (name for name in records.CHILD_CONTEXT.names if name not in records.JOB_COSTING.names)
     attributes = (F.expr(f"if(basis = 'header', {name}, NULL) AS {name}") for name in records.COSTING_ATTRIBUTES.names)
     rows = costings.groupBy(*PARENT_KEYS, *LOAD_ORDER, "doc_source", "basis", *context, *attributes).agg(
@@ -70,51 +55,93 @@ def merge_job_costing(batch: Batch) -> Changes:
         F.expr("min(position) AS position"),
         *(F.expr(f"sum({name}) AS {name}") for name in records.COSTING_MEASURES.names),
     )
-    return Changes(rows) + replaced_by(batch, tables.JOB_COSTING, offered) + removed
+    return Changes(rows, sets.replaced_rows(batch, plan.table))
 
 
-def _stored_for_invoices(batch: Batch, table: tables.Table) -> DataFrame:
-    invoices = batch.documents.rows.where("invoice_key IS NOT NULL").select("invoice_key")
-    return batch.stored_under(table, invoices).selectExpr("*", _UNNUMBERED)
+def _stored_for_invoices(batch: Batch, table: Table) -> DataFrame:
+    return batch.ever_stored(table, sets.own_parents(batch, "AR").select("invoice_key")).selectExpr("*", _UNNUMBERED)
 
 
-def merge_posting_journals(batch: Batch) -> Changes:
+def merge_posting_journals(batch: Batch, plan: Plan) -> Changes:
     """A journal is posted once: later versions of its invoice never change it."""
-    rows = shred(own_sets(batch, "journals", offered="family = 'AR'"), tables.POSTING_JOURNALS, records.POSTING_JOURNAL)
-    stored = _stored_for_invoices(batch, tables.POSTING_JOURNALS)
-    return batch.insert_absent(tables.POSTING_JOURNALS, stored, rows.selectExpr("*", _UNNUMBERED), _JOURNAL_IDENTITY)
-
-
-def merge_posting_details(batch: Batch) -> Changes:
-    """A journal takes the last details delivered for it, even from a later version than its own."""
-    journals = (
-        batch.documents.rows.where("invoice_key IS NOT NULL")
-        .selectExpr(*LOAD_ORDER, "invoice_key", "document_key", "keys", "posexplode(journal_details) AS (journal_place, journal)")
-        .selectExpr("*", f"{row_key('journal._no', UNDER_INVOICE)} AS journal_key", *records.POSTING_JOURNAL.only("seq_no").columns("journal"))
-        .selectExpr("*", "journal_place + 1 AS journal_position", _UNNUMBERED)
-    )
-    details = journals.selectExpr("*", "posexplode(journal.details) AS (place, detail)").selectExpr(
-        *LOAD_ORDER,
-        *_JOURNAL_IDENTITY,
-        "journal_position",
-        "place + 1 AS position",
-        f"{row_key('detail._no')} AS detail_key",
-        *records.POSTING_DETAIL.columns("detail"),
-    )
-    delivery = [*LOAD_ORDER, "journal_position"]
-    claim = [*_JOURNAL_IDENTITY, *LOAD_ORDER, "journal_key"]
-    stored_journals = _stored_for_invoices(batch, tables.POSTING_JOURNALS).selectExpr(*claim, "0 AS journal_position")
-    posted = first_per(stored_journals.union(journals.select(*claim, "journal_position")), _JOURNAL_IDENTITY, delivery)
-    rows = join_null_safe(
-        last_set_per(details, _JOURNAL_IDENTITY, delivery), posted.select(*_JOURNAL_IDENTITY, "journal_key"), _JOURNAL_IDENTITY
-    )
-    stored = _stored_for_invoices(batch, tables.POSTING_DETAILS)
-    return Changes(rows, join_null_safe(stored, details.select(*_JOURNAL_IDENTITY).distinct(), _JOURNAL_IDENTITY, "left_semi"))
+    rows = sets.child_rows(sets.own_members(batch, plan, "journals", "AR"), plan.table, records.POSTING_JOURNAL)
+    stored = _stored_for_invoices(batch, plan.table)
+    return sets.add_absent_children(plan.table, stored, rows.selectExpr("*", _UNNUMBERED), _JOURNAL_IDENTITY)
+
 
+def merge_posting_details(batch: Batch, plan: Plan) -> Changes:
+    """A journal takes the last details delivered for it, even from a later version than its own.
 
-CHARGE_LINES = Plan(tables.CHARGE_LINES, ("charge_lines", "invoice_charge_lines"), merge_charge_lines, uses_subs=True)
-INVOICE_CHARGE_LINES = Plan(tables.CHARGE_LINES, CHARGE_LINES.parts, _invoice_charge_lines)
-SHIPMENT_CHARGE_LINES = Plan(tables.CHARGE_LINES, ("charge_lines",), _shipment_charge_lines, uses_subs=True)
-JOB_COSTING = Plan(tables.JOB_COSTING, ("costings", "invoice_costing"), merge_job_costing, uses_subs=True)
-POSTING_JOURNALS = Plan(tables.POSTING_JOURNALS, ("journals",), merge_posting_journals)
-POSTING_DETAILS = Plan(tables.POSTING_DETAILS, ("journal_details",), merge_posting_details)
+    They go under the key that the journal has in its table: the stored one, else that of its first delivery.
+    """
+    deliveries = (
+        sets.own_members(batch, plan, "journal_details", "AR")
+        .selectExpr(
+            "invoice_key",
+            f"{records.POSTING_JOURNAL['seq_no'].value('member')} AS seq_no",
+            f"{row_key('member._no', UNDER_INVOICE)} AS journal_key",
+            f"struct({', '.join(LOAD_ORDER)}, place + 1 AS journal_position) AS turn",
+            "if(size(member.details) > 0, struct(document_key, currency_keys, member.details), NULL) AS delivered",
+        )
+        .selectExpr("*", _UNNUMBERED)
+    )
+    posted = _stored_for_invoices(batch, tables.POSTING_JOURNALS)
+    rows = (
+        union_all([deliveries, posted.selectExpr(*_JOURNAL_IDENTITY, "journal_key AS stored_key")])
+        .groupBy(*_JOURNAL_IDENTITY)
+        .agg(
+            F.expr("coalesce(min(stored_key), min_by(journal_key, turn)) AS journal_key"),
+            F.expr("max_by(struct(turn, delivered), if(delivered IS NULL, NULL, turn)) AS last"),
+        )
+        .selectExpr("journal_key", "invoice_key", "seq_no", "last.turn.*", "last.delivered.*")
+        .selectExpr("* EXCEPT (details)", "posexplode(details) AS (place, detail)")
+        .selectExpr(
+            f"{row_key('detail._no')} AS detail_key",
+            "journal_key",
+            "invoice_key",
+            "seq_no",
+            *LOAD_ORDER,
+            "journal_position",
+            "place + 1 AS position",
+            *records.POSTING_DETAIL.columns("detail"),
+        )
+    )
+    if not batch.stored.has(plan.table):
+        return Changes(rows)
+    renewed = deliveries.where("delivered IS NOT NULL").select(*_JOURNAL_IDENTITY).distinct()
+    stored = _stored_for_invoices(batch, plan.table)
+    return Changes(rows, join_null_safe(stored, renewed, _JOURNAL_IDENTITY, "left_semi"))
+
+
+INVOICE_CHARGE_LINES = Plan(
+    tables.CHARGE_LINES, Step.DOCUMENTS, add_invoice_charge_lines, parts=("charge_lines", "invoice_charge_lines")
+)
+
+SHIPMENT_CHARGE_LINES = sets.set_plan(
+    tables.CHARGE_LINES,
+    ("charge_lines",),
+    SetRule(
+        records.CHARGE_LINE,
+        to_shipment=Offer("get(charge_lines, 0)"),
+        to_subs="charge_lines",
+        identity=freight.charge_identity,
+    ),
+)
+
+CHARGE_LINES = replace(SHIPMENT_CHARGE_LINES, merge=merge_charge_lines, parts=INVOICE_CHARGE_LINES.parts)
+
+JOB_COSTING = Plan(
+    tables.JOB_COSTING,
+    Step.SUBS,
+    merge_job_costing,
+    parts=("costings", "invoice_costings"),
+    sets=SetRule(
+        records.JOB_COSTING,
+        to_invoice=Offer(f"if(size(invoice_costings) > 0, invoice_costings, {_of_all_subs('costings')})"),
+        to_shipment=Offer("get(costings, 0)"),
+        to_subs="costings",
+    ),
+)
+
+POSTING_JOURNALS = Plan(tables.POSTING_JOURNALS, Step.DOCUMENTS, merge_posting_journals, parts=("journals",))
+POSTING_DETAILS = Plan(tables.POSTING_DETAILS, Step.DOCUMENTS, merge_posting_details, parts=("journal_details",))

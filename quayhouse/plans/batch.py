@@ -1,59 +1,134 @@
 """What the plans of one load share, and what a plan is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
+from quayhouse.model.fields import Record
 from quayhouse.model.tables import LOAD_ORDER, Table
-from quayhouse.operators.merges import Changes, insert_absent
+from quayhouse.operators.merges import Changes
 from quayhouse.scratch import Counted
-from quayhouse.warehouse.store import Snapshot
+from quayhouse.warehouse.store import Run, Snapshot
+
+
+class Step(IntEnum):
+    """The shared steps of a load, in order. Each adds to the `Batch`."""
+
+    FILES = 0
+    MEMBERS = 1
+    DOCUMENTS = 2
+    SUBS = 3
+
+
+@dataclass(frozen=True)
+class Members:
+    """Each member that a batch mentions, with its `token`, `entity`, `code`, `key`, `uses` and first file.
+
+    `is_new` says that the key was issued now, and `has_row` that the member was in its table before.
+    """
+
+    rows: DataFrame
+    counts: Mapping[str, int]
+
+    def of(self, sequence: str) -> Counted:
+        return Counted(self.rows.where(f"sequence = '{sequence}'"), self.counts.get(sequence, 0))
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The staged input of one load.
+    """The staged input of one load. All of it is written to shared storage.
 
-    `files` are all files with their quarantine reason and `arrived` the documents among them, with
-    keys. `documents` adds, if the batch `is_late`, the later versions that were loaded before it.
+    files: every file that arrived, parsed, with the `reason` if it is no document.
+    parsed: the documents among them and, behind late ones, the later versions that were loaded before.
+    members: what those mention, with keys.
+    documents: a narrow row for each of `parsed`, with its keys and the `targets` that take a set from it.
+        Its count is that of the entries in all those rows.
+    subs: the sub-shipments concerned, each with its `state`.
     """
 
-    stored: Snapshot
-    loaded_at: str
+    run: Run
+    plans: tuple["Plan", ...]
     work_folder: str
-    is_late: bool
     files: Counted
-    keys: Counted | None = None
-    arrived: DataFrame | None = None
+    parsed: Counted
+    mention_count: int
+    members: Members | None = None
     documents: Counted | None = None
     subs: Counted | None = None
 
-    def stored_under(self, table: Table, parents: DataFrame) -> DataFrame:
-        """The stored rows of some parents, of which each document names at most two."""
-        return self.stored.read(table, among=self.documents.few(parents))
+    @property
+    def stored(self) -> Snapshot:
+        return self.run.before
+
+    def with_parts(self, documents: DataFrame, *parts: str) -> DataFrame:
+        """Add parsed columns to rows of `self.documents`. Only those columns are read, and no key is hot."""
+        return self.parsed.rows.selectExpr(*LOAD_ORDER, *parts).join(self.documents.few(documents), list(LOAD_ORDER))
+
+    def ever_stored(self, table: Table, parents: DataFrame) -> DataFrame:
+        """The rows ever written under some parents, of which each document names at most two."""
+        return self.stored.versions(table, self.documents.few(parents) if self.stored.has(table) else None)
+
+
+@dataclass(frozen=True)
+class Offer:
+    """The `members` that a document offers to a parent, as SQL over its parts.
+
+    Unless `when` says otherwise, a document without members offers nothing, and so removes nothing.
+    """
+
+    members: str
+    when: str | None = None
+
+    @property
+    def condition(self) -> str:
+        return self.when or f"size({self.members}) > 0"
 
-    def insert_absent(self, table: Table, stored: DataFrame, rows: DataFrame, identity=None) -> Changes:
-        """Add the rows whose natural key is new. The first in load order wins."""
-        in_document = ["position"] if "position" in table.fields.names else table.key
-        return insert_absent(stored, rows, identity or table.unique, LOAD_ORDER, in_document, self.is_late)
+
+@dataclass(frozen=True)
+class SetRule:
+    """The rule of a table whose rows are replaced as a set, per parent and family, by the last offer.
+
+    An invoice document offers `to_invoice` and `to_embedded` shipment, a shipment document `to_shipment`.
+    `to_subs` names the part by level from which new sub-shipments take their sets; if those are `refreshed`,
+    later invoices replace them too. In the sets for which `distinct_if` holds, only the first member of each
+    `identity` stays, and none that is the same as one of `unless_in`.
+    """
+
+    record: Record
+    to_invoice: Offer | None = None
+    to_embedded: Offer | None = None
+    to_shipment: Offer | None = None
+    to_subs: str | None = None
+    refreshed: bool = False
+    identity: Callable[[str], str] | None = None
+    distinct_if: str = "true"
+    unless_in: str | None = None
 
 
 @dataclass(frozen=True)
 class Plan:
-    """How one table is merged: the document parts that it reads and the changes that follow from them.
+    """How one table is merged: after which step, from which parts of the documents, and by which function.
 
-    A plan that returns a DataFrame replaces the whole table. `entities` are those it needs keys
-    for, by default the ones in the table's columns, and `uses_subs` asks for `Batch.subs`.
+    A `merge` that returns a DataFrame replaces the whole table. `entities` are those it needs keys for, by
+    default the ones in the table's columns and the document, from whose key child rows derive theirs.
     """
 
     table: Table
-    parts: tuple[str, ...]
-    merge: Callable[[Batch], Changes | DataFrame]
-    entities: tuple[str, ...] | None = None
-    uses_subs: bool = False
+    after: Step
+    merge: Callable[[Batch, "Plan"], Changes | DataFrame]
+    parts: tuple[str, ...] = ()
+    sets: SetRule | None = None
+    entities: Collection[str] | None = None
+
+    @property
+    def keyed_entities(self) -> set[str]:
+        if self.entities is not None:
+            return set(self.entities)
+        return self.table.fields.entities | ({"document"} if self.after >= Step.DOCUMENTS else set())
 
     @property
     def above_subs(self) -> "Plan":
         """This plan for the rows directly under invoices and shipments; those under subs stay as they are."""
-        return replace(self, uses_subs=False)
+        return replace(self, after=Step.DOCUMENTS)

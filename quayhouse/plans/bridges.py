@@ -2,47 +2,38 @@
 
 from functools import partial
 
-from quayhouse.functions.values import clean, text_or_empty
+from quayhouse.functions.values import text_or_empty
 from quayhouse.model import tables
 from quayhouse.model.fields import key_of
 from quayhouse.model.sequences import row_key
 from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.merges import Changes
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.plans.sets import add_absent_children, own_members, own_parents
 
+_PARTY = (
+    f"{key_of('organization', 'member.OrganizationCode')} AS org_key",
+    f"{text_or_empty('member.AddressType')} AS address_type",
+)
+_ROLE = (f"{key_of('recipient_role', 'member.Code')} AS recipient_role_key",)
 
-def _merge_links(batch: Batch, table: Table, family: str, part: str, linked: str, *columns: str) -> Changes:
-    parent = table.unique[0]
-    documents = batch.arrived.where(f"family = '{family}'")
+
+def merge_links(batch: Batch, plan: Plan, family: str, link: tuple[str, ...]) -> Changes:
+    """Link the parent of each document of a family to every member that has a code."""
+    parent, other_side = plan.table.unique[:2]
     links = (
-        documents.selectExpr(*LOAD_ORDER, parent, "document_key", "keys", f"explode({part}) AS member")
-        .where(linked)
-        .selectExpr(*LOAD_ORDER, parent, f"{row_key('member._no')} AS link_key", *columns)
-    )
-    return batch.insert_absent(table, batch.stored_under(table, documents.select(parent)), links)
-
-
-def merge_organization_links(batch: Batch, table: Table, family: str) -> Changes:
-    return _merge_links(
-        batch,
-        table,
-        family,
-        "parties",
-        "member._name = 'OrganizationAddress' AND member.OrganizationCode != ''",
-        f"{key_of('organization', clean('member.OrganizationCode'))} AS org_key",
-        f"{text_or_empty('member.AddressType')} AS address_type",
+        own_members(batch, plan, plan.parts[0], family)
+        .selectExpr(*LOAD_ORDER, parent, f"{row_key('member._no')} AS link_key", *link)
+        .where(f"{other_side} IS NOT NULL")
     )
+    stored = batch.ever_stored(plan.table, own_parents(batch, family).select(parent))
+    return add_absent_children(plan.table, stored, links)
 
 
-def merge_recipient_roles(batch: Batch) -> Changes:
-    role = f"{key_of('recipient_role', clean('member.Code'))} AS recipient_role_key"
-    return _merge_links(batch, tables.INVOICE_RECIPIENT_ROLES, "AR", "recipient_roles", "member.Code != ''", role)
-
-
-def _organization_plan(table: Table, family: str) -> Plan:
-    return Plan(table, ("parties",), partial(merge_organization_links, table=table, family=family))
+def _bridge_plan(table: Table, family: str, part: str, link: tuple[str, ...]) -> Plan:
+    return Plan(table, Step.DOCUMENTS, partial(merge_links, family=family, link=link), parts=(part,))
 
 
-INVOICE_ORGANIZATIONS = _organization_plan(tables.INVOICE_ORGANIZATIONS, "AR")
-SHIPMENT_ORGANIZATIONS = _organization_plan(tables.SHIPMENT_ORGANIZATIONS, "CSL")
-INVOICE_RECIPIENT_ROLES = Plan(tables.INVOICE_RECIPIENT_ROLES, ("recipient_roles",), merge_recipient_roles)
+INVOICE_ORGANIZATIONS = _bridge_plan(tables.INVOICE_ORGANIZATIONS, "AR", "party_roles", _PARTY)
+SHIPMENT_ORGANIZATIONS = _bridge_plan(tables.SHIPMENT_ORGANIZATIONS, "CSL", "party_roles", _PARTY)
+INVOICE_RECIPIENT_ROLES = _bridge_plan(tables.INVOICE_RECIPIENT_ROLES, "AR", "recipient_roles", _ROLE)

@@ -3,91 +3,125 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.functions.values import clean
 from quayhouse.model import codes, layout, records, tables
+from quayhouse.model.sequences import SEQUENCES, token
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import look_up, union_all
-from quayhouse.operators.merges import Changes, merge_attributes, statement
-from quayhouse.operators.picking import first_per, last_per
+from quayhouse.operators.merges import Changes, merge_attributes, stamp, statement
 from quayhouse.plans import intake
-from quayhouse.plans.batch import Batch, Plan
-from quayhouse.plans.dimensions import CODE_GROUPS, CODE_MEMBER, code_mentions, system_statements
-from quayhouse.plans.load import merge, staged
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.plans.dimensions import CODE_GROUPS, CODE_MEMBER, code_mentions, system_statements, with_key
+from quayhouse.plans.load import merge_files
 from quayhouse.sources.selectors import child, one_after_another, within
 from quayhouse.sources.xml_reader import Each
 from quayhouse.warehouse.store import Run, Warehouse
 from quayhouse.warehouse.views import with_codes
 
 HEADER = records.INVOICE.only(
-    *"local_currency_key account_group_key ledger transaction_date_key post_date_key due_date_key".split(),
-    *"local_ex_vat local_vat local_tax_transactions_amount local_total".split(),
-    *"is_cancelled is_created_by_matching_process is_printed".split(),
+    "local_currency_key",
+    "account_group_key",
+    "ledger",
+    "transaction_date_key",
+    "post_date_key",
+    "due_date_key",
+    "local_ex_vat",
+    "local_vat",
+    "local_tax_transactions_amount",
+    "local_total",
+    "is_cancelled",
+    "is_created_by_matching_process",
+    "is_printed",
 )
 
 # The eleven dimensions of an invoice header.
-DIMENSIONS = (
-    *"country company department event_type action_purpose user currency account_group".split(),
-    *codes.SYSTEMS,
-)
-
-
-def _children(*names: str):
-    return one_after_another(*map(child, names))
+DIMENSIONS = ("country", "company", "department", "event_type", "action_purpose", "user", "currency", "account_group")
+DIMENSIONS += tuple(codes.SYSTEMS)
 
+_IN_CONTEXT = ("Company", "EventDepartment", "EventType", "ActionPurpose", "EventUser")
 
 _PARTS = {
     "header": layout.header(*HEADER.paths),
     "mentions": Each(
         one_after_another(
-            within(layout.DATA_CONTEXT, _children("Company", "EventDepartment", "EventType", "ActionPurpose", "EventUser")),
-            within(layout.DATA_CONTEXT, within(child("Company"), child("Country"))),
-            within(layout.header_elements("LocalCurrency", "ARAccountGroup"), _children("LocalCurrency", "ARAccountGroup")),
+            *(within(layout.DATA_CONTEXT, child(name)) for name in _IN_CONTEXT),
+            within(layout.DATA_CONTEXT, child("Company"), child("Country")),
+            layout.header_element("LocalCurrency"),
+            layout.header_element("ARAccountGroup"),
         ),
         layout.MENTION,
     ),
 }
 
 
-def _merge_pooled_codes(batch: Batch) -> DataFrame:
-    """Merge each distinct member once, and give a company the lowest of its countries only if it has none.
+def _pool(batch: Batch) -> DataFrame:
+    """Each distinct member, with its last `naming` and, for a company, the lowest country that is given."""
+    members = code_mentions(batch).where("code IS NOT NULL").groupBy("code", "dim_name")
+    return members.agg(
+        F.expr(f"min(struct({', '.join(LOAD_ORDER)})) AS origin"),
+        F.expr("max(naming) AS naming"),
+        F.expr("min(if(dim_name = 'company', mention.`Country/Code`, NULL)) AS lowest_country"),
+    )
+
+
+def _merge_pooled_codes(batch: Batch, plan: Plan) -> DataFrame:
+    """Merge each distinct member once, and give a company a country only if it has none.
 
     The pool names no source, so it renames members that were taken over but yields to daily loads.
     """
-    mentions = code_mentions(batch)
-    pool = last_per(mentions, ["code_key"], [*LOAD_ORDER, "mention._no"]).selectExpr(
-        *LOAD_ORDER, *CODE_MEMBER, statement("'', 1", label="label", code_type="code_type") + " AS naming"
-    )
-    stored = batch.stored.read(tables.CODES)
-    merged = merge_attributes(stored, union_all([pool, system_statements(batch)]), CODE_MEMBER, CODE_GROUPS, LOAD_ORDER)
-    located = mentions.where("dim_name = 'company' AND mention.`Country/Code` != ''")
-    lowest = first_per(located, ["code_key"], [clean("mention.`Country/Code`")])
-    merged = look_up(merged, "code_key", lowest, "code_key", offered=records.LOCATION["country_key"].value("mention"))
+    pool = with_key(batch, _pool(batch), "code", SEQUENCES["code"].token, "code_key")
+    pool = with_key(batch, pool, "code", token("'country'", "lowest_country"), "lowest_country_key")
+    naming = statement(stamp("''", 1), {name: f"naming.{name}" for name in CODE_GROUPS["naming"]})
+    statements = union_all([pool.selectExpr("origin.*", *CODE_MEMBER, f"{naming} AS naming"), system_statements(batch)])
+    stored = batch.stored.read(plan.table)
+    merged = merge_attributes(stored, statements, CODE_MEMBER, CODE_GROUPS, LOAD_ORDER)
+    merged = look_up(merged, "code_key", pool, "code_key", offered="lowest_country_key")
     merged = look_up(merged, "country_key", stored, "code_key", known="code_key")
     return merged.withColumn("country_key", F.expr("coalesce(known, offered, country_key)"))
 
 
-def _insert_invoices(batch: Batch) -> Changes:
-    rows = batch.arrived.selectExpr(
-        *LOAD_ORDER, "invoice_key", "invoice_number", *records.CONTEXT.columns("context"), *HEADER.columns("header")
-    )
-    stored = batch.stored_under(tables.INVOICES, rows.select("invoice_key")).select("invoice_key")
-    return Changes(first_per(rows, ["invoice_key"], LOAD_ORDER).join(stored, "invoice_key", "left_anti"))
+def _with_action(batch: Batch, documents: DataFrame) -> DataFrame:
+    """The first file with a number that is not stored is `inserted`; any other is a `duplicate`."""
+    invoices = batch.members.of("invoice")
+    firsts = invoices.rows.where("NOT has_row").selectExpr(*LOAD_ORDER, "'inserted' AS action")
+    return documents.join(invoices.few(firsts), list(LOAD_ORDER), "left").fillna("duplicate", "action")
 
 
-def _file_report(run: Run, batch: Batch) -> DataFrame:
-    inserted = run.written(tables.INVOICES).selectExpr(*LOAD_ORDER, "'inserted' AS action")
-    companies = with_codes(run.after, run.after.table("dim_company"), country="country_key")
-    files = batch.arrived.selectExpr(
+def _insert_invoices(batch: Batch, plan: Plan) -> Changes:
+    documents = batch.with_parts(batch.documents.rows, "invoice_number", "context", "header")
+    inserted = _with_action(batch, documents).where("action = 'inserted'")
+    columns = [*records.CONTEXT.columns("context"), *HEADER.columns("header")]
+    return Changes(inserted.selectExpr(*LOAD_ORDER, "invoice_key", "invoice_number", *columns))
+
+
+def _report_files(batch: Batch, plan: Plan) -> Changes:
+    files = _with_action(batch, batch.parsed.rows).selectExpr(
         *LOAD_ORDER,
         "invoice_number",
-        "company_key",
-        f"{clean('context.`Company/Code`')} AS company_code",
-        f"{clean('header.`LocalCurrency/Code`')} AS currency_code",
-        f"{clean('header.`ARAccountGroup/Code`')} AS account_group",
+        "action",
+        "context.`Company/Code` AS company_code",
+        "header.`LocalCurrency/Code` AS currency_code",
+        "header.`ARAccountGroup/Code` AS account_group",
         *records.CONTEXT.only("trigger_date_key").columns("context"),
-        *HEADER.columns("header"),
-    ).join(inserted, list(LOAD_ORDER), "left")
-    return look_up(files, "company_key", companies, "code_key", company_country="country").fillna("duplicate", "action")
+        *HEADER.only(*(name for name in HEADER.names if name in plan.table.fields.names)).columns("header"),
+    )
+    stored = with_codes(batch.stored, batch.stored.table("dim_company"), country="country_key")
+    files = look_up(files, "company_code", stored, "code", known="country")
+    files = look_up(files, "company_code", _pool(batch).where("dim_name = 'company'"), "code", offered="lowest_country")
+    return Changes(files.withColumn("company_country", F.expr("coalesce(known, offered)")))
+
+
+def _set_files_aside(batch: Batch, plan: Plan) -> Changes:
+    duplicates = _with_action(batch, batch.parsed.rows).where("action = 'duplicate'")
+    rows = duplicates.selectExpr(*LOAD_ORDER, "family", "'duplicate_number' AS reason")
+    return Changes(rows) + intake.quarantine_files(batch, plan)
+
+
+_PLANS = (
+    Plan(tables.CODES, Step.MEMBERS, _merge_pooled_codes, entities=DIMENSIONS),
+    Plan(tables.INVOICES, Step.DOCUMENTS, _insert_invoices, entities=("invoice", *DIMENSIONS)),
+    Plan(tables.BULK_FILES, Step.MEMBERS, _report_files),
+    Plan(tables.QUARANTINED_FILES, Step.MEMBERS, _set_files_aside),
+)
 
 
 def prepare_bulk_load(warehouse: Warehouse, invoice_files: DataFrame) -> Run:
@@ -96,15 +130,6 @@ def prepare_bulk_load(warehouse: Warehouse, invoice_files: DataFrame) -> Run:
     The first file with a number that is not stored is inserted; nothing is overwritten. Other files
     with that number, and unreadable ones, go to the quarantine.
     """
-    plans = [
-        Plan(tables.CODES, (), _merge_pooled_codes, DIMENSIONS),
-        Plan(tables.INVOICES, (), _insert_invoices, ("invoice",)),
-    ]
     run = warehouse.begin()
-    with staged(run, invoice_files, plans, any_folder=True, own_parts=_PARTS) as batch:
-        merge(run, batch, plans)
-        run.apply(tables.BULK_FILES, Changes(_file_report(run, batch)))
-        duplicates = run.written(tables.BULK_FILES).where("action = 'duplicate'")
-        set_aside = Changes(duplicates.selectExpr(*LOAD_ORDER, "'AR' AS family", "'duplicate_number' AS reason"))
-        run.apply(tables.QUARANTINED_FILES, set_aside + intake.quarantine_files(batch))
+    merge_files(run, invoice_files, _PLANS, _PARTS)
     return run

@@ -1,20 +1,24 @@
-"""Dimension merges. Members are never deleted, and each attribute follows the last mention that provides it."""
+"""Dimension merges. Members are never deleted, and each attribute follows the last mention that provides it.
 
-from collections.abc import Collection
-from functools import partial
+Mentions are first reduced to one row per code, before any shuffle. Only those rows are given their keys
+and merged with the stored members.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.functions import freight
-from quayhouse.functions.values import clean, one_of
+from quayhouse.functions.values import one_of
 from quayhouse.model import codes, records, tables
-from quayhouse.model.fields import Record, key_of, token
-from quayhouse.model.sequences import row_key, token_code, token_entity
+from quayhouse.model.fields import Record, key_of
+from quayhouse.model.sequences import SEQUENCES, row_key, token
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import look_up, union_all
-from quayhouse.operators.merges import Changes, merge_attributes, statement
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.operators.merges import Changes, insert_absent, last_statements, merge_attributes, stamp, statement
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.plans.sets import add_absent_children
 
 CODE_MEMBER = ("code_key", "dim_name", "code")
 
@@ -35,149 +39,164 @@ ORGANIZATION_GROUPS = {
     "port": ("port_key",),
 }
 
+# The groups that refer to a member of the code dimension of their name.
+_REFERENCES = Record(records.LOCATION, records.SCREENING)
+
 
-def _order(record: str) -> str:
-    return f"concat(folder, '/', file_name), {record}._no"
+def said_by(element: str) -> str:
+    """The stamp of what an element says: its place in load order."""
+    return stamp("concat(folder, '/', file_name)", f"{element}._no")
 
 
-def _known_keys(fields: Record, record: str, provided: str = "true") -> list[str]:
-    """A statement per foreign key, made only if its code is not blank, so that a known key is never lost."""
+def _references(fields: Record, element: str, provided: str = "true") -> list[str]:
+    """A statement of the code of each reference, made only if there is one, so that a known key is never lost."""
+    given = {field.entity: f"{element}.`{field.paths[0]}`" for field in fields}
     return [
-        statement(_order(record), f"{provided} AND {record}.`{field.paths[0]}` != ''", **{field.name: field.value(record)})
-        + f" AS {field.entity}"
-        for field in fields
+        f"{statement(said_by(element), {'code': code}, f'{provided} AND {code} IS NOT NULL')} AS {entity}"
+        for entity, code in given.items()
     ]
 
 
-def code_mentions(batch: Batch) -> DataFrame:
-    """One row per `mention` of a code, with the member that it names and the label and role that it gives."""
-    mentions = batch.arrived.selectExpr(*LOAD_ORDER, "keys", "explode(mentions) AS mention").where("mention.Code != ''")
-    return mentions.selectExpr(
-        "*", f"{codes.mentioned_dimension('mention')} AS dim_name", f"{codes.mentioned_code('mention')} AS code"
-    ).selectExpr(
-        "*",
-        f"keys[{token('dim_name', 'code')}] AS code_key",
-        f"{codes.mentioned_label('mention', 'dim_name')} AS label",
-        f"{codes.mentioned_role('mention')} AS code_type",
-    )
+def with_key(batch: Batch, rows: DataFrame, sequence: str, member_token: str, name: str) -> DataFrame:
+    """Add the key of a member that the batch mentions."""
+    members = batch.members.of(sequence)
+    return look_up(rows, member_token, members.few(members.rows), "token", **{name: "key"})
 
 
-def _namings(batch: Batch) -> DataFrame:
-    return code_mentions(batch).selectExpr(
-        *LOAD_ORDER,
-        *CODE_MEMBER,
-        f"{statement(_order('mention'), label='label', code_type='code_type')} AS naming",
-        *_known_keys(records.LOCATION.only("country_key"), "mention", "dim_name = 'company'"),
+def _keyed_statements(batch: Batch, sequence: str, member: Sequence[str], *statements: DataFrame) -> DataFrame:
+    """The last statements about each member, with keys in place of its own code and of those it refers to."""
+    said = union_all(statements)
+    groups = [column for column in said.columns if column not in (*member, *LOAD_ORDER)]
+    latest = last_statements(said, member, groups, LOAD_ORDER)
+    keyed = with_key(batch, latest, sequence, SEQUENCES[sequence].token, SEQUENCES[sequence].key)
+    for field in (field for field in _REFERENCES if field.entity in groups):
+        entity = field.entity
+        keyed = with_key(batch, keyed, "code", token(repr(entity), f"{entity}.code"), field.name)
+        restated = statement(f"{entity}.stamp", {field.name: field.name}, f"{entity} IS NOT NULL")
+        keyed = keyed.withColumn(entity, F.expr(restated))
+    return keyed
+
+
+def code_mentions(batch: Batch) -> DataFrame:
+    """One row per `mention` of a code, with its `dim_name`, its `code` and the `naming` that it gives."""
+    naming = {"label": codes.mentioned_label("mention", "dim_name"), "code_type": codes.mentioned_role("mention")}
+    return (
+        batch.parsed.rows.selectExpr(*LOAD_ORDER, "explode(mentions) AS mention")
+        .selectExpr("*", "mention.Code AS code", f"{codes.mentioned_dimension('mention')} AS dim_name")
+        .selectExpr("*", f"{statement(said_by('mention'), naming)} AS naming")
     )
 
 
 def _branch_addresses(batch: Batch) -> DataFrame:
-    code = clean("branch.`Branch/Code`")
-    return batch.arrived.where("branch.address IS NOT NULL AND branch.`Branch/Code` != ''").selectExpr(
+    return batch.parsed.rows.where("branch_address IS NOT NULL AND branch.`Branch/Code` IS NOT NULL").selectExpr(
         *LOAD_ORDER,
         "'branch' AS dim_name",
-        f"{code} AS code",
-        f"{key_of('branch', code)} AS code_key",
-        f"{statement(_order('branch.address'), **records.ADDRESS.values('branch.address'))} AS address",
-        *_known_keys(Record(records.LOCATION, records.SCREENING), "branch.address"),
+        "branch.`Branch/Code` AS code",
+        f"{statement(said_by('branch_address'), records.ADDRESS.values('branch_address'))} AS address",
+        *_references(_REFERENCES, "branch_address"),
     )
 
 
 def system_statements(batch: Batch) -> DataFrame:
     """Enterprises, servers and data providers. Their stamp is below any stored one: they are only inserted."""
-    naming = statement("'', -1", label=token_code("token"), code_type="CAST(NULL AS STRING)")
-    return batch.keys.rows.where(one_of(token_entity("token"), codes.SYSTEMS)).selectExpr(
-        *LOAD_ORDER,
-        f"{token_entity('token')} AS dim_name",
-        f"{token_code('token')} AS code",
-        "key AS code_key",
-        f"{naming} AS naming",
+    naming = statement(stamp("''", -1), {"label": "code", "code_type": "CAST(NULL AS STRING)"})
+    return batch.members.rows.where(one_of("entity", codes.SYSTEMS)).selectExpr(
+        *LOAD_ORDER, "entity AS dim_name", "code", "key AS code_key", f"{naming} AS naming"
     )
 
 
 def _with_port_countries(batch: Batch, members: DataFrame) -> DataFrame:
     """Give each port that a document ever mentioned the country that its code starts with, once that is known."""
-    stored = batch.stored.table("dim_country").select("code", "code_key")
-    mentioned = batch.keys.rows.where(f"{token_entity('token')} = 'country'")
-    countries = stored.union(mentioned.selectExpr(token_code("token"), "key")).distinct()
+    added = batch.members.rows.where("entity = 'country' AND NOT has_row").select("code", "key")
+    countries = batch.stored.table("dim_country").select("code", "code_key").union(added)
     prefix = f"CASE WHEN dim_name = 'port' AND set_by['naming'] IS NOT NULL THEN {freight.port_country('code')} END"
     located = look_up(members, prefix, countries, "code", port_country_key="code_key")
     return located.withColumn("country_key", F.expr("coalesce(port_country_key, country_key)"))
 
 
-def merge_codes(batch: Batch, dimensions: Collection[str]) -> DataFrame:
-    """All code dimensions in one aggregation. They are small, so they are written whole."""
-    statements = [_namings(batch), system_statements(batch)] + ([_branch_addresses(batch)] if "branch" in dimensions else [])
-    merged = merge_attributes(batch.stored.read(tables.CODES), union_all(statements), CODE_MEMBER, CODE_GROUPS, LOAD_ORDER)
+def merge_codes(batch: Batch, plan: Plan) -> DataFrame:
+    """All code dimensions in one job. They are small, so they are written whole."""
+    country_of_company = _references(records.LOCATION.only("country_key"), "mention", "dim_name = 'company'")
+    said = [code_mentions(batch).selectExpr("* EXCEPT (mention)", *country_of_company)]
+    if "branch" in plan.entities:
+        said.append(_branch_addresses(batch))
+    statements = union_all([_keyed_statements(batch, "code", ("code", "dim_name"), *said), system_statements(batch)])
+    merged = merge_attributes(batch.stored.read(plan.table), statements, CODE_MEMBER, CODE_GROUPS, LOAD_ORDER)
     return _with_port_countries(batch, merged)
 
 
-def code_plan(*dimensions: str) -> Plan:
+def code_plan(dimensions: Collection[str]) -> Plan:
     """The plan for some code dimensions, and for the countries, ports and statuses that they refer to."""
-    parts = ("branch",) if "branch" in dimensions else ()
+    parts = ("branch", "branch_address") if "branch" in dimensions else ()
     attributes = [name for dimension in dimensions for name in codes.CODE_DIMENSIONS[dimension].attributes]
-    referred = [field.entity for field in tables.CODES.fields.only(*attributes) if field.entity]
-    return Plan(tables.CODES, parts, partial(merge_codes, dimensions=dimensions), (*dimensions, *referred))
+    referred = tables.CODES.fields.only(*attributes).entities
+    return Plan(tables.CODES, Step.MEMBERS, merge_codes, parts, entities=(*dimensions, *referred))
 
 
-def merge_organizations(batch: Batch) -> Changes:
+def _mentioned(batch: Batch, sequence: str) -> DataFrame:
+    """The keys of the members that the batch mentions."""
+    members = batch.members.of(sequence)
+    return members.few(members.rows.selectExpr(f"key AS {SEQUENCES[sequence].key}"))
+
+
+def merge_organizations(batch: Batch, plan: Plan) -> Changes:
     """Any mention names an organization and may locate it; only an invoice's addresses say more."""
-    org_code, order = records.PARTY["org_code"].value("party"), _order("party")
-    is_address = "family = 'AR' AND party._name = 'OrganizationAddress'"
-    has_number = " OR ".join(f"party.`{path}` != ''" for path in records.GOVERNMENT_NUMBER.paths)
-    number = statement(order, f"{is_address} AND ({has_number})", **records.GOVERNMENT_NUMBER.values("party"))
-    statements = (
-        batch.arrived.selectExpr(*LOAD_ORDER, "family", "keys", "explode(parties) AS party")
-        .where("party.OrganizationCode != '' OR party.Key != ''")
-        .selectExpr(
-            *LOAD_ORDER,
-            f"{org_code} AS org_code",
-            f"{key_of('organization', org_code)} AS org_key",
-            f"{statement(order, **records.PARTY.only('company_name').values('party'))} AS naming",
-            f"{statement(order, is_address, **records.ADDRESS.values('party'))} AS address",
-            f"{number} AS government_number",
-            *_known_keys(records.LOCATION, "party"),
+
+    def said_in(part: str, *statements: str) -> DataFrame:
+        return (
+            batch.parsed.rows.selectExpr(*LOAD_ORDER, f"explode({part}) AS party")
+            .selectExpr(*LOAD_ORDER, *records.PARTY.only("org_code").columns("party"), *statements)
+            .where("org_code IS NOT NULL")
         )
+
+    when, number = said_by("party"), records.GOVERNMENT_NUMBER.values("party")
+    has_number = f"coalesce({', '.join(number.values())}) IS NOT NULL"
+    by_any_mention = said_in(
+        "parties",
+        f"{statement(when, records.PARTY.only('company_name').values('party'))} AS naming",
+        *_references(records.LOCATION, "party"),
+    )
+    by_addresses = said_in(
+        "addresses",
+        f"{statement(when, records.ADDRESS.values('party'))} AS address",
+        f"{statement(when, number, has_number)} AS government_number",
     )
-    stored = batch.stored.read(tables.ORGANIZATIONS, among=_mentioned(batch, "organization", "org_key"))
+    statements = _keyed_statements(batch, "organization", ("org_code",), by_any_mention, by_addresses)
+    stored = batch.stored.read(plan.table, among=_mentioned(batch, "organization"))
     return Changes(merge_attributes(stored, statements, ("org_key", "org_code"), ORGANIZATION_GROUPS, LOAD_ORDER))
 
 
-def _mentioned(batch: Batch, sequence: str, key: str) -> DataFrame:
-    return batch.keys.few(batch.keys.rows.where(f"sequence = '{sequence}'").selectExpr(f"key AS {key}"))
-
-
-def merge_registrations(batch: Batch) -> Changes:
+def merge_registrations(batch: Batch, plan: Plan) -> Changes:
     """Each number is added once per organization and address type, and never changed."""
     offered = (
-        batch.arrived.selectExpr(*LOAD_ORDER, "document_key", "keys", "inline(registrations)")
-        .selectExpr("* EXCEPT (numbers)", "explode(numbers) AS number")
-        .where("OrganizationCode != '' AND number.Value != ''")
+        batch.with_parts(batch.documents.rows.where("family = 'AR'"), *plan.parts)
+        .selectExpr("* EXCEPT (registrations)", "explode(registrations) AS number")
         .selectExpr(
             *LOAD_ORDER,
             f"{row_key('number._no')} AS registration_key",
-            f"{key_of('organization', clean('OrganizationCode'))} AS org_key",
-            f"{clean('AddressType')} AS address_type",
+            f"{key_of('organization', 'number.`../../OrganizationCode`')} AS org_key",
+            "number.`../../AddressType` AS address_type",
             *records.REGISTRATION.columns("number"),
         )
+        .where("org_key IS NOT NULL AND reg_value IS NOT NULL")
     )
-    stored = batch.stored.read(tables.REGISTRATIONS, among=_mentioned(batch, "organization", "org_key"))
-    return batch.insert_absent(tables.REGISTRATIONS, stored, offered)
+    stored = batch.stored.versions(plan.table, among=_mentioned(batch, "organization"))
+    return add_absent_children(plan.table, stored, offered)
 
 
-def merge_jobs(batch: Batch) -> Changes:
+def merge_jobs(batch: Batch, plan: Plan) -> Changes:
     """Jobs are identified by type and number and only ever inserted."""
-    offered = batch.keys.rows.where("sequence = 'job'").selectExpr(
+    offered = batch.members.of("job").rows.selectExpr(
         *LOAD_ORDER,
         "key AS job_key",
-        r"split_part(token, '\t', 2) AS job_type",
-        r"split_part(token, '\t', 3) AS job_number",
+        r"split_part(code, '\t', 1) AS job_type",
+        r"split_part(code, '\t', 2) AS job_number",
     )
-    stored = batch.stored.read(tables.JOBS, among=_mentioned(batch, "job", "job_key"))
-    return batch.insert_absent(tables.JOBS, stored, offered, identity=["job_key"])
+    stored = batch.stored.versions(plan.table, among=_mentioned(batch, "job"))
+    return insert_absent(stored, offered, ["job_key"], LOAD_ORDER)
 
 
-CODES = code_plan(*codes.CODE_DIMENSIONS)
-ORGANIZATIONS = Plan(tables.ORGANIZATIONS, ("parties",), merge_organizations)
-REGISTRATIONS = Plan(tables.REGISTRATIONS, ("registrations",), merge_registrations)
-JOBS = Plan(tables.JOBS, (), merge_jobs)
+CODES = code_plan(codes.CODE_DIMENSIONS)
+ORGANIZATIONS = Plan(tables.ORGANIZATIONS, Step.MEMBERS, merge_organizations, parts=("parties", "addresses"))
+REGISTRATIONS = Plan(tables.REGISTRATIONS, Step.DOCUMENTS, merge_registrations, parts=("registrations",))
+JOBS = Plan(tables.JOBS, Step.MEMBERS, merge_jobs)

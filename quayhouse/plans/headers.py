@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame
 
 from quayhouse.functions import freight
-from quayhouse.functions.values import clean, text
 from quayhouse.model import records, tables
 from quayhouse.model.fields import key_of
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import union_all
 from quayhouse.operators.merges import Changes
-from quayhouse.operators.picking import first_per, last_per
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.operators.picking import first_per
+from quayhouse.plans.batch import Batch, Offer, Plan, SetRule, Step
+from quayhouse.plans.sets import governing_documents
 
 
-def invoice_rows(documents: DataFrame) -> DataFrame:
-    """A fact row per invoice document. Its organization is the first one with an address and a code."""
-    source = freight.first_typed_source("invoice_sources")
-    debtor = "get(filter(parties, party -> party._name = 'OrganizationAddress' AND party.OrganizationCode != ''), 0)"
-    return documents.where("invoice_key IS NOT NULL").selectExpr(
+def merge_invoices(batch: Batch, plan: Plan) -> Changes:
+    """The last version overwrites every column, with nulls too. The debtor is the first address with a code."""
+    last_versions = batch.with_parts(governing_documents(batch, plan.table), "invoice_number", *plan.parts)
+    rows = last_versions.selectExpr(
         *LOAD_ORDER,
         "invoice_key",
         "invoice_number",
-        f"{source}.Type AS source_type",
-        f"{text(f'{source}.Key')} AS source_key",
-        f"{key_of('organization', clean(f'{debtor}.OrganizationCode'))} AS org_key",
+        "invoice_source.Type AS source_type",
+        "invoice_source.Key AS source_key",
+        f"{key_of('organization', 'debtor.OrganizationCode')} AS org_key",
         *records.CONTEXT.columns("context"),
         *records.INVOICE.columns("header"),
     )
-
-
-def merge_invoices(batch: Batch) -> Changes:
-    """The last version overwrites every column, with nulls too."""
-    return Changes(last_per(invoice_rows(batch.documents.rows), ["invoice_key"], LOAD_ORDER))
+    return Changes(rows)
 
 
 def by_precedence(claims: DataFrame) -> DataFrame:
@@ -49,29 +44,46 @@ def by_precedence(claims: DataFrame) -> DataFrame:
     return first_per(claims, ["shipment_key"], order)
 
 
-def merge_shipments(batch: Batch) -> Changes:
+def merge_shipments(batch: Batch, plan: Plan) -> Changes:
     """An embedded shipment takes its invoice's context and branch, and has no unit for its emissions."""
-    values = records.SHIPMENT.values("shipment")
-    values["co2e_unit_key"] = f"if(family = 'CSL', {values['co2e_unit_key']}, NULL)"
-    branch = "if(family = 'AR', branch.`Branch/Code`, context.`EventBranch/Code`)"
     documents = batch.documents.rows.where("shipment_key IS NOT NULL")
-    offered = documents.selectExpr(
+    stored = batch.ever_stored(plan.table, documents.select("shipment_key"))
+    claims = [
+        documents.selectExpr("*", "family AS doc_source", "false AS is_stored"),
+        stored.selectExpr(*LOAD_ORDER, "shipment_key", "doc_source", "true AS is_stored"),
+    ]
+    winners = by_precedence(union_all(claims)).where("NOT is_stored")
+    values = records.CONTEXT.values("context") | records.SHIPMENT.values("shipment")
+    values |= {
+        "job_key": key_of("job", freight.job_code(repr(freight.SHIPMENT_JOB), "shipment_job")),
+        "consol_job_key": key_of("job", freight.job_code(repr(freight.CONSOL_JOB), "consol_job")),
+        "branch_key": key_of("branch", "if(family = 'AR', branch.`Branch/Code`, context.`EventBranch/Code`)"),
+        "co2e_unit_key": f"if(family = 'CSL', {values['co2e_unit_key']}, NULL)",
+    }
+    rows = batch.with_parts(winners, "shipment_ref", "shipment_job", "consol_job", *plan.parts).selectExpr(
         *LOAD_ORDER,
         "shipment_key",
         "shipment_ref",
         "consol_job",
-        "family AS doc_source",
-        "false AS is_stored",
-        f"{key_of('job', freight.job_code(repr(freight.SHIPMENT_JOB), 'shipment_job'))} AS job_key",
-        f"{key_of('job', freight.job_code(repr(freight.CONSOL_JOB), 'consol_job'))} AS consol_job_key",
-        f"{key_of('branch', clean(branch))} AS branch_key",
-        *records.CONTEXT.columns("context"),
+        "doc_source",
         *(f"{value} AS {name}" for name, value in values.items()),
     )
-    stored = batch.stored_under(tables.SHIPMENTS, documents.select("shipment_key"))
-    claims = union_all([offered, stored.selectExpr(*LOAD_ORDER, "shipment_key", "doc_source", "true AS is_stored")])
-    return Changes(by_precedence(claims).where("NOT is_stored"))
+    return Changes(rows)
+
 
+INVOICES = Plan(
+    tables.INVOICES,
+    Step.DOCUMENTS,
+    merge_invoices,
+    parts=("context", "header", "invoice_source", "debtor"),
+    sets=SetRule(records.INVOICE, to_invoice=Offer("array(header)", when="true")),
+    entities=tables.INVOICES.fields.entities,
+)
 
-INVOICES = Plan(tables.INVOICES, ("header", "invoice_sources"), merge_invoices)
-SHIPMENTS = Plan(tables.SHIPMENTS, ("shipment", "branch"), merge_shipments)
+SHIPMENTS = Plan(
+    tables.SHIPMENTS,
+    Step.DOCUMENTS,
+    merge_shipments,
+    parts=("context", "shipment", "branch"),
+    entities=tables.SHIPMENTS.fields.entities,
+)

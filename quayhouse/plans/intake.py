@@ -1,16 +1,34 @@
-"""The records that a load keeps about its files: the ingestion log and the quarantines."""
+"""The records that a load keeps about its files: the documents loaded, the ingestion log and the quarantines."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayhouse.functions import file_names, freight
 from quayhouse.model import records, tables
 from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.joins import union_all
-from quayhouse.operators.lists import only_repeats
+from quayhouse.operators.lists import unnest_repeats
 from quayhouse.operators.merges import Changes, insert_absent
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.plans.keys import OWN_ENTITIES
 from quayhouse.quality import value_rules
 
 
-def log_files(batch: Batch) -> Changes:
+def record_documents(batch: Batch, plan: Plan) -> Changes:
+    """Note each document with its key, and whether it is the first to bring its invoice and its shipment."""
+    firsts = (
+        batch.members.rows.where(f"entity IN {OWN_ENTITIES}")
+        .groupBy(*LOAD_ORDER)
+        .agg(
+            F.expr("max(if(entity = 'document', key, NULL)) AS document_key"),
+            F.expr("bool_or(entity = 'invoice' AND NOT has_row) AS adds_invoice"),
+            F.expr("bool_or(entity = 'shipment' AND NOT has_row) AS adds_shipment"),
+        )
+    )
+    return Changes(batch.files.rows.where("reason IS NULL").join(batch.parsed.few(firsts), list(LOAD_ORDER)))
+
+
+def log_files(batch: Batch, plan: Plan) -> Changes:
     """Log each loaded name once. The log is a record, not a filter: a logged file is loaded again."""
     documents = batch.files.rows.where("reason IS NULL")
     entries = documents.selectExpr(
@@ -18,50 +36,55 @@ def log_files(batch: Batch) -> Changes:
         "family AS doc_source",
         f"coalesce({file_names.named_date_key('file_name')}, try_cast(folder AS INT)) AS file_date_key",
         f"{file_names.named_time('file_name')} AS file_time",
-        f"{batch.loaded_at} AS loaded_at",
     )
-    logged = batch.stored.read(tables.FILE_LOG, among=batch.files.few(documents.select("file_name")))
-    return insert_absent(logged, entries, ["file_name"], ["folder"], may_precede=batch.is_late)
+    logged = batch.stored.versions(plan.table, among=batch.files.few(documents.select("file_name")))
+    added = insert_absent(logged, entries, ["file_name"], ["folder"]).rows
+    return Changes(added.withColumn("loaded_at", F.expr(batch.run.timestamp)))
 
 
-def _earlier_findings(batch: Batch, table: Table) -> Changes:
-    """Withdraw what an earlier load held against these files, which may have been repaired since."""
+def _earlier_findings(batch: Batch, table: Table) -> DataFrame | None:
+    """What an earlier load held against these files, which may have been repaired since."""
     if not batch.stored.has(table):
-        return Changes()
-    return Changes(removed=batch.stored.read(table, among=batch.files.few(batch.files.rows.select(*LOAD_ORDER))))
+        return None
+    return batch.stored.versions(table, among=batch.files.few(batch.files.rows.select(*LOAD_ORDER)))
 
 
-def quarantine_files(batch: Batch) -> Changes:
-    return Changes(batch.files.rows.where("reason IS NOT NULL")) + _earlier_findings(batch, tables.QUARANTINED_FILES)
+def quarantine_files(batch: Batch, plan: Plan) -> Changes:
+    """Set aside each file that is no document, with its content and the reason."""
+    rejected = batch.files.rows.where("reason IS NOT NULL").withColumnRenamed("rejected_content", "content")
+    return Changes(rejected, _earlier_findings(batch, plan.table))
 
 
-def quarantine_values(batch: Batch) -> Changes:
+def quarantine_values(batch: Batch, plan: Plan) -> Changes:
     """Report unreadable and overlong values. Their rows are loaded all the same, with null or the whole text."""
     documents = batch.files.rows.where("reason IS NULL")
-    findings = [find(documents) for part, find in value_rules.FINDERS.items() if part in documents.columns]
-    return Changes(union_all(findings)) + _earlier_findings(batch, tables.QUARANTINED_VALUES)
+    findings = union_all(find(documents) for find in value_rules.FINDERS.values())
+    return Changes(findings, _earlier_findings(batch, plan.table))
 
 
-def quarantine_charge_lines(batch: Batch) -> Changes:
+def quarantine_charge_lines(batch: Batch, plan: Plan) -> Changes:
     """Set aside the lines that repeat a sequence and code under one shipment or sub-shipment."""
     lists = (
-        batch.arrived.where("shipment_ref IS NOT NULL")
-        .selectExpr(*LOAD_ORDER, "family", "shipment_ref", "keys", "posexplode(charge_lines) AS (sub_position, lines)")
+        batch.files.rows.where("reason IS NULL AND shipment_ref IS NOT NULL")
+        .selectExpr(*LOAD_ORDER, "family", "shipment_ref", "posexplode(charge_lines) AS (sub_position, lines)")
         .where("size(lines) > 1 AND (family = 'CSL' OR sub_position > 0)")
     )
-    repeats = only_repeats(lists, "lines", freight.charge_identity).selectExpr("* EXCEPT (lines)", "explode(lines) AS line")
-    rows = repeats.selectExpr(
+    repeats = unnest_repeats(lists, "lines", freight.charge_identity)
+    rows = repeats.join(batch.documents.few(batch.documents.rows), list(LOAD_ORDER)).selectExpr(
         *LOAD_ORDER,
         "shipment_ref",
         "sub_position",
-        "line._no AS element_no",
+        "member._no AS element_no",
         "'repeated_charge_line' AS rule",
-        *records.CHARGE_LINE.columns("line"),
+        *records.CHARGE_LINE.columns("member"),
     )
-    return Changes(rows) + _earlier_findings(batch, tables.QUARANTINED_CHARGE_LINES)
+    return Changes(rows, _earlier_findings(batch, plan.table))
 
 
-FILE_LOG = Plan(tables.FILE_LOG, (), log_files)
-QUARANTINED_FILES = Plan(tables.QUARANTINED_FILES, (), quarantine_files)
-QUARANTINED_VALUES = Plan(tables.QUARANTINED_VALUES, tuple(value_rules.CHECKED_PARTS), quarantine_values)
-QUARANTINED_CHARGE_LINES = Plan(tables.QUARANTINED_CHARGE_LINES, ("charge_lines",), quarantine_charge_lines)
+DOCUMENTS = Plan(tables.DOCUMENTS, Step.MEMBERS, record_documents, entities=OWN_ENTITIES)
+FILE_LOG = Plan(tables.FILE_LOG, Step.FILES, log_files)
+QUARANTINED_FILES = Plan(tables.QUARANTINED_FILES, Step.FILES, quarantine_files)
+QUARANTINED_VALUES = Plan(tables.QUARANTINED_VALUES, Step.FILES, quarantine_values, parts=tuple(value_rules.FINDERS))
+QUARANTINED_CHARGE_LINES = Plan(
+    tables.QUARANTINED_CHARGE_LINES, Step.DOCUMENTS, quarantine_charge_lines, parts=("charge_lines",)
+)

@@ -1,43 +1,73 @@
-"""The surrogate key step: one pass gives every member that a batch mentions its key.
+"""The surrogate key steps: give every member that a batch mentions its key, and hand the keys to the documents.
 
 The facts hold some 150 foreign keys. Instead of a join for each, every document lists the distinct
-members it mentions, as tokens. Those are resolved in a single join and go back to the document as a
-small map, in which each foreign key is then looked up in place.
+members it mentions, as tokens. Those are resolved in a single join and go back to the document as
+small maps, in which each foreign key is then looked up in place.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.functions import freight
-from quayhouse.functions.values import clean, one_of
+from quayhouse.functions.values import one_of
 from quayhouse.model import codes, records, tables
-from quayhouse.model.fields import BIGINT, token
-from quayhouse.model.sequences import ROW_BITS, SEQUENCES, referenced_table, token_sequence
+from quayhouse.model.fields import BIGINT
+from quayhouse.model.sequences import (
+    ROW_BITS,
+    SEQUENCES,
+    referenced_table,
+    sequence_of,
+    token,
+    token_code,
+    token_entity,
+)
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import is_few, join_hot_first, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.numbering import number_rows
+from quayhouse.plans import sets
+from quayhouse.plans.batch import Batch, Members, Plan, Step
 from quayhouse.scratch import Counted, materialize_measured
 from quayhouse.warehouse.store import Snapshot
 
+# The entities of which a document is, or has, at most one.
+OWN_ENTITIES = ("document", "invoice", "shipment")
+
+
+def entities_of(plans: Iterable[Plan]) -> set[str]:
+    return {entity for plan in plans for entity in plan.keyed_entities}
+
+
+def sequences_of(plans: Iterable[Plan]) -> list[str]:
+    in_use = {entity if entity in SEQUENCES else "code" for entity in entities_of(plans)}
+    return [name for name in SEQUENCES if name in in_use]
+
 
 def mentioned_tokens(entities: Collection[str]) -> str:
-    """SQL for the distinct members of some entities that one document mentions."""
-    single = [SEQUENCES[name].token for name in ("document", "invoice", "shipment") if name in entities]
-    single += [token(repr(name), clean(f"context.{path}")) for name, path in codes.SYSTEMS.items() if name in entities]
-    lists = []
+    """SQL for the distinct codes, organizations and jobs that one parsed document mentions."""
+    single = ["CAST(NULL AS STRING)"]
+    single += [token(repr(name), f"context.{path}") for name, path in codes.SYSTEMS.items() if name in entities]
+    listed = {}
     if "job" in entities:
         single.append(token("'job'", freight.job_code(repr(freight.SHIPMENT_JOB), "shipment_job")))
         single.append(token("'job'", freight.job_code(repr(freight.CONSOL_JOB), "consol_job")))
-        lists.append(f"transform(jobs, job -> {token(repr('job'), freight.job_code('job.Type', 'job.Key'))})")
+        listed["jobs"] = token("'job'", freight.job_code("each.Type", "each.Key"))
     if "organization" in entities:
-        lists.append(f"transform(parties, party -> {token(repr('organization'), records.PARTY['org_code'].value('party'))})")
+        listed["parties"] = token("'organization'", records.PARTY["org_code"].value("each"))
     if any(name in entities for name in codes.CODE_DIMENSIONS):
-        member = token(codes.mentioned_dimension("mention"), codes.mentioned_code("mention"))
-        lists.append(f"transform(mentions, mention -> {member})")
-    return f"array_distinct(array_compact(concat({', '.join([f'array({', '.join(single)})', *lists])})))"
+        listed["mentions"] = token(codes.mentioned_dimension("each"), "each.Code")
+    lists = [f"array({', '.join(single)})", *(f"transform({part}, each -> {own})" for part, own in listed.items())]
+    return f"array_compact(array_distinct(concat({', '.join(lists)})))"
+
+
+def mentions_of(documents: DataFrame, entities: Collection[str], tokens: str = "tokens") -> DataFrame:
+    """One row per document and `token`: those in its array `tokens`, and those of what it is itself."""
+    own = ", ".join(SEQUENCES[name].token for name in OWN_ENTITIES if name in entities)
+    mentions = documents.selectExpr(*LOAD_ORDER, f"explode(concat({tokens}, array({own}))) AS token")
+    return mentions.where("token IS NOT NULL")
 
 
 def highest_keys(stored: Snapshot) -> dict[str, int]:
@@ -54,23 +84,28 @@ def highest_keys(stored: Snapshot) -> dict[str, int]:
         found = {name: ["0L", "0L"] for name in SEQUENCES}
         for column in (field.name for field in table.fields if field.data_type == BIGINT):
             owner = referenced_table(table, column) or table
-            found[owners.get(owner, "document")].append(column if owner in owners else f"shiftright({column}, {ROW_BITS})")
-        return stored.history(table).selectExpr(*(f"greatest({', '.join(keys)}) AS {name}" for name, keys in found.items()))
-
-    present = [keys_in(table) for table in tables.STAR if stored.has(table)]
+            if owner in owners:
+                found[owners[owner]].append(column)
+            else:
+                found["document"].append(f"shiftright({column}, {ROW_BITS})")
+        greatest = (f"greatest({', '.join(columns)}) AS {name}" for name, columns in found.items())
+        return stored.versions(table).selectExpr(*greatest)
+
+    present = [keys_in(table) for table in tables.STAR if stored.has(table) and table is not tables.FILE_LOG]
     if not present:
         return dict.fromkeys(SEQUENCES, 0)
-    return union_all(present).selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in SEQUENCES)).first().asDict()
+    highest = union_all(present).selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in SEQUENCES))
+    return highest.first().asDict()
 
 
 def issued_keys(stored: Snapshot, sequences: Collection[str]) -> DataFrame:
-    """`token` and `key` of the members that have a key. Keys never change, so repeats do no harm."""
-    issued = [
-        stored.history(sequence.table).selectExpr(f"{sequence.token} AS token", f"{sequence.key} AS key")
-        for name, sequence in SEQUENCES.items()
-        if name in sequences and stored.has(sequence.table)
+    """`token`, `key` and `has_row` of the members that have a key. Keys never change, so repeats do no harm."""
+    in_tables = [
+        stored.versions(each.table).selectExpr(f"{each.token} AS token", f"{each.key} AS key", "true AS has_row")
+        for name, each in SEQUENCES.items()
+        if name in sequences and stored.has(each.table)
     ]
-    return union_all([*issued, stored.history(tables.RESERVED_KEYS).selectExpr("token", "key")])
+    return union_all([*in_tables, stored.versions(tables.RESERVED_KEYS).selectExpr("token", "key", "false AS has_row")])
 
 
 def assign_keys(
@@ -80,51 +115,107 @@ def assign_keys(
     at_most: int | None = None,
     work_folder: str | None = None,
 ) -> DataFrame:
-    """One row per mentioned `token` with its `sequence`, `key`, `is_new`, `uses` and first file.
+    """One row per mentioned token, with the columns of `Members`.
 
     Issued keys stay. New members continue their sequence without gaps, in the order of the first
     file to mention them, so the keys do not depend on how the rows are partitioned.
     """
-    if is_few(at_most):
-        issued = issued.join(F.broadcast(mentions.select("token")), "token", "left_semi")
+    if is_few(at_most) and not is_few(sum(highest.values())):
+        issued = issued.join(F.broadcast(mentions.select("token").distinct()), "token", "left_semi")
     members = (
         union_all([mentions.selectExpr("token", f"struct({', '.join(LOAD_ORDER)}) AS origin"), issued])
         .groupBy("token")
-        .agg(F.expr("min(origin) AS origin"), F.expr("count(origin) AS uses"), F.expr("max(key) AS issued"))
+        .agg(
+            F.expr("min(origin) AS origin"),
+            F.expr("count(origin) AS uses"),
+            F.expr("max(key) AS issued"),
+            F.expr("count_if(has_row) > 0 AS has_row"),
+        )
         .where("uses > 0")
-        .selectExpr("token", "origin.*", "uses", "issued", "issued IS NULL AS is_new", f"{token_sequence('token')} AS sequence")
+        .selectExpr(
+            "* EXCEPT (origin)",
+            "origin.*",
+            f"{token_code('token')} AS code",
+            f"{token_entity('token')} AS entity",
+            f"{sequence_of(token_entity('token'))} AS sequence",
+            "issued IS NULL AS is_new",
+        )
     )
     numbered = number_rows(members, ["sequence", "is_new"], [*LOAD_ORDER, "token"], "place", at_most, work_folder)
     starts = ", ".join(f"'{name}', {key}L" for name, key in highest.items())
     return numbered.selectExpr("* EXCEPT (issued, place)", f"coalesce(issued, map({starts})[sequence] + place) AS key")
 
 
-def resolve_keys(
-    documents: DataFrame, mention_count: int, stored: Snapshot, highest: Mapping[str, int], work_folder: str
-) -> tuple[Counted, DataFrame, dict[str, int]]:
-    """Resolve the `tokens` of each document.
-
-    Returns the members with their keys, a map `keys` per document, and the new last key of each of
-    the sequences in `highest`.
-    """
-    mentions = documents.selectExpr(*LOAD_ORDER, "explode(tokens) AS token")
+def issue_keys(batch: Batch) -> Batch:
+    """The step that adds `members`. It moves the run's `highest_keys` on."""
+    all_highest = batch.run.notes["highest_keys"]
+    highest = {name: all_highest[name] for name in sequences_of(batch.plans)}
+    mentions = mentions_of(batch.parsed.rows, entities_of(batch.plans))
     members, measured = materialize_measured(
-        assign_keys(mentions, issued_keys(stored, highest), highest, mention_count, work_folder),
-        "keys",
-        work_folder,
-        members="count(1)",
-        **{name: f"max(if(sequence = '{name}', key, NULL))" for name in highest},
+        assign_keys(mentions, issued_keys(batch.stored, highest), highest, batch.mention_count, batch.work_folder),
+        "members",
+        batch.work_folder,
+        **{f"{name}_count": f"count_if(sequence = '{name}')" for name in highest},
+        **{f"{name}_added": f"count_if(sequence = '{name}' AND is_new)" for name in highest},
     )
-    maps = (
-        join_hot_first(mentions, members.select("token", "key", "uses"), "token", "uses", measured["members"])
+    batch.run.notes["highest_keys"] = all_highest | {
+        name: key + measured[f"{name}_added"] for name, key in highest.items()
+    }
+    return replace(batch, members=Members(members, {name: measured[f"{name}_count"] for name in highest}))
+
+
+def key_documents(batch: Batch) -> Batch:
+    """The step that adds `documents`: the keys of all that each one mentions, and the sets that it wins."""
+    entities = entities_of(plan for plan in batch.plans if plan.after >= Step.DOCUMENTS)
+    members = batch.members.rows.where(one_of("entity", sorted(entities)))
+    resolved = join_hot_first(
+        mentions_of(batch.parsed.rows, entities),
+        members.selectExpr("token", "uses", "struct(entity, struct(code, key) AS entry) AS member"),
+        "token",
+        "uses",
+        sum(batch.members.counts.values()),
+    )
+    gathered = (
+        union_all([resolved, sets.last_offers(batch.parsed.rows)])
         .groupBy(*LOAD_ORDER)
-        .agg(F.expr("map_from_entries(collect_list(struct(token, key))) AS keys"))
+        .agg(F.expr("collect_list(member) AS members"), F.expr("collect_list(target) AS targets"))
+    )
+
+    def entries(entity: str) -> str:
+        return f"filter(members, member -> member.entity = '{entity}').entry"
+
+    maps = {f"{entity}_keys": f"map_from_entries({entries(entity)})" for entity in sorted(entities - {*OWN_ENTITIES})}
+    context = records.CHILD_CONTEXT.columns("context") if records.CHILD_CONTEXT.entities <= entities else []
+    keyed = (
+        gathered.join(batch.parsed.rows, list(LOAD_ORDER))
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in maps.items()))
+        .selectExpr(
+            *LOAD_ORDER,
+            "family",
+            *(f"get({entries(entity)}, 0).key AS {entity}_key" for entity in OWN_ENTITIES),
+            *context,
+            *maps,
+            f"filter(offers, offer -> offer.level > {sets.SHIPMENT_LEVEL}) AS sub_offers",
+            "targets",
+        )
+    )
+    documents, measured = materialize_measured(
+        keyed, "documents", batch.work_folder, sets="coalesce(sum(size(targets) + size(sub_offers)), 0)"
     )
-    return Counted(members, measured["members"]), maps, {name: max(key, measured[name] or 0) for name, key in highest.items()}
+    return replace(batch, documents=Counted(documents, batch.mention_count + measured["sets"]))
+
+
+def _reserve_keys(batch: Batch, plan: Plan) -> Changes:
+    """Remember the new keys of sequences whose table this load does not write, and release those that it does."""
+    merged = {each.table for each in batch.plans}
+    gets_row = one_of("sequence", ["", *(name for name, each in SEQUENCES.items() if each.table in merged)])
+    members = Counted(batch.members.rows, sum(batch.members.counts.values()))
+    released = batch.stored.versions(plan.table, among=members.few(members.rows.where(gets_row).select("token")))
+    return Changes(members.rows.where(f"is_new AND NOT {gets_row}"), released)
 
 
-def reserve_keys(members: Counted, stored: Snapshot, written: Collection[str]) -> Changes:
-    """Remember the new keys of sequences whose table is not `written`, and release those that now are."""
-    has_row = one_of("sequence", written) if written else "false"
-    released = members.few(members.rows.where(has_row).select("token"))
-    return Changes(members.rows.where(f"is_new AND NOT {has_row}"), stored.read(tables.RESERVED_KEYS, among=released))
+def reservation_plans(plans: Collection[Plan], stored: Snapshot) -> list[Plan]:
+    """The plan that keeps `reserved_keys`, if a load of these plans has any to reserve or to release."""
+    owners = {SEQUENCES[name].table for name in sequences_of(plans)}
+    is_needed = owners and (stored.has(tables.RESERVED_KEYS) or owners - {plan.table for plan in plans})
+    return [Plan(tables.RESERVED_KEYS, Step.MEMBERS, _reserve_keys)] if is_needed else []

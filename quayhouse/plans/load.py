@@ -1,20 +1,25 @@
-"""One load: any number of files, merged into any choice of tables, committed whole or not at all."""
+"""One load: any number of files, merged into any choice of tables, committed whole or not at all.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
+A load has four shared steps, and each table is written as soon as the step that it needs is done:
+
+1. `staging.stage` parses the files. The ingestion log and the quarantines follow.
+2. `keys.issue_keys` gives every member its surrogate key. The dimensions follow.
+3. `keys.key_documents` hands the keys to the documents and finds the last versions. Most facts follow.
+4. `sub_shipments.settle_subs` decides which sub-shipments stand. The facts that hang under them follow.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayhouse.model import tables
-from quayhouse.model.sequences import SEQUENCES
 from quayhouse.operators.merges import Changes
 from quayhouse.plans import accounting, bridges, dimensions, headers, intake, keys, operations, sub_shipments
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.plans.batch import Batch, Plan, Step
 from quayhouse.plans.staging import stage
 from quayhouse.scratch import work_folder
 from quayhouse.session import run_together
+from quayhouse.sources.xml_reader import Shape
 from quayhouse.warehouse.store import Run, Warehouse
 
 ALL_PLANS = (
@@ -25,6 +30,10 @@ ALL_PLANS = (
     headers.INVOICES,
     headers.SHIPMENTS,
     sub_shipments.SUB_SHIPMENTS,
+    accounting.CHARGE_LINES,
+    accounting.JOB_COSTING,
+    accounting.POSTING_JOURNALS,
+    accounting.POSTING_DETAILS,
     operations.TRANSPORT_LEGS,
     operations.EVENT_DATES,
     operations.MILESTONES,
@@ -34,59 +43,56 @@ ALL_PLANS = (
     operations.EXCEPTIONS,
     operations.NOTES,
     operations.MESSAGE_NUMBERS,
-    accounting.CHARGE_LINES,
-    accounting.JOB_COSTING,
-    accounting.POSTING_JOURNALS,
-    accounting.POSTING_DETAILS,
     bridges.INVOICE_ORGANIZATIONS,
     bridges.SHIPMENT_ORGANIZATIONS,
     bridges.INVOICE_RECIPIENT_ROLES,
+    intake.DOCUMENTS,
     intake.FILE_LOG,
     intake.QUARANTINED_FILES,
     intake.QUARANTINED_VALUES,
     intake.QUARANTINED_CHARGE_LINES,
 )
 
+_STEPS = {Step.MEMBERS: keys.issue_keys, Step.DOCUMENTS: keys.key_documents, Step.SUBS: sub_shipments.settle_subs}
 
-@contextmanager
-def staged(run: Run, files: DataFrame, plans: Sequence[Plan], **options) -> Iterator[Batch]:
-    """The staged batch, for as long as the block lasts."""
-    with work_folder(run.warehouse.spark) as folder:
-        yield stage(run, files, plans, folder, **options)
 
+def _write(batch: Batch, plan: Plan) -> None:
+    merged = plan.merge(batch, plan)
+    if isinstance(merged, Changes):
+        batch.run.apply(plan.table, merged)
+    else:
+        batch.run.overwrite(plan.table, merged)
 
-def merge(run: Run, batch: Batch, plans: Sequence[Plan]) -> None:
-    """Write the changes of all plans. With the keys known, no table has to wait for another."""
-    spark = run.warehouse.spark
 
-    def write(plan: Plan, source: Batch) -> None:
-        merged = plan.merge(source)
-        if isinstance(merged, Changes):
-            run.apply(plan.table, merged)
-        else:
-            run.overwrite(plan.table, merged)
+def _continue_after(step: Step, batch: Batch) -> None:
+    """Write the tables that waited for a step and, side by side with them, take the next step."""
+    jobs = [partial(_write, batch, plan) for plan in batch.plans if plan.after is step]
+    if any(plan.after > step for plan in batch.plans):
+        following = Step(step + 1)
+        jobs.insert(0, lambda: _continue_after(following, _STEPS[following](batch)))
+    run_together(batch.stored.spark, jobs)
+
 
-    def write_below_subs() -> None:
-        decided = replace(batch, subs=sub_shipments.decide_subs(batch))
-        run_together(spark, [partial(write, plan, decided) for plan in plans if plan.uses_subs])
+def merge_files(
+    run: Run, files: DataFrame, plans: Sequence[Plan] = ALL_PLANS, own_parts: Mapping[str, Shape] | None = None
+) -> None:
+    """Write into a run everything that loading `files` changes."""
+    spark = run.warehouse.spark
+    plans = [*plans, *keys.reservation_plans(plans, run.before)]
 
-    def reserve_keys() -> None:
-        run.apply(tables.RESERVED_KEYS, keys.reserve_keys(batch.keys, batch.stored, written))
+    def note_highest_keys() -> None:
+        if keys.sequences_of(plans):
+            run.notes["highest_keys"] = keys.highest_keys(run.before)
 
-    merged_tables = {plan.table for plan in plans}
-    written = [name for name, each in SEQUENCES.items() if each.table in merged_tables or run.has_written(each.table)]
-    jobs = [write_below_subs] if any(plan.uses_subs for plan in plans) else []
-    jobs += [partial(write, plan, batch) for plan in plans if not plan.uses_subs]
-    if batch.keys and (len(written) < len(SEQUENCES) or batch.stored.has(tables.RESERVED_KEYS)):
-        jobs.append(reserve_keys)
-    run_together(spark, jobs)
+    with work_folder(spark) as folder:
+        batch, _ = run_together(spark, [partial(stage, run, files, plans, folder, own_parts), note_highest_keys])
+        _continue_after(Step.FILES, batch)
 
 
 def prepare(warehouse: Warehouse, files: DataFrame, plans: Sequence[Plan] = ALL_PLANS) -> Run:
     """Write everything that loading `files` changes, and return the run without committing it."""
     run = warehouse.begin()
-    with staged(run, files, plans) as batch:
-        merge(run, batch, plans)
+    merge_files(run, files, plans)
     return run
 
 

@@ -1,109 +1,119 @@
 """The operational child facts. A newer set replaces the rows of the same parent and family."""
 
-from pyspark.sql import DataFrame
-
 from quayhouse.functions import freight
-from quayhouse.functions.values import text
 from quayhouse.model import records, tables
-from quayhouse.model.fields import Record
-from quayhouse.model.tables import Table
-from quayhouse.operators.joins import union_all
-from quayhouse.operators.lists import without_repeats
 from quayhouse.operators.merges import Changes
-from quayhouse.plans.batch import Batch, Plan
-from quayhouse.plans.shredding import by_family, embedded_sets, latest, own_sets, replaced_by, shred
-from quayhouse.plans.sub_shipments import refreshed_sub_sets, sub_sets
-
-
-def merge_exceptions(batch: Batch) -> Changes:
-    offered = own_sets(batch, "exceptions")
-    rows = shred(latest(offered), tables.EXCEPTIONS, records.EXCEPTION)
-    return Changes(rows) + replaced_by(batch, tables.EXCEPTIONS, offered)
-
-
-def merge_notes(batch: Batch) -> Changes:
-    offered = own_sets(batch, "notes", "note_collections")
-    content = f"{text('note_collections[place].`@Content`')} AS collection_content"
-    return Changes(shred(latest(offered), tables.NOTES, records.NOTE, content)) + replaced_by(batch, tables.NOTES, offered)
-
-
-def merge_message_numbers(batch: Batch) -> Changes:
-    """Message numbers are the exception: they accumulate over all versions."""
-    offered = own_sets(batch, "message_numbers")
-    rows = shred(offered, tables.MESSAGE_NUMBERS, records.MESSAGE_NUMBER).where("message_value IS NOT NULL")
-    stored = batch.stored_under(tables.MESSAGE_NUMBERS, offered.select(*tables.MESSAGE_NUMBERS.parents))
-    return batch.insert_absent(tables.MESSAGE_NUMBERS, stored, rows)
-
-
-def _replace_with_subs(batch: Batch, table: Table, record: Record, offered: DataFrame, part: str) -> Changes:
-    of_subs, removed = sub_sets(batch, table, f"get({part}, level)")
-    rows = shred(union_all([latest(offered), *of_subs]), table, record)
-    return Changes(rows) + replaced_by(batch, table, offered) + removed
-
-
-def merge_milestones(batch: Batch) -> Changes:
-    """All milestones in an invoice document belong to the invoice, so only shipment documents give subs any."""
-    return _replace_with_subs(batch, tables.MILESTONES, records.MILESTONE, own_sets(batch, "milestones"), "level_milestones")
-
-
-def merge_additional_references(batch: Batch) -> Changes:
-    offered = own_sets(batch, by_family("invoice_references", "get(additional_references, 0)"))
-    return _replace_with_subs(
-        batch, tables.ADDITIONAL_REFERENCES, records.ADDITIONAL_REFERENCE, offered, "additional_references"
-    )
+from quayhouse.plans.batch import Batch, Offer, Plan, SetRule, Step
+from quayhouse.plans.sets import (
+    INVOICE_LEVEL,
+    SHIPMENT_LEVEL,
+    add_absent_children,
+    child_rows,
+    own_members,
+    own_parents,
+    set_plan,
+)
 
+EXCEPTIONS = set_plan(
+    tables.EXCEPTIONS,
+    ("exceptions",),
+    SetRule(records.EXCEPTION, to_invoice=Offer("exceptions"), to_shipment=Offer("exceptions")),
+)
 
-def _cargo_sets(batch: Batch, part: str) -> DataFrame:
-    """An invoice has the cargo of all levels, and a version that embeds a shipment without any clears it."""
-    own = f"get({part}, 0)"
-    return own_sets(batch, by_family(f"flatten({part})", own), offered=f"{by_family(f'size({part})', f'size({own})')} > 0")
+NOTES = set_plan(
+    tables.NOTES,
+    ("notes",),
+    SetRule(records.NOTE, to_invoice=Offer("notes"), to_shipment=Offer("notes")),
+)
 
+# All milestones in an invoice document belong to the invoice, so only shipment documents give subs any.
+MILESTONES = set_plan(
+    tables.MILESTONES,
+    ("milestones", "sub_milestones"),
+    SetRule(
+        records.MILESTONE,
+        to_invoice=Offer("milestones"),
+        to_shipment=Offer("milestones"),
+        to_subs="sub_milestones",
+    ),
+)
 
-def merge_packing_lines(batch: Batch) -> Changes:
-    offered = _cargo_sets(batch, "packing_lines")
-    return _replace_with_subs(batch, tables.PACKING_LINES, records.PACKING_LINE, offered, "packing_lines")
+ADDITIONAL_REFERENCES = set_plan(
+    tables.ADDITIONAL_REFERENCES,
+    ("additional_references", "invoice_references"),
+    SetRule(
+        records.ADDITIONAL_REFERENCE,
+        to_invoice=Offer("invoice_references"),
+        to_shipment=Offer("get(additional_references, 0)"),
+        to_subs="additional_references",
+    ),
+)
 
+# An invoice has the cargo of all levels, and a version that embeds a shipment without any clears it.
+PACKING_LINES = set_plan(
+    tables.PACKING_LINES,
+    ("packing_lines",),
+    SetRule(
+        records.PACKING_LINE,
+        to_invoice=Offer("flatten(packing_lines)", when="size(packing_lines) > 0"),
+        to_shipment=Offer("get(packing_lines, 0)"),
+        to_subs="packing_lines",
+    ),
+)
 
-def merge_containers(batch: Batch) -> Changes:
-    """A container that several levels list counts once for the invoice."""
-    offered = without_repeats(_cargo_sets(batch, "containers"), "members", freight.container_identity, "doc_source = 'AR'")
-    return _replace_with_subs(batch, tables.CONTAINERS, records.CONTAINER, offered, "containers")
+# Like packing lines, but a container that several levels list counts once for the invoice.
+CONTAINERS = set_plan(
+    tables.CONTAINERS,
+    ("containers",),
+    SetRule(
+        records.CONTAINER,
+        to_invoice=Offer("flatten(containers)", when="size(containers) > 0"),
+        to_shipment=Offer("get(containers, 0)"),
+        to_subs="containers",
+        identity=freight.container_identity,
+        distinct_if=f"level = {INVOICE_LEVEL}",
+    ),
+)
 
+# Both families keep their own route of a shipment. An invoice has the legs of its last version, even if none.
+TRANSPORT_LEGS = set_plan(
+    tables.TRANSPORT_LEGS,
+    ("legs", "invoice_legs"),
+    SetRule(
+        records.TRANSPORT_LEG,
+        to_invoice=Offer("invoice_legs", when="true"),
+        to_embedded=Offer("get(legs, 0)"),
+        to_shipment=Offer("get(legs, 0)"),
+        to_subs="legs",
+        refreshed=True,
+        identity=freight.leg_identity,
+        distinct_if="family = 'AR'",
+    ),
+)
 
-def merge_transport_legs(batch: Batch) -> Changes:
-    """Both families keep their own route of a shipment. An invoice has the legs of its last version, if any."""
-    own = own_sets(
-        batch, by_family("invoice_legs", "get(legs, 0)"), offered=by_family("true", "size(get(legs, 0)) > 0")
-    )
-    offered = union_all([own, embedded_sets(batch, "get(legs, 0)")])
-    of_subs, removed = refreshed_sub_sets(batch, tables.TRANSPORT_LEGS, "legs")
-    sets = without_repeats(union_all([latest(offered), *of_subs]), "members", freight.leg_identity, "doc_source = 'AR'")
-    rows = shred(sets, tables.TRANSPORT_LEGS, records.TRANSPORT_LEG)
-    return Changes(rows) + replaced_by(batch, tables.TRANSPORT_LEGS, offered) + removed
+# An embedded shipment also gets its invoice's dates, but none that one of its subs carries.
+EVENT_DATES = set_plan(
+    tables.EVENT_DATES,
+    ("dates", "invoice_dates"),
+    SetRule(
+        records.EVENT_DATE,
+        to_invoice=Offer("invoice_dates"),
+        to_embedded=Offer("concat(get(dates, 0), invoice_dates)"),
+        to_shipment=Offer("get(dates, 0)"),
+        to_subs="dates",
+        refreshed=True,
+        identity=freight.event_date_identity,
+        distinct_if="family = 'AR'",
+        unless_in=f"if(level = {SHIPMENT_LEVEL} AND family = 'AR', flatten(slice(dates, 2, size(dates))), NULL)",
+    ),
+)
 
 
-def merge_event_dates(batch: Batch) -> Changes:
-    """An embedded shipment also gets its invoice's dates, but none that one of its subs carries."""
-    embedded = embedded_sets(
-        batch, "concat(get(dates, 0), invoice_dates)", "flatten(slice(dates, 2, size(dates))) AS dates_of_subs"
-    )
-    offered = union_all([own_sets(batch, by_family("invoice_dates", "get(dates, 0)")), embedded])
-    of_subs, removed = refreshed_sub_sets(batch, tables.EVENT_DATES, "dates")
-    sets = without_repeats(
-        union_all([latest(offered), *of_subs]), "members", freight.event_date_identity, "doc_source = 'AR'", "dates_of_subs"
-    )
-    rows = shred(sets, tables.EVENT_DATES, records.EVENT_DATE)
-    return Changes(rows) + replaced_by(batch, tables.EVENT_DATES, offered) + removed
+def merge_message_numbers(batch: Batch, plan: Plan) -> Changes:
+    """Message numbers are the exception: they accumulate over all versions."""
+    rows = child_rows(own_members(batch, plan, "message_numbers"), plan.table, records.MESSAGE_NUMBER)
+    stored = batch.ever_stored(plan.table, own_parents(batch).select(*plan.table.parents))
+    return add_absent_children(plan.table, stored, rows.where("message_value IS NOT NULL"))
 
 
-EXCEPTIONS = Plan(tables.EXCEPTIONS, ("exceptions",), merge_exceptions)
-NOTES = Plan(tables.NOTES, ("notes", "note_collections"), merge_notes)
-MESSAGE_NUMBERS = Plan(tables.MESSAGE_NUMBERS, ("message_numbers",), merge_message_numbers)
-MILESTONES = Plan(tables.MILESTONES, ("milestones", "level_milestones"), merge_milestones, uses_subs=True)
-ADDITIONAL_REFERENCES = Plan(
-    tables.ADDITIONAL_REFERENCES, ("additional_references", "invoice_references"), merge_additional_references, uses_subs=True
-)
-PACKING_LINES = Plan(tables.PACKING_LINES, ("packing_lines",), merge_packing_lines, uses_subs=True)
-CONTAINERS = Plan(tables.CONTAINERS, ("containers",), merge_containers, uses_subs=True)
-TRANSPORT_LEGS = Plan(tables.TRANSPORT_LEGS, ("legs", "invoice_legs"), merge_transport_legs, uses_subs=True)
-EVENT_DATES = Plan(tables.EVENT_DATES, ("dates", "invoice_dates"), merge_event_dates, uses_subs=True)
+MESSAGE_NUMBERS = Plan(tables.MESSAGE_NUMBERS, Step.DOCUMENTS, merge_message_numbers, parts=("message_numbers",))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from quayhouse.functions.file_names import FAMILY_PREFIXES
 from quayhouse.model import tables
 from quayhouse.model.tables import LOAD_ORDER, Table
-from quayhouse.operators.joins import broadcast_if_few, join_null_safe, look_up, union_all
+from quayhouse.operators.joins import join_null_safe, union_all
 from quayhouse.operators.merges import Changes, count_changes
-from quayhouse.operators.picking import first_per
 from quayhouse.sources.inbox import Selection, parse_day
 from quayhouse.warehouse import views
 from quayhouse.warehouse.calendar import calendar_days
@@ -17,8 +16,6 @@ from quayhouse.warehouse.store import Run
 # The tables of the verbose report.
 TRACKED = (*tables.FACTS, tables.SHIPMENT_ORGANIZATIONS)
 
-_HEADERS = {"AR": tables.INVOICES, "CSL": tables.SHIPMENTS}
-
 # The views that the change summary compares, and their business keys.
 _SUMMARIZED = {
     "invoices": (views.invoices, ["invoice_number"]),
@@ -27,18 +24,9 @@ _SUMMARIZED = {
     "registrations": (views.registrations, ["org_code", "address_type", "reg_value"]),
     "file_log": (views.file_log, ["file_name"]),
 }
-_LINEAGE = ("file_name", "source_key", "origin")
-
-
-def _stored_before(run: Run, table: Table, among: DataFrame) -> DataFrame:
-    return run.before.read(table, broadcast_if_few(among, run.notes["last_run"]["documents"])).select(*among.columns)
-
 
-def _creators(run: Run, table: Table) -> DataFrame:
-    """The first document to bring each invoice or shipment that was not stored."""
-    key = list(table.key)
-    documents = run.written(tables.DOCUMENTS).where(f"{key[0]} IS NOT NULL")
-    return first_per(documents, key, LOAD_ORDER).join(_stored_before(run, table, documents.select(key)), key, "left_anti")
+# Columns that say where a row came from. A change in them alone is no update.
+_LINEAGE = ("file_name", "source_key", "origin")
 
 
 def file_outcomes(run: Run) -> DataFrame:
@@ -47,18 +35,18 @@ def file_outcomes(run: Run) -> DataFrame:
     A document `added` its invoice or shipment, or `updated` it if that existed when the document's
     turn came. Any other file is `quarantined`.
     """
-    creators = union_all(_creators(run, table).where(f"family = '{family}'") for family, table in _HEADERS.items())
-    documents = look_up(run.written(tables.DOCUMENTS), "document_key", creators, "document_key", created="true")
-    return documents.selectExpr(*LOAD_ORDER, "family", "business_key", "if(created, 'added', 'updated') AS action").union(
-        run.written(tables.QUARANTINED_FILES).selectExpr(*LOAD_ORDER, "family", "NULL", "'quarantined'")
-    )
+    action = "if(if(family = 'AR', adds_invoice, adds_shipment), 'added', 'updated') AS action"
+    loaded = run.written(tables.DOCUMENTS).selectExpr(*LOAD_ORDER, "family", "business_key", action)
+    set_aside = run.written(tables.QUARANTINED_FILES).selectExpr(*LOAD_ORDER, "family", "'quarantined' AS action")
+    return union_all([loaded, set_aside])
 
 
 def daily_outcomes(run: Run, days: Selection) -> DataFrame:
     """The actions counted per day and family, with zeros for days that have no folder."""
     actions = ("quarantined", "added", "updated")
-    calendar = calendar_days(run.warehouse.spark, parse_day(days.first_day), parse_day(days.last_day))
-    grid = calendar.selectExpr("CAST(date_key AS STRING) AS folder", f"explode(array{tuple(FAMILY_PREFIXES)}) AS family")
+    grid = calendar_days(run.warehouse.spark, parse_day(days.first_day), parse_day(days.last_day)).selectExpr(
+        "CAST(date_key AS STRING) AS folder", f"explode(array{tuple(FAMILY_PREFIXES)}) AS family"
+    )
     return (
         union_all([file_outcomes(run).where("family IS NOT NULL"), grid])
         .groupBy("folder", "family")
@@ -67,20 +55,17 @@ def daily_outcomes(run: Run, days: Selection) -> DataFrame:
 
 
 def _touches(run: Run, table: Table) -> DataFrame:
-    """Rows of file, `added` and `updated` whose sums say what each file did to one table."""
-
-    def counted(rows: DataFrame, added: int, updated: str) -> DataFrame:
-        return rows.selectExpr(*LOAD_ORDER, f"'{table.name}' AS table_name", f"{added} AS added", f"{updated} AS updated")
-
-    for family, header in _HEADERS.items():
-        if table is header:
-            versions = run.written(tables.DOCUMENTS).where(f"family = '{family}'")
-            return counted(versions, 0, "1").union(counted(_creators(run, table), 1, f"if(family = '{family}', -1, 0)"))
-    rows = run.written(table)
-    if table is not tables.JOB_COSTING:
-        return counted(rows, 1, "0")
-    renewed = join_null_safe(rows, run.before.read(table).select(*table.parents), table.parents, "left_semi")
-    return counted(rows, 1, "0").union(counted(renewed, -1, "1"))
+    """One row for each row of a table that a file added or updated."""
+    if table is tables.INVOICES:
+        rows, is_added = run.written(tables.DOCUMENTS).where("family = 'AR'"), "adds_invoice"
+    elif table is tables.SHIPMENTS:
+        rows, is_added = run.written(tables.DOCUMENTS).where("family = 'CSL' OR adds_shipment"), "adds_shipment"
+    elif table is tables.JOB_COSTING:
+        stored = run.before.read(table).selectExpr(*table.parents, "true AS was_stored")
+        rows, is_added = join_null_safe(run.written(table), stored, table.parents, "left"), "was_stored IS NULL"
+    else:
+        rows, is_added = run.written(table), "true"
+    return rows.selectExpr(*LOAD_ORDER, f"'{table.name}' AS table_name", f"{is_added} AS is_added")
 
 
 def table_counts_by_file(run: Run) -> DataFrame:
@@ -91,12 +76,11 @@ def table_counts_by_file(run: Run) -> DataFrame:
     load supersedes do not.
     """
     names = ", ".join(repr(table.name) for table in TRACKED)
-    files = union_all(run.written(table).select(*LOAD_ORDER) for table in (tables.DOCUMENTS, tables.QUARANTINED_FILES))
-    zeros = files.selectExpr("*", f"explode(array({names})) AS table_name", "0 AS added", "0 AS updated")
+    every_table = file_outcomes(run).selectExpr(*LOAD_ORDER, f"explode(array({names})) AS table_name")
     return (
-        union_all([zeros, *(_touches(run, table) for table in TRACKED)])
+        union_all([*(_touches(run, table) for table in TRACKED), every_table])
         .groupBy(*LOAD_ORDER, "table_name")
-        .agg(F.sum("added").alias("added"), F.sum("updated").alias("updated"))
+        .agg(F.expr("count_if(is_added) AS added"), F.expr("count_if(NOT is_added) AS updated"))
     )
 
 

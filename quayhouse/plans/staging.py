@@ -1,135 +1,116 @@
-"""Parse a batch of files once and leave it, keyed, as Parquet from which every plan reads its own columns."""
+"""The first step of a load: parse the files once, into Parquet from which every plan reads its own columns."""
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.model import layout, records, tables
+from quayhouse.model import layout, tables
 from quayhouse.model.codes import CODE_DIMENSIONS
-from quayhouse.model.sequences import SEQUENCES
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import union_all
+from quayhouse.operators.joins import join_null_safe
 from quayhouse.operators.merges import Changes
-from quayhouse.plans import keys
-from quayhouse.plans.batch import Batch, Plan
-from quayhouse.quality.value_rules import CHECKED_PARTS
-from quayhouse.scratch import Counted, materialize, materialize_counted, materialize_measured
-from quayhouse.session import run_together
+from quayhouse.plans import keys, sets
+from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.scratch import Counted, materialize_counted, new_folder, write_measured
 from quayhouse.sources.documents import classify_files
+from quayhouse.sources.xml_reader import Shape
 from quayhouse.warehouse.store import Run, Snapshot
 
 _PATH = "concat(folder, '/', file_name)"
 
+_MEASURES = {
+    "files": "count(1)",
+    "documents": "count_if(reason IS NULL)",
+    "mentions": f"coalesce(sum(if(reason IS NULL, size(tokens) + {len(keys.OWN_ENTITIES)}, 0)), 0)",
+    "first_path": f"min(if(reason IS NULL, {_PATH}, NULL))",
+    "last_path": f"max(if(reason IS NULL, {_PATH}, NULL))",
+}
 
-def _parts_for(plans: Sequence[Plan], entities: Collection[str]) -> dict:
+
+def _parts_for(plans: Sequence[Plan]) -> dict[str, Shape]:
     """The parts that the plans read, and those in which their entities are mentioned."""
+    entities = keys.entities_of(plans)
     names = {name for plan in plans for name in plan.parts}
     names |= {part for entity, part in (("organization", "parties"), ("job", "jobs")) if entity in entities}
-    if any(plan.uses_subs for plan in plans):
+    if any(plan.after is Step.SUBS for plan in plans):
         names.add("subs")
-    if any(name in entities for name in CODE_DIMENSIONS):
+    if entities & CODE_DIMENSIONS.keys():
         names |= {"context", "mentions"}
-    declared = layout.PARTS | {"mentions": layout.mentions(entities)} | CHECKED_PARTS
+    declared = layout.PARTS | {"mentions": layout.mentions(entities)}
     return {name: part for name, part in declared.items() if name in names}
 
 
-def _parse(files: DataFrame, parts: dict, entities: Collection[str], any_folder: bool, work_folder: str):
-    """Write the parsed files. Only a file that is set aside keeps its text."""
-    parsed = classify_files(files.select(*LOAD_ORDER, "content"), parts, any_folder).selectExpr(
-        "* EXCEPT (content)", "if(reason IS NULL, NULL, content) AS content", "xxhash64(content) AS content_hash"
-    )
-    tokens = keys.mentioned_tokens(entities) if entities else "CAST(array() AS ARRAY<STRING>)"
-    return materialize_measured(
-        parsed.selectExpr("*", f"CASE WHEN reason IS NULL THEN {tokens} END AS tokens"),
-        "parsed",
-        work_folder,
-        files="count(1)",
-        documents="count(tokens)",
-        mentions="coalesce(sum(array_size(tokens)), 0)",
-        first=f"min(if(reason IS NULL, {_PATH}, NULL))",
-        last=f"max(if(reason IS NULL, {_PATH}, NULL))",
-    )
+def _with_summaries(parsed: DataFrame, plans: Sequence[Plan]) -> DataFrame:
+    """Add the two narrow columns from which the next steps work: the `tokens` mentioned and the sets on offer."""
+    tokens = keys.mentioned_tokens(keys.entities_of(plans))
+    return parsed.withColumns({"tokens": F.expr(tokens), "offers": F.expr(sets.offers(plans))})
 
 
 def later_versions(arrived: Counted, stored: Snapshot, first_folder: str) -> DataFrame:
-    """Documents loaded before that come, in load order, after an arrived one of their invoice or shipment.
+    """The documents loaded before that come, in load order, after an arrived one of their invoice or shipment.
 
     Merging them again behind the late arrival gives the result of loading everything in order. Each
-    keeps only the parent key through which it was found: an invoice that is brought back for the
+    keeps only the business key through which it was found: an invoice that is brought back for the
     shipment it embeds must not overwrite a newer version of itself.
     """
-    earlier = stored.read(tables.DOCUMENTS).where(F.col("folder") >= first_folder).drop("updated_at")
-    for parent in ("invoice_key", "shipment_key"):
-        firsts = arrived.rows.where(f"{parent} IS NOT NULL").groupBy(F.col(parent).alias("_parent"))
-        firsts = arrived.few(firsts.agg(F.expr(f"min({_PATH}) AS _first")))
-        # Documents without this parent are spread over keys that match nothing, not sent to one task.
-        earlier = (
-            earlier.join(firsts, F.expr(f"coalesce({parent}, -document_key) = _parent"), "left")
-            .withColumn(parent, F.expr(f"CASE WHEN {_PATH} > _first THEN {parent} END"))
-            .drop("_parent", "_first")
+
+    def by_parent(documents: DataFrame) -> DataFrame:
+        parents = "stack(2, true, invoice_number, false, shipment_ref) AS (is_invoice, parent)"
+        return documents.selectExpr(*tables.STAGED_FILES.key, parents).where("parent IS NOT NULL")
+
+    firsts = by_parent(arrived.rows).groupBy("parent", "is_invoice").agg(F.expr(f"min({_PATH}) AS first_path"))
+    loaded = by_parent(stored.read(tables.DOCUMENTS).where(F.col("folder") >= first_folder))
+    return (
+        join_null_safe(loaded, arrived.few(firsts), ["parent", "is_invoice"], "left_semi", f"{_PATH} > first_path")
+        .join(arrived.few(arrived.rows.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
+        .groupBy(*tables.STAGED_FILES.key)
+        .agg(
+            F.expr("max(if(is_invoice, parent, NULL)) AS invoice_number"),
+            F.expr("max(if(is_invoice, NULL, parent)) AS shipment_ref"),
         )
-    found = earlier.where("invoice_key IS NOT NULL OR shipment_key IS NOT NULL")
-    return found.join(arrived.few(arrived.rows.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
+    )
 
 
-def _with_keys(documents: DataFrame, maps: DataFrame, has_context: bool) -> DataFrame:
-    own_keys = [f"keys[{SEQUENCES[name].token}] AS {name}_key" for name in ("document", "invoice", "shipment")]
-    context_keys = records.CHILD_CONTEXT.columns("context") if has_context else []
-    lean = documents.drop("reason", "content", "tokens", *CHECKED_PARTS)
-    return lean.join(maps, list(LOAD_ORDER)).selectExpr("*", *own_keys, *context_keys)
+def _staged_again(later: Counted, stored: Snapshot, first_folder: str, plans: Sequence[Plan]) -> DataFrame:
+    """The parsed rows of later versions, as an earlier load kept them."""
+    key = list(tables.STAGED_FILES.key)
+    kept = stored.read(tables.STAGED_FILES, among=later.few(later.rows.select(key)))
+    unused = layout.PARTS.keys() - _parts_for(plans).keys()
+    parsed = kept.where(F.col("folder") >= first_folder).drop("invoice_number", "shipment_ref", *unused)
+    return _with_summaries(parsed.join(later.few(later.rows), key), plans)
 
 
 def stage(
-    run: Run,
-    files: DataFrame,
-    plans: Sequence[Plan],
-    work_folder: str,
-    any_folder: bool = False,
-    own_parts: Mapping | None = None,
+    run: Run, files: DataFrame, plans: Sequence[Plan], work_folder: str, own_parts: Mapping[str, Shape] | None = None
 ) -> Batch:
-    """Parse and key `files` for some plans, and note in the run what was seen and which keys were issued.
+    """Parse `files` for some plans, and note in the run what was seen.
 
-    `own_parts` are read in place of the declared parts of their names.
+    A load of all tables keeps the parsed files in the warehouse. A load with `own_parts` reads those in place of
+    the declared parts of their names; it stands outside the load order and takes files from any folder.
     """
-    stored = run.before
-    entities = {entity for plan in plans for entity in (plan.table.entities if plan.entities is None else plan.entities)}
-    entities |= {"document"} if entities else set()
-    parts = _parts_for(plans, entities) | dict(own_parts or {})
-    (parsed, seen), highest = run_together(
-        stored.spark,
-        [
-            lambda: _parse(files, parts, entities, any_folder, work_folder),
-            lambda: keys.highest_keys(stored) if entities else None,
-        ],
-    )
-    last_loaded = stored.notes.get("last_loaded", "")
-    if not any_folder:
-        run.notes["last_loaded"] = max(last_loaded, seen["last"] or "")
-    run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
-    is_late = seen["first"] is not None and seen["first"] <= last_loaded
-    batch = Batch(stored, run.timestamp, work_folder, is_late, Counted(parsed, seen["files"]))
-    if not entities:
-        return batch
-
-    documents = parsed.where("reason IS NULL")
-    in_use = {entity if entity in SEQUENCES else "code" for entity in entities}
-    members, maps, raised = keys.resolve_keys(
-        documents, seen["mentions"], stored, {name: highest[name] for name in SEQUENCES if name in in_use}, work_folder
-    )
-    run.notes["highest_keys"] = highest | raised
-    keyed = _with_keys(documents, maps, "context" in parts)
-    if parts.keys() >= layout.PARTS.keys():
-        run.apply(tables.DOCUMENTS, Changes(keyed))
-        arrived = Counted(run.written(tables.DOCUMENTS).drop("updated_at"), seen["documents"])
+    spark, stored = run.warehouse.spark, run.before
+    parts = _parts_for(plans) | dict(own_parts or {})
+    hashed = files.selectExpr(*LOAD_ORDER, "content", "xxhash64(content) AS content_hash")
+    parsed = _with_summaries(classify_files(hashed, parts, any_folder=bool(own_parts)), plans)
+    if parts.keys() == layout.PARTS.keys():
+        folder, seen = run.folder_of(tables.STAGED_FILES), run.apply(tables.STAGED_FILES, Changes(parsed), **_MEASURES)
     else:
-        arrived = Counted(materialize(keyed, "keyed", work_folder), seen["documents"])
-
-    merged = arrived
-    if is_late and stored.has(tables.DOCUMENTS):
-        later = later_versions(arrived, stored, seen["first"].partition("/")[0]).select(*arrived.rows.columns)
-        later = materialize_counted(later, "later", work_folder)
-        if later.count:
-            merged = Counted(union_all([arrived.rows, later.rows]), arrived.count + later.count)
-    return replace(batch, keys=members, arrived=arrived.rows, documents=merged)
+        folder = new_folder(spark, "parsed", work_folder)
+        seen = write_measured(parsed, folder, **_MEASURES)
+    run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
+
+    reader = spark.read.schema(parsed.schema)
+    arrived = Counted(reader.parquet(folder), seen["files"])
+    documents, mentions = Counted(arrived.rows.where("reason IS NULL"), seen["documents"]), seen["mentions"]
+    if documents.count and not own_parts:
+        last_loaded, first_folder = stored.notes.get("last_loaded", ""), seen["first_path"].partition("/")[0]
+        run.notes["last_loaded"] = max(last_loaded, seen["last_path"])
+        if seen["first_path"] < last_loaded and stored.has(tables.STAGED_FILES):
+            later = materialize_counted(later_versions(documents, stored, first_folder), "later", work_folder)
+            if later.count:
+                second_folder = new_folder(spark, "parsed", work_folder)
+                again = write_measured(_staged_again(later, stored, first_folder, plans), second_folder, **_MEASURES)
+                both = reader.parquet(folder, second_folder).where("reason IS NULL")
+                documents, mentions = Counted(both, documents.count + later.count), mentions + again["mentions"]
+    return Batch(run, tuple(plans), work_folder, arrived, documents, mentions)

@@ -1,46 +1,39 @@
 """Sub-shipments: each shipment takes all of its own from one place, and their children follow them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayhouse.functions.values import one_of
 from quayhouse.model import records, tables
 from quayhouse.model.sequences import row_key
-from quayhouse.model.tables import LOAD_ORDER, Table
-from quayhouse.operators.joins import union_all
+from quayhouse.model.tables import LOAD_ORDER
+from quayhouse.operators.joins import join_back, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import first_per, last_per
-from quayhouse.plans.batch import Batch, Plan
+from quayhouse.plans.batch import Batch, Plan, SetRule, Step
 from quayhouse.plans.headers import by_precedence
-from quayhouse.plans.shredding import sets_of, shred
+from quayhouse.plans.sets import child_rows, taken_members
 from quayhouse.scratch import Counted, materialize, materialize_counted
 
+_ORIGIN = f"struct({', '.join(LOAD_ORDER)})"
+
 
-def _offered_subs(batch: Batch, *more: str) -> DataFrame:
-    """A narrow row per sub-shipment of every document that has or embeds a shipment."""
+def _sub_offers(batch: Batch) -> DataFrame:
+    """A narrow row per table and sub-shipment of every document, with the key that the sub would get."""
     return (
         batch.documents.rows.where("shipment_key IS NOT NULL")
-        .selectExpr("*", "posexplode(arrays_zip(subs._no, subs.WayBillNumber)) AS (place, sub)")
-        .selectExpr(
-            *LOAD_ORDER,
-            "shipment_key",
-            "document_key",
-            "family AS doc_source",
-            "place + 1 AS position",
-            f"{row_key('sub._no')} AS sub_shipment_key",
-            "coalesce(sub.WayBillNumber, '') AS waybill",
-            *more,
-        )
+        .selectExpr(*LOAD_ORDER, "shipment_key", "document_key", "family AS doc_source", "inline(sub_offers)")
+        .selectExpr("*", f"{row_key('element_no')} AS sub_shipment_key")
     )
 
 
-def decide_subs(batch: Batch) -> Counted:
-    """Each sub-shipment that the batch concerns, with its `state`: new, kept or removed.
-
-    Nine tables depend on this, so it is worked out once and written.
-    """
-    offered = _offered_subs(batch, "false AS is_stored")
-    shipments = batch.documents.rows.where("size(subs._no) > 0 AND shipment_key IS NOT NULL").select("shipment_key")
-    stored = batch.stored_under(tables.SUB_SHIPMENTS, shipments).selectExpr(
+def _decide_subs(batch: Batch, offers: DataFrame) -> DataFrame:
+    """Each sub-shipment that the batch concerns, with its `state`: new, kept or removed."""
+    offered = offers.where(f"table_name = '{tables.SUB_SHIPMENTS.name}'").selectExpr("*", "false AS is_stored")
+    shipments = batch.documents.rows.where("size(sub_offers) > 0 AND shipment_key IS NOT NULL").select("shipment_key")
+    stored = batch.stored.read(tables.SUB_SHIPMENTS, among=batch.documents.few(shipments)).selectExpr(
         *LOAD_ORDER,
         "shipment_key",
         "sub_shipment_key",
@@ -51,76 +44,57 @@ def decide_subs(batch: Batch) -> Counted:
     claims = union_all([offered, stored])
     winners = by_precedence(claims).selectExpr("shipment_key", "document_key AS winner")
     state = "CASE WHEN is_stored THEN if(winner IS NULL, 'kept', 'removed') WHEN document_key = winner THEN 'new' END"
-    decided = claims.join(batch.documents.few(winners), "shipment_key").selectExpr(
-        "* EXCEPT (is_stored, winner)", f"{state} AS state"
-    )
-    return materialize_counted(decided.where("state IS NOT NULL"), "subs", batch.work_folder)
-
-
-def _governing_documents(batch: Batch) -> DataFrame:
-    winners = batch.subs.rows.where("state = 'new' AND position = 1").select("document_key")
-    return batch.documents.rows.join(batch.documents.few(winners), "document_key", "left_semi")
-
-
-def _removed_with_subs(batch: Batch, table: Table) -> Changes:
-    """Remove every row that points at a removed sub-shipment, whatever its source and other parents."""
-    if not batch.stored.has(table):
-        return Changes()
-    removed = batch.subs.rows.where("state = 'removed'").select("sub_shipment_key")
-    return Changes(removed=batch.stored.read(table, among=batch.subs.few(removed)))
-
-
-def sub_sets(batch: Batch, table: Table, members: str) -> tuple[list[DataFrame], Changes]:
-    """The sets of the new sub-shipments, and the stored rows that go with the removed ones.
-
-    In `members`, `level` stands for the sub's position. A batch without subs has neither.
-    """
-    if batch.subs is None:
-        return [], Changes()
-    subs = _governing_documents(batch).selectExpr(
-        "*", f"inline(transform(subs._no, (number, i) -> struct(i + 1 AS level, {row_key('number')} AS sub_key)))"
+    return (
+        join_back(claims, batch.documents.few(winners), ["shipment_key"])
+        .selectExpr(*LOAD_ORDER, "shipment_key", "sub_shipment_key", "waybill", f"{state} AS state")
+        .where("state IS NOT NULL")
     )
-    return [sets_of(subs, members, sub_shipment_key="sub_key")], _removed_with_subs(batch, table)
 
 
-def refreshed_sub_sets(batch: Batch, table: Table, part: str) -> tuple[list[DataFrame], Changes]:
-    """Like `sub_sets`, for a part that later invoices refresh.
-
-    A sub of an invoice finds the first sub with its waybill and, if it has any members, replaces
-    those that came from invoices. This is decided on narrow rows before any member is read.
-    """
-    if batch.subs is None:
-        return [], Changes()
-    standing = batch.subs.rows.where("state != 'removed'")
-    targets = first_per(standing, ["shipment_key", "waybill"], ["sub_shipment_key"]).selectExpr(
-        "shipment_key", "waybill", "sub_shipment_key", f"struct({', '.join(LOAD_ORDER)}) AS since"
-    )
-    refreshes = (
-        _offered_subs(batch, f"size({part}[place + 1]) AS members")
-        .where("doc_source = 'AR' AND members > 0")
-        .drop("sub_shipment_key")
-        .join(batch.subs.few(targets), ["shipment_key", "waybill"])
-        .where(f"struct({', '.join(LOAD_ORDER)}) > since")
+def _refreshes(offers: DataFrame, subs: Counted, refreshed: list[str]) -> DataFrame:
+    """The offers of invoices, each turned to the first standing sub with its waybill, if they came after that."""
+    standing = first_per(subs.rows.where("state != 'removed'"), ["shipment_key", "waybill"], ["sub_shipment_key"])
+    matches = standing.selectExpr("shipment_key", "waybill", "sub_shipment_key", f"{_ORIGIN} AS since")
+    of_invoices = offers.where(f"doc_source = 'AR' AND {one_of('table_name', refreshed)}").drop("sub_shipment_key")
+    return join_back(of_invoices, subs.few(matches), ["shipment_key", "waybill"], where=f"{_ORIGIN} > since")
+
+
+def settle_subs(batch: Batch) -> Batch:
+    """The step that adds `subs`, and adds to the `targets` of each document the subs that take a set from it."""
+    offers = _sub_offers(batch)
+    subs = materialize_counted(_decide_subs(batch, offers), "subs", batch.work_folder)
+    new = subs.rows.where("state = 'new'").select("sub_shipment_key")
+    taken = offers.join(subs.few(new), "sub_shipment_key", "left_semi")
+    if refreshed := [plan.table.name for plan in batch.plans if plan.after is Step.SUBS and plan.sets.refreshed]:
+        rivals = union_all([taken, _refreshes(offers, subs, refreshed)])
+        taken = last_per(rivals, ["sub_shipment_key", "table_name", "doc_source"], [*LOAD_ORDER, "level"])
+    per_document = taken.groupBy("document_key").agg(
+        F.expr("collect_list(struct(table_name, level, sub_shipment_key)) AS sub_targets")
     )
-    link = ["sub_shipment_key", "doc_source", *LOAD_ORDER, "document_key", "position"]
-    offers = standing.where("state = 'new'").select(*link).union(refreshes.select(*link))
-    links = materialize(last_per(offers, ["sub_shipment_key", "doc_source"], LOAD_ORDER), "links", batch.work_folder)
-    per_document = links.groupBy("document_key").agg(
-        F.expr("collect_list(struct(position AS level, sub_shipment_key AS sub_key)) AS links")
+    documents = batch.documents.rows.join(batch.documents.few(per_document), "document_key", "left").selectExpr(
+        "* EXCEPT (targets, sub_targets, sub_offers)", "coalesce(concat(targets, sub_targets), targets) AS targets"
     )
-    subs = batch.documents.rows.join(batch.subs.few(per_document), "document_key").selectExpr("*", "inline(links)")
-    sets = [sets_of(subs, f"{part}[level]", sub_shipment_key="sub_key")]
-    if not batch.stored.has(table):
-        return sets, Changes()
-    scopes = links.where("doc_source = 'AR'").selectExpr(
-        "CAST(NULL AS BIGINT) AS shipment_key", "sub_shipment_key", "CAST(NULL AS BIGINT) AS invoice_key", "doc_source"
+    documents = materialize(documents, "documents", batch.work_folder)
+    return replace(batch, subs=subs, documents=replace(batch.documents, rows=documents))
+
+
+def merge_sub_shipments(batch: Batch, plan: Plan) -> Changes:
+    """A new sub is the one member of its own set, and stands under the shipment."""
+    rows = child_rows(
+        taken_members(batch, plan),
+        plan.table,
+        records.SUB_SHIPMENT,
+        sub_shipment_key="sub_shipment_key",
+        shipment_key="shipment_key",
+        position="level",
     )
-    return sets, Changes(removed=batch.stored.read(table, among=batch.subs.few(scopes))) + _removed_with_subs(batch, table)
-
-
-def merge_sub_shipments(batch: Batch) -> Changes:
-    sets = sets_of(_governing_documents(batch), "sub_shipments", shipment_key="shipment_key")
-    return Changes(shred(sets, tables.SUB_SHIPMENTS, records.SUB_SHIPMENT)) + _removed_with_subs(batch, tables.SUB_SHIPMENTS)
+    return Changes(rows, batch.subs.rows.where("state = 'removed'"))
 
 
-SUB_SHIPMENTS = Plan(tables.SUB_SHIPMENTS, ("sub_shipments",), merge_sub_shipments, uses_subs=True)
+SUB_SHIPMENTS = Plan(
+    tables.SUB_SHIPMENTS,
+    Step.SUBS,
+    merge_sub_shipments,
+    parts=("sub_shipments",),
+    sets=SetRule(records.SUB_SHIPMENT, to_subs="sub_shipments"),
+)

@@ -5,68 +5,89 @@ from pyspark.sql import functions as F
 
 from quayhouse.functions.dates import DATE_FORM
 from quayhouse.functions.sketches import distinct_estimate, distinct_sketch
-from quayhouse.functions.values import matches, text
+from quayhouse.functions.values import matches
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.sources.elements import document_paths
+from quayhouse.scratch import materialize_counted
+from quayhouse.sources.documents import read_documents
+from quayhouse.sources.elements import AllElements, document_elements
 from quayhouse.sources.inbox import inbox_of
 
-# What a text may look like, in the order in which the forms are tried.
-TEXT_FORMS = {
-    "booleans": "true|false",
+# What a text that starts with a sign or a digit may look like, in the order in which the forms are tried.
+NUMERIC_FORMS = {
     "date_times": DATE_FORM + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?",
     "dates": DATE_FORM,
     "integers": r"[+-]?\d+",
     "decimals": r"[+-]?\d+\.\d+",
 }
 
-
-def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return document_paths(inbox_of(spark, data_dir).files())
+ELEMENT_KINDS = ("with_children", "blanks", "booleans", *NUMERIC_FORMS, "strings")
 
 
 def shred_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per element of every document, so that content without a mapping can be queried."""
+    """Flatten every document without a schema, so that content that no mapping covers can be queried.
+
+    Returns a row per element with its number, parent, depth, path, text and attributes.
+    """
+    facts = ("element_no", "parent_no", "depth", "child_count", "text", "attributes")
     attributes = "array_join(sort_array(transform(attributes, pair -> concat(pair.name, '=', pair.value))), ';')"
-    return (
-        _paths(spark, data_dir)
-        .selectExpr(*LOAD_ORDER, "path", "inline(elements)")
-        .selectExpr(
-            *LOAD_ORDER,
-            "element_no",
-            "parent_no",
-            "octet_length(path) - octet_length(replace(path, '/')) + 1 AS depth",
-            "path",
-            "child_count",
-            f"if(child_count = 0, {text('text')}, NULL) AS leaf_text",
-            f"CASE WHEN size(attributes) > 0 THEN {attributes} END AS attributes",
-        )
+    return document_elements(inbox_of(spark, data_dir).files(), *facts).selectExpr(
+        *LOAD_ORDER,
+        "element_no",
+        "parent_no",
+        "depth",
+        "path",
+        "child_count",
+        "if(child_count = 0, text, NULL) AS leaf_text",
+        f"CASE WHEN size(attributes) > 0 THEN {attributes} END AS attributes",
     )
 
 
 def element_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per path: how often it occurs, in how many documents, how often blank, and what its texts look like."""
-    kinds = {"with_children": "child_count > 0", "blanks": "text = ''"}
-    kinds |= {name: matches("text", form) for name, form in TEXT_FORMS.items()} | {"strings": "true"}
-    kind = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(kinds.values()))
+    """Profile every element path, to choose the type of its column before it is mapped.
+
+    Returns, per family and path, its elements, the documents that have one, and the elements by what they hold:
+    children, nothing, or a text that looks like a flag, a time, a date, an integer, a decimal or none of these.
+    """
+    tests = [
+        ("child_count > 0", "with_children"),
+        ("text IS NULL", "blanks"),
+        ("text IN ('true', 'false')", "booleans"),
+        ("substr(text, 1, 1) > '9'", "strings"),
+        *((matches("text", form), name) for name, form in NUMERIC_FORMS.items()),
+        ("true", "strings"),
+    ]
+    kind = " ".join(f"WHEN {test} THEN {ELEMENT_KINDS.index(name)}" for test, name in tests)
     return (
-        _paths(spark, data_dir)
-        .selectExpr("family", "path", "elements[0].element_no AS first_no", "inline(elements)")
-        .selectExpr("family", "path", "element_no = first_no AS is_first", f"CASE {kind} END AS kind")
+        document_elements(inbox_of(spark, data_dir).files(), "child_count", "text", "first_in_file")
+        .selectExpr("family", "path", "first_in_file", f"CASE {kind} END AS kind")
         .groupBy("family", "path")
         .agg(
             F.expr("count(1) AS instances"),
-            F.expr("count_if(is_first) AS documents"),
-            *(F.expr(f"count_if(kind = {number}) AS {name}") for number, name in enumerate(kinds)),
+            F.expr("count_if(first_in_file) AS documents"),
+            *(F.expr(f"count_if(kind = {number}) AS {name}") for number, name in enumerate(ELEMENT_KINDS)),
         )
     )
 
 
+def _distinct_paths(files: DataFrame) -> DataFrame:
+    """One row per document and `path` of an element or attribute in it."""
+    of_attributes = """flatten(transform(filter(elements, each -> size(each.attributes) > 0),
+                       each -> transform(each.attributes, attribute -> concat(each.path, '/@', attribute.name))))"""
+    return read_documents(files, {"elements": AllElements("attributes")}).selectExpr(
+        *LOAD_ORDER, "family", f"explode(array_union(elements.path, {of_attributes})) AS path"
+    )
+
+
 def schema_drift(spark: SparkSession, data_dir: str, baseline_until: str = "20250713") -> DataFrame:
-    """The elements and attributes that no document had up to a day, with when they came and how often."""
-    attributes = "transform(array_distinct(flatten(elements.attributes).name), name -> concat(path, '/@', name))"
+    """Find the elements and attributes that no document had up to a day, so that schemas and mappings can follow.
+
+    Returns a row per family and new path, with the first file and the last day that have it and their number.
+    """
+    files, in_baseline = inbox_of(spark, data_dir).files(), F.col("folder") <= baseline_until
+    known = materialize_counted(_distinct_paths(files.where(in_baseline)).select("family", "path").distinct(), "paths")
     return (
-        _paths(spark, data_dir)
-        .selectExpr(*LOAD_ORDER, "family", f"explode(concat(array(path), {attributes})) AS path")
+        _distinct_paths(files.where(~in_baseline))
+        .join(known.few(known.rows), ["family", "path"], "left_anti")
         .groupBy("family", "path")
         .agg(
             F.expr("min(struct(folder AS first_folder, file_name AS first_file_name)) AS first"),
@@ -74,16 +95,17 @@ def schema_drift(spark: SparkSession, data_dir: str, baseline_until: str = "2025
             F.expr("count(1) AS documents"),
         )
         .select("family", "path", "first.*", "last_folder", "documents")
-        .where(F.col("first_folder") > baseline_until)
     )
 
 
 def approx_element_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct texts per path, to tell codes, which deserve a dimension, from identifiers."""
+    """Estimate the distinct texts per path, to tell codes, which deserve a dimension, from identifiers.
+
+    Returns, per family and path, the exact number of texts, their greatest length and the estimate.
+    """
     return (
-        _paths(spark, data_dir)
-        .selectExpr("family", "path", "inline(elements)")
-        .where("child_count = 0 AND text != ''")
+        document_elements(inbox_of(spark, data_dir).files(), "child_count", "text")
+        .where("child_count = 0 AND text IS NOT NULL")
         .groupBy("family", "path")
         .agg(
             F.expr("count(1) AS value_count"),

@@ -11,8 +11,9 @@ from quayhouse import filesystem
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import union_all
 from quayhouse.scratch import materialize, new_folder
+from quayhouse.session import run_together
 from quayhouse.sources.documents import classify_files
-from quayhouse.sources.elements import ElementsByPath
+from quayhouse.sources.elements import AllElements
 from quayhouse.sources.inbox import inbox_of
 
 
@@ -26,22 +27,25 @@ class Inference:
 
 def _path_census(files: DataFrame) -> DataFrame:
     """One aggregation over all files. Those that are skipped end up in a row without a path."""
-    parsed = classify_files(files, {"paths": ElementsByPath()}, any_folder=True).where("family IS NOT NULL")
+    parts = {"elements": AllElements("element_no", "attributes", "first_in_parent")}
+    is_read = "reason IS NULL OR reason = 'no_number'"
     return (
-        parsed.selectExpr(
-            *LOAD_ORDER, "family", "namespace", "inline_outer(CASE WHEN reason IS NULL OR reason = 'no_number' THEN paths END)"
-        )
-        .selectExpr(
+        classify_files(files, parts, any_folder=True)
+        .where("family IS NOT NULL")
+        .selectExpr(*LOAD_ORDER, "family", "namespace", f"inline_outer(CASE WHEN {is_read} THEN elements END)")
+        # The aggregation sorts, and hashes compare much faster than paths, which all start alike.
+        .groupBy(
+            F.expr("xxhash64(path) AS path_hash"),
             "family",
             "path",
-            "CASE WHEN elements[0].element_no = 1 THEN namespace END AS namespace",
-            "coalesce(array_size(elements), 1) AS instances",
-            "size(array_distinct(elements.parent_no)) AS parents",
-            "struct(folder, file_name, elements[0].element_no) AS first_seen",
-            "sort_array(array_distinct(flatten(elements.attributes).name)) AS attributes",
+            F.expr("CASE WHEN element_no = 1 THEN namespace END AS namespace"),
+            F.expr("attributes.name AS attributes"),
+        )
+        .agg(
+            F.expr("count(1) AS instances"),
+            F.expr("count_if(first_in_parent) AS parents"),
+            F.expr("min(struct(folder, file_name, element_no)) AS first_seen"),
         )
-        .groupBy("family", "path", "namespace", "attributes")
-        .agg(F.expr("sum(instances) AS instances"), F.expr("sum(parents) AS parents"), F.expr("min(first_seen) AS first_seen"))
     )
 
 
@@ -76,24 +80,33 @@ def _structure(census: DataFrame) -> DataFrame:
     )
 
 
+def _families(census: DataFrame) -> dict[str, dict]:
+    families = (
+        census.where("path IS NULL OR namespace IS NOT NULL")
+        .groupBy("family", "namespace")
+        .agg(F.expr("sum(instances) AS files"))
+        .groupBy("family")
+        .agg(
+            F.expr("max_by(namespace, struct(namespace IS NOT NULL, files, namespace)) AS namespace"),
+            F.expr("sum(if(namespace IS NULL, 0, files)) AS files_read"),
+            F.expr("sum(if(namespace IS NULL, files, 0)) AS files_skipped"),
+        )
+    )
+    return {row.family: row.asDict() for row in families.collect()}
+
+
 def infer_structure(files: DataFrame) -> Inference:
-    """A child is required if every parent has it and repeated if any has it twice; children rank by first appearance."""
+    """A child is required if every parent has it and repeated if any has it twice. Children rank as first seen."""
     census = materialize(_path_census(files), "census")
-    by_namespace = (
-        census.where("path IS NULL OR namespace IS NOT NULL").groupBy("family", "namespace").agg(F.expr("sum(instances) AS files"))
-    )
-    families = by_namespace.groupBy("family").agg(
-        F.expr("max_by(namespace, struct(namespace IS NOT NULL, files, namespace)) AS namespace"),
-        F.expr("sum(if(namespace IS NULL, 0, files)) AS files_read"),
-        F.expr("sum(if(namespace IS NULL, files, 0)) AS files_skipped"),
-    )
-    return Inference(materialize(_structure(census), "structure"), {row.family: row.asDict() for row in families.collect()})
+    summaries = [lambda: materialize(_structure(census), "structure"), lambda: _families(census)]
+    return Inference(*run_together(files.sparkSession, summaries))
 
 
 def _type_definitions(structure: DataFrame) -> DataFrame:
     """A `line` per path with its named type, and one with the root element. Named types need no nesting or order."""
     declaration = """concat('<xs:element name="', substring_index(path, '/', -1), '" type="T', md5(path), '"',
-                            if(min_occurs = 0, ' minOccurs="0"', ''), if(repeats, ' maxOccurs="unbounded"', ''), '/>')"""
+                            if(min_occurs = 0, ' minOccurs="0"', ''),
+                            if(repeats, ' maxOccurs="unbounded"', ''), '/>')"""
     children = structure.groupBy("family", F.expr("regexp_extract(path, '(.*)/', 1) AS path")).agg(
         F.expr(f"array_join(sort_array(collect_list(struct(child_rank, {declaration} AS xml))).xml, '') AS children")
     )
@@ -127,7 +140,11 @@ def write_schemas(inference: Inference, folder: str) -> None:
 
 
 def infer_document_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and write the schemas of both families, and return their structure with a row per path."""
+    """Infer a strict XML Schema for each family from all its files and write it, since the sender supplies none.
+
+    Returns a row per family and path: whether it is required, whether it repeats, its rank among its siblings,
+    its content model and its attributes.
+    """
     inference = infer_structure(inbox_of(spark, data_dir).files())
     write_schemas(inference, new_folder(spark, "schemas"))
     return inference.structure

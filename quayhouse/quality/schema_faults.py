@@ -5,7 +5,9 @@ for the usual cause: an element or attribute that is undeclared, doubled or miss
 """
 
 from collections import Counter
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, XMLParser, fromstring
+
+from quayhouse.sources.forest import is_well_formed
 
 XS = "{http://www.w3.org/2001/XMLSchema}"
 INSTANCE_NAMESPACE = "{http://www.w3.org/2001/XMLSchema-instance}"
@@ -13,6 +15,11 @@ INSTANCE_NAMESPACE = "{http://www.w3.org/2001/XMLSchema-instance}"
 OTHER_FAULT = "A text or the order of elements is not allowed by the schema"
 
 
+def parse_tree(content: bytes | None) -> Element | None:
+    """The root of well-formed XML, else None."""
+    return fromstring(content, XMLParser(encoding="utf-8")) if is_well_formed(content) else None
+
+
 def _declared(definition: Element | None, kind: str) -> dict[str, Element]:
     """The elements or attributes that a type declares itself, by name."""
     found, pending = {}, [] if definition is None else list(definition)

@@ -10,10 +10,9 @@ from quayhouse import filesystem
 from quayhouse.functions import file_names
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.picking import top_per
-from quayhouse.quality.schema_faults import XS, describe_fault
+from quayhouse.quality.schema_faults import XS, describe_fault, parse_tree
 from quayhouse.scratch import materialize, new_folder
 from quayhouse.sources.inbox import inbox_of
-from quayhouse.sources.xml_reader import parse_tree
 
 MALFORMED = "The file is not well-formed XML without a DOCTYPE"
 

@@ -3,54 +3,28 @@
 from pyspark.sql import DataFrame
 
 from quayhouse.functions import dates, values
+from quayhouse.model.limits import AMOUNTS, TEXT_LIMITS
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.sources.selectors import anywhere, children, named, within
-from quayhouse.sources.xml_reader import Each, Texts
 
-# Declared column lengths in UTF-16 code units, by parent and child element.
-TEXT_LIMITS = {
-    "OrganizationAddress/OrganizationCode": 50,
-    "OrganizationAddress/CompanyName": 200,
-    "OrganizationAddress/Address1": 200,
-    "SubShipment/WayBillNumber": 100,
-    "ChargeLine/Description": 500,
-    "ChargeLine/SellInvoiceType": 10,
-    "PackingLine/GoodsDescription": 1000,
-    "MessageNumberCollection/MessageNumber": 200,
-}
-
-# Elements that must hold an amount or a date wherever they occur.
-AMOUNTS = ("LocalTotal", "OSTotal", "OutstandingAmount", "CostLocalAmount", "SellLocalAmount", "PostingAmount", "TotalWeight")
-DATES = ("TransactionDate", "PostDate", "DueDate", "EstimatedDate", "ActualDate", "EstimatedArrival", "ActualArrival")
-
-
-def _texts_at(field: str) -> Each:
-    parent, name = field.split("/")
-    return Each(within(anywhere(parent), children(name)), Texts("_text"))
-
-
-CHECKED_PARTS = {
-    "limited_texts": Texts(**{field: _texts_at(field) for field in TEXT_LIMITS}),
-    "typed_texts": Each(named("|".join(AMOUNTS + DATES)), Texts("_name", "_text")),
-}
+# Nearly all values have one of these forms, which are certain to be readable and so need no closer look.
+_USUAL_AMOUNT = r"-?[0-9]{1,13}(\.[0-9]+)?"
+_USUAL_DATE = "20[0-3][0-9]-(0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8]).*"
 
 
 def overlong_values(documents: DataFrame) -> DataFrame:
     """One row per text over its limit, with `max_allowed` and `length`. Addresses are measured clean, as stored."""
-    fields = ", ".join(
-        f"struct('{field}' AS field, {limit} AS max_allowed, limited_texts.`{field}` AS found)"
-        for field, limit in TEXT_LIMITS.items()
-    )
+    limits = ", ".join(f"'{field}', {limit}" for field, limit in TEXT_LIMITS.items())
     as_stored = f"if(startswith(field, 'OrganizationAddress/'), {values.clean('_text')}, _text)"
     return (
-        documents.selectExpr(*LOAD_ORDER, f"inline(array({fields}))")
-        .selectExpr("* EXCEPT (found)", "inline(found)")
-        .where("octet_length(_text) > max_allowed")
+        documents.selectExpr(*LOAD_ORDER, "inline(long_texts)")
+        .selectExpr("*", "concat(`../_name`, '/', _name) AS field")
         .selectExpr(
-            "* EXCEPT (_no, _text)",
+            *LOAD_ORDER,
             "_no AS element_no",
+            "field",
             "_text AS raw_text",
             "'too_long' AS rule",
+            f"map({limits})[field] AS max_allowed",
             f"{values.utf16_length(as_stored)} AS length",
         )
         .where("length > max_allowed")
@@ -59,18 +33,21 @@ def overlong_values(documents: DataFrame) -> DataFrame:
 
 def unreadable_values(documents: DataFrame) -> DataFrame:
     """One row per amount or date that is loaded as null or finds no calendar day."""
-    rule = f"""CASE WHEN {values.one_of('_name', AMOUNTS)} THEN
+    is_amount = values.one_of("_name", AMOUNTS)
+    rule = f"""CASE WHEN {is_amount} THEN
                     CASE WHEN NOT {values.matches('_text', values.DECIMAL_FORM)} THEN 'not_number'
                          WHEN {values.decimal('_text')} IS NULL THEN 'too_large' END
                     WHEN date_key IS NULL THEN 'not_date'
                     WHEN NOT {dates.is_calendar_date('date_key')} THEN 'not_in_calendar' END"""
     return (
         documents.selectExpr(*LOAD_ORDER, "inline(typed_texts)")
-        .where("_text != ''")
-        .selectExpr("*", f"{dates.date_key('_text')} AS date_key")
+        .where(f"NOT if({is_amount}, {values.matches('_text', _USUAL_AMOUNT)}, {values.matches('_text', _USUAL_DATE)})")
+        # As a generated column, the key is worked out once and not copied into every comparison of the rule.
+        .selectExpr("*", f"explode(array({dates.date_key('_text')})) AS date_key")
         .selectExpr(*LOAD_ORDER, "_no AS element_no", "_name AS field", "_text AS raw_text", f"{rule} AS rule")
         .where("rule IS NOT NULL")
     )
 
 
-FINDERS = {"limited_texts": overlong_values, "typed_texts": unreadable_values}
+# Each check, by the part of a document that it reads.
+FINDERS = {"long_texts": overlong_values, "typed_texts": unreadable_values}

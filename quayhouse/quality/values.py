@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.model import tables
+from quayhouse.model import layout, tables
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.merges import Changes
-from quayhouse.quality.value_rules import CHECKED_PARTS, FINDERS
+from quayhouse.quality.value_rules import FINDERS
 from quayhouse.sources.documents import classify_files, documents_of
 from quayhouse.sources.inbox import inbox_of
 from quayhouse.sources.selectors import named
@@ -23,10 +23,13 @@ REQUIRED_VALUES = {
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per file the missing values that make the load reject it or skip one of its items."""
+    """Find the missing values that make the load reject a file or silently skip one of its items.
+
+    Returns the number of violations per file and rule, to take back to the sender.
+    """
     parts = {rule: Each(named(elements), Texts(path)) for rule, (elements, path) in REQUIRED_VALUES.items()}
     counts = ["'invoice_number', CAST(reason IS NOT NULL AS BIGINT)"] + [
-        f"'{rule}', CAST(size(filter({rule}.{path}, value -> value IS NULL OR value = '')) AS BIGINT)"
+        f"'{rule}', CAST(size(filter({rule}.{path}, value -> value IS NULL)) AS BIGINT)"
         for rule, (_, path) in REQUIRED_VALUES.items()
     ]
     return (
@@ -38,22 +41,31 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantined(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    documents = documents_of(spark, data_dir, **{part: CHECKED_PARTS[part]})
+    documents = documents_of(spark, data_dir, **{part: layout.PARTS[part]})
     run = empty_warehouse(spark).begin()
     run.apply(tables.QUARANTINED_VALUES, Changes(FINDERS[part](documents)))
     return run.commit().read(tables.QUARANTINED_VALUES)
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine, uncut, the texts that exceed their column's length, and count them per file and field."""
+    """Quarantine, uncut, the texts that exceed their column's declared length, which a downstream copy would refuse.
+
+    Returns their number and greatest length per file and field.
+    """
     return (
-        _quarantined(spark, data_dir, "limited_texts")
+        _quarantined(spark, data_dir, "long_texts")
         .groupBy(*LOAD_ORDER, "field", "max_allowed")
         .agg(F.expr("count(1) AS violations"), F.expr("max(length) AS longest"))
     )
 
 
 def check_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine amounts that are no decimals and dates that are not in the calendar, and count them per file."""
-    findings = _quarantined(spark, data_dir, "typed_texts").withColumnsRenamed({"field": "element_name", "rule": "problem"})
-    return findings.groupBy(*LOAD_ORDER, "element_name", "raw_text", "problem").agg(F.expr("count(1) AS occurrences"))
+    """Quarantine the amounts that are loaded as null and the dates that find no day of the calendar.
+
+    Returns each such text once per file and element name, with its problem and how often it occurs.
+    """
+    return (
+        _quarantined(spark, data_dir, "typed_texts")
+        .groupBy(*LOAD_ORDER, F.col("field").alias("element_name"), "raw_text", F.col("rule").alias("problem"))
+        .agg(F.expr("count(1) AS occurrences"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayhouse.functions import dates
 from quayhouse.functions.freight import kilograms
 from quayhouse.functions.totals import ratio, total, total_or_zero
-from quayhouse.functions.values import clean, text_or_empty
+from quayhouse.functions.values import text_or_empty
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import layout, records, tables
 from quayhouse.model.tables import LOAD_ORDER
@@ -17,14 +17,17 @@ from quayhouse.plans import accounting, dimensions, headers
 from quayhouse.reports.receivables import standing_invoices
 from quayhouse.scratch import materialize, materialize_counted
 from quayhouse.sources.documents import documents_of
-from quayhouse.sources.selectors import anywhere, members, within
-from quayhouse.sources.xml_reader import Each, Texts
+from quayhouse.sources.selectors import members, within
+from quayhouse.sources.xml_reader import Clean, Each
 from quayhouse.warehouse import views
 
 
 def invoiced_by_country_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw XML to a report: merge organizations and invoices, then total by debtor country, currency and quarter."""
-    plans = dimensions.code_plan("country", "currency"), dimensions.ORGANIZATIONS, headers.INVOICES
+    """From raw XML to a report: merge organizations and invoices, then see where the business comes from.
+
+    Returns the number and the total of the standing invoices per debtor country, currency and quarter.
+    """
+    plans = dimensions.code_plan(["country", "currency"]), dimensions.ORGANIZATIONS, headers.INVOICES
     stored = merged_into_stored(spark, data_dir, *plans)
     per_debtor = (
         standing_invoices(stored)
@@ -46,12 +49,16 @@ def invoiced_by_country_quarter(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits, credits and balance per period, currency and ledger account, from the loaded posting details."""
+    """The trial balance of the loaded posting details, to hold against the general ledger.
+
+    Returns debits, credits and balance per period, currency and account. Each period's balances add up to zero.
+    """
     stored = built_from_inbox(spark, data_dir, accounting.POSTING_DETAILS, family="AR")
     details = views.with_codes(stored, stored.read(tables.POSTING_DETAILS), currency_code="currency_key")
+    sides = "debit_account, amount, NULL, credit_account, NULL, amount"
     return (
         details.where("amount IS NOT NULL")
-        .selectExpr("*", "stack(2, debit_account, amount, NULL, credit_account, NULL, amount) AS (account, debit, credit)")
+        .selectExpr("*", f"stack(2, {sides}) AS (account, debit, credit)")
         .groupBy("posting_period", "currency_code", "account")
         .agg(
             F.expr("count(1) AS postings"),
@@ -63,28 +70,27 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoiced_by_party_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoiced amounts per organization and role. An invoice counts in full for every party that any version names."""
+    """How much business each organization stands behind, as debtor, shipper, consignee or in any other role.
+
+    Returns the standing invoices and their total per organization, role and currency. An invoice counts in full
+    for every party that any of its versions names.
+    """
     values = records.INVOICE.only("local_total", "is_cancelled")
-    parts = {
-        "header": layout.header("LocalCurrency/Code", *values.paths),
-        "addresses": Each(anywhere("OrganizationAddress"), Texts("OrganizationCode", "AddressType")),
-    }
+    parts = {"header": layout.header(Clean("LocalCurrency/Code"), *values.paths), "roles": layout.PARTS["party_roles"]}
     versions = documents_of(spark, data_dir, "AR", **parts).selectExpr(
         *LOAD_ORDER,
         "invoice_number",
-        "addresses",
-        f"{clean('header.`LocalCurrency/Code`')} AS currency_code",
+        "roles",
+        "header.`LocalCurrency/Code` AS currency_code",
         *values.columns("header"),
     )
     versions = materialize(versions, "versions")
-    roles = (
-        versions.selectExpr("invoice_number", "inline(addresses)")
-        .where("OrganizationCode != ''")
-        .selectExpr("invoice_number", f"{clean('OrganizationCode')} AS org_code", f"{text_or_empty('AddressType')} AS address_type")
-        .distinct()
-    )
+    standing = last_per(versions, ["invoice_number"], LOAD_ORDER).where("is_cancelled IS NOT TRUE")
     return (
-        roles.join(last_per(versions, ["invoice_number"], LOAD_ORDER).where("is_cancelled IS NOT TRUE"), "invoice_number")
+        versions.selectExpr("invoice_number", "inline(roles)")
+        .selectExpr("invoice_number", "OrganizationCode AS org_code", f"{text_or_empty('AddressType')} AS address_type")
+        .distinct()
+        .join(standing, "invoice_number")
         .groupBy("org_code", "address_type", "currency_code")
         .agg(F.expr("count(1) AS invoices"), F.expr(f"{total('local_total')} AS invoiced"))
     )
@@ -93,13 +99,17 @@ def invoiced_by_party_role(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each re-delivered invoice changed, which the overwriting merge does not keep.
 
-    A version meets its predecessor by its number, so no task has to hold all versions of an invoice.
+    Returns a row per version whose total, open amount, due date or cancellation differs from the one before. A
+    version meets its predecessor by its number, so no task has to hold all versions of an invoice.
     """
     values = records.INVOICE.only("local_total", "outstanding", "due_date_key", "is_cancelled")
     documents = documents_of(spark, data_dir, "AR", header=layout.header(*values.paths))
-    versions = materialize_counted(documents.selectExpr("invoice_number", *LOAD_ORDER, *values.columns("header")), "versions")
+    typed = documents.selectExpr("invoice_number", *LOAD_ORDER, *values.columns("header"))
+    versions = materialize_counted(typed, "versions")
     numbered = number_rows(versions.rows, ["invoice_number"], LOAD_ORDER, "version_no", versions.count)
-    previous = numbered.selectExpr("invoice_number", "version_no + 1 AS version_no", f"struct({', '.join(values.names)}) AS previous")
+    previous = numbered.selectExpr(
+        "invoice_number", "version_no + 1 AS version_no", f"struct({', '.join(values.names)}) AS previous"
+    )
     changed = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in values.names)
     return (
         numbered.join(previous, ["invoice_number", "version_no"])
@@ -116,15 +126,18 @@ def invoice_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each container of a shipment's last version is, by the packing lines that link to it."""
+    """How full each container of a shipment's last version is, to find space that is paid for and not used.
+
+    Returns a row per container with the kilograms of the packing lines that link to it, over its capacity.
+    """
     box = records.CONTAINER.only("link", "container_number", "type_code", "weight_capacity")
     line = records.PACKING_LINE.only("container_link", "weight")
     parts = {
-        "boxes": Each(within(layout.THE_SHIPMENT, members("Container")), box.shape("WeightUnit/Code")),
-        "lines": Each(within(layout.LEVELS, members("PackingLine")), line.shape("WeightUnit/Code")),
+        "boxes": Each(within(layout.THE_SHIPMENT, members("Container")), box.shape(Clean("WeightUnit/Code"))),
+        "lines": Each(within(layout.LEVELS, members("PackingLine")), line.shape(Clean("WeightUnit/Code"))),
     }
-    documents = documents_of(spark, data_dir, "CSL", **parts)
-    shipments = materialize(last_per(documents, ["shipment_ref"], LOAD_ORDER).select("shipment_ref", *parts), "shipments")
+    last_versions = last_per(documents_of(spark, data_dir, "CSL", **parts), ["shipment_ref"], LOAD_ORDER)
+    shipments = materialize(last_versions.where("size(boxes) > 0").select("shipment_ref", *parts), "shipments")
     unit = "member.`WeightUnit/Code` AS unit"
     boxes = shipments.selectExpr("shipment_ref", "posexplode(boxes) AS (place, member)").selectExpr(
         "shipment_ref", "place", unit, *box.columns("member")

@@ -5,6 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,21 +54,27 @@ def work_folder(spark: SparkSession) -> WorkFolder:
     return WorkFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, purpose: str, parent: str | None = None) -> DataFrame:
-    """Compute `rows` once into Parquet and return a scan of the result, without lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose, parent)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def write_measured(rows: DataFrame, folder: str, partitioned_by: Sequence[str] = (), **measures: str) -> dict:
+    """Write Parquet to a new folder, and return SQL aggregates of the rows that are taken in the same pass."""
+    observation = Observation()
+    if measures:
+        rows = rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    rows.write.partitionBy(*partitioned_by).parquet(folder)
+    return observation.get if measures else {}
 
 
 def materialize_measured(
     rows: DataFrame, purpose: str, parent: str | None = None, **measures: str
 ) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return SQL aggregates of the rows, taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(measure).alias(name) for name, measure in measures.items()))
-    return materialize(observed, purpose, parent), observation.get
+    """Compute `rows` once into Parquet. Returns a scan of the result, without lineage, and the `measures`."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose, parent)
+    measured = write_measured(rows, folder, **measures)
+    return spark.read.schema(rows.schema).parquet(folder), measured
+
+
+def materialize(rows: DataFrame, purpose: str, parent: str | None = None) -> DataFrame:
+    return materialize_measured(rows, purpose, parent)[0]
 
 
 def materialize_counted(rows: DataFrame, purpose: str, parent: str | None = None) -> Counted:

@@ -38,7 +38,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     A load writes some twenty tables, most of them too small to fill a cluster alone. If one job
     fails, its error is raised once the others have ended.
     """
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inherit_job_group(job)) for job in jobs]
+        # Each job needs its own copy of the caller's properties, in which Spark keeps its id and settings.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -5,67 +5,64 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse.functions import file_names, freight
-from quayhouse.functions.values import matches, text
+from quayhouse.functions import file_names
+from quayhouse.functions.values import matches
 from quayhouse.model import layout
 from quayhouse.model.sequences import ELEMENT_BITS
 from quayhouse.sources.inbox import Selection, inbox_of
-from quayhouse.sources.xml_reader import Texts, parse_xml
+from quayhouse.sources.xml_reader import Shape, Texts, parse_xml
 
 # An element takes at least four bytes, so no smaller file can run out of element numbers in its row keys.
 MAX_FILE_BYTES = 4 << ELEMENT_BITS
 
-BLANK = r"(?U)\s*"
+_IS_BLANK = f"content IS NULL OR {matches('content', r'(?U)\s*')}"
+_EXPECTED_ROOT = f"if(family = 'AR', '{layout.ROOTS['AR']}', '{layout.ROOTS['CSL']}')"
+_IS_DOCUMENT = f"_xml._name = {_EXPECTED_ROOT} AND (family = 'CSL' OR _xml.invoice.Number IS NOT NULL)"
+_SHIPMENT_REF = "coalesce(_xml.job.Key, if(family = 'CSL', file_name, NULL))"
 
 
-def classify_files(files: DataFrame, parts: Mapping | None = None, any_folder: bool = False) -> DataFrame:
+def classify_files(files: DataFrame, parts: Mapping[str, Shape] | None = None, any_folder: bool = False) -> DataFrame:
     """One row per file, with `reason` null for a document and else the first rule that it breaks.
 
-    Documents get their business keys and one column per entry of `parts`. An invoice is identified
-    by its number. A shipment is identified by its job or, without one, by its file name, so that
-    loading it again finds it; a shipment embedded in an invoice counts only if it has a job.
-    `any_folder` admits files outside the day folders.
+    Documents get their business keys and one column per entry of `parts`; other files keep their text as
+    `rejected_content`. An invoice is identified by its number. A shipment is identified by its job or,
+    without one, by its file name, so that loading it again finds it; a shipment embedded in an invoice
+    counts only if it has a job. `any_folder` admits files outside the day folders.
     """
     parts = parts or {}
-    placed = "true" if any_folder else file_names.is_day_folder("folder")
-    expected_root = " ".join(f"WHEN '{family}' THEN '{root}'" for family, root in layout.ROOTS.items())
+    is_placed = "true" if any_folder else file_names.is_day_folder("folder")
+    refused = f"""CASE WHEN family IS NULL THEN 'stray_name'
+                       WHEN NOT {is_placed} THEN 'not_day_folder'
+                       WHEN octet_length(content) >= {MAX_FILE_BYTES} THEN 'too_large' END"""
+    shape = Texts("_name", **layout.IDENTITY, **parts)
     parsed = (
         files.withColumn("family", F.expr(file_names.family("file_name")))
-        .selectExpr(
-            "*",
-            f"""CASE WHEN family IS NULL THEN 'stray_name'
-                     WHEN NOT {placed} THEN 'not_day_folder'
-                     WHEN octet_length(content) >= {MAX_FILE_BYTES} THEN 'too_large' END AS _refused""",
-        )
-        .withColumn(
-            "_xml", parse_xml(F.expr("if(_refused IS NULL, content, NULL)"), Texts("_name", **layout.IDENTITY, **parts))
-        )
+        .withColumn("_refused", F.expr(refused))
+        .withColumn("_xml", parse_xml(F.expr("if(_refused IS NULL, content, NULL)"), shape))
     )
-    identified = parsed.selectExpr(
-        "*",
-        f"{text('_xml.numbered.Number')} AS invoice_number",
-        f"{freight.source_key('_xml.shipment_sources', freight.SHIPMENT_JOB)} AS shipment_job",
-        f"{freight.source_key('_xml.shipment_sources', freight.CONSOL_JOB)} AS consol_job",
-        f"""CASE WHEN _refused IS NOT NULL THEN _refused
-                 WHEN _xml IS NULL THEN if(content IS NULL OR {matches('content', BLANK)}, 'empty', 'malformed')
-                 WHEN _xml._name != CASE family {expected_root} END THEN 'wrong_root'
-                 WHEN family = 'AR' AND {text('_xml.numbered.Number')} IS NULL THEN 'no_number' END AS reason""",
-    )
-    shipment_ref = "coalesce(shipment_job, if(family = 'CSL', file_name, NULL))"
-    return identified.selectExpr(
-        "* EXCEPT (_refused, _xml)",
+    return parsed.selectExpr(
+        "* EXCEPT (content, _refused, _xml)",
+        f"""CASE WHEN {_IS_DOCUMENT} THEN NULL
+                 WHEN _refused IS NOT NULL THEN _refused
+                 WHEN _xml IS NULL THEN if({_IS_BLANK}, 'empty', 'malformed')
+                 WHEN _xml._name != {_EXPECTED_ROOT} THEN 'wrong_root'
+                 ELSE 'no_number' END AS reason""",
+        f"if({_IS_DOCUMENT}, NULL, content) AS rejected_content",
+        f"if({_IS_DOCUMENT}, if(family = 'AR', _xml.invoice.Number, {_SHIPMENT_REF}), NULL) AS business_key",
+        "_xml.invoice.Number AS invoice_number",
+        f"{_SHIPMENT_REF} AS shipment_ref",
+        "_xml.job.Key AS shipment_job",
+        "_xml.consol.Key AS consol_job",
         "_xml._namespace AS namespace",
-        f"{shipment_ref} AS shipment_ref",
-        f"if(reason IS NULL, if(family = 'AR', invoice_number, {shipment_ref}), NULL) AS business_key",
         *(f"_xml.{name}" for name in parts),
     )
 
 
-def read_documents(files: DataFrame, parts: Mapping | None = None) -> DataFrame:
+def read_documents(files: DataFrame, parts: Mapping[str, Shape] | None = None) -> DataFrame:
     """The documents among `files`, parsed."""
-    return classify_files(files, parts).where("reason IS NULL").drop("reason", "content")
+    return classify_files(files, parts).where("business_key IS NOT NULL").drop("reason", "rejected_content")
 
 
-def documents_of(spark: SparkSession, data_dir: str, family: str | None = None, **parts) -> DataFrame:
+def documents_of(spark: SparkSession, data_dir: str, family: str | None = None, **parts: Shape) -> DataFrame:
     """The documents in the inbox of a data folder, with the given parts."""
     return read_documents(inbox_of(spark, data_dir).files(Selection(family=family)), parts)

@@ -1,46 +1,84 @@
 """Every element of a document, mapped or not, for profiling."""
 
-from xml.etree.ElementTree import Element
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.sources.documents import read_documents
+from quayhouse.sources.forest import Forest
+
+_PAIRS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+
+
+def _paths(forest: Forest) -> tuple[np.ndarray, list[str]]:
+    """The distinct paths of local names, and which of them each element has. They grow a level at a time."""
+    names, paths = list(forest.names), []
+    path_ids = np.full(len(forest) + 1, -1)
+    for level in np.split(forest.by_depth, np.cumsum(np.bincount(forest.depths))):
+        steps = path_ids[forest.parents[level]] * len(names) + forest.name_ids[level]
+        distinct, places = np.unique(steps, return_inverse=True)
+        path_ids[level] = len(paths) + places
+        for above, name in (divmod(step, len(names)) for step in distinct.tolist()):
+            paths.append(names[name] if above < 0 else f"{paths[above]}/{names[name]}")
+    return path_ids[:-1], paths
+
+
+def _is_first(scopes: np.ndarray, path_ids: np.ndarray) -> np.ndarray:
+    is_first = np.zeros(len(scopes), bool)
+    is_first[np.unique(scopes * len(scopes) + path_ids, return_index=True)[1]] = True
+    return is_first
 
 
-class ElementsByPath:
-    """A shape that lists all elements under their path of local names.
+def _local_pairs(attributes: dict[str, str]) -> list[tuple[str, str]]:
+    """Local name and value of each attribute that is no namespace declaration."""
+    return [(name.rpartition(":")[2], value) for name, value in attributes.items() if name.split(":")[0] != "xmlns"]
 
-    A path comes once per document, so counting documents or parents needs no distinct over the
-    whole corpus, and the long path texts are not repeated per element.
+
+class AllElements:
+    """A shape for a root that lists all elements of its file, each with its `path` and the `facts` asked for.
+
+    `first_in_file` and `first_in_parent` mark the first element with a path, so that counting the files or
+    parents that have the path needs no distinct over the whole corpus.
     """
 
-    @property
-    def data_type(self) -> ArrayType:
-        attribute = StructType().add("name", StringType()).add("value", StringType())
-        element = (
-            StructType()
-            .add("element_no", IntegerType())
-            .add("parent_no", IntegerType())
-            .add("child_count", IntegerType())
-            .add("text", StringType())
-            .add("attributes", ArrayType(attribute))
-        )
-        return ArrayType(StructType().add("path", StringType()).add("elements", ArrayType(element)))
-
-    def read(self, root: Element, numbers: dict) -> list:
-        by_path: dict[str, list] = {}
-        places = {root: (root.tag, None)}
-        for element, number in numbers.items():
-            path, parent_no = places[element]
-            for child in element:
-                places[child] = (f"{path}/{child.tag}", number)
-            attributes = element.items() and [(name.rpartition("}")[2], value) for name, value in element.items()]
-            by_path.setdefault(path, []).append((number, parent_no, len(element), (element.text or "").strip(), attributes))
-        return list(by_path.items())
-
-
-def document_paths(files: DataFrame) -> DataFrame:
-    """One row per document and `path`, with the array of its `elements`."""
-    return read_documents(files, {"paths": ElementsByPath()}).selectExpr(*LOAD_ORDER, "family", "inline(paths)")
+    FACTS = {
+        "path": StringType(),
+        "element_no": IntegerType(),
+        "parent_no": IntegerType(),
+        "depth": IntegerType(),
+        "child_count": IntegerType(),
+        "text": StringType(),
+        "attributes": ArrayType(StructType().add("name", StringType()).add("value", StringType())),
+        "first_in_file": BooleanType(),
+        "first_in_parent": BooleanType(),
+    }
+
+    def __init__(self, *facts: str):
+        self.facts = ("path", *facts)
+        self.reads_attributes = "attributes" in facts
+        self.data_type = ArrayType(StructType([StructField(fact, self.FACTS[fact]) for fact in self.facts]))
+
+    def read(self, forest: Forest, roots: np.ndarray) -> pa.ListArray:
+        path_ids, paths = _paths(forest)
+        is_root = forest.parents < 0
+        columns = {
+            "path": lambda: pa.array(paths, pa.string()).take(path_ids),
+            "element_no": lambda: forest.numbers,
+            "parent_no": lambda: pa.array(forest.numbers[forest.parents], mask=is_root),
+            "depth": lambda: forest.depths,
+            "child_count": lambda: forest.child_counts.astype(np.int32),
+            "text": lambda: forest.texts.take(forest.spellings),
+            "attributes": lambda: forest.from_attributes(_local_pairs, _PAIRS).take(forest.spellings),
+            "first_in_file": lambda: _is_first(forest.root_of, path_ids),
+            "first_in_parent": lambda: _is_first(forest.parents, path_ids) | is_root,
+        }
+        elements = pa.StructArray.from_arrays([columns[fact]() for fact in self.facts], self.facts)
+        return pa.ListArray.from_arrays(np.append(roots, len(forest)), elements)
+
+
+def document_elements(files: DataFrame, *facts: str) -> DataFrame:
+    """One row per element of every document, with its `path` and some of `AllElements.FACTS`."""
+    documents = read_documents(files, {"elements": AllElements(*facts)})
+    return documents.selectExpr(*LOAD_ORDER, "family", "inline(elements)")

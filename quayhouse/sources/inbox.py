@@ -7,12 +7,20 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayhouse import filesystem
 from quayhouse.functions import file_names
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.picking import top_per
+from quayhouse.scratch import materialize_counted
 
 INBOX_SCHEMA = "file_name STRING, folder STRING, landed_at TIMESTAMP_NTZ, content STRING"
 
+# XML compresses so well that a scan with fewer bytes per core has too few row groups to keep all cores busy.
+BUSY_BYTES_PER_CORE = 4 << 20
+
+# About how many days an inbox holds, to guess what share of it one day is.
+DAYS_IN_INBOX = 30
+
 
 def parse_day(day: str) -> datetime.date:
     """The date of a folder name, yyyymmdd."""
@@ -43,6 +51,11 @@ class Selection:
         if self.limit is not None and self.limit < 1:
             raise ValueError("A file limit is at least 1")
 
+    @property
+    def is_narrow(self) -> bool:
+        """Whether this takes only one day, or only some files of each."""
+        return self.limit is not None or (self.first_day is not None and self.first_day == self.last_day)
+
     def covers(self, folder: str) -> bool:
         return self.first_day is None or self.first_day <= folder <= self.last_day
 
@@ -60,8 +73,11 @@ class Selection:
         return top_per(names, ["folder"], ["file_name"], self.limit, "place")
 
     def apply(self, files: DataFrame) -> DataFrame:
-        chosen = self._filter(files)
-        return chosen if self.limit is None else chosen.join(self.places(files), list(LOAD_ORDER), "left_semi")
+        """The selected rows of `files`. The names within a limit are counted first, so that no content is shuffled."""
+        if self.limit is None:
+            return self._filter(files)
+        taken = materialize_counted(self.places(files), "places")
+        return self._filter(files).join(taken.few(taken.rows), list(LOAD_ORDER), "left_semi")
 
 
 def day_files(files: DataFrame) -> DataFrame:
@@ -70,15 +86,9 @@ def day_files(files: DataFrame) -> DataFrame:
     return in_day_folders.selectExpr("*", f"{file_names.family('file_name')} AS family").where("family IS NOT NULL")
 
 
-def spread(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core some files to parse.
-
-    XML compresses so well that a small `scan` has fewer splits than there are cores. Only then are
-    the files shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    splits = (files if scan is None else scan).rdd.getNumPartitions()
-    return files.repartition(cores, *LOAD_ORDER) if splits < cores else files
+def spread(files: DataFrame) -> DataFrame:
+    """Give every core an even share of the files to parse."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *LOAD_ORDER)
 
 
 class Inbox(Protocol):
@@ -93,13 +103,18 @@ class TableInbox:
     """An inbox kept as a Parquet table with one row per delivered file."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
         self.rows = spark.read.schema(INBOX_SCHEMA).parquet(location)
 
     def names(self, selection: Selection = Selection()) -> DataFrame:
         return selection.apply(self.rows).select(*LOAD_ORDER)
 
     def files(self, selection: Selection = Selection()) -> DataFrame:
-        return spread(selection.apply(self.rows), self.rows)
+        """The selected files. They are parsed where they are read, unless that would leave cores idle."""
+        files = selection.apply(self.rows)
+        bytes_per_core = filesystem.size(self.spark, self.location) / self.spark.sparkContext.defaultParallelism
+        enough = BUSY_BYTES_PER_CORE * (DAYS_IN_INBOX if selection.is_narrow else 1)
+        return files if bytes_per_core >= enough else spread(files)
 
 
 def inbox_of(spark: SparkSession, data_dir: str) -> TableInbox:

@@ -1,95 +1,189 @@
-"""Ways to say which elements a declared shape reads. All of them keep document order."""
+"""Ways to say which elements a declared shape reads. Unless noted, they keep document order.
+
+A selector takes an array of starting elements and finds the matches of all of them at once.
+"""
 
 import re
-from itertools import islice
-from xml.etree.ElementTree import Element
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from quayhouse.sources.xml_reader import Selector
+import numpy as np
+import pyarrow.compute as pc
 
+from quayhouse.sources.forest import Forest
 
-def children(name: str) -> Selector:
-    return lambda element: element.findall(name)
 
+class Matches(NamedTuple):
+    """The `elements` found and, ascending, the position of the start from which each was found."""
 
-def first(select: Selector) -> Selector:
-    return lambda element: islice(select(element), 1)
+    owners: np.ndarray
+    elements: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Matches":
+        return Matches(self.owners[chosen], self.elements[chosen])
+
+    def then(self, forest: Forest, select: "Selector") -> "Matches":
+        """What a selector finds from these matches, by the start from which they were found."""
+        owners, elements = select(forest, self.elements)
+        return Matches(self.owners[owners], elements)
+
+
+Selector = Callable[[Forest, np.ndarray], Matches]
+
+
+def _ranges(candidates: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Matches:
+    """For each start, the candidates from its low position up to its high one."""
+    owners = np.repeat(np.arange(len(lows)), highs - lows)
+    shifts = highs - np.cumsum(highs - lows)
+    return Matches(owners, candidates[np.arange(len(owners)) + shifts[owners]])
+
+
+def _inside(forest: Forest, starts: np.ndarray, candidates: np.ndarray) -> Matches:
+    return _ranges(candidates, candidates.searchsorted(starts), candidates.searchsorted(forest.ends[starts]))
+
+
+def itself(forest: Forest, starts: np.ndarray) -> Matches:
+    return Matches(np.arange(len(starts)), starts)
 
-def child(name: str) -> Selector:
-    return first(children(name))
+
+def parent(forest: Forest, starts: np.ndarray) -> Matches:
+    parents = forest.parents[starts]
+    return itself(forest, parents).take(parents >= 0)
+
+
+def all_children(forest: Forest, starts: np.ndarray) -> Matches:
+    lows = forest.first_children[starts]
+    return _ranges(forest.by_depth, lows, lows + forest.child_counts[starts])
+
+
+def _filtered(select: Selector, test: Callable[[Forest, Matches], np.ndarray]) -> Selector:
+    def select_passing(forest, starts):
+        found = select(forest, starts)
+        return found.take(np.asarray(test(forest, found)))
+
+    return select_passing
+
+
+def only_named(name: str, select: Selector = itself) -> Selector:
+    """The selected elements, by default the starting one, that have this name."""
+    return _filtered(select, lambda forest, found: forest.has_name(found.elements, name))
+
+
+def children(name: str) -> Selector:
+    return only_named(name, all_children)
 
 
 def anywhere(name: str) -> Selector:
-    return lambda element: element.iter(name)
+    return lambda forest, starts: _inside(forest, starts, forest.named(name))
 
 
 def named(pattern: str) -> Selector:
     """Elements at any depth whose whole name matches a regular expression."""
-    wanted = _Matches(re.compile(pattern))
-    return lambda element: [found for found in element.iter() if wanted[found.tag]]
+    wanted = re.compile(pattern)
 
+    def select(forest, starts):
+        is_wanted = np.array([wanted.fullmatch(name) is not None for name in forest.names], bool)
+        return _inside(forest, starts, np.flatnonzero(is_wanted[forest.name_ids]))
 
-def within(outer: Selector, inner: Selector) -> Selector:
-    return lambda element: [found for parent in outer(element) for found in inner(parent)]
-
-
-def one_after_another(*selectors: Selector) -> Selector:
-    return lambda element: (found for select in selectors for found in select(element))
+    return select
 
 
 def outside(name: str, *ancestors: str) -> Selector:
     """Elements of one name at any depth, except those inside any of the `ancestors`."""
 
-    def select(element):
-        inside = {found for ancestor in ancestors for parent in element.iter(ancestor) for found in parent.iter(name)}
-        return [found for found in element.iter(name) if found not in inside]
+    def select(forest, starts):
+        candidates = forest.named(name)
+        opened = np.sort(np.concatenate([forest.named(ancestor) for ancestor in ancestors]))
+        closed = np.sort(forest.ends[opened])
+        none_open = opened.searchsorted(candidates) == closed.searchsorted(candidates, "right")
+        return _inside(forest, starts, candidates[none_open])
 
     return select
 
 
-def members(name: str) -> Selector:
-    """The X children of an element's first XCollection child."""
-    return within(child(f"{name}Collection"), children(name))
+def within(outer: Selector, *inner: Selector) -> Selector:
+    """Each selector in turn, starting from the matches of the one before."""
 
+    def select(forest, starts):
+        found = outer(forest, starts)
+        for step in inner:
+            found = found.then(forest, step)
+        return found
 
-def _collected(element, name: str, collections: Selector) -> list[tuple]:
-    owners = {member: collection for collection in collections(element) for member in collection.findall(name)}
-    return [(member, owners[member]) for member in element.iter(name) if member in owners]
+    return select
 
 
-def members_of(collections: Selector, name: str) -> Selector:
-    """The children of one name of several collections, which may lie inside one another."""
-    return lambda element: [member for member, _ in _collected(element, name, collections)]
+def one_after_another(*selectors: Selector) -> Selector:
+    """All matches of the first selector, then all of the next."""
 
+    def select(forest, starts):
+        found = Matches(*map(np.concatenate, zip(*(each(forest, starts) for each in selectors))))
+        return found.take(found.owners.argsort(kind="stable"))
 
-def owners_of(collections: Selector, name: str) -> Selector:
-    """The collection of each element that `members_of` selects."""
-    return lambda element: [owner for _, owner in _collected(element, name, collections)]
+    return select
 
 
-def gathered(parent: str, names: tuple[str, ...]) -> Selector:
-    """One stand-in element with a child per name: that of `parent` or, failing that, the first anywhere."""
+def first(select: Selector) -> Selector:
+    return _filtered(select, lambda forest, found: found.owners != np.append(-1, found.owners[:-1]))
 
-    def select(element):
-        preferred = {found.tag: found for holder in child(parent)(element) for found in reversed(holder)}
-        stand_in = Element(parent)
-        for name in names:
-            stand_in.extend([preferred[name]] if name in preferred else list(islice(element.iter(name), 1)))
-        return [stand_in]
 
-    return select
+def last(select: Selector) -> Selector:
+    return _filtered(select, lambda forest, found: found.owners != np.append(found.owners[1:], -1))
+
+
+def having(select: Selector, name: str, text: str | None = None) -> Selector:
+    """The selected elements whose child `name` has this text or, if none is given, any text."""
+
+    def test(forest, found):
+        owners, elements = child(name)(forest, found.elements)
+        texts = forest.spelled(forest.trimmed_texts, elements)
+        return owners[np.asarray(pc.not_equal(texts, "") if text is None else pc.equal(texts, text))]
 
+    return _filtered(select, test)
 
-def by_root(**selectors: Selector) -> Selector:
-    """A different selection for each name of the root element, and nothing for other roots."""
-    return lambda root: selectors[root.tag](root) if root.tag in selectors else ()
 
+def longer_than(select: Selector, size: int) -> Selector:
+    """The selected elements whose text has more than `size` bytes."""
 
-class _Matches(dict):
-    def __init__(self, pattern: re.Pattern):
-        super().__init__()
-        self.pattern = pattern
+    def test(forest, found):
+        return forest.spelled(pc.greater(pc.binary_length(forest.trimmed_texts), size), found.elements)
 
-    def __missing__(self, name: str) -> bool:
-        answer = self[name] = self.pattern.fullmatch(name) is not None
-        return answer
+    return _filtered(select, test)
+
+
+def child(name: str) -> Selector:
+    return first(children(name))
+
+
+def members(name: str) -> Selector:
+    """The X children of an element's first XCollection child."""
+    return within(child(f"{name}Collection"), children(name))
+
+
+def members_of(collections: Selector, name: str) -> Selector:
+    """The children of one name of several collections, which may lie inside one another."""
+    return _filtered(within(collections, children(name)), lambda forest, found: np.lexsort(found[::-1]))
+
+
+def first_matches(
+    forest: Forest, starts: np.ndarray, paths: Sequence[tuple[str, ...]], start: Callable[[str], Selector] | None = None
+) -> np.ndarray:
+    """For each path of names and each start, the first element there, or -1. Paths share their common steps.
+
+    `..` steps up. `start` finds the first step of each path, if that is not simply a child.
+    """
+    found, below = {(): itself(forest, starts)}, {}
+    for path in sorted({path[:length] for path in paths for length in range(1, len(path) + 1)}):
+        above, name = path[:-1], path[-1]
+        if name == "..":
+            found[path] = found[above].then(forest, parent)
+        elif start and not above and name in forest.names:
+            found[path] = start(name)(forest, starts)
+        else:
+            if above not in below:
+                below[above] = found[above].then(forest, all_children)
+            found[path] = below[above].take(forest.has_name(below[above].elements, name))
+    firsts = np.full((len(paths), len(starts)), -1)
+    for row, (owners, elements) in zip(firsts, map(found.get, paths)):
+        row[owners] = elements[owners.searchsorted(owners)]
+    return firsts

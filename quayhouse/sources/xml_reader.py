@@ -2,158 +2,145 @@
 
 Spark's `from_xml` cannot read these documents faithfully. It keeps the last of a doubled element,
 cannot search at any depth, forgets the order of differently named elements and accepts a file that
-goes wrong after its root. `parse_xml` is its stand-in: one Arrow function around the C parser of
-the standard library. It only picks out text; typing and every business rule run in Spark.
+goes wrong after its root. `parse_xml` is its stand-in, as one vectorized Arrow function. It only picks
+out text; typing and every merge rule run in Spark.
 """
 
-from collections.abc import Callable, Iterable
-from itertools import count
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
-from xml.parsers import expat
+from collections.abc import Callable
+from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-Selector = Callable[[Element], Iterable[Element]]
+from quayhouse.sources.forest import Forest
+from quayhouse.sources.selectors import Selector, first, first_matches
 
-# Files whose Python objects are alive at once; the rest of a batch waits in compact Arrow form.
-FILES_PER_SLICE = 128
+# Files that are held as columns at once; the rest of a batch waits unparsed.
+FILES_PER_SLICE = 1024
+
+
+class Clean(str):
+    """A path whose text is read with each inner run of white space made one space."""
+
+
+class Present(str):
+    """A path whose text is read as '' if it is blank, so that only a missing element gives null."""
+
+
+class Shape(Protocol):
+    """What to read from an element, and the Spark type of the result."""
+
+    data_type: DataType
+
+    def read(self, forest: Forest, elements: np.ndarray) -> pa.Array:
+        """One value for each of the elements."""
+
+
+def _scatter(values: pa.Array, positions: np.ndarray, length: int) -> pa.Array:
+    """An array with the values at ascending positions, and nulls between them."""
+    if len(values) == length:
+        return values
+    sources = np.full(length, -1)
+    sources[positions] = np.arange(len(positions))
+    return values.take(pa.array(sources, mask=sources < 0))
+
+
+def _texts(forest: Forest, path: str, rows: np.ndarray) -> pa.Array:
+    """What a path reads from the elements that it has found; -1 stands for none."""
+    if rows.max(initial=-1) < 0:
+        return pa.nulls(len(rows), pa.string())
+    if "@" in path:
+        values = forest.from_attributes(lambda attributes: attributes.get(path.partition("@")[2]) or None, pa.string())
+    elif path.endswith("_name"):
+        values = forest.local_names
+    elif isinstance(path, Clean):
+        values = forest.clean_texts
+    else:
+        values = forest.trimmed_texts if isinstance(path, Present) else forest.texts
+    return forest.spelled(values, rows)
 
 
 class Texts:
     """The shape of one element: a struct of the texts at some paths, and of nested `parts`.
 
-    A path such as `Port/Code` gives the trimmed text of its first match: '' if that is blank, null
-    if there is none. `@Name` gives an attribute, `_text` the element's own text and `_name` its
-    local name. Every struct also has `_no`, the element's number in the order of start tags.
+    A path such as `Port/Code` gives the trimmed text of its first match, null if that is blank or
+    missing. `..` steps up. A path may end in `@Name` for an attribute, `_text` for the element's own text
+    or `_name` for its local name. Every struct also has `_no`, the element's number in its file.
+    `start` finds the first step of each path, if that is not simply a child.
     """
 
-    def __init__(self, *paths: str, **parts):
+    def __init__(self, *paths: str, start: Callable[[str], Selector] | None = None, **parts: Shape):
         self.paths = tuple(dict.fromkeys(paths))
+        if len({(path, type(path)) for path in paths}) > len(self.paths):
+            raise ValueError("A shape reads each path in one way only")
+        self.start = start
         self.parts = parts
-        self._own = [path for path in self.paths if path[0] in "@_"]
-        self._steps: dict = {}
-        for path in self.paths:
-            steps = self._steps
-            for name in path.split("/"):
-                step = steps.setdefault(name, [None, {}])
-                steps = step[1]
-            step[0] = path
 
     @property
     def data_type(self) -> StructType:
         return StructType(
             [StructField("_no", IntegerType())]
-            + [StructField(path, StringType()) for path in self.paths]
+            + [StructField(str(path), StringType()) for path in self.paths]
             + [StructField(name, part.data_type) for name, part in self.parts.items()]
         )
 
-    def read(self, element: Element, numbers: dict) -> dict:
-        row = {"_no": numbers.get(element)}
-        _collect(element, self._steps, row)
-        for path in self._own:
-            row[path] = element.tag if path == "_name" else text_of(element) if path == "_text" else element.get(path[1:])
-        for name, part in self.parts.items():
-            row[name] = part.read(element, numbers)
-        return row
+    def read(self, forest: Forest, elements: np.ndarray) -> pa.StructArray:
+        steps = [tuple(name for name in path.split("/") if name[0] not in "@_") for path in self.paths]
+        found = first_matches(forest, elements, steps, self.start)
+        columns = {"_no": pa.array(forest.numbers[elements])}
+        columns |= {str(path): _texts(forest, path, rows) for path, rows in zip(self.paths, found)}
+        columns |= {name: part.read(forest, elements) for name, part in self.parts.items()}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 class Each:
     """An array with one entry per selected element."""
 
-    def __init__(self, select: Selector, shape):
+    def __init__(self, select: Selector, shape: Shape):
         self.select, self.shape = select, shape
 
     @property
     def data_type(self) -> ArrayType:
         return ArrayType(self.shape.data_type)
 
-    def read(self, element: Element, numbers: dict) -> list:
-        return [self.shape.read(found, numbers) for found in self.select(element)]
+    def read(self, forest: Forest, elements: np.ndarray) -> pa.ListArray:
+        owners, found = self.select(forest, elements)
+        offsets = owners.searchsorted(np.arange(len(elements) + 1))
+        return pa.ListArray.from_arrays(offsets, self.shape.read(forest, found))
 
 
 class First:
     """The first selected element, null if there is none."""
 
-    def __init__(self, select: Selector, shape):
-        self.select, self.shape = select, shape
+    def __init__(self, select: Selector, shape: Shape):
+        self.select, self.shape = first(select), shape
 
     @property
-    def data_type(self):
+    def data_type(self) -> DataType:
         return self.shape.data_type
 
-    def read(self, element: Element, numbers: dict):
-        for found in self.select(element):
-            return self.shape.read(found, numbers)
-        return None
-
-
-def text_of(element: Element) -> str:
-    return (element.text or "").strip()
-
-
-def _collect(element: Element, steps: dict, row: dict) -> None:
-    for child in element:
-        if child.tag in steps:
-            path, below = steps[child.tag]
-            if path and path not in row:
-                row[path] = (child.text or "").strip()
-            if below:
-                _collect(child, below, row)
-
+    def read(self, forest: Forest, elements: np.ndarray) -> pa.Array:
+        owners, found = self.select(forest, elements)
+        return _scatter(self.shape.read(forest, found), owners, len(elements))
 
-class LocalNames(dict):
-    """Maps `{namespace}name` to `name`, remembering each answer."""
 
-    def __missing__(self, qualified: str) -> str:
-        local = self[qualified] = qualified.rpartition("}")[2]
-        return local
-
-
-def parse_tree(content: bytes | None) -> Element | None:
-    """The root of well-formed XML, else None. A DOCTYPE is refused, so no entity is ever expanded."""
-
-    def refuse(*declaration):
-        raise ParseError("DOCTYPE")
-
-    if not content:
-        return None
-    try:
-        if b"<!DOCTYPE" in content:
-            probe = expat.ParserCreate("utf-8")
-            probe.StartDoctypeDeclHandler = refuse
-            probe.Parse(content, True)
-        return fromstring(content, XMLParser(encoding="utf-8"))
-    except (ParseError, expat.ExpatError):
-        return None
+def read_batch(contents: pa.Array, shape: Texts) -> pa.StructArray:
+    """One struct per text, with the `_namespace` of its root added; null if the text is not well-formed."""
+    forest = Forest(content.as_py() for content in contents.cast(pa.large_binary()))
+    read = pa.RecordBatch.from_struct_array(shape.read(forest, forest.roots))
+    read = read.append_column("_namespace", forest.root_namespaces())
+    return _scatter(read.to_struct_array(), forest.read_files, len(contents))
 
 
 def parse_xml(content: Column, shape: Texts) -> Column:
-    """Read each text into `shape`, matching elements by local name; null if it is not well-formed.
+    """Read each text into `shape`, matching elements by local name; null if it is not well-formed."""
 
-    The namespace of the root is added as `_namespace`.
-    """
-    data_type = shape.data_type.add("_namespace", StringType())
-    arrow_type = to_arrow_type(data_type)
-    local_names = LocalNames()
-
-    def read(text: bytes | None) -> dict | None:
-        root = parse_tree(text)
-        if root is None:
-            return None
-        namespace = root.tag.rpartition("}")[0][1:]
-        numbers = dict(zip(root.iter(), count(1)))
-        for element in numbers:
-            element.tag = local_names[element.tag]
-        return shape.read(root, numbers) | {"_namespace": namespace}
-
-    def parse_xml_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.large_binary())
-        slices = (texts.slice(start, FILES_PER_SLICE) for start in range(0, len(texts) or 1, FILES_PER_SLICE))
-        return pa.concat_arrays([pa.array([read(text) for text in part.to_pylist()], arrow_type) for part in slices])
+    def parse_xml_batch(contents: pa.Array) -> pa.Array:
+        starts = range(0, len(contents) or 1, FILES_PER_SLICE)
+        return pa.concat_arrays([read_batch(contents.slice(start, FILES_PER_SLICE), shape) for start in starts])
 
     # Declared nondeterministic so that Catalyst never copies the call into a filter and parses twice.
-    return arrow_udf(parse_xml_batch, data_type).asNondeterministic()(content)
+    return arrow_udf(parse_xml_batch, shape.data_type.add("_namespace", StringType())).asNondeterministic()(content)

@@ -10,7 +10,6 @@ from pyspark.sql.types import DecimalType
 
 from quayhouse.functions import dates
 from quayhouse.functions.totals import total
-from quayhouse.functions.values import clean
 from quayhouse.model import layout, records, tables
 from quayhouse.model.fields import BIGINT, INT, STRING, derived
 from quayhouse.model.tables import LOAD_ORDER, Table
@@ -20,9 +19,9 @@ from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import last_per
 from quayhouse.scratch import materialize_counted, work_folder
 from quayhouse.sources.documents import read_documents
-from quayhouse.sources.inbox import Selection, inbox_of, spread
-from quayhouse.sources.xml_reader import Each
-from quayhouse.streaming.runner import StreamJob, replay
+from quayhouse.sources.inbox import Selection, inbox_of
+from quayhouse.sources.xml_reader import Clean, Each
+from quayhouse.streaming.runner import StreamJob, replay, spread_batch
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import empty_warehouse, working_copy
 from quayhouse.warehouse.store import Run, Warehouse
@@ -71,7 +70,7 @@ _OPEN_AMOUNT = "CASE WHEN is_cancelled IS NOT TRUE AND outstanding != 0 THEN out
 
 
 def _documents(files: DataFrame, family: str | None = None, **parts) -> DataFrame:
-    return read_documents(spread(Selection(family=family).apply(files), files), parts)
+    return read_documents(spread_batch(files, Selection(family=family)), parts)
 
 
 def _track_shipments(run: Run, files: DataFrame) -> None:
@@ -128,15 +127,18 @@ def _seed_balances(warehouse: Warehouse) -> None:
 def _update_balances(run: Run, files: DataFrame) -> None:
     """Withdraw what the batch's invoices contributed so far, and add what their last versions say."""
     state, values = run.before, records.INVOICE.only("outstanding", "is_cancelled")
-    parts = {"context": layout.context("Company/Code"), "header": layout.header("LocalCurrency/Code", *values.paths)}
+    parts = {
+        "context": layout.context(Clean("Company/Code")),
+        "header": layout.header(Clean("LocalCurrency/Code"), *values.paths),
+    }
     versions = (
         _documents(files, "AR", **parts)
         .selectExpr("*", *values.columns("header"))
         .selectExpr(
             "invoice_number",
             *LOAD_ORDER,
-            f"{clean('context.`Company/Code`')} AS company_code",
-            f"{clean('header.`LocalCurrency/Code`')} AS currency_code",
+            "context.`Company/Code` AS company_code",
+            "header.`LocalCurrency/Code` AS currency_code",
             _OPEN_AMOUNT,
         )
     )
@@ -181,17 +183,17 @@ MATCHES = StreamJob(_match_invoices)
 
 def stream_shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each shipment's last reached and next milestone. An older version that arrives later changes nothing."""
-    stored = replay(PROGRESS, inbox_of(spark, data_dir).rows, empty_warehouse(spark))
+    stored = replay(PROGRESS, inbox_of(spark, data_dir).files(), empty_warehouse(spark))
     return stored.read(SHIPMENT_STATUS).drop("folder", "updated_at")
 
 
 def stream_open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep open balances per company and currency current, as new invoice versions retract old amounts."""
-    stored = replay(BALANCES, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
+    stored = replay(BALANCES, inbox_of(spark, data_dir).files(), working_copy(spark, data_dir))
     return stored.read(OPEN_BALANCES).drop("updated_at")
 
 
 def stream_match_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match invoices to the shipment documents of their job that land within a week, and flag those without any."""
-    stored = replay(MATCHES, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
+    stored = replay(MATCHES, inbox_of(spark, data_dir).files(), working_copy(spark, data_dir))
     return stored.read(INVOICE_MATCHES).drop("updated_at")

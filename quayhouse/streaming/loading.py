@@ -2,37 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayhouse.model import tables
-from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.plans.load import ALL_PLANS, merge, staged
-from quayhouse.sources.inbox import inbox_of, spread
-from quayhouse.streaming.runner import StreamJob, replay
+from quayhouse.plans.load import merge_files
+from quayhouse.sources.inbox import inbox_of
+from quayhouse.streaming.runner import StreamJob, replay, spread_batch
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
-from quayhouse.warehouse.store import Run
 
-
-def _load_batch(run: Run, files: DataFrame) -> None:
-    with staged(run, spread(files), ALL_PLANS) as batch:
-        merge(run, batch, ALL_PLANS)
-
-
-LOAD = StreamJob(_load_batch)
+LOAD = StreamJob(lambda run, files: merge_files(run, spread_batch(files)))
 
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the inbox into every table, and list where each invoice and shipment ends up coming from.
+    """Stream the inbox into every table, so that the warehouse need not wait for the end of the day.
 
-    It is the batch load, run per micro-batch, and ends as that would: load order decides, not arrival.
+    It is the batch load, run per micro-batch, and ends as that would: load order decides, not arrival. Returns
+    every invoice and shipment with the file that it ends up coming from.
     """
-    stored = replay(LOAD, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
-    invoices = stored.read(tables.INVOICES).selectExpr(
-        "'invoice' AS entity",
-        "invoice_number AS business_key",
-        "if(folder IS NULL, 'stored', 'ar') AS origin",
-        *LOAD_ORDER,
-        "local_total AS amount",
-    )
-    return invoices.union(
-        stored.read(tables.SHIPMENTS).selectExpr("'shipment'", "shipment_ref", views.ORIGIN, *LOAD_ORDER, "total_weight")
-    )
+    return views.headers(replay(LOAD, inbox_of(spark, data_dir).files(), working_copy(spark, data_dir)))

@@ -20,8 +20,9 @@ from quayhouse import filesystem
 from quayhouse.model import tables
 from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.model.tables import Table
-from quayhouse.operators.joins import join_null_safe
+from quayhouse.operators.joins import join_null_safe, union_all
 from quayhouse.operators.merges import Changes
+from quayhouse.scratch import write_measured
 from quayhouse.session import run_together
 
 COMMITS = "_commits"
@@ -46,28 +47,34 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.folders
 
-    def history(self, table: Table, folders: slice = slice(None)) -> DataFrame:
-        """Every row in some of the table's folders, with `_run` and `_removed`, current or not."""
+    def _scan(self, table: Table, folders: slice = slice(None)) -> DataFrame:
+        """Every row in some of the table's folders, with the `_run` that wrote it and whether it is `_removed`."""
         chosen = self.folders.get(table.name, [])[folders]
         schema = table.schema.add("_run", "string").add("_removed", "boolean")
         if not chosen:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*chosen)
 
+    def versions(self, table: Table, among: DataFrame | None = None, folders: slice = slice(None)) -> DataFrame:
+        """The current rows and those that they have replaced since the table was last compacted.
+
+        This needs no join, and is enough to find keys and to see whether a row was ever inserted.
+        `among` keeps only the rows that agree with one of its rows.
+        """
+        rows = self._scan(table, folders).where("_removed IS NULL").drop("_removed")
+        return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
+
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The current rows, with the declared schema; columns that older files lack are null.
 
-        `among` keeps only rows that agree with one of its rows. It is applied at the scan, before
-        replaced rows are weeded out, so a small batch never shuffles a large table.
+        `among` is applied at the scan, before replaced rows are weeded out, so a small batch never
+        shuffles a large table.
         """
-        rows = self.history(table)
-        if among is not None:
-            rows = join_null_safe(rows, among, among.columns, "left_semi")
+        rows = self.versions(table, among)
         if len(self.folders.get(table.name, [])) > 1:
-            changes = self.history(table, slice(1, None)).selectExpr(*table.key, "_run AS _changed_in")
-            outdated = "_changed_in > coalesce(_run, '')"
-            rows = join_null_safe(rows.where("_removed IS NULL"), changes, table.key, "left_anti", outdated)
-        return rows.drop("_run", "_removed")
+            changes = self._scan(table, slice(1, None)).selectExpr(*table.key, "_run AS _changed_in")
+            rows = join_null_safe(rows, changes, table.key, "left_anti", "_changed_in > coalesce(_run, '')")
+        return rows.drop("_run")
 
     def columns_on_disk(self, table: Table) -> list[str]:
         """The declared columns that the newest files hold. Tables that were taken over may have only some."""
@@ -146,39 +153,47 @@ class Run:
     def has_written(self, table: Table) -> bool:
         return self.folders.get(table.name) != self.before.folders.get(table.name)
 
+    def folder_of(self, table: Table) -> str:
+        """Where this run writes a table."""
+        return f"{self.warehouse.root}/{table.name}/{self.name}"
+
     def written(self, table: Table) -> DataFrame:
         """The rows that this run has inserted or replaced."""
-        rows = self.after.history(table, slice(-1, None) if self.has_written(table) else slice(0))
-        return rows.where("_removed IS NULL").drop("_run", "_removed")
-
-    def apply(self, table: Table, changes: Changes) -> None:
-        """Write only what changes."""
-        rows = self._conform(table, self.before.history(table, slice(0)) if changes.rows is None else changes.rows)
-        if changes.removed is not None and table.name in self.folders:
-            removals = changes.removed.selectExpr(*table.key, f"'{self.name}' AS _run", "true AS _removed")
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        self.folders[table.name] = [*self.folders.get(table.name, []), self._write(table, rows)]
+        own = slice(-1, None) if self.has_written(table) else slice(0)
+        return self.after.versions(table, folders=own).drop("_run")
+
+    def apply(self, table: Table, changes: Changes, **measures: str) -> dict:
+        """Write only what changes, and return any `measures`, SQL aggregates of what was written."""
+        written = [] if changes.rows is None else [self._conform(table, changes.rows)]
+        if changes.removed is not None and self.before.has(table):
+            written.append(changes.removed.selectExpr(*table.key, f"'{self.name}' AS _run", "true AS _removed"))
+        if not written:
+            return {}
+        measured = write_measured(union_all(written), self.folder_of(table), table.partitioned_by, **measures)
+        self.folders[table.name] = [*self.folders.get(table.name, []), self.folder_of(table)]
         self._tables[table.name] = table
+        return measured
 
     def compact(self, table: Table) -> None:
         self.overwrite(table, self.after.read(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Write the whole table anew."""
-        self.folders[table.name] = [self._write(table, self._conform(table, rows))]
+        write_measured(self._conform(table, rows), self.folder_of(table), table.partitioned_by)
+        self.folders[table.name] = [self.folder_of(table)]
 
     def clear(self) -> None:
         """Start from an empty warehouse. The files of earlier versions stay readable."""
         self.folders, self.notes = {}, {}
 
     def commit(self) -> Snapshot:
+        """Publish all that was written, and the notes, as the next version."""
         inside = f"{self.warehouse.root}/"
         folders = {name: [folder.removeprefix(inside) for folder in listed] for name, listed in self.folders.items()}
         commit = {"run": self.name, "started_at": self.started_at.isoformat(), "folders": folders, "notes": self.notes}
+        text = json.dumps(commit, indent=1, sort_keys=True)
         try:
-            filesystem.publish_text(
-                self.warehouse.spark, self.warehouse.commit_file(self.version), json.dumps(commit, indent=1, sort_keys=True)
-            )
+            filesystem.publish_text(self.warehouse.spark, self.warehouse.commit_file(self.version), text)
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"Version {self.version} was committed by another run") from taken
         self._compact_crowded_tables()
@@ -193,6 +208,7 @@ class Run:
             run.commit()
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns, with their types. Those that `rows` lack are null."""
         given = {column.name: column.dataType for column in rows.schema}
 
         def declared(column) -> str:
@@ -206,11 +222,6 @@ class Run:
 
         return rows.selectExpr(*map(declared, table.fields), f"'{self.name}' AS _run")
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.warehouse.root}/{table.name}/{self.name}"
-        rows.write.partitionBy(*table.partitioned_by).parquet(folder)
-        return folder
-
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The tables at a location: a warehouse's last commit, or a folder of `<table>.parquet` exports."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quayhouse.model import tables
 from quayhouse.model.sequences import SEQUENCES, key_owner, token_code
-from quayhouse.model.tables import PARENT_KEYS, Table
-from quayhouse.operators.joins import look_up, union_all
+from quayhouse.model.tables import LOAD_ORDER, PARENT_KEYS, Table
+from quayhouse.operators.joins import join_back, look_up, union_all
 from quayhouse.operators.numbering import number_by_key
 from quayhouse.operators.picking import first_per, last_per
 from quayhouse.warehouse.store import Snapshot
@@ -62,59 +62,81 @@ def of_shipments(stored: Snapshot, rows: DataFrame) -> DataFrame:
     return rows.join(members(stored, tables.SHIPMENTS).toDF("shipment_key", "shipment_ref"), "shipment_key")
 
 
-def of_headers(stored: Snapshot, table: Table) -> DataFrame:
-    """The rows directly under an invoice or a shipment, with its `parent_kind` and `business_key`."""
-    headers = union_all(
-        members(stored, owner).selectExpr(f"'{kind}' AS parent_kind", "key AS parent_key", "code AS business_key")
-        for kind, owner in (("invoice", tables.INVOICES), ("shipment", tables.SHIPMENTS))
-    )
+def under_headers(stored: Snapshot, table: Table) -> DataFrame:
+    """The rows directly under an invoice or a shipment, with its `parent_kind` and `parent_key`."""
     rows = stored.read(table).where(f"{only_parent('invoice_key', table)} OR {only_parent('shipment_key', table)}")
     return rows.selectExpr(
         "*",
         "if(invoice_key IS NULL, 'shipment', 'invoice') AS parent_kind",
         "coalesce(invoice_key, shipment_key) AS parent_key",
-    ).join(headers, ["parent_kind", "parent_key"])
+    )
+
+
+def of_headers(stored: Snapshot, rows: DataFrame) -> DataFrame:
+    """The rows from `under_headers` whose parent exists, with its `business_key`."""
+    parents = union_all(
+        members(stored, owner).selectExpr(f"'{kind}' AS parent_kind", "key AS parent_key", "code AS business_key")
+        for kind, owner in (("invoice", tables.INVOICES), ("shipment", tables.SHIPMENTS))
+    )
+    return rows.join(parents, ["parent_key", "parent_kind"])
 
 
 def of_documents(stored: Snapshot, table: Table) -> DataFrame:
     """The rows that each `family` gave its own parents: invoices from AR, shipments from CSL."""
-    own = of_headers(stored, table).where("doc_source = if(parent_kind = 'invoice', 'AR', 'CSL')")
-    return own.withColumnRenamed("doc_source", "family")
+    own = under_headers(stored, table).where("doc_source = if(parent_kind = 'invoice', 'AR', 'CSL')")
+    return of_headers(stored, own).withColumnRenamed("doc_source", "family")
+
+
+def headers(stored: Snapshot) -> DataFrame:
+    """Invoices and shipments in one list, each with where it came from and, as `amount`, its total or its weight."""
+    invoiced = stored.read(tables.INVOICES).selectExpr(
+        "'invoice' AS entity",
+        "invoice_number AS business_key",
+        "if(folder IS NULL, 'stored', 'ar') AS origin",
+        *LOAD_ORDER,
+        "local_total AS amount",
+    )
+    return invoiced.union(
+        stored.read(tables.SHIPMENTS).selectExpr("'shipment'", "shipment_ref", ORIGIN, *LOAD_ORDER, "total_weight")
+    )
 
 
 def invoices(stored: Snapshot) -> DataFrame:
-    return with_codes(
+    in_codes = with_codes(
         stored,
         stored.read(tables.INVOICES),
         company_code="company_key",
         branch_code="branch_key",
         currency_code="local_currency_key",
         org_code="org_key",
-    ).selectExpr(
-        *"invoice_number invoice_key file_name source_key company_code branch_code currency_code org_code".split(),
-        *"job_number transaction_date_key due_date_key term_days local_total outstanding exchange_rate is_cancelled".split(),
+    )
+    return in_codes.select(
+        "invoice_number", "invoice_key", "file_name", "source_key", "company_code", "branch_code", "currency_code",
+        "org_code", "job_number", "transaction_date_key", "due_date_key", "term_days", "local_total", "outstanding",
+        "exchange_rate", "is_cancelled",
     )
 
 
 def shipments(stored: Snapshot) -> DataFrame:
-    return with_codes(
+    in_codes = with_codes(
         stored,
         stored.read(tables.SHIPMENTS),
         loading_port="loading_port_key",
         discharge_port="discharge_port_key",
         container_mode="container_mode_key",
         co2e_unit="co2e_unit_key",
-    ).selectExpr(
-        "shipment_ref",
-        ORIGIN,
-        *"file_name consol_job loading_port discharge_port container_mode total_weight co2e co2e_unit is_hazardous".split(),
+    )
+    return in_codes.selectExpr(
+        "shipment_ref", ORIGIN, "file_name", "consol_job", "loading_port", "discharge_port", "container_mode",
+        "total_weight", "co2e", "co2e_unit", "is_hazardous",
     )
 
 
 def organizations(stored: Snapshot) -> DataFrame:
     located = with_codes(stored, stored.read(tables.ORGANIZATIONS), country_code="country_key", port_code="port_key")
-    return located.selectExpr(
-        *"org_code org_key company_name country_code port_code address_type address1 city email gov_reg_num".split()
+    return located.select(
+        "org_code", "org_key", "company_name", "country_code", "port_code", "address_type", "address1", "city",
+        "email", "gov_reg_num",
     )
 
 
@@ -136,13 +158,14 @@ def sub_shipments(stored: Snapshot) -> DataFrame:
 
 def of_sub_shipments(stored: Snapshot, rows: DataFrame) -> DataFrame:
     """The rows whose sub-shipment exists, with its `shipment_ref` and `sub_position`."""
-    return rows.join(sub_shipments(stored).select("sub_shipment_key", "shipment_ref", "sub_position"), "sub_shipment_key")
+    subs = sub_shipments(stored).select("sub_shipment_key", "shipment_ref", "sub_position")
+    return rows.join(subs, "sub_shipment_key")
 
 
 def with_preference(stored: Snapshot, legs: DataFrame) -> DataFrame:
     """Mark a shipment's legs as preferred if they are from shipment documents, or if it has none that are."""
     documented = under(stored, tables.TRANSPORT_LEGS, "shipment_key").where("doc_source = 'CSL'").select("shipment_key")
-    flagged = look_up(legs, "shipment_key", documented.distinct(), "shipment_key", is_documented="true")
+    flagged = join_back(legs, documented.distinct().selectExpr("*", "true AS is_documented"), ["shipment_key"], "left")
     return flagged.withColumn("is_preferred", F.expr("doc_source <=> 'CSL' OR is_documented IS NULL"))
 
 

@@ -34,7 +34,7 @@ def evaluate(spark, request):
 @pytest.mark.parametrize(
     ("rule", "inputs", "expected"),
     [
-        (values.text, ["a", "", None], ["a", None, None]),
+        (values.blank_to_null, ["a", "", None], ["a", None, None]),
         (values.clean, ["a  \n b", "", None], ["a b", None, None]),
         (values.utf16_length, ["añb", "😀", ""], [3, 2, 0]),
         (values.integer, ["007", "-7", "7.0", "", "2147483647", "2147483648", "٧"], [7, None, None, None, 2**31 - 1, None, None]),

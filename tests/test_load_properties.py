@@ -10,7 +10,7 @@ from quayhouse.model import records, tables
 from quayhouse.model.sequences import key_owner, referenced_table
 from quayhouse.operators import joins, numbering
 from quayhouse.plans import operations, outcomes
-from quayhouse.plans.batch import Plan
+from quayhouse.plans.batch import Plan, Step
 from quayhouse.plans.load import ALL_PLANS, load
 from quayhouse.quality.integrity import audit
 from quayhouse.session import run_together
@@ -145,12 +145,12 @@ def test_the_counts_per_file_add_up_to_the_rows_gained(at_once, hostile):
 
 
 def test_a_failing_table_keeps_all_others_uncommitted(spark, files):
-    def fail(batch):
-        return batch.arrived.select(F.raise_error(F.lit("lost the disk")).cast("bigint").alias("job_key"))
+    def fail(batch, plan):
+        return batch.files.rows.select(F.raise_error(F.lit("lost the disk")).cast("bigint").alias("job_key"))
 
     warehouse = empty_warehouse(spark)
     with pytest.raises(Exception, match="lost the disk"):
-        load(warehouse, files, [operations.NOTES, Plan(tables.JOBS, (), fail)])
+        load(warehouse, files, [operations.NOTES, Plan(tables.JOBS, Step.FILES, fail)])
     assert warehouse.snapshot().folders == {}
 
 

@@ -7,7 +7,7 @@ import pytest
 from quayhouse.operators import graphs, joins, numbering
 from quayhouse.operators.intervals import events_within
 from quayhouse.operators.joins import join_hot_first, look_up
-from quayhouse.operators.lists import only_repeats, without_repeats
+from quayhouse.operators.lists import unnest_firsts, unnest_repeats
 from quayhouse.operators.merges import count_changes, insert_absent
 from quayhouse.operators.picking import first_per, last_set_per
 from tests.brute_force.reports import distances
@@ -87,12 +87,13 @@ def test_repeats_in_lists(spark):
     def identity(member):
         return f"struct(upper({member}))"
 
-    def members(rows):
-        return sorted((row.own for row in rows.collect()), key=len)
+    def assert_members(rows, expected):
+        assert_rows(rows.select("place", "member"), enumerate(expected))
 
-    assert members(without_repeats(lists, "own", identity)) == [[], ["b", None, "A", "c"]]
-    assert members(without_repeats(lists, "own", identity, known="known")) == [[], ["b", None, "A"]]
-    assert members(only_repeats(lists, "own", identity)) == [[], ["B", None]]
+    assert_members(unnest_firsts(lists, "own", identity), ["b", None, "A", "c"])
+    assert_members(unnest_firsts(lists, "own", identity, known="known"), ["b", None, "A"])
+    assert_members(unnest_firsts(lists, "own", identity, when="false"), ["b", None, "A", "B", None, "c"])
+    assert_members(unnest_repeats(lists, "own", identity), ["B", None])
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, many_partitions):

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from quayhouse.model import layout
 from quayhouse.sources import documents
 from quayhouse.sources.documents import classify_files
-from quayhouse.sources.elements import document_paths
+from quayhouse.sources.elements import document_elements
 from quayhouse.sources.folders import FolderInbox
 from quayhouse.sources.inbox import Selection
 from quayhouse.sources.selectors import anywhere, members, members_of, outside
-from quayhouse.sources.xml_reader import Each, Texts, parse_xml
+from quayhouse.sources.xml_reader import Each, Present, Texts, parse_xml
 from tests.compare import assert_rows
 from tests.documents import files_frame, invoice, shipment
 
@@ -23,8 +23,8 @@ def parsed(spark, shape, *contents):
 def test_text_is_that_of_the_first_match_before_any_child(spark):
     content = """<u:R xmlns:u="urn:x" kind=" k "><u:A>  a<!-- c -->&amp;<![CDATA[<b>]]> <B/>tail</u:A><A>second</A>
                  <C/><C><D>deep</D></C></u:R>"""
-    (row,) = parsed(spark, Texts("A", "A/B", "C/D", "Missing", "@kind", "_name"), content)
-    assert tuple(row) == (1, "a&<b>", "", "deep", None, " k ", "R", "urn:x")
+    (row,) = parsed(spark, Texts("A", Present("A/B"), "C", "C/D", Present("Missing"), "@kind", "_name"), content)
+    assert tuple(row) == (1, "a&<b>", "", None, "deep", None, " k ", "R", "urn:x")
 
 
 def test_only_well_formed_text_without_a_doctype_is_read(spark):
@@ -50,7 +50,7 @@ def test_a_header_value_falls_back_to_any_depth_only_if_it_is_missing(spark):
 
 def test_very_deep_nesting_is_read(spark):
     files = files_frame(spark, {"20250701/AR_1.xml": invoice("N1", "<a>" * 3000 + "</a>" * 3000)})
-    assert document_paths(files).count() == 3003
+    assert document_elements(files).count() == 3003
 
 
 def test_each_file_gets_the_first_reason_that_applies(spark, monkeypatch):
