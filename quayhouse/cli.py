@@ -5,16 +5,17 @@ The status is 0 on success, 1 if a check has findings or an input is missing, an
 
 import argparse
 import datetime
+import inspect
 import sys
-from collections.abc import Sequence
+import textwrap
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayhouse import filesystem
+from quayhouse import catalog, filesystem
 from quayhouse.functions.dates import CALENDAR_END, CALENDAR_START
 from quayhouse.functions.file_names import FAMILY_PREFIXES
-from quayhouse.learning import charge_codes, forecasts
 from quayhouse.model import tables
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.plans import outcomes
@@ -23,11 +24,10 @@ from quayhouse.plans.load import prepare
 from quayhouse.plans.ranges import ResumableLoad, require_folder
 from quayhouse.profiling.structure import infer_structure, write_schemas
 from quayhouse.quality import integrity, validation
-from quayhouse.reports import organizations, receivables, transport
 from quayhouse.session import build_session
 from quayhouse.sources.folders import FolderInbox
 from quayhouse.sources.inbox import Inbox, Selection, TableInbox
-from quayhouse.streaming import business, feed, loading, runner
+from quayhouse.streaming import balances, feed, loading, matching, progress, runner
 from quayhouse.warehouse import export, setup
 from quayhouse.warehouse.calendar import fill_calendar
 from quayhouse.warehouse.store import Warehouse, open_tables
@@ -36,36 +36,19 @@ STREAMS = {
     "load": loading.LOAD,
     "deliveries": feed.DELIVERIES,
     "hours": feed.HOURS,
-    "progress": business.PROGRESS,
-    "balances": business.BALANCES,
-    "matches": business.MATCHES,
+    "progress": progress.PROGRESS,
+    "balances": balances.BALANCES,
+    "matches": matching.MATCHES,
 }
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        receivables.receivables_aging,
-        receivables.monthly_invoicing,
-        receivables.top_debtors,
-        receivables.charge_margin_by_debtor,
-        receivables.shipment_billing_status,
-        receivables.reconcile_invoice_charges,
-        receivables.approx_distinct_debtors,
-        transport.lane_volumes_and_emissions,
-        transport.carrier_punctuality,
-        transport.milestone_delays,
-        transport.route_breaks,
-        transport.port_connections,
-        transport.approx_transit_quantiles,
-        organizations.organization_clusters,
-        integrity.check_unique_keys,
-        integrity.check_one_parent,
-        integrity.check_references,
-        forecasts.predict_late_arrival,
-        forecasts.predict_days_to_pay,
-        charge_codes.suggest_charge_codes,
-    )
-}
+# What the monitors write. These can be queried like the tables of the star.
+MONITOR_TABLES = (
+    feed.DELIVERY_LOG,
+    feed.HOURLY_FILES,
+    progress.SHIPMENT_STATUS,
+    balances.OPEN_BALANCES,
+    matching.INVOICE_MATCHES,
+)
 
 
 def _inbox(spark: SparkSession, location: str) -> Inbox:
@@ -126,23 +109,51 @@ def bulk_load(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(run.written(tables.BULK_FILES).groupBy("action").count().orderBy("action"))
     if args.apply:
         run.commit()
-    print(f"{'Applied' if args.apply else 'Not applied'}. Each file is listed in {run.folders[tables.BULK_FILES.name][-1]}")
+    print(f"{'Applied' if args.apply else 'Not applied'}. Each file is listed in {run.folder_of(tables.BULK_FILES)}")
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the inbox files that land in a folder as Parquet, resuming from a checkpoint."""
     files = runner.read_landing(spark, args.landing, args.files_per_batch)
-    runner.start(STREAMS[args.job], files, Warehouse(spark, args.warehouse), args.checkpoint, args.every).awaitTermination()
+    running = runner.start(STREAMS[args.job], files, Warehouse(spark, args.warehouse), args.checkpoint, args.every)
+    running.awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the tables and give the answer as tab-separated text."""
-    _emit(export.run_sql(open_tables(spark, args.warehouse), args.sql), args.out)
+    _emit(export.run_sql(open_tables(spark, args.warehouse), args.sql, MONITOR_TABLES), args.out)
+
+
+def _job_settings(job: Callable, settings: Sequence[str]) -> dict:
+    """Keyword arguments from NAME=VALUE texts, each of the type of its parameter's default."""
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    chosen = {}
+    for name, _, value in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has {sorted(defaults) or 'none'}")
+        is_date = isinstance(defaults[name], datetime.date)
+        chosen[name] = datetime.date.fromisoformat(value) if is_date else type(defaults[name])(value)
+    return chosen
+
+
+def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job and give its report as tab-separated text."""
+    job = catalog.JOBS[args.name]
+    _emit(job(spark, args.data, **_job_settings(job, args.set)), args.out)
+
+
+def jobs(args: argparse.Namespace) -> None:
+    """List the ready-made jobs and what each is for."""
+    for name, job in catalog.JOBS.items():
+        print(name, textwrap.indent(inspect.getdoc(job), "    "), "", sep="\n")
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, check or forecast over the tables."""
-    _emit(REPORTS[args.name](spark, args.warehouse), args.out)
+def describe(args: argparse.Namespace) -> None:
+    """Print the data dictionary: every column, its type, what it refers to and the elements that feed it."""
+    print("table", "column", "type", "refers_to", "elements", sep="\t")
+    for entry in catalog.data_dictionary():
+        print(*entry, sep="\t")
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -189,11 +200,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
-    places = {"warehouse": "folder of the warehouse", "inbox": "root of the day folders, or an inbox table *.parquet"}
+    places = {
+        "warehouse": "folder of the warehouse",
+        "inbox": "root of the day folders, or an inbox table *.parquet",
+        "data": "a data folder or, for a job that needs no inbox, a warehouse",
+    }
     iso_date = datetime.date.fromisoformat
 
-    def command(action, *positionals: str):
-        subparser = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+    def command(action: Callable, *positionals: str) -> Callable:
+        word = action.__name__.replace("_", "-")
+        subparser = commands.add_parser(word, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         for name in positionals:
             subparser.add_argument(name, help=places.get(name))
@@ -229,10 +245,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(query, "warehouse", "sql")("--out", metavar="FOLDER")
 
-    option = command(report, "warehouse")
-    option("name", choices=REPORTS)
+    option = command(run_job, "data")
+    option("name", choices=catalog.JOBS, metavar="name", help="one of those that the command `jobs` lists")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting, such as as_of=2025-08-31")
     option("--out", metavar="FOLDER")
 
+    command(jobs)
+    command(describe)
     command(audit, "warehouse")
     command(compact, "warehouse")
     command(validate, "inbox", "schema")("--prefix", default=FAMILY_PREFIXES["AR"])
@@ -242,6 +261,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    if args.action in (jobs, describe):
+        return args.action(args) or 0
     try:
         return args.action(SparkSession.getActiveSession() or build_session(args.master), args) or 0
     except FileNotFoundError as missing:

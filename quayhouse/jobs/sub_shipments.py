@@ -112,8 +112,9 @@ def cascade_sub_shipment_deletes(spark: SparkSession, data_dir: str) -> DataFram
     """
     run = working_copy(spark, data_dir).begin()
     superseded = documents_of(spark, data_dir, "CSL", subs=layout.subs()).where("size(subs) > 0").select("shipment_ref")
-    subs = views.of_shipments(run.before, run.before.read(tables.SUB_SHIPMENTS)).select("sub_shipment_key", "shipment_ref")
-    doomed = materialize_counted(subs.join(superseded.distinct(), "shipment_ref", "left_semi"), "superseded")
+    shipments = run.before.read(tables.SHIPMENTS).join(superseded.distinct(), "shipment_ref", "left_semi")
+    subs = run.before.read(tables.SUB_SHIPMENTS).join(shipments.select("shipment_key", "shipment_ref"), "shipment_key")
+    doomed = materialize_counted(subs.select("sub_shipment_key", "shipment_ref"), "superseded")
     deleted = {
         table: run.before.read(table).join(doomed.few(doomed.rows), "sub_shipment_key")
         for table in tables.FACTS

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.functions.dates import is_calendar_date
 from quayhouse.model import tables
-from quayhouse.operators.joins import join_hot_first, union_all
+from quayhouse.operators.joins import join_back, join_hot_first, union_all
 from quayhouse.operators.picking import first_per
 from quayhouse.scratch import materialize_counted
 from quayhouse.warehouse.store import open_tables
@@ -27,7 +27,8 @@ def suggest_charge_codes(spark: SparkSession, data_dir: str, cut_off: int = 2025
     """Suggest a code for every described line that is not among the coded lines billed before `cut_off`.
 
     A wording seen in those gets its commonest code. For a new wording its words vote, and without a
-    known word the commonest code of all is taken. All of this runs on distinct wordings.
+    known word the commonest code of all is taken. All of this runs on distinct wordings. Returns each such
+    line with its own code and the suggested one.
     """
     lines = (
         open_tables(spark, data_dir)
@@ -45,18 +46,19 @@ def suggest_charge_codes(spark: SparkSession, data_dir: str, cut_off: int = 2025
     seen, asked = counts.rows.where("code IS NOT NULL"), counts.rows.where("code IS NULL").drop("code")
     commonest = seen.groupBy("code").agg(F.expr("sum(lines) AS lines")).orderBy(F.desc("lines"), "code").first()
     voted = (
-        asked.selectExpr("wording", _WORDS)
-        .join(_word_votes(seen), "word")
+        join_back(asked.selectExpr("wording", _WORDS), _word_votes(seen), ["word"])
         .groupBy("wording", "code")
         .agg(F.expr("sum(weight) AS support"))
     )
+    fallback = F.lit(commonest and commonest.code).cast("string")
     candidates = union_all(
         [
             seen.selectExpr("wording", "code", "lines AS support", "1 AS tier"),
             voted.selectExpr("*", "2 AS tier"),
-            asked.select("wording", F.lit(commonest and commonest.code).cast("string").alias("code"), F.lit(3).alias("tier")),
+            asked.select("wording", fallback.alias("code"), F.lit(3).alias("tier")),
         ]
     )
-    best = first_per(candidates, ["wording"], ["tier", "support DESC", "code"]).selectExpr("wording", "code AS suggested_code")
-    suggested = join_hot_first(lines.where("code IS NULL"), best.join(asked, "wording"), "wording", "lines", counts.count)
+    best = first_per(candidates, ["wording"], ["tier", "support DESC", "code"])
+    answers = asked.join(best.selectExpr("wording", "code AS suggested_code"), "wording")
+    suggested = join_hot_first(lines.where("code IS NULL"), answers, "wording", "lines", counts.count)
     return suggested.select("charge_line_key", "charge_code", "suggested_code")

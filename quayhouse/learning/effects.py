@@ -47,9 +47,10 @@ def fit_effects(examples: DataFrame, target: str, features: Sequence[str], defau
     mean = examples.selectExpr(f"avg({target})").first()[0]
     model = EffectModel(default if mean is None else mean)
     for feature in features:
-        residuals = model.predict(examples, "_so_far").selectExpr(f"{feature} AS level", f"({target}) - _so_far AS residual")
         statistics = (
-            residuals.where("level IS NOT NULL")
+            model.predict(examples, "_so_far")
+            .selectExpr(f"{feature} AS level", f"({target}) - _so_far AS residual")
+            .where("level IS NOT NULL")
             .groupBy("level")
             .agg(
                 F.expr("CAST(count(1) AS DOUBLE) AS size"),

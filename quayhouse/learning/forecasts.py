@@ -18,10 +18,16 @@ INVOICE_FEATURES = ("terms", "org_key")
 
 
 def predict_late_arrival(spark: SparkSession, data_dir: str, cut_off: int = 20250101) -> DataFrame:
-    """The probability that a planned leg arrives late, from its carrier, mode, port of discharge and season."""
+    """The probability that a planned leg arrives late, from its carrier, mode, port of discharge and season.
+
+    Returns each route leg that is due from `cut_off` on, with the forecast and, once it is known, the outcome.
+    """
     planned = views.route_legs(open_tables(spark, data_dir)).where(dates.is_calendar_date("est_arrival_date_key"))
     legs = planned.selectExpr(
-        *"leg_key est_arrival_date_key carrier_org_key discharge_port_key".split(),
+        "leg_key",
+        "est_arrival_date_key",
+        "carrier_org_key",
+        "discharge_port_key",
         "lower(transport_mode) AS mode",
         f"{dates.month_of('est_arrival_date_key')} AS month",
         f"{dates.days_between('est_arrival_date_key', 'act_arrival_date_key')} > 0 AS was_late",
@@ -39,7 +45,8 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, cut_off: int = 2025
 def predict_days_to_pay(spark: SparkSession, data_dir: str, cut_off: int = 20250101) -> DataFrame:
     """Days until an invoice is paid: its terms, plus how far such terms and its debtor usually overrun.
 
-    A few very late payers pull a mean up, so the forecast is shifted by the median training error.
+    A few very late payers pull a mean up, so the forecast is shifted by the median training error. Returns each
+    standing invoice dated from `cut_off` on, with the forecast and, once it is paid, the days that it took.
     """
     stored = open_tables(spark, data_dir)
     payments = (
@@ -53,7 +60,9 @@ def predict_days_to_pay(spark: SparkSession, data_dir: str, cut_off: int = 20250
         .where(dates.is_calendar_date("transaction_date_key"))
         .join(payments, "invoice_key", "left")
         .selectExpr(
-            *"invoice_number transaction_date_key org_key".split(),
+            "invoice_number",
+            "transaction_date_key",
+            "org_key",
             "CAST(coalesce(term_days, 0) AS BIGINT) AS terms",
             f"{dates.days_between('transaction_date_key', 'paid_date_key')} AS actual_days",
         )

@@ -88,7 +88,7 @@ def _by_level(select: Selector, shape: Texts, levels: Selector = LEVELS) -> Each
 
 def _source_key(source_type: str) -> First:
     sources = within(THE_SHIPMENT, child("DataContext"), members("DataSource"))
-    return First(last(having(sources, "Type", source_type)), Texts("Key"))
+    return First(last(having(sources, "Type", source_type)), Texts("Type", "Key"))
 
 
 def _long_texts(field: str, limit: int) -> Selector:
@@ -104,7 +104,7 @@ _INVOICE_COSTING = by_family(AR=first(outside("JobCosting", "SubShipment")))
 # What every read needs to tell documents from other files and to find their business keys.
 IDENTITY = {"invoice": header("Number"), "job": _source_key(SHIPMENT_JOB), "consol": _source_key(CONSOL_JOB)}
 
-PARTS = {
+MAPPED_PARTS = {
     # Headers
     "context": context(*records.CONTEXT.paths, Clean("EventBranch/Code")),
     "header": header(*records.INVOICE.paths),
@@ -172,10 +172,15 @@ PARTS = {
     "exceptions": Each(anywhere("Exception"), records.EXCEPTION.shape()),
     "notes": Each(members_of(anywhere("NoteCollection"), "Note"), records.NOTE.shape()),
     "message_numbers": Each(first_collection("MessageNumber"), records.MESSAGE_NUMBER.shape()),
-    # Values that are checked against their columns
+}
+
+# Values that are checked against the limits of their columns, wherever they occur.
+CHECKED_PARTS = {
     "long_texts": Each(
         one_after_another(*(_long_texts(field, limit) for field, limit in limits.TEXT_LIMITS.items())),
         Texts("../_name", "_name", "_text"),
     ),
     "typed_texts": Each(longer_than(named("|".join(limits.AMOUNTS + limits.DATES)), 0), Texts("_name", "_text")),
 }
+
+PARTS = MAPPED_PARTS | CHECKED_PARTS

@@ -40,17 +40,25 @@ CHILD_CONTEXT = Record(
     keys("data_provider", data_provider="DataProvider"),
 )
 
-CONTEXT = Record(
+CONTEXT_KEYS = Record(
     CHILD_CONTEXT,
     coded("event_type", "EventType"),
     coded("action_purpose", "ActionPurpose"),
     keys("enterprise", enterprise="EnterpriseID"),
     keys("server", server="ServerID"),
+)
+
+# The entities to which no record but the context refers.
+CONTEXT_ONLY_ENTITIES = CONTEXT_KEYS.entities - {"department", "user"}
+
+TRIGGER = Record(
     moments(trigger="TriggerDate"),
     integers("TriggerCount"),
     texts("TriggerDescription", "TriggerType", "EventReference", event_timestamp="Timestamp"),
 )
 
+CONTEXT = Record(CONTEXT_KEYS, TRIGGER)
+
 INVOICE = Record(
     coded("branch", "Branch"),
     coded("account_group", account_group="ARAccountGroup"),

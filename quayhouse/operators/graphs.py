@@ -1,48 +1,77 @@
 """Connected components and shortest chains, as repeated joins. Each pass is written to shared storage."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.operators.joins import broadcast_if_few, union_all
-from quayhouse.scratch import materialize_counted, materialize_measured
+from quayhouse.operators.joins import broadcast_if_few, join_back, union_all
+from quayhouse.scratch import materialize_measured
+
+# Edges that a task contracts at once.
+EDGES_IN_MEMORY = 1_000_000
 
 # Chains that one pass may try before it is cheaper to extend them by a single edge.
 DOUBLING_BUDGET = 50_000_000
 
 
-def _lowest_neighbours(edges: DataFrame, at_most: int | None) -> DataFrame:
-    return broadcast_if_few(edges.groupBy("node").agg(F.expr("least(node, min(other)) AS lowest")), at_most)
+def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Edges that connect the same nodes as the given ones, each node straight to the lowest that it can reach."""
+    ends = np.array([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+    nodes, places = np.unique(ends, return_inverse=True)
+    (left, right), roots = places.reshape(ends.shape), np.arange(len(nodes))
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_IN_MEMORY:
+            yield _as_stars(held)
+            held = []
+    if held:
+        yield _as_stars(held)
+
+
+def _star_steps(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Tie each node's higher neighbours, and then its lower ones, to the lowest that it has."""
+
+    def with_lowest(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
+        lowest = neighbours.groupBy("node").agg(F.expr("least(node, min(other)) AS lowest"))
+        return join_back(rows, broadcast_if_few(lowest, 2 * edge_count), ["node"])
+
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    large = with_lowest(both_ways.where("other > node"), both_ways).selectExpr("other AS node", "lowest AS other")
+    return with_lowest(large, large).selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for each node that is not itself a root.
 
-    `edges` are pairs of integers. This is the alternating large-star and small-star method of
+    `edges` are pairs of long integers. This is the alternating large-star and small-star method of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It shortens chains
-    geometrically, never adds edges, and handles a hub by partial aggregation.
+    geometrically, never adds edges, and handles a hub by partial aggregation. Between its steps, each task
+    contracts the edges that it happens to hold, which saves passes.
     """
-    edges = edges.toDF("node", "other").where("node != other")
-    measured = None
+    edges, before = edges.toDF("node", "other").where("node != other"), None
     while True:
-        nodes = None if measured is None else 2 * measured["edges"]
-        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        large_star = (
-            both_ways.where("other > node")
-            .join(_lowest_neighbours(both_ways, nodes), "node")
-            .selectExpr("other AS node", "lowest AS other")
-        )
-        small_star = (
-            large_star.join(_lowest_neighbours(large_star, nodes), "node")
-            .selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
-            .distinct()
-        )
-        # Any step that changes the edges lowers their number or the sum of their ends.
         edges, now = materialize_measured(
-            small_star, "components", edges="count(1)", ends="sum(CAST(node AS DECIMAL(20)) + other)"
+            edges.mapInArrow(_contract, "node BIGINT, other BIGINT"),
+            "components",
+            edges="count(1)",
+            ends="sum(CAST(node AS DECIMAL(20)) + other)",
         )
-        if now == measured:
+        # Any step that changes the edges lowers their number or the sum of their ends.
+        if now == before:
             return edges.toDF("node", "root")
-        measured = now
+        edges, before = _star_steps(edges, now["edges"]), now
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
@@ -52,12 +81,12 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
     extended by all chains found so far and not just by one edge, which doubles the reach per pass.
     """
     links = edges.toDF("source", "target").where("source != target").distinct().withColumn("length", F.lit(1))
-    direct = materialize_counted(links, "chains")
-    found, found_count, frontier, frontier_count, reach = [direct.rows], direct.count, direct.rows, direct.count, 1
-    targets = direct.rows.select("target").distinct().count()
+    direct, size = materialize_measured(links, "chains", links="count(1)", targets="approx_count_distinct(target)")
+    found, found_count = [direct], size["links"]
+    frontier, frontier_count, reach = direct, size["links"], 1
     while frontier_count:
-        doubling = frontier_count * targets <= DOUBLING_BUDGET
-        steps, step_count = (union_all(found), found_count) if doubling else (direct.rows, direct.count)
+        doubling = frontier_count * size["targets"] <= DOUBLING_BUDGET
+        steps, step_count = (union_all(found), found_count) if doubling else (direct, size["links"])
         reach += reach if doubling else 1
         longer = (
             frontier.toDF("source", "via", "so_far")
@@ -67,8 +96,9 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(so_far + more) AS length"))
             .join(broadcast_if_few(union_all(found), found_count), ["source", "target"], "left_anti")
         )
-        longer, measured = materialize_measured(longer, "chains", new="count(1)", frontier=f"count_if(length = {reach})")
+        at_reach = f"length = {reach}"
+        longer, measured = materialize_measured(longer, "chains", new="count(1)", frontier=f"count_if({at_reach})")
         found.append(longer)
         found_count += measured["new"]
-        frontier, frontier_count = longer.where(f"length = {reach}"), measured["frontier"]
+        frontier, frontier_count = longer.where(at_reach), measured["frontier"]
     return union_all(found)

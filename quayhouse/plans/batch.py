@@ -67,8 +67,8 @@ class Batch:
         return self.parsed.rows.selectExpr(*LOAD_ORDER, *parts).join(self.documents.few(documents), list(LOAD_ORDER))
 
     def ever_stored(self, table: Table, parents: DataFrame) -> DataFrame:
-        """The rows ever written under some parents, of which each document names at most two."""
-        return self.stored.versions(table, self.documents.few(parents) if self.stored.has(table) else None)
+        """At least the rows ever written under some parents, of which each document names at most two."""
+        return self.stored.versions_near(table, self.documents.few(parents))
 
 
 @dataclass(frozen=True)

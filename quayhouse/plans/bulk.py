@@ -89,7 +89,7 @@ def _with_action(batch: Batch, documents: DataFrame) -> DataFrame:
 def _insert_invoices(batch: Batch, plan: Plan) -> Changes:
     documents = batch.with_parts(batch.documents.rows, "invoice_number", "context", "header")
     inserted = _with_action(batch, documents).where("action = 'inserted'")
-    columns = [*records.CONTEXT.columns("context"), *HEADER.columns("header")]
+    columns = [*records.CONTEXT_KEYS.names, *records.TRIGGER.columns("context"), *HEADER.columns("header")]
     return Changes(inserted.selectExpr(*LOAD_ORDER, "invoice_key", "invoice_number", *columns))
 
 

@@ -23,7 +23,8 @@ def merge_invoices(batch: Batch, plan: Plan) -> Changes:
         "invoice_source.Type AS source_type",
         "invoice_source.Key AS source_key",
         f"{key_of('organization', 'debtor.OrganizationCode')} AS org_key",
-        *records.CONTEXT.columns("context"),
+        *records.CONTEXT_KEYS.names,
+        *records.TRIGGER.columns("context"),
         *records.INVOICE.columns("header"),
     )
     return Changes(rows)
@@ -53,7 +54,7 @@ def merge_shipments(batch: Batch, plan: Plan) -> Changes:
         stored.selectExpr(*LOAD_ORDER, "shipment_key", "doc_source", "true AS is_stored"),
     ]
     winners = by_precedence(union_all(claims)).where("NOT is_stored")
-    values = records.CONTEXT.values("context") | records.SHIPMENT.values("shipment")
+    values = records.TRIGGER.values("context") | records.SHIPMENT.values("shipment")
     values |= {
         "job_key": key_of("job", freight.job_code(repr(freight.SHIPMENT_JOB), "shipment_job")),
         "consol_job_key": key_of("job", freight.job_code(repr(freight.CONSOL_JOB), "consol_job")),
@@ -66,6 +67,7 @@ def merge_shipments(batch: Batch, plan: Plan) -> Changes:
         "shipment_ref",
         "consol_job",
         "doc_source",
+        *records.CONTEXT_KEYS.names,
         *(f"{value} AS {name}" for name, value in values.items()),
     )
     return Changes(rows)

@@ -37,7 +37,7 @@ def log_files(batch: Batch, plan: Plan) -> Changes:
         f"coalesce({file_names.named_date_key('file_name')}, try_cast(folder AS INT)) AS file_date_key",
         f"{file_names.named_time('file_name')} AS file_time",
     )
-    logged = batch.stored.versions(plan.table, among=batch.files.few(documents.select("file_name")))
+    logged = batch.stored.versions_near(plan.table, batch.files.few(documents.select("file_name")))
     added = insert_absent(logged, entries, ["file_name"], ["folder"]).rows
     return Changes(added.withColumn("loaded_at", F.expr(batch.run.timestamp)))
 

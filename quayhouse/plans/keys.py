@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayhouse.functions import freight
 from quayhouse.functions.values import one_of
 from quayhouse.model import codes, records, tables
-from quayhouse.model.fields import BIGINT
+from quayhouse.model.fields import BIGINT, Record
 from quayhouse.model.sequences import (
     ROW_BITS,
     SEQUENCES,
@@ -120,8 +120,6 @@ def assign_keys(
     Issued keys stay. New members continue their sequence without gaps, in the order of the first
     file to mention them, so the keys do not depend on how the rows are partitioned.
     """
-    if is_few(at_most) and not is_few(sum(highest.values())):
-        issued = issued.join(F.broadcast(mentions.select("token").distinct()), "token", "left_semi")
     members = (
         union_all([mentions.selectExpr("token", f"struct({', '.join(LOAD_ORDER)}) AS origin"), issued])
         .groupBy("token")
@@ -151,8 +149,11 @@ def issue_keys(batch: Batch) -> Batch:
     all_highest = batch.run.notes["highest_keys"]
     highest = {name: all_highest[name] for name in sequences_of(batch.plans)}
     mentions = mentions_of(batch.parsed.rows, entities_of(batch.plans))
+    issued = issued_keys(batch.stored, highest)
+    if is_few(batch.mention_count) and not all(batch.stored.is_small(SEQUENCES[name].table) for name in highest):
+        issued = issued.join(F.broadcast(mentions.select("token").distinct()), "token", "left_semi")
     members, measured = materialize_measured(
-        assign_keys(mentions, issued_keys(batch.stored, highest), highest, batch.mention_count, batch.work_folder),
+        assign_keys(mentions, issued, highest, batch.mention_count, batch.work_folder),
         "members",
         batch.work_folder,
         **{f"{name}_count": f"count_if(sequence = '{name}')" for name in highest},
@@ -184,17 +185,17 @@ def key_documents(batch: Batch) -> Batch:
     def entries(entity: str) -> str:
         return f"filter(members, member -> member.entity = '{entity}').entry"
 
-    maps = {f"{entity}_keys": f"map_from_entries({entries(entity)})" for entity in sorted(entities - {*OWN_ENTITIES})}
-    context = records.CHILD_CONTEXT.columns("context") if records.CHILD_CONTEXT.entities <= entities else []
+    context = Record(field for field in records.CONTEXT_KEYS if field.entity in entities)
+    maps = {entity: f"{entity}_keys" for entity in sorted(entities - {*OWN_ENTITIES})}
     keyed = (
         gathered.join(batch.parsed.rows, list(LOAD_ORDER))
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in maps.items()))
+        .selectExpr("*", *(f"map_from_entries({entries(entity)}) AS {name}" for entity, name in maps.items()))
         .selectExpr(
             *LOAD_ORDER,
             "family",
             *(f"get({entries(entity)}, 0).key AS {entity}_key" for entity in OWN_ENTITIES),
-            *context,
-            *maps,
+            *context.columns("context"),
+            *(name for entity, name in maps.items() if entity not in records.CONTEXT_ONLY_ENTITIES),
             f"filter(offers, offer -> offer.level > {sets.SHIPMENT_LEVEL}) AS sub_offers",
             "targets",
         )

@@ -17,6 +17,9 @@ from quayhouse.sources.documents import classify_files
 from quayhouse.sources.xml_reader import Shape
 from quayhouse.warehouse.store import Run, Snapshot
 
+# A task should have at least this many files to work on, so that a small load writes few files per table.
+FILES_PER_TASK = 1000
+
 _PATH = "concat(folder, '/', file_name)"
 
 _MEASURES = {
@@ -100,8 +103,10 @@ def stage(
         seen = write_measured(parsed, folder, **_MEASURES)
     run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
 
-    reader = spark.read.schema(parsed.schema)
-    arrived = Counted(reader.parquet(folder), seen["files"])
+    def read(count: int, *folders: str) -> DataFrame:
+        return spark.read.schema(parsed.schema).parquet(*folders).coalesce(max(count // FILES_PER_TASK, 1))
+
+    arrived = Counted(read(seen["files"], folder), seen["files"])
     documents, mentions = Counted(arrived.rows.where("reason IS NULL"), seen["documents"]), seen["mentions"]
     if documents.count and not own_parts:
         last_loaded, first_folder = stored.notes.get("last_loaded", ""), seen["first_path"].partition("/")[0]
@@ -111,6 +116,6 @@ def stage(
             if later.count:
                 second_folder = new_folder(spark, "parsed", work_folder)
                 again = write_measured(_staged_again(later, stored, first_folder, plans), second_folder, **_MEASURES)
-                both = reader.parquet(folder, second_folder).where("reason IS NULL")
-                documents, mentions = Counted(both, documents.count + later.count), mentions + again["mentions"]
+                count, mentions = documents.count + later.count, mentions + again["mentions"]
+                documents = Counted(read(count, folder, second_folder).where("reason IS NULL"), count)
     return Batch(run, tuple(plans), work_folder, arrived, documents, mentions)

@@ -69,6 +69,20 @@ def element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmapped_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the texts that the load leaves behind, to see which mappings are worth adding.
+
+    Returns, per family and path, the elements with a text that no mapping reads, and the lowest such text as an
+    example. Beside unknown elements, these are doubled ones and those nested deeper than the model goes.
+    """
+    return (
+        document_elements(inbox_of(spark, data_dir).files(), "text", "is_mapped")
+        .where("text IS NOT NULL AND NOT is_mapped")
+        .groupBy("family", "path")
+        .agg(F.expr("count(1) AS elements"), F.expr("min(text) AS example"))
+    )
+
+
 def _distinct_paths(files: DataFrame) -> DataFrame:
     """One row per document and `path` of an element or attribute in it."""
     of_attributes = """flatten(transform(filter(elements, each -> size(each.attributes) > 0),

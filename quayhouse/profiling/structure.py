@@ -26,41 +26,49 @@ class Inference:
 
 
 def _path_census(files: DataFrame) -> DataFrame:
-    """One aggregation over all files. Those that are skipped end up in a row without a path."""
-    parts = {"elements": AllElements("element_no", "attributes", "first_in_parent")}
+    """One aggregation over all elements. Files that are skipped end up in rows without a path.
+
+    A minimum of names would make Spark sort every element. So each task numbers its files in name order and takes
+    the minimum of those numbers, and the root elements, which are counted per file, tell their names.
+    """
+    parts = {"elements": AllElements("element_no", "attributes", "first_in_file", "first_in_parent")}
+    numbered = files.sortWithinPartitions(*LOAD_ORDER).selectExpr(
+        "*", "spark_partition_id() AS task", "monotonically_increasing_id() AS file_no"
+    )
     is_read = "reason IS NULL OR reason = 'no_number'"
+    of_roots = (F.expr(f"CASE WHEN element_no = 1 THEN {name} END AS {name}") for name in (*LOAD_ORDER, "namespace"))
     return (
-        classify_files(files, parts, any_folder=True)
+        classify_files(numbered, parts, any_folder=True)
         .where("family IS NOT NULL")
-        .selectExpr(*LOAD_ORDER, "family", "namespace", f"inline_outer(CASE WHEN {is_read} THEN elements END)")
-        # The aggregation sorts, and hashes compare much faster than paths, which all start alike.
-        .groupBy(
-            F.expr("xxhash64(path) AS path_hash"),
-            "family",
-            "path",
-            F.expr("CASE WHEN element_no = 1 THEN namespace END AS namespace"),
-            F.expr("attributes.name AS attributes"),
-        )
+        .selectExpr("*", f"inline_outer(CASE WHEN {is_read} THEN elements END)")
+        .groupBy("task", "family", "path", F.expr("attributes.name AS attributes"), *of_roots)
         .agg(
             F.expr("count(1) AS instances"),
             F.expr("count_if(first_in_parent) AS parents"),
-            F.expr("min(struct(folder, file_name, element_no)) AS first_seen"),
+            F.expr("min(if(first_in_file, file_no, NULL)) AS file_no"),
+            F.expr("min_by(element_no, if(first_in_file, file_no, NULL)) AS element_no"),
         )
     )
 
 
-def _structure(census: DataFrame) -> DataFrame:
-    paths = (
+def _paths(census: DataFrame) -> DataFrame:
+    names = census.where("element_no = 1").select("file_no", *LOAD_ORDER)
+    return (
         census.where("path IS NOT NULL")
+        .drop(*LOAD_ORDER)
+        .join(names, "file_no", "left")
         .groupBy("family", "path")
         .agg(
             F.expr("sum(instances) AS instances"),
             F.expr("sum(parents) AS parents"),
-            F.expr("min(first_seen) AS first_seen"),
+            F.expr("min(if(file_no IS NULL, NULL, struct(folder, file_name, element_no))) AS first_seen"),
             F.expr("array_join(sort_array(array_distinct(flatten(collect_set(attributes)))), ',') AS attributes"),
         )
         .selectExpr("*", "instances > parents AS repeats", "regexp_extract(path, '(.*)/', 1) AS parent_path")
     )
+
+
+def _structure(paths: DataFrame) -> DataFrame:
     models = paths.groupBy("family", F.col("parent_path").alias("path")).agg(
         F.expr("if(bool_or(repeats), 'sequence', 'all') AS model")
     )
@@ -98,8 +106,9 @@ def _families(census: DataFrame) -> dict[str, dict]:
 def infer_structure(files: DataFrame) -> Inference:
     """A child is required if every parent has it and repeated if any has it twice. Children rank as first seen."""
     census = materialize(_path_census(files), "census")
-    summaries = [lambda: materialize(_structure(census), "structure"), lambda: _families(census)]
-    return Inference(*run_together(files.sparkSession, summaries))
+    summaries = [lambda: materialize(_paths(census), "paths"), lambda: _families(census)]
+    paths, families = run_together(files.sparkSession, summaries)
+    return Inference(materialize(_structure(paths), "structure"), families)
 
 
 def _type_definitions(structure: DataFrame) -> DataFrame:

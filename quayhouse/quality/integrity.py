@@ -35,9 +35,11 @@ def repeated_rows(stored: Snapshot, table: Table) -> DataFrame:
     """One row per group that repeats the natural key or, in a table without one, a whole row."""
     columns, applies = _natural_key(table)
     key = table.key[0]
-    groups = stored.read(table).where(applies).groupBy(*columns)
     return (
-        groups.agg(F.expr(f"min({key}) AS first_key"), F.expr(f"max({key}) AS last_key"), F.expr("count(1) AS row_count"))
+        stored.read(table)
+        .where(applies)
+        .groupBy(*columns)
+        .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.expr("count(1) AS row_count"))
         .where("row_count > 1")
         .selectExpr(f"'{table.name}' AS table_name", "first_key", "last_key", "row_count")
     )
@@ -66,7 +68,10 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> Data
     up, so a debtor on a third of all rows costs one lookup.
     """
     owners = {
-        (table, name): owner for table, names in columns.items() for name in names if (owner := referenced_table(table, name))
+        (table, name): owner
+        for table, names in columns.items()
+        for name in names
+        if (owner := referenced_table(table, name))
     }
     checks, keyed = list(owners), [owner for owner in dict.fromkeys(owners.values()) if owner is not tables.CALENDAR]
 
@@ -82,13 +87,14 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> Data
         stored.read(owner).selectExpr(f"{number} AS owner_no", f"{owner.key[0]} AS value", "true AS found")
         for number, owner in enumerate(keyed)
     )
+    is_unknown = f"if(owner_no < 0, NOT {is_calendar_date('value')}, found IS NULL)"
     judged = (
         union_all(map(values_of, dict.fromkeys(table for table, _ in checks)))
         .groupBy("check_no", "value")
         .count()
         .withColumn("owner_no", F.expr(owner_no))
         .join(known, ["owner_no", "value"], "left")
-        .withColumn("is_orphan", F.expr(f"value IS NOT NULL AND if(owner_no < 0, NOT {is_calendar_date('value')}, found IS NULL)"))
+        .withColumn("is_orphan", F.expr(f"value IS NOT NULL AND {is_unknown}"))
     )
     every_check = stored.spark.range(0, len(checks), 1, 1).selectExpr("CAST(id AS INT) AS check_no", "0L AS count")
     return (
@@ -115,7 +121,12 @@ def audit(stored: Snapshot) -> DataFrame:
     keyed = [table for table in present if table is not tables.SUB_SHIPMENTS]
 
     def finding(rows: DataFrame, table: Table, rule: str, column: str = "NULL", violations: str = "1") -> DataFrame:
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"'{rule}' AS rule", f"{column} AS column_name", f"{violations} AS violations")
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{rule}' AS rule",
+            f"{column} AS column_name",
+            f"{violations} AS violations",
+        )
 
     findings = [finding(repeated_rows(stored, table), table, "unique", violations="row_count - 1") for table in keyed]
     findings += [finding(misparented_rows(stored, table), table, "one_parent") for table in present if table.parents]
@@ -123,24 +134,41 @@ def audit(stored: Snapshot) -> DataFrame:
         missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.required)
         findings.append(finding(stored.read(table), table, "not_null", f"explode(array_compact(array({missing})))"))
     orphans = orphan_counts(stored, {table: table.fields.names for table in present}).where("orphan_rows > 0")
-    findings.append(orphans.selectExpr("table_name", "'foreign_key' AS rule", "column_name", "orphan_rows AS violations"))
+    findings.append(orphans.selectExpr("*", "'foreign_key' AS rule", "orphan_rows AS violations"))
     return union_all(findings).groupBy("table_name", "rule", "column_name").agg(F.sum("violations").alias("violations"))
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check all constraints of all stored tables at once, dimensions included, as a gate after a load or a take-over.
+
+    Returns a row per broken constraint, `unique`, `one_parent`, `not_null` or `foreign_key`, with its violations.
+    """
+    return audit(open_tables(spark, data_dir))
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored child rows that repeat a natural key, or that a careless re-run appended again."""
+    """Find stored child rows that repeat a natural key, or that a careless re-run appended again.
+
+    Returns a row per group of repeats, with its table, its lowest and highest key and its size.
+    """
     stored = open_tables(spark, data_dir)
     return union_all(repeated_rows(stored, table) for table in (tables.SUB_SHIPMENTS, *STORED_CHILDREN))
 
 
 def check_one_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find charge lines, legs and milestones with no parent key or with several."""
+    """Find charge lines, legs and milestones with no parent key or with several, which reports would miss.
+
+    Returns each such row's table and key, and which parent keys it has.
+    """
     stored = open_tables(spark, data_dir)
     return union_all(misparented_rows(stored, table) for table in STORED_CHILDREN)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls and orphans for every foreign key and date key that the stored facts' files hold."""
+    """Check every foreign key that the stored facts' files hold against its table, and date keys against the calendar.
+
+    Returns a row per table and column with its nulls, its checked rows, and the rows and values that find nothing.
+    """
     stored = open_tables(spark, data_dir)
     columns = run_together(spark, [partial(stored.columns_on_disk, table) for table in STORED_FACTS])
     return orphan_counts(stored, dict(zip(STORED_FACTS, columns)))

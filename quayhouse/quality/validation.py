@@ -42,14 +42,16 @@ def validate_files(files: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
         if tree is None or tree.tag != f"{XS}schema":
             raise MissingSchemaError(f"The schema for {family} is no XML Schema")
 
+    def describe(family: str, content: bytes | None) -> str:
+        root = parse_tree(content)
+        return MALFORMED if root is None else describe_fault(root, trees[family])
+
     @F.arrow_udf("string")
     def fault(families: pa.Array, contents: pa.Array) -> pa.Array:
-        roots = map(parse_tree, contents.cast(pa.large_binary()).to_pylist())
-        pairs = zip(families.to_pylist(), roots)
-        return pa.array([MALFORMED if root is None else describe_fault(root, trees[family]) for family, root in pairs], pa.string())
+        return pa.array(map(describe, families.to_pylist(), contents.cast(pa.large_binary()).to_pylist()), pa.string())
 
     has_doctype = r"content RLIKE r'(?s)\A\x{FEFF}?(?>\s+|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE'"
-    text = rf"CASE WHEN NOT {has_doctype} THEN if(startswith(content, '﻿'), substr(content, 2), content) END"
+    text = rf"CASE WHEN NOT {has_doctype} THEN if(startswith(content, '\uFEFF'), substr(content, 2), content) END"
     passed = F.when(F.col("_text").isNull(), False)
     for family, schema in schemas.items():
         passed = passed.when(F.col("family") == family, _verdict(files.sparkSession, schema))
@@ -93,10 +95,16 @@ def _validated_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every invoice and shipment file, in any folder, against its family's schema in `xsd_files`."""
+    """Validate every invoice and shipment file, in any folder, against its family's schema in `xsd_files`.
+
+    Returns each file as `valid`, `invalid` or `malformed`, with its first fault in words. Invalid files still load.
+    """
     return _validated_inbox(spark, data_dir).drop("passed")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize schema validation per family, listing the first twenty failures."""
+    """Summarize schema validation, short enough for a daily mail.
+
+    Returns per family its files, those that passed, the paths of the first twenty failures and how many more.
+    """
     return summarize_validation(_validated_inbox(spark, data_dir))

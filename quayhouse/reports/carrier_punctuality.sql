@@ -13,7 +13,8 @@ SELECT org_code AS carrier_code, lower(transport_mode) AS transport_mode,
        CAST(year(actual.day) AS INTEGER) AS year, CAST(quarter(actual.day) AS INTEGER) AS quarter,
        count(*) AS legs, count(*) FILTER (actual.day > planned.day) AS late_legs,
        avg(CAST(actual.day <= planned.day AS INTEGER)) AS on_time_share,
-       avg(actual.day - planned.day) AS mean_delay_days, CAST(max(actual.day - planned.day) AS INTEGER) AS max_delay_days
+       avg(actual.day - planned.day) AS mean_delay_days,
+       CAST(max(actual.day - planned.day) AS INTEGER) AS max_delay_days
 FROM route_legs
 JOIN calendar AS planned ON planned.date_key = est_arrival_date_key
 JOIN calendar AS actual ON actual.date_key = act_arrival_date_key

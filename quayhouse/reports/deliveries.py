@@ -10,10 +10,10 @@ from quayhouse.functions.values import text_or_empty
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import layout, records, tables
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import look_up
+from quayhouse.operators.joins import join_back, look_up
 from quayhouse.operators.numbering import number_rows
 from quayhouse.operators.picking import first_per, last_per
-from quayhouse.plans import accounting, dimensions, headers
+from quayhouse.plans import accounting, dimensions, headers, operations
 from quayhouse.reports.receivables import standing_invoices
 from quayhouse.scratch import materialize, materialize_counted
 from quayhouse.sources.documents import documents_of
@@ -86,11 +86,13 @@ def invoiced_by_party_role(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     versions = materialize(versions, "versions")
     standing = last_per(versions, ["invoice_number"], LOAD_ORDER).where("is_cancelled IS NOT TRUE")
-    return (
+    roles = (
         versions.selectExpr("invoice_number", "inline(roles)")
         .selectExpr("invoice_number", "OrganizationCode AS org_code", f"{text_or_empty('AddressType')} AS address_type")
         .distinct()
-        .join(standing, "invoice_number")
+    )
+    return (
+        join_back(roles, standing, ["invoice_number"])
         .groupBy("org_code", "address_type", "currency_code")
         .agg(F.expr("count(1) AS invoices"), F.expr(f"{total('local_total')} AS invoiced"))
     )
@@ -160,3 +162,71 @@ def container_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
             f"CASE WHEN capacity > 0 THEN {ratio('packed', 'capacity')} END AS utilization",
         )
     )
+
+
+def job_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which branches earn money on their shipments, by the current costing of each.
+
+    Returns, per costing branch and currency, the shipments, those that make a loss, and their revenue, cost,
+    profit, margin and work in progress. The costings of invoices repeat these and are left out.
+    """
+    stored = built_from_inbox(spark, data_dir, accounting.JOB_COSTING.above_subs, family="CSL")
+    costings = stored.read(tables.JOB_COSTING)
+    sums = {"revenue": "total_revenue", "cost": "total_cost", "profit": "total_job_profit", "in_progress": "total_wip"}
+    return (
+        views.with_codes(stored, costings, branch_code="branch_key", currency_code="currency_key")
+        .groupBy("branch_code", "currency_code")
+        .agg(
+            F.expr("count(1) AS shipments"),
+            F.expr("count_if(total_job_profit < 0) AS loss_making"),
+            *(F.expr(f"{total(measure)} AS {name}") for name, measure in sums.items()),
+        )
+        .withColumn("margin_rate", F.expr(ratio("profit", "revenue")))
+    )
+
+
+def exception_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of trouble shipments run into, and how long each takes to clear.
+
+    Returns, per code and severity of the shipments' current exceptions, their number, those not marked resolved,
+    the day on which the oldest of those was raised, and the mean days from raising to resolving.
+    """
+    stored = built_from_inbox(spark, data_dir, operations.EXCEPTIONS, family="CSL")
+    is_open, is_dated = "is_resolved IS NOT TRUE", dates.is_calendar_date("raised_date_key")
+    return (
+        stored.read(tables.EXCEPTIONS)
+        .groupBy("code", "severity")
+        .agg(
+            F.expr("count(1) AS exceptions"),
+            F.expr(f"count_if({is_open}) AS unresolved"),
+            F.expr(f"min(if({is_open} AND {is_dated}, raised_date_key, NULL)) AS oldest_unresolved_date_key"),
+            F.expr(f"avg({dates.days_between('raised_date_key', 'resolved_date_key')}) AS mean_days_to_resolve"),
+        )
+    )
+
+
+def arrival_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each shipment's promised arrival has moved since its first document, which the merged legs forget.
+
+    A document promises the latest estimated arrival of its legs. Returns each shipment whose documents do not all
+    promise the same day: their number, the first, the last and the worst promise, and the days from first to last.
+    """
+    leg = records.TRANSPORT_LEG.only("est_arrival_date_key")
+    legs = Each(within(layout.THE_SHIPMENT, members("TransportLeg")), leg.shape())
+    arrivals = f"transform(legs, leg -> {leg['est_arrival_date_key'].value('leg')})"
+    promise = f"slice(sort_array(filter({arrivals}, day -> {dates.is_calendar_date('day')}), false), 1, 1)"
+    turn = f"struct({', '.join(LOAD_ORDER)})"
+    return (
+        documents_of(spark, data_dir, "CSL", legs=legs)
+        .selectExpr("shipment_ref", *LOAD_ORDER, f"explode({promise}) AS promised")
+        .groupBy("shipment_ref")
+        .agg(
+            F.expr("count(1) AS promises"),
+            F.expr(f"min_by(promised, {turn}) AS first_date_key"),
+            F.expr(f"max_by(promised, {turn}) AS last_date_key"),
+            F.expr("max(promised) AS worst_date_key"),
+            F.expr("min(promised) AS best"),
+        )
+        .where("best < worst_date_key")
+        .selectExpr("* EXCEPT (best)", f"{dates.days_between('first_date_key', 'last_date_key')} AS slipped_days")
+    )

@@ -1,7 +1,9 @@
 WITH ports AS (
-    SELECT port.code_key, country.code FROM dim_codes AS port JOIN dim_codes AS country ON country.code_key = port.country_key
+    SELECT port.code_key, country.code
+    FROM dim_codes AS port JOIN dim_codes AS country ON country.code_key = port.country_key
 ), units AS (
-    SELECT code_key, CAST(CASE code WHEN 'KG' THEN 1 WHEN 'LB' THEN 0.45359237 WHEN 'T' THEN 1000 END AS DECIMAL(19,8)) AS kg
+    SELECT code_key,
+           CAST(CASE code WHEN 'KG' THEN 1 WHEN 'LB' THEN 0.45359237 WHEN 'T' THEN 1000 END AS DECIMAL(19,8)) AS kg
     FROM dim_codes
 ), converted AS (
     SELECT origin.code AS origin_country, destination.code AS destination_country, service.code AS service_level,

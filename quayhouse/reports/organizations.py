@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayhouse.model import tables
 from quayhouse.operators.graphs import connected_components
-from quayhouse.operators.joins import look_up
+from quayhouse.operators.joins import join_back, look_up
 from quayhouse.warehouse.store import open_tables
 
 # Shorter numbers are placeholders such as N/A.
@@ -15,8 +15,8 @@ MIN_NUMBER_LENGTH = 5
 def organization_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster organizations by chains of shared registration numbers, compared without case and punctuation.
 
-    Each holder of a number is linked to its lowest holder only, so a widely shared number makes as
-    many links as it has holders.
+    Returns every organization with the lowest code in its cluster and the cluster's size. Each holder of a number
+    is linked to its lowest holder only, so a widely shared number makes as many links as it has holders.
     """
     stored = open_tables(spark, data_dir)
     organizations = stored.read(tables.ORGANIZATIONS).select("org_key", "org_code")
@@ -27,8 +27,10 @@ def organization_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(organizations, "org_key", "left_semi")
     )
     shared = numbers.groupBy("number").agg(F.expr("min(org_key) AS lowest"), F.expr("max(org_key) AS highest"))
-    links = numbers.join(shared.where("lowest < highest"), "number").select("org_key", "lowest")
+    links = join_back(numbers, shared.where("lowest < highest"), ["number"]).select("org_key", "lowest")
     rooted = look_up(organizations, "org_key", connected_components(links), "node", root="root")
     members = rooted.selectExpr("org_code", "coalesce(root, org_key) AS cluster")
-    clusters = members.groupBy("cluster").agg(F.expr("min(org_code) AS cluster_code"), F.expr("count(1) AS cluster_size"))
-    return members.join(clusters, "cluster").drop("cluster")
+    clusters = members.groupBy("cluster").agg(
+        F.expr("min(org_code) AS cluster_code"), F.expr("count(1) AS cluster_size")
+    )
+    return join_back(members, clusters, ["cluster"]).drop("cluster")

@@ -10,7 +10,6 @@ from quayhouse.functions.freight import SHIPMENT_JOB
 from quayhouse.functions.sketches import distinct_estimate, distinct_sketch
 from quayhouse.functions.totals import ratio, total, total_or_zero
 from quayhouse.model import tables
-from quayhouse.operators.joins import look_up, union_all
 from quayhouse.operators.picking import top_per
 from quayhouse.warehouse import views
 from quayhouse.warehouse.store import Snapshot, open_tables
@@ -20,11 +19,17 @@ AGING_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
 
 
 def standing_invoices(stored: Snapshot) -> DataFrame:
+    """The invoices that are not cancelled."""
     return stored.read(tables.INVOICES).where("is_cancelled IS NOT TRUE")
 
 
-def receivables_aging(spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 7, 6)) -> DataFrame:
-    """Open balances per debtor and currency by days overdue, credit notes with their sign."""
+def receivables_aging(
+    spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 7, 6)
+) -> DataFrame:
+    """Whom to chase: the open balances by how long they are overdue on a day, credit notes with their sign.
+
+    Returns the invoices, their open amount and the oldest due date per debtor, currency and age bucket.
+    """
     stored = open_tables(spark, data_dir)
     buckets = " ".join(f"WHEN overdue <= {days} THEN '{name}'" for name, days in AGING_BUCKETS.items())
     per_key = (
@@ -33,7 +38,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: datetime.date =
         .withColumn("overdue", F.expr(f"datediff(DATE '{as_of}', {dates.calendar_date('due_date_key')})"))
         .withColumn("bucket", F.expr(f"CASE WHEN overdue IS NULL THEN 'unknown' {buckets} ELSE 'over_90' END"))
         .groupBy("org_key", "local_currency_key", "bucket")
-        .agg(F.expr("count(1) AS invoices"), F.expr("sum(outstanding) AS outstanding"), F.expr("min(due_date_key) AS due"))
+        .agg(
+            F.expr("count(1) AS invoices"),
+            F.expr("sum(outstanding) AS outstanding"),
+            F.expr("min(due_date_key) AS due"),
+        )
     )
     return (
         views.with_codes(stored, per_key, org_code="org_key", currency_code="local_currency_key")
@@ -46,8 +55,36 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: datetime.date =
     )
 
 
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still owed on invoices billed in a foreign currency, and so moves with the exchange rate.
+
+    Returns the open invoices, their open amount in local currency and the range of the rates at which they were
+    booked, per company and pair of currencies.
+    """
+    stored = open_tables(spark, data_dir)
+    exposed = standing_invoices(stored).where("outstanding != 0 AND local_currency_key != os_currency_key")
+    books = {
+        "company_code": "company_key",
+        "local_currency": "local_currency_key",
+        "billing_currency": "os_currency_key",
+    }
+    return (
+        views.with_codes(stored, exposed, **books)
+        .groupBy(*books)
+        .agg(
+            F.expr("count(1) AS open_invoices"),
+            F.expr(f"{total('outstanding')} AS outstanding"),
+            F.expr("min(exchange_rate) AS lowest_rate"),
+            F.expr("max(exchange_rate) AS highest_rate"),
+        )
+    )
+
+
 def monthly_invoicing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoiced amounts per month, currency and account group, with the year to date and the year before."""
+    """The monthly sales figures of the standing invoices.
+
+    Returns net, tax and total per month, currency and account group, with the year to date and the year before.
+    """
     stored = open_tables(spark, data_dir)
     dated = standing_invoices(stored).where(dates.is_calendar_date("transaction_date_key"))
     months = (
@@ -75,7 +112,10 @@ def monthly_invoicing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_debtors(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The largest customers of each company and currency by invoiced amount, with their share of the whole."""
+    """The customers on whom each company depends most.
+
+    Returns the first `places` debtors per company and currency by invoiced amount, with their share of the whole.
+    """
     stored, books = open_tables(spark, data_dir), ["company_code", "currency_code"]
     priced = standing_invoices(stored).where("local_total IS NOT NULL")
     debtors = (
@@ -88,25 +128,33 @@ def top_debtors(spark: SparkSession, data_dir: str, places: int = 10) -> DataFra
     return (
         top_per(debtors, books, ["invoiced DESC", "org_code"], places, "debtor_rank")
         .join(wholes, books)
-        .selectExpr(*books, "debtor_rank", "org_code", "company_name", "invoiced", f"{ratio('invoiced', 'whole')} AS share")
+        .withColumn("share", F.expr(ratio("invoiced", "whole")))
+        .select(*books, "debtor_rank", "org_code", "company_name", "invoiced", "share")
     )
 
 
 def _operational_lines(stored: Snapshot) -> DataFrame:
     """The charge lines under shipments and subs. Those under invoices repeat them and are left out."""
-    lines = stored.read(tables.CHARGE_LINES).where(f"{views.only_parent('shipment_key')} OR {views.only_parent('sub_shipment_key')}")
-    return lines.selectExpr(
-        "* EXCEPT (shipment_key)", "shipment_key IS NULL AS under_sub", "coalesce(shipment_key, sub_shipment_key) AS parent_key"
+    is_operational = f"{views.only_parent('shipment_key')} OR {views.only_parent('sub_shipment_key')}"
+    return stored.read(tables.CHARGE_LINES).where(is_operational).selectExpr(
+        "* EXCEPT (shipment_key)",
+        "shipment_key IS NULL AS under_sub",
+        "coalesce(shipment_key, sub_shipment_key) AS parent_key",
     )
 
 
 def _operational_parents(stored: Snapshot) -> DataFrame:
-    shipments = stored.read(tables.SHIPMENTS).selectExpr("false AS under_sub", "shipment_key AS parent_key", "shipment_key")
-    return shipments.union(stored.read(tables.SUB_SHIPMENTS).selectExpr("true", "sub_shipment_key", "shipment_key"))
+    """Every shipment and sub, with the shipment that it is or belongs to."""
+    shipments = stored.read(tables.SHIPMENTS).selectExpr("false", "shipment_key AS parent_key", "shipment_key")
+    subs = stored.read(tables.SUB_SHIPMENTS).selectExpr("true", "sub_shipment_key", "shipment_key")
+    return shipments.union(subs).toDF("under_sub", "parent_key", "shipment_key")
 
 
 def charge_margin_by_debtor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, cost and margin per company, debtor and charge code, with each billed charge counted once."""
+    """Which services earn money with which customer, with each billed charge counted once.
+
+    Returns revenue, cost, margin and the lines sold at a loss per company, debtor and charge code.
+    """
     stored = open_tables(spark, data_dir)
     per_key = (
         _operational_lines(stored)
@@ -140,10 +188,12 @@ def charge_margin_by_debtor(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipment_billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what was charged on each shipment with what was invoiced, to find unbilled and under-billed work.
 
-    Each fact is summed to its parent before it is joined, so none multiplies another.
+    Returns every shipment as `unbilled`, `under`, `even` or `over`. Each fact is summed to its parent before it is
+    joined, so none multiplies another.
     """
     stored = open_tables(spark, data_dir)
-    charges = _operational_lines(stored).groupBy("under_sub", "parent_key").agg(F.expr("sum(sell_local_amount) AS charged"))
+    per_parent = _operational_lines(stored).groupBy("under_sub", "parent_key")
+    charges = per_parent.agg(F.expr("sum(sell_local_amount) AS charged"))
     work = (
         _operational_parents(stored)
         .join(charges, ["under_sub", "parent_key"], "left")
@@ -167,7 +217,10 @@ def shipment_billing_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_invoice_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices, cancelled or not, whose net amount is not exactly the sum of their charge lines."""
+    """Find the invoices, cancelled or not, whose net amount is not exactly the sum of their charge lines.
+
+    Returns each with both amounts, their difference and the finding: `no_lines`, `no_amount` or `differs`.
+    """
     stored = open_tables(spark, data_dir)
     lines = (
         views.under(stored, tables.CHARGE_LINES, "invoice_key")
@@ -187,7 +240,10 @@ def reconcile_invoice_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate active debtors and invoices per company and month; month 0 merges the sketches of all months."""
+    """Estimate how many debtors and invoices are active, without a distinct over all charge lines.
+
+    Returns a row per company and month, and one with month 0 that merges the sketches of all its months.
+    """
     stored = open_tables(spark, data_dir)
     months = (
         stored.read(tables.CHARGE_LINES)

@@ -9,7 +9,8 @@ SELECT org_code, currency.code AS currency_code,
             WHEN DATE '2025-07-06' - day <= 60 THEN '31_60'
             WHEN DATE '2025-07-06' - day <= 90 THEN '61_90'
             ELSE 'over_90' END AS bucket,
-       count(*) AS invoices, CAST(sum(outstanding) AS DECIMAL(28,4)) AS outstanding, min(date_key) AS oldest_due_date_key
+       count(*) AS invoices, CAST(sum(outstanding) AS DECIMAL(28,4)) AS outstanding,
+       min(date_key) AS oldest_due_date_key
 FROM fact_invoices
 LEFT JOIN dim_organizations USING (org_key)
 LEFT JOIN dim_codes AS currency ON currency.code_key = local_currency_key

@@ -12,7 +12,8 @@ WITH charges AS (
            (SELECT CAST(coalesce(sum(sell_local_amount), 0) AS DECIMAL(28,4))
             FROM charges WHERE charges.shipment_key = s.shipment_key) AS charged,
            (SELECT count(*) FROM billed WHERE job_number = shipment_ref) AS invoices,
-           (SELECT CAST(coalesce(sum(local_ex_vat), 0) AS DECIMAL(28,4)) FROM billed WHERE job_number = shipment_ref) AS invoiced
+           (SELECT CAST(coalesce(sum(local_ex_vat), 0) AS DECIMAL(28,4))
+            FROM billed WHERE job_number = shipment_ref) AS invoiced
     FROM fact_shipments AS s
 )
 SELECT *, CASE WHEN invoices = 0 THEN 'unbilled' WHEN invoiced < charged THEN 'under'

@@ -12,7 +12,7 @@ SELECT company_code, currency_code,
        CAST(row_number() OVER (PARTITION BY company_code, currency_code ORDER BY invoiced DESC, org_code) AS INTEGER)
            AS debtor_rank,
        org_code, company_name, invoiced,
-       CAST(invoiced AS DOUBLE) / CAST(nullif(sum(invoiced) OVER (PARTITION BY company_code, currency_code), 0) AS DOUBLE)
-           AS share
+       CAST(invoiced AS DOUBLE)
+           / CAST(nullif(sum(invoiced) OVER (PARTITION BY company_code, currency_code), 0) AS DOUBLE) AS share
 FROM debtors
 QUALIFY debtor_rank <= 10

@@ -21,7 +21,10 @@ QUANTILE_ACCURACY = 2000
 
 
 def lane_volumes_and_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipments, containers, weight and emissions per pair of countries and service level, in kilograms."""
+    """What moves on each trade lane and what it emits, with all weights converted to kilograms.
+
+    Returns shipments, containers, weight, CO2e and CO2e per tonne for each pair of countries and service level.
+    """
     stored = open_tables(spark, data_dir)
     shipments = views.with_codes(
         stored,
@@ -29,7 +32,9 @@ def lane_volumes_and_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
         service_level="service_level_key",
         weight_unit="weight_unit_key",
         co2e_unit="co2e_unit_key",
-    ).selectExpr("*", f"{kilograms('total_weight', 'weight_unit')} AS cargo", f"{kilograms('co2e', 'co2e_unit')} AS emitted")
+    ).selectExpr(
+        "*", f"{kilograms('total_weight', 'weight_unit')} AS cargo", f"{kilograms('co2e', 'co2e_unit')} AS emitted"
+    )
     intensity = ratio("sum(if(cargo IS NULL, NULL, emitted))", "sum(if(emitted IS NULL, NULL, cargo))")
     return shipments.groupBy("origin_country", "destination_country", "service_level").agg(
         F.expr("count(1) AS shipments"),
@@ -42,7 +47,10 @@ def lane_volumes_and_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time share and arrival delay in days per carrier, mode and quarter of arrival."""
+    """How well carriers keep their estimates, over the legs of each shipment's route that have arrived.
+
+    Returns the on-time share and the mean and worst delay in days per carrier, mode and quarter of arrival.
+    """
     stored = open_tables(spark, data_dir)
     per_key = (
         views.route_legs(stored)
@@ -76,7 +84,10 @@ def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def milestone_delays(spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 7, 6)) -> DataFrame:
-    """Reached, late and overdue milestones per branch and event. The newest row of each shipment's event counts."""
+    """Where shipments get stuck. Of the rows for one shipment and event, the newest counts.
+
+    Returns the milestones that are reached, late, or overdue on `as_of`, and the mean delay, per branch and event.
+    """
     stored = open_tables(spark, data_dir)
     milestones = views.under(stored, tables.MILESTONES, "shipment_key").where("event_code IS NOT NULL")
     current = last_per(milestones, ["shipment_key", "event_code"], ["milestone_key"]).selectExpr(
@@ -102,28 +113,32 @@ def milestone_delays(spark: SparkSession, data_dir: str, as_of: datetime.date =
 def route_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out each shipment's route, and count where it changes port or leaves before it has arrived.
 
-    Only the route itself, one leg per order, is gathered; it is what the result's row spells out.
+    Returns a row per shipment with legs. Only the route itself, one leg per order, is gathered: it is what the row
+    spells out.
     """
     stored = open_tables(spark, data_dir)
-    legs = views.with_codes(
-        stored, views.route_legs(stored).where("leg_order IS NOT NULL"), loading="loading_port_key", discharge="discharge_port_key"
-    )
+    ordered = views.route_legs(stored).where("leg_order IS NOT NULL")
+    legs = views.with_codes(stored, ordered, loading="loading_port_key", discharge="discharge_port_key")
     leg = (
         f"struct(leg_order, loading, discharge, {dates.calendar_date('est_departure_date_key')} AS leaves,"
         f" {dates.calendar_date('act_arrival_date_key')} AS arrived)"
     )
     routes = legs.groupBy("shipment_key", "shipment_ref").agg(F.expr(f"sort_array(collect_list({leg})) AS stops"))
+    spelled = "concat(nvl(leg.loading, '?'), '>', nvl(leg.discharge, '?'))"
     return routes.selectExpr(
         "shipment_ref",
         "size(stops) AS legs",
-        "array_join(transform(stops, leg -> concat(nvl(leg.loading, '?'), '>', nvl(leg.discharge, '?'))), ',') AS route",
+        f"array_join(transform(stops, leg -> {spelled}), ',') AS route",
         "size(filter(stops, (leg, i) -> leg.loading != get(stops, i - 1).discharge)) AS port_breaks",
         "size(filter(stops, (leg, i) -> leg.leaves < get(stops, i - 1).arrived)) AS time_breaks",
     )
 
 
 def port_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest legs between any two ports, over the directed lanes that were really used."""
+    """Where freight can be routed over the directed lanes that were really used.
+
+    Returns each ordered pair of ports that a chain of lanes connects, with the fewest legs that it takes.
+    """
     stored = open_tables(spark, data_dir)
     used = stored.read(tables.TRANSPORT_LEGS).select("loading_port_key", "discharge_port_key").distinct()
     lanes = views.with_codes(stored, used, from_port="loading_port_key", to_port="discharge_port_key")
@@ -131,7 +146,10 @@ def port_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of actual transit days per pair of countries and mode."""
+    """Estimate how long transport really takes, to quote transit times that can be kept.
+
+    Returns the median, the 90th and the 99th percentile of days per pair of countries and mode.
+    """
     stored = open_tables(spark, data_dir)
     transit = dates.days_between("act_departure_date_key", "act_arrival_date_key")
     legs = views.route_legs(stored).withColumn("transit", F.expr(transit)).where("transit >= 0")

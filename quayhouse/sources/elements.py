@@ -5,10 +5,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from quayhouse.model import layout
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.sources.documents import read_documents
 from quayhouse.sources.forest import Forest
+from quayhouse.sources.xml_reader import Texts
 
+_MAPPINGS = Texts(**layout.IDENTITY, **layout.MAPPED_PARTS)
 _PAIRS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 
 
@@ -31,6 +34,11 @@ def _is_first(scopes: np.ndarray, path_ids: np.ndarray) -> np.ndarray:
     return is_first
 
 
+def _is_mapped(forest: Forest) -> np.ndarray:
+    _MAPPINGS.read(forest, forest.roots)
+    return forest.was_read[:-1]
+
+
 def _local_pairs(attributes: dict[str, str]) -> list[tuple[str, str]]:
     """Local name and value of each attribute that is no namespace declaration."""
     return [(name.rpartition(":")[2], value) for name, value in attributes.items() if name.split(":")[0] != "xmlns"]
@@ -40,7 +48,8 @@ class AllElements:
     """A shape for a root that lists all elements of its file, each with its `path` and the `facts` asked for.
 
     `first_in_file` and `first_in_parent` mark the first element with a path, so that counting the files or
-    parents that have the path needs no distinct over the whole corpus.
+    parents that have the path needs no distinct over the whole corpus. `is_mapped` says whether a full load reads
+    the element's text.
     """
 
     FACTS = {
@@ -53,11 +62,11 @@ class AllElements:
         "attributes": ArrayType(StructType().add("name", StringType()).add("value", StringType())),
         "first_in_file": BooleanType(),
         "first_in_parent": BooleanType(),
+        "is_mapped": BooleanType(),
     }
 
     def __init__(self, *facts: str):
         self.facts = ("path", *facts)
-        self.reads_attributes = "attributes" in facts
         self.data_type = ArrayType(StructType([StructField(fact, self.FACTS[fact]) for fact in self.facts]))
 
     def read(self, forest: Forest, roots: np.ndarray) -> pa.ListArray:
@@ -73,6 +82,7 @@ class AllElements:
             "attributes": lambda: forest.from_attributes(_local_pairs, _PAIRS).take(forest.spellings),
             "first_in_file": lambda: _is_first(forest.root_of, path_ids),
             "first_in_parent": lambda: _is_first(forest.parents, path_ids) | is_root,
+            "is_mapped": lambda: _is_mapped(forest),
         }
         elements = pa.StructArray.from_arrays([columns[fact]() for fact in self.facts], self.facts)
         return pa.ListArray.from_arrays(np.append(roots, len(forest)), elements)

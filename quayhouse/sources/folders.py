@@ -26,6 +26,11 @@ def _open(location: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), location.removeprefix("file:")
 
 
+def _read(file_system: fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()
+
+
 def _as_utf8(data: bytes) -> bytes:
     """Follow a UTF-16 byte-order mark or a declared encoding. Bytes that do not fit it stay as they are."""
     declared = re.match(rb"<\?xml[^>]*encoding=[\"'](?!(?i:utf-))([\w-]+)", data)
@@ -71,10 +76,8 @@ class FolderInbox:
             for batch in batches:
                 for start in range(0, len(batch), FILES_PER_BATCH):
                     names = batch.slice(start, FILES_PER_BATCH)
-                    contents = []
-                    for name in names.to_pylist():
-                        with file_system.open_input_file(posixpath.join(base, name["folder"], name["file_name"])) as file:
-                            contents.append(file.read())
+                    paths = (posixpath.join(base, name["folder"], name["file_name"]) for name in names.to_pylist())
+                    contents = [_read(file_system, path) for path in paths]
                     yield names.append_column("size_bytes", pa.array(map(len, contents), pa.int64())).append_column(
                         "content", pa.array(map(_as_utf8, contents), pa.binary())
                     )

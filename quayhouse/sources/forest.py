@@ -145,6 +145,11 @@ class Forest:
         declarations = (f"xmlns:{name.rpartition(':')[0]}".removesuffix(":") for name in names)
         return pa.array([declared[rest].get(name, "") for name, rest in zip(declarations, rests)], pa.string())
 
+    @cached_property
+    def was_read(self) -> np.ndarray:
+        """Whether a shape has read each element's text. The spare entry at the end is that of row -1."""
+        return np.zeros(len(self) + 1, bool)
+
     @cached_property
     def root_of(self) -> np.ndarray:
         return np.repeat(self.roots, self.ends[self.roots] - self.roots)

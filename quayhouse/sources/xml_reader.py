@@ -53,14 +53,14 @@ def _texts(forest: Forest, path: str, rows: np.ndarray) -> pa.Array:
     if rows.max(initial=-1) < 0:
         return pa.nulls(len(rows), pa.string())
     if "@" in path:
-        values = forest.from_attributes(lambda attributes: attributes.get(path.partition("@")[2]) or None, pa.string())
-    elif path.endswith("_name"):
-        values = forest.local_names
-    elif isinstance(path, Clean):
-        values = forest.clean_texts
-    else:
-        values = forest.trimmed_texts if isinstance(path, Present) else forest.texts
-    return forest.spelled(values, rows)
+        name = path.partition("@")[2]
+        return forest.spelled(forest.from_attributes(lambda own: own.get(name) or None, pa.string()), rows)
+    if path.endswith("_name"):
+        return forest.spelled(forest.local_names, rows)
+    forest.was_read[rows] = True
+    if isinstance(path, Clean):
+        return forest.spelled(forest.clean_texts, rows)
+    return forest.spelled(forest.trimmed_texts if isinstance(path, Present) else forest.texts, rows)
 
 
 class Texts:

@@ -1 +1,5 @@
-"""The inbox as a stream. Files may arrive in any order and however late: no watermark drops one."""
+"""The inbox as a stream. Files may arrive in any order and however late: no watermark drops one.
+
+State that grows with the business is a table in the warehouse and not executor memory. A micro-batch reads and
+rewrites only the rows of the invoices, shipments or names that it brings.
+"""

@@ -74,7 +74,8 @@ def _log_deliveries(run: Run, files: DataFrame) -> None:
 
 def _count_by_hour(files: DataFrame) -> DataFrame:
     """A streaming aggregation without a watermark. The calendar bounds its state: two rows per hour."""
-    produced = f"try_make_timestamp_ntz({dates.year_of('date_key')}, {dates.month_of('date_key')}, date_key % 100, hour, minute, second)"
+    day = f"{dates.year_of('date_key')}, {dates.month_of('date_key')}, date_key % 100"
+    produced = f"try_make_timestamp_ntz({day}, hour, minute, second)"
     return (
         day_files(files)
         .selectExpr(
@@ -100,12 +101,18 @@ HOURS = StreamJob(lambda run, hours: run.apply(HOURLY_FILES, Changes(hours)), _c
 
 
 def stream_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one entry per file name, with how often it came and with how many different contents."""
+    """Recognize files that are sent again, however much later, and keep one entry per file name.
+
+    Returns each name with how often it came, with how many different contents, when first, and if it was logged.
+    """
     stored = replay(DELIVERIES, inbox_of(spark, data_dir).rows, working_copy(spark, data_dir))
     return stored.read(DELIVERY_LOG).drop("updated_at")
 
 
 def stream_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count files by the hour in their name. One that lands days later still counts in its own hour, as late."""
+    """Watch the feed by the hour in which files were produced. One that lands days later still counts in its own hour.
+
+    Returns, per family and hour, the files, those that took over a day to land, and the longest lag.
+    """
     stored = replay(HOURS, inbox_of(spark, data_dir).rows.drop("content"), empty_warehouse(spark))
     return stored.read(HOURLY_FILES).drop("updated_at")

@@ -35,7 +35,9 @@ def calendar_changes(stored: Snapshot, start: datetime.date, end: datetime.date,
     """Add the days of a range that are missing or, with `replace`, delete the range and load it again."""
     days = calendar_days(stored.spark, start, end)
     present = stored.read(tables.CALENDAR).where(f"calendar_date BETWEEN DATE '{start}' AND DATE '{end}'")
-    return Changes(days, present) if replace else Changes(days.join(present.select("date_key"), "date_key", "left_anti"))
+    if replace:
+        return Changes(days, present)
+    return Changes(days.join(present.select("date_key"), "date_key", "left_anti"))
 
 
 def fill_calendar(warehouse: Warehouse, start: datetime.date, end: datetime.date, replace: bool = False) -> Snapshot:

@@ -1,19 +1,24 @@
 """Ad-hoc SQL over the warehouse, and its answer as tab-separated text."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from quayhouse.model import tables
+from quayhouse.model.tables import Table
 from quayhouse.warehouse.store import Snapshot
 
 
-def run_sql(stored: Snapshot, sql: str) -> DataFrame:
+def run_sql(stored: Snapshot, sql: str, more_tables: Iterable[Table] = ()) -> DataFrame:
     """Run Spark SQL. Each table whose name occurs in it becomes a temporary view of this snapshot."""
-    for name in set(re.findall(r"\w+", sql.lower())) & {*tables.STAR_NAMES, *tables.BY_NAME}:
+    words = set(re.findall(r"\w+", sql.lower()))
+    for name in words & {*tables.STAR_NAMES, *tables.BY_NAME}:
         stored.table(name).createOrReplaceTempView(name)
+    for table in (table for table in more_tables if table.name in words):
+        stored.read(table).createOrReplaceTempView(table.name)
     return stored.spark.sql(sql)
 
 

@@ -11,6 +11,7 @@ import re
 import uuid
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ COMMITS = "_commits"
 # A table with more folders than this is rewritten as one.
 MAX_FOLDERS = 30
 
+# Shuffling some columns of a table with fewer bytes than this is quicker than first narrowing it by a join.
+SMALL_TABLE_BYTES = 8 << 20
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another run committed first. Nothing of this run is visible, and it can be run again."""
@@ -64,6 +68,15 @@ class Snapshot:
         rows = self._scan(table, folders).where("_removed IS NULL").drop("_removed")
         return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
 
+    def is_small(self, table: Table) -> bool:
+        folders = self.folders.get(table.name, [])
+        sizes = accumulate(filesystem.size(self.spark, folder) for folder in reversed(folders))
+        return all(size < SMALL_TABLE_BYTES for size in sizes)
+
+    def versions_near(self, table: Table, among: DataFrame) -> DataFrame:
+        """Like `versions`, for a merge that is not disturbed by further rows: a small table comes whole."""
+        return self.versions(table, None if self.is_small(table) else among)
+
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The current rows, with the declared schema; columns that older files lack are null.
 

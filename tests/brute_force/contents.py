@@ -76,10 +76,14 @@ def _by_path(files):
 
 def element_census(data):
     date = r"\d{4}-\d{2}-\d{2}"
-    forms = ["", "true|false", date + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", date, r"[+-]?\d+", r"[+-]?\d+\.\d+", ".*"]
+    forms = [
+        "", "true|false", date + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", date, r"[+-]?\d+", r"[+-]?\d+\.\d+", ".*"
+    ]
 
     def kind(e):
-        return 0 if len(e) else next(n for n, form in enumerate(forms, 1) if re.fullmatch(form, text(e) or "", re.A | re.S))
+        return 0 if len(e) else next(
+            n for n, form in enumerate(forms, 1) if re.fullmatch(form, text(e) or "", re.A | re.S)
+        )
 
     rows = []
     for key, found in _by_path(data.documents()).items():
@@ -107,10 +111,14 @@ def infer_document_schemas(data):
         most = max((count for names in counts[family, path] for count in names.values()), default=0)
         attributes = ",".join(sorted({name for _, element in found for name, _ in _attributes(element)}))
         occurs = int(all(names[name] for names in siblings)), any(names[name] > 1 for names in siblings)
-        rows.append((family, path, *occurs, order.index(name) + 1, ("leaf", "all", "sequence")[min(most, 2)], attributes))
+        rows.append(
+            (family, path, *occurs, order.index(name) + 1, ("leaf", "all", "sequence")[min(most, 2)], attributes)
+        )
     return rows
 
 
 def element_cardinality(data):
-    texts = {key: [text(e) for _, e in found if text(e) and not len(e)] for key, found in _by_path(data.documents()).items()}
+    texts = {
+        key: [text(e) for _, e in found if text(e) and not len(e)] for key, found in _by_path(data.documents()).items()
+    }
     return [(*key, len(values), max(map(len, values)), len(set(values))) for key, values in texts.items() if values]

@@ -134,7 +134,9 @@ def merge_registration_numbers(data):
             for entry in members(address, "RegistrationNumber"):
                 key = clean(address, "OrganizationCode"), clean(address, "AddressType"), clean(entry, "Value")
                 if key[0] and key[2]:
-                    rows.append((*key, clean(entry, "Type/Code") or "", clean(entry, "CountryOfIssue/Code") or "", True))
+                    rows.append(
+                        (*key, clean(entry, "Type/Code") or "", clean(entry, "CountryOfIssue/Code") or "", True)
+                    )
     return firsts(rows, lambda row: row[:3])
 
 

@@ -36,7 +36,9 @@ def _numbers(element, paths, scale=4):
 
 def load_invoices(data):
     rows = {
-        r.invoice_number: (r.invoice_key, None, None, *map(data.code, (r.company_key, r.branch_key, r.local_currency_key)))
+        r.invoice_number: (
+            r.invoice_key, None, None, *map(data.code, (r.company_key, r.branch_key, r.local_currency_key))
+        )
         + (data.org(r.org_key), r.job_number, r.transaction_date_key, r.due_date_key, r.term_days)
         + (r.local_total, r.outstanding, r.exchange_rate, r.is_cancelled)
         for r in data.fact_invoices
@@ -125,7 +127,10 @@ def final_subs(data):
 def merge_sub_shipments(data):
     return [
         (ref, position, d.family.lower(), text(s, "WayBillNumber"))
-        + (text(s, "TransportMode/Description") or text(s, "TransportMode"), *_codes(s, "PortOfOrigin PortOfDestination"))
+        + (
+            text(s, "TransportMode/Description") or text(s, "TransportMode"),
+            *_codes(s, "PortOfOrigin PortOfDestination")
+        )
         + (*_numbers(s, "GoodsValue TotalWeight"), whole(text(s, "TotalNoOfPacks")))
         if d
         else (ref, position, "stored", s.waybill_number, s.transport_mode, data.code(s.origin_port_key))
@@ -158,7 +163,9 @@ def match_invoice_sub_shipments(data):
 
 
 def cascade_sub_shipment_deletes(data):
-    doomed = {s.sub_shipment_key: d.ref for d in data.documents("CSL") if d.subs for s in data.stored_subs.get(d.ref, [])}
+    doomed = {
+        s.sub_shipment_key: d.ref for d in data.documents("CSL") if d.subs for s in data.stored_subs.get(d.ref, [])
+    }
     return [
         (table, next(iter(vars(row).values())), doomed[row.sub_shipment_key])
         for table in ("fact_sub_shipments", "fact_charge_lines", "fact_transport_legs", "fact_milestones")
@@ -169,9 +176,14 @@ def cascade_sub_shipment_deletes(data):
 
 def _distinct_legs(document, legs):
     def spelling(leg):
-        upper = [(value or "").upper() for value in (*_codes(leg, "PortOfLoading PortOfDischarge"), text(leg, "VoyageFlightNo"))]
+        upper = [
+            (value or "").upper()
+            for value in (*_codes(leg, "PortOfLoading PortOfDischarge"), text(leg, "VoyageFlightNo"))
+        ]
         vessel = text(leg, "VesselLloydsIMO") or (text(leg, "VesselName") or "").upper()
-        times = [text(leg, kind + end) for kind in ("Actual", "Estimated", "Scheduled") for end in ("Arrival", "Departure")]
+        times = [
+            text(leg, kind + end) for kind in ("Actual", "Estimated", "Scheduled") for end in ("Arrival", "Departure")
+        ]
         return whole(text(leg, "LegOrder")) or 0, *upper, (text(leg, "TransportMode") or "").lower(), vessel, *times
 
     return firsts(legs, spelling) if document.is_invoice else legs
@@ -206,7 +218,10 @@ def refreshed(data, name, read, stored):
 
 def refresh_sub_shipment_legs(data):
     def read(d, sub):
-        return [(*_leg(leg), *moment(text(leg, "EstimatedArrival"))) for leg in _distinct_legs(d, members(sub, "TransportLeg"))]
+        return [
+            (*_leg(leg), *moment(text(leg, "EstimatedArrival")))
+            for leg in _distinct_legs(d, members(sub, "TransportLeg"))
+        ]
 
     def stored(sub):
         sources = {}
@@ -247,8 +262,14 @@ def merge_invoice_charge_lines(data):
         for r in lines
     ]
     rows += [
-        (d.key, *_charge(line), d.name, text(line, "Description"), clean(line, "Debtor/Key"), clean(line, "Creditor/Key"))
-        + (*_amounts(line), text(line, "SellPostedTransaction/Number"), day(text(line, "SellPostedTransaction/FullyPaidDate")))
+        (
+            d.key, *_charge(line), d.name, text(line, "Description"), clean(line, "Debtor/Key"),
+            clean(line, "Creditor/Key")
+        )
+        + (
+            *_amounts(line), text(line, "SellPostedTransaction/Number"),
+            day(text(line, "SellPostedTransaction/FullyPaidDate"))
+        )
         for d in data.documents("AR")
         for costing in (_own_costing(d), *(find(sub, "JobCosting") for sub in d.subs))
         for line in members(costing, "ChargeLine")
@@ -299,7 +320,10 @@ def _journals(data):
 
 def merge_posting_journals(data):
     return [
-        (*d.place, position, d.key, sequence, *_texts(j, "ChargeCode/Code GLAccount/AccountCode"), day(text(j, "GLPostDate")))
+        (
+            *d.place, position, d.key, sequence, *_texts(j, "ChargeCode/Code GLAccount/AccountCode"),
+            day(text(j, "GLPostDate"))
+        )
         + (*_numbers(j, "LocalAmount LocalGSTVATAmount LocalTotalAmount"), text(j, "VATTaxID/TaxCode"))
         + (number(text(j, "VATTaxID/TaxRate"), 4, 9), strict_flag(text(j, "IsFinalCharge")))
         for _, d, position, sequence, j in firsts(_journals(data), lambda journal: journal[0])
@@ -309,7 +333,10 @@ def merge_posting_journals(data):
 def merge_posting_details(data):
     kept = {identity: rest for identity, *rest in _journals(data) if members(rest[-1], "PostingJournalDetail")}
     return [
-        (*d.place, position, place, d.key, sequence, *_texts(detail, "DebitGLAccount/AccountCode CreditGLAccount/AccountCode"))
+        (
+            *d.place, position, place, d.key, sequence,
+            *_texts(detail, "DebitGLAccount/AccountCode CreditGLAccount/AccountCode")
+        )
         + (number(text(detail, "PostingAmount")), clean(detail, "PostingCurrency/Code"))
         + (day(text(detail, "PostingDate")), text(detail, "PostingPeriod"))
         for d, position, sequence, journal in kept.values()
@@ -319,11 +346,16 @@ def merge_posting_details(data):
 
 def merge_invoice_legs(data):
     def own_legs(d):
-        return _distinct_legs(d, [leg for leg in d.collected("TransportLeg") if d.outside(leg, "Shipment", "SubShipment")])
+        return _distinct_legs(
+            d, [leg for leg in d.collected("TransportLeg") if d.outside(leg, "Shipment", "SubShipment")]
+        )
 
     return [
         (d.key, position, *_leg(leg), *_texts(leg, "TransportMode VesselName VoyageFlightNo"))
-        + (clean(leg, "Carrier/OrganizationCode"), *moment(text(leg, "EstimatedArrival")), day(text(leg, "ActualArrival")))
+        + (
+            clean(leg, "Carrier/OrganizationCode"), *moment(text(leg, "EstimatedArrival")),
+            day(text(leg, "ActualArrival"))
+        )
         for d in data.last("AR")
         for position, leg in enumerate(own_legs(d), 1)
     ]
@@ -365,7 +397,9 @@ def _date(date):
 
 def merge_event_dates(data):
     def listed(d):
-        return firsts(children(d.header("DateCollection"), "Date"), _date) if d.is_invoice else members(d.shipment, "Date")
+        return (
+            firsts(children(d.header("DateCollection"), "Date"), _date) if d.is_invoice else members(d.shipment, "Date")
+        )
 
     def read(d, date):
         code, *stamp = _date(date)
@@ -398,7 +432,8 @@ def merge_milestones(data):
     for kind in ("invoice", "shipment"):
         for name, stored in data.under("fact_milestones", f"{kind}_key").items():
             for r in stored:
-                row = None, r.event_code, r.seq_no, r.estimated_date_key, r.estimated_time, r.actual_date_key, r.actual_time
+                times = r.estimated_date_key, r.estimated_time, r.actual_date_key, r.actual_time
+                row = None, r.event_code, r.seq_no, *times
                 sets.setdefault((kind, name, r.doc_source), []).append(row)
     for d in data.last(offers=milestones_of):
         sets["invoice" if d.is_invoice else "shipment", d.key, d.family] = [
@@ -452,7 +487,9 @@ def merge_additional_references(data):
         return d.collected("AdditionalReference") if d.is_invoice else members(d.shipment, "AdditionalReference")
 
     def read(d, entry):
-        return *_texts(entry, "Type/Code ReferenceNumber ContextInformation CountryOfIssue/Code"), *moment(text(entry, "IssueDate"))
+        return *_texts(
+            entry, "Type/Code ReferenceNumber ContextInformation CountryOfIssue/Code"
+        ), *moment(text(entry, "IssueDate"))
 
     return _replaced(data, listed, read)
 

@@ -61,7 +61,9 @@ def bulk_load_invoices(data):
         for company, own in grouped(files, lambda file: clean(file.context, "Company/Code")).items()
         if company
     }
-    countries |= {r.code: code for r in data.dim_codes if r.dim_name == "company" and (code := data.code(r.country_key))}
+    countries |= {
+        r.code: code for r in data.dim_codes if r.dim_name == "company" and (code := data.code(r.country_key))
+    }
     numbers, rows = set(data.names["invoice_key"].values()), []
     for f in files:
         company = clean(f.context, "Company/Code")
@@ -112,7 +114,9 @@ def load_change_summary(data):
     summary = []
     for name, (rows, key_end, values_start) in compared.items():
         before = {row[:key_end]: row[values_start:] for row in rows(data.only(lambda file: False))}
-        same = Counter(before[row[:key_end]] == row[values_start:] if row[:key_end] in before else None for row in rows(data))
+        same = Counter(
+            before[row[:key_end]] == row[values_start:] if row[:key_end] in before else None for row in rows(data)
+        )
         summary.append((name, same[None], same[False], same[True]))
     return summary
 
@@ -160,4 +164,7 @@ def feed_completeness(data):
             counts[file.folder, "same" if contents[file.name] == file.content else "changed"] += 1
         contents[file.name] = file.content
     folders = [f"{date:%Y%m%d}" for date in days(files[0].folder, files[-1].folder)] if files else []
-    return [(folder, *(counts[folder, name] for name in ("files", "late", "logged", "same", "changed"))) for folder in folders]
+    return [
+        (folder, *(counts[folder, name] for name in ("files", "late", "logged", "same", "changed")))
+        for folder in folders
+    ]

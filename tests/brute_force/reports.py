@@ -18,13 +18,16 @@ from tests.brute_force.terms import (
     text,
     token_flag,
     total,
+    true_flag,
     whole,
 )
 
 
 def _totals(pairs):
     """Key, count and sum for pairs of key and amount."""
-    return [(*key, len(own), total(value for _, value in own)) for key, own in grouped(pairs, lambda pair: pair[0]).items()]
+    return [
+        (*key, len(own), total(value for _, value in own)) for key, own in grouped(pairs, lambda pair: pair[0]).items()
+    ]
 
 
 def invoiced_by_country_quarter(data):
@@ -58,7 +61,9 @@ def invoice_revisions(data):
     names, rows = ("local_total", "outstanding", "due_date_key", "is_cancelled"), []
 
     def values(d):
-        return amount(d), number(d.value("OutstandingAmount")), day(d.value("DueDate")), token_flag(d.value("IsCancelled"))
+        return (
+            amount(d), number(d.value("OutstandingAmount")), day(d.value("DueDate")), token_flag(d.value("IsCancelled"))
+        )
 
     for key, versions in grouped(data.documents("AR"), lambda d: d.key).items():
         for version_no, (earlier, d) in enumerate(zip(versions, versions[1:]), 2):
@@ -142,7 +147,10 @@ def stream_shipment_milestones(data):
 def stream_ingestion_log(data):
     logged = {row.file_name for row in data.file_log}
     return [
-        (name, len(own), len({f.content for f in own}), own[0].folder, min(f.landed_at for f in own).date(), name in logged)
+        (
+            name, len(own), len({f.content for f in own}), own[0].folder, min(f.landed_at for f in own).date(),
+            name in logged
+        )
         for name, own in grouped(data.day_files, lambda file: file.name).items()
     ]
 
@@ -162,11 +170,53 @@ def stream_open_receivables(data):
 
 
 def stream_match_invoices(data):
-    shipments, stored, rows = grouped(data.documents("CSL"), lambda d: d.ref), set(data.names["shipment_key"].values()), []
+    shipments, stored, rows = (
+        grouped(data.documents("CSL"), lambda d: d.ref), set(data.names["shipment_key"].values()), []
+    )
     for d in data.documents("AR"):
         if d.ref:
-            partners = [other for other in shipments[d.ref] if abs(other.landed_at - d.landed_at) <= datetime.timedelta(7)]
+            partners = [
+                other for other in shipments[d.ref] if abs(other.landed_at - d.landed_at) <= datetime.timedelta(7)
+            ]
             first = min(partners, key=lambda other: other.landed_at).name if partners else None
             status = "matched" if partners else "stored" if d.ref in stored else "missing"
             rows.append((*d.place, d.key, d.ref, len(partners), first, status))
     return rows
+
+
+def job_profitability(data):
+    rows = []
+    of_shipments = [row[4:] for row in facts.merge_job_costing(data) if row[0] == "CSL"]
+    for (currency, branch), own in grouped(of_shipments, lambda row: row[:2]).items():
+        cost, revenue, profit, in_progress = (total(row[column] for row in own) for column in range(2, 6))
+        losses = sum(row[4] is not None and row[4] < 0 for row in own)
+        margin = float(profit) / float(revenue) if profit is not None and revenue else None
+        rows.append((branch, currency, len(own), losses, revenue, cost, profit, in_progress, margin))
+    return rows
+
+
+def exception_resolution(data):
+    def days(exception):
+        return [calendar(day(text(exception, name))) for name in ("RaisedDate", "ResolvedDate")]
+
+    current = [each for d in data.last("CSL", lambda d: d.all("Exception")) for each in d.all("Exception")]
+    rows = []
+    for kind, own in grouped(current, lambda each: (text(each, "Code"), text(each, "Severity"))).items():
+        still_open = [each for each in own if not true_flag(text(each, "IsResolved"))]
+        oldest = min((day(text(each, "RaisedDate")) for each in still_open if days(each)[0]), default=None)
+        took = [(resolved - raised).days for raised, resolved in map(days, own) if raised and resolved]
+        rows.append((*kind, len(own), len(still_open), oldest, sum(took) / len(took) if took else None))
+    return rows
+
+
+def arrival_slippage(data):
+    def promise(d):
+        arrivals = [day(text(leg, "EstimatedArrival")) for leg in members(d.shipment, "TransportLeg")]
+        return max(filter(calendar, arrivals), default=None)
+
+    rows = []
+    for ref, versions in grouped(data.documents("CSL"), lambda d: d.ref).items():
+        days = list(filter(None, map(promise, versions)))
+        if len(set(days)) > 1:
+            rows.append((ref, len(days), days[0], days[-1], max(days), (calendar(days[-1]) - calendar(days[0])).days))
+    return rows

@@ -129,7 +129,9 @@ class _NoDoctype(ElementTree.TreeBuilder):
 
 def parse(content):
     try:
-        root = ElementTree.fromstring((content or "").removeprefix("\ufeff"), ElementTree.XMLParser(target=_NoDoctype()))
+        root = ElementTree.fromstring(
+            (content or "").removeprefix("\ufeff"), ElementTree.XMLParser(target=_NoDoctype())
+        )
     except ElementTree.ParseError:
         return None
     for element in root.iter():
@@ -151,7 +153,9 @@ class File:
             self.context = find(find(self.root, "TransactionInfo" if self.is_invoice else "Shipment"), "DataContext")
             self.shipment = self.first("Shipment") if self.is_invoice else find(self.root, "Shipment")
             self.subs = members(self.shipment, "SubShipment")
-            sources = {text(s, "Type"): text(s, "Key") for s in members(find(self.shipment, "DataContext"), "DataSource")}
+            sources = {
+                text(s, "Type"): text(s, "Key") for s in members(find(self.shipment, "DataContext"), "DataSource")
+            }
             self.job, self.consol = sources.get("ForwardingShipment"), sources.get("ForwardingConsol")
             self.ref = self.job if self.is_invoice else self.job or file_name
             self.number = text(self.header("Number")) if self.is_invoice else None
@@ -263,4 +267,6 @@ class Folder:
     @cached_property
     def stored_subs(self):
         refs = self.names["shipment_key"]
-        return dict(grouped((s for s in self.fact_sub_shipments if s.shipment_key in refs), lambda s: refs[s.shipment_key]))
+        return dict(
+            grouped((s for s in self.fact_sub_shipments if s.shipment_key in refs), lambda s: refs[s.shipment_key])
+        )

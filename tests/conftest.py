@@ -9,14 +9,15 @@ from tests.made_up import write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session that tries a task twice, in a time zone with daylight saving on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -35,12 +36,28 @@ def hostile(tmp_path_factory):
     return Folder(write_data_folder(tmp_path_factory.mktemp("hostile")))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return Folder(write_data_folder(tmp_path_factory.mktemp("empty"), files=0, stored=False))
+
+
 @pytest.fixture
-def many_partitions(spark):
-    """Plan as for large data: no small partitions are merged and Spark broadcasts nothing by itself."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Plan as for large data: no small partitions are merged and Spark broadcasts nothing by itself."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

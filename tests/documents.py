@@ -21,4 +21,5 @@ def shipment(job, body=""):
 
 
 def invoice(number, body=""):
-    return f"<UniversalTransaction><TransactionInfo><Number>{number}</Number>{body}</TransactionInfo></UniversalTransaction>"
+    info = f"<TransactionInfo><Number>{number}</Number>{body}</TransactionInfo>"
+    return f"<UniversalTransaction>{info}</UniversalTransaction>"

@@ -16,11 +16,19 @@ import pyarrow.parquet as pq
 NAMESPACE = "urn:example:freight"
 DAYS = ["20250707", "20250712", "20250713", "20250714", "20250720", "20250721", "20250731", "20250731", "20250812"]
 
-AMOUNTS = ["10", "0", "-3.5", "+7.", ".25", "1.00005", "-1.00005", "12,50", "N/A", "1e3", "99999999999999.99995", "٣", "."]
+AMOUNTS = [
+    "10", "0", "-3.5", "+7.", ".25", "1.00005", "-1.00005", "12,50", "N/A", "1e3", "99999999999999.99995", "٣", "."
+]
 INTEGERS = ["1", "1", "2", "2", "3", "002", "0", "-1", "1.0", "2147483648", "٢"]
-MOMENTS = ["2025-07-09T10:08:15.0365-05:00", "2025-07-09T10:08", "2025-01-02", "2025-02-30T00:00:00", "1900-01-01", "soon", "TBA"]
+MOMENTS = [
+    "2025-07-09T10:08:15.0365-05:00", "2025-07-09T10:08", "2025-01-02", "2025-02-30T00:00:00", "1900-01-01", "soon",
+    "TBA"
+]
 FLAGS = ["true", "true", "TRUE", "false", "False", "Y", "no", "1", "0", "maybe"]
-WORDS = ["plain", "Plain", "two\u00a0 \n words", "a &amp; b", "<![CDATA[<b> raw </b>]]>", "be<!-- ! -->fore", "añejo", "😀" * 6]
+WORDS = [
+    "plain", "Plain", "two\u00a0 \n words", "a &amp; b", "<![CDATA[<b> raw </b>]]>", "be<!-- ! -->fore", "añejo",
+    "😀" * 6
+]
 LONG_WORDS = ["x" * 200, "x" * 201, "😀" * 101, "y  " * 100, "z" * 1001]
 COUNTRIES, PORTS = ["XA", "XB", "XC", "xa"], ["XAONE", "XBTWO", "xaone", "XCNEW", "ZZOLD", "X"]
 ORGANIZATIONS = ["ORG1", "ORG1", "ORG2", "org2", "NEW  ORG", "ORG7", "ORG8"]
@@ -42,7 +50,9 @@ class Author:
         for name in names.split():
             for _ in range(self.chance(present) * (1 + self.chance(0.04))):
                 value = self.pick(["", " \u00a0"]) if self.chance(0.08) else self.pick(values)
-                elements.append(f"<{name}>\n\u2003{value} </{name}>" if self.chance(0.1) else f"<{name}>{value}</{name}>")
+                elements.append(
+                    f"<{name}>\n\u2003{value} </{name}>" if self.chance(0.1) else f"<{name}>{value}</{name}>"
+                )
         return "".join(elements)
 
     def node(self, name, *parts, present=0.75, attributes=""):
@@ -51,7 +61,8 @@ class Author:
 
     def coded(self, names, codes=("A", "B", "a", "NEW CODE", "C"), label="Description", present=0.6):
         return "".join(
-            self.node(name, self.leaf("Code", codes, 0.95), self.leaf(label, WORDS), present=present) for name in names.split()
+            self.node(name, self.leaf("Code", codes, 0.95), self.leaf(label, WORDS), present=present)
+            for name in names.split()
         )
 
     def many(self, name, parts, present=0.55, attributes=""):
@@ -68,7 +79,9 @@ class Author:
 
     def address(self):
         def registration():
-            return self.coded("Type"), self.coded("CountryOfIssue", COUNTRIES, "Name"), self.leaf("Value", ["R-11111", "r  2"])
+            return self.coded("Type"), self.coded(
+                "CountryOfIssue", COUNTRIES, "Name"
+            ), self.leaf("Value", ["R-11111", "r  2"])
 
         return (
             self.leaf("OrganizationCode", ORGANIZATIONS),
@@ -96,7 +109,9 @@ class Author:
         )
 
     def charge(self):
-        posted = self.leaf("Number", NUMBERS), self.leaf("FullyPaidDate DueDate", MOMENTS), self.leaf("OutstandingAmount", AMOUNTS)
+        posted = self.leaf("Number", NUMBERS), self.leaf(
+            "FullyPaidDate DueDate", MOMENTS
+        ), self.leaf("OutstandingAmount", AMOUNTS)
         return (
             self.leaf("DisplaySequence", INTEGERS),
             self.coded("ChargeCode", ["FRT", "DOC"]),
@@ -115,7 +130,9 @@ class Author:
         return self.node("JobCosting", measures, staff, self.coded("Currency", ["EUR", "USD"]), lines, present=present)
 
     def milestone(self):
-        return self.leaf("EventCode", ["DEP", "ARV"]), self.leaf("Sequence", INTEGERS), self.leaf("EstimatedDate ActualDate", MOMENTS)
+        return self.leaf("EventCode", ["DEP", "ARV"]), self.leaf("Sequence", INTEGERS), self.leaf(
+            "EstimatedDate ActualDate", MOMENTS
+        )
 
     def exception(self):
         return (
@@ -135,7 +152,9 @@ class Author:
 
     def entry(self):
         texts = self.leaf("ReferenceNumber ContextInformation", WORDS)
-        return self.coded("Type"), texts, self.coded("CountryOfIssue", ["XA", "QQ"], "Name"), self.leaf("IssueDate", MOMENTS)
+        return self.coded("Type"), texts, self.coded(
+            "CountryOfIssue", ["XA", "QQ"], "Name"
+        ), self.leaf("IssueDate", MOMENTS)
 
     def packing_line(self):
         return (
@@ -158,7 +177,8 @@ class Author:
 
     def collections(self, share):
         messages = [
-            f"<MessageNumber{self.pick(['', ' Type=\"\"', ' Type=\"T1\"'])}>{self.pick(['007', '7', ' ', LONG_WORDS[1]])}</MessageNumber>"
+            f"<MessageNumber{self.pick(['', ' Type=\"\"', ' Type=\"T1\"'])}>"
+            f"{self.pick(['007', '7', ' ', LONG_WORDS[1]])}</MessageNumber>"
             for _ in range(self.pick([0, 1, 3]))
         ]
         return (
@@ -177,7 +197,9 @@ class Author:
         def sub():
             mode = self.leaf("TransportMode", ["Sea"]) if self.chance(0.5) else self.coded("TransportMode")
             ports = self.coded("PortOfOrigin PortOfDestination", PORTS, "Name")
-            own = self.leaf("WayBillNumber", ["W1", "W1", "W2", "w1"]), self.leaf("GoodsValue", AMOUNTS), self.coded("ServiceLevel")
+            own = self.leaf(
+                "WayBillNumber", ["W1", "W1", "W2", "w1"]
+            ), self.leaf("GoodsValue", AMOUNTS), self.coded("ServiceLevel")
             return mode, ports, *own, *self.consignment(depth + 1)
 
         return (
@@ -190,8 +212,13 @@ class Author:
         )
 
     def context(self, *sources):
-        listed = [self.node("DataSource", self.leaf("Type", [kind], 1), self.leaf("Key", keys, 1), present=0.9) for kind, keys in sources]
-        company = self.leaf("Code", ["A", "B", "NEW"]), self.leaf("Name", WORDS), self.coded("Country", COUNTRIES, "Name", 0.3)
+        listed = [
+            self.node("DataSource", self.leaf("Type", [kind], 1), self.leaf("Key", keys, 1), present=0.9)
+            for kind, keys in sources
+        ]
+        company = self.leaf("Code", ["A", "B", "NEW"]), self.leaf("Name", WORDS), self.coded(
+            "Country", COUNTRIES, "Name", 0.3
+        )
         return self.node(
             "DataContext",
             self.node("DataSourceCollection", *listed, present=1),
@@ -221,7 +248,10 @@ class Author:
 
     def journal(self):
         def detail():
-            accounts = (self.node(f"{side}GLAccount", self.leaf("AccountCode", ["1300", "4100"])) for side in ("Debit", "Credit"))
+            accounts = (
+                self.node(f"{side}GLAccount", self.leaf("AccountCode", ["1300", "4100"]))
+                for side in ("Debit", "Credit")
+            )
             when = self.leaf("PostingDate", MOMENTS) + self.leaf("PostingPeriod", ["202507", "202508"])
             return *accounts, self.leaf("PostingAmount", AMOUNTS), self.coded("PostingCurrency", ["EUR", "USD"]), when
 
@@ -237,7 +267,9 @@ class Author:
         )
 
     def job(self, present):
-        return self.node("Job", self.leaf("Type", ["ForwardingShipment", "Other"]), self.leaf("Key", JOBS), present=present)
+        return self.node(
+            "Job", self.leaf("Type", ["ForwardingShipment", "Other"]), self.leaf("Key", JOBS), present=present
+        )
 
     def invoice(self):
         embedded = self.node("ShipmentCollection", self.shipment(1), self.shipment(0.2), present=1)
@@ -249,7 +281,8 @@ class Author:
             self.leaf("TransactionDate DueDate PostDate", MOMENTS),
             self.leaf("InvoiceTermDays", INTEGERS) + self.leaf("Ledger", WORDS),
             self.leaf("IsCancelled IsPrinted", FLAGS, 0.5),
-            self.coded("Branch", label="Name") + self.coded("LocalCurrency", ["EUR", "USD"]) + self.coded("ARAccountGroup"),
+            self.coded("Branch", label="Name") + self.coded("LocalCurrency", ["EUR", "USD"])
+            + self.coded("ARAccountGroup"),
             self.node("BranchAddress", *self.address(), present=0.3),
             self.node("OrganizationAddress", *self.address()),
             self.job(0.7),
@@ -267,7 +300,9 @@ class Author:
         plain = f'<{root} xmlns="{NAMESPACE}" version="1.1">{body}</{root}>'
         if self.chance(0.12):
             wrong_root = plain.replace(root, "UniversalEvent")
-            return self.pick([None, "", " \n\u00a0", plain[:-9], plain + "<x/>", "busy", f"<!DOCTYPE {root}>{plain}", wrong_root])
+            return self.pick(
+                [None, "", " \n\u00a0", plain[:-9], plain + "<x/>", "busy", f"<!DOCTYPE {root}>{plain}", wrong_root]
+            )
         prefixed = re.sub("(</?)(?=[A-Z])", r"\1u:", plain).replace("xmlns=", "xmlns:u=")
         declared = f'\ufeff<?xml version="1.0" encoding="utf-8"?>\n<!-- <!DOCTYPE no> -->{plain}\n'
         return self.pick([plain, plain, declared, prefixed, f"<{root}>{body}</{root}>"])
@@ -281,10 +316,16 @@ class Author:
             name = f"AR_{number}_A_{stamp}{clock}{self.pick(['00', '59.5', '07.12345', '60'])}.xml"
             name = name if family == "AR" else f"CSL{number}_S_B_{stamp}_{clock}.xml"
             if self.chance(0.12):
-                name = self.pick([name.lower(), name + ".tmp", name.replace(".xml", " (1).xml"), f"{name[:3]}logged.xml"])
-            landed = datetime.datetime.strptime(folder, "%Y%m%d") + datetime.timedelta(microseconds=self.pick([0, 0, 1, -1]))
+                name = self.pick(
+                    [name.lower(), name + ".tmp", name.replace(".xml", " (1).xml"), f"{name[:3]}logged.xml"]
+                )
+            landed = datetime.datetime.strptime(folder, "%Y%m%d") + datetime.timedelta(
+                microseconds=self.pick([0, 0, 1, -1])
+            )
             content = self.content(family)
-            files[self.pick(["manual", "manual-2", "20250230"]) if self.chance(0.05) else folder, name] = landed, content
+            files[
+                self.pick(["manual", "manual-2", "20250230"]) if self.chance(0.05) else folder, name
+            ] = landed, content
             if self.chance(0.12):
                 files[self.pick(DAYS), name] = landed, self.pick([content, self.content(family)])
         return [(name, folder, *rest) for (folder, name), rest in files.items()]
@@ -294,8 +335,12 @@ def _stored_tables(seed):
     """Rows that keep only the promises: unique keys and names. Any other value may be null or point nowhere."""
     pick = random.Random(seed).choice
     names = "currency company branch user department account_group service_level container_mode enterprise".split()
-    members = [("country", "XA"), ("country", "XB"), *(("port", code) for code in ("XAONE", "XBTWO", "ZZOLD", "XBIDLE", "P5"))]
-    members += [*(("unit", code) for code in ("KG", "LB", "T")), ("currency", "EUR"), *((n, c) for n in names for c in "AB")]
+    members = [
+        ("country", "XA"), ("country", "XB"), *(("port", code) for code in ("XAONE", "XBTWO", "ZZOLD", "XBIDLE", "P5"))
+    ]
+    members += [
+        *(("unit", code) for code in ("KG", "LB", "T")), ("currency", "EUR"), *((n, c) for n in names for c in "AB")
+    ]
 
     def column(kind, *values):
         return kind, lambda number: pick([*values, None])
@@ -348,11 +393,15 @@ def _stored_tables(seed):
         | {"transaction_date_key": day, "due_date_key": day, "term_days": count}
         | same("local_ex_vat local_vat local_total os_total outstanding", money)
         | {"exchange_rate": rate, "is_cancelled": flag},
-        ("fact_shipments", 8): {"shipment_key": key, "shipment_ref": numbered("S{}"), "consol_job": column(pa.string(), "C1")}
+        ("fact_shipments", 8): {
+            "shipment_key": key, "shipment_ref": numbered("S{}"), "consol_job": column(pa.string(), "C1")
+        }
         | {**office, "trigger_date_key": day, **ports, "service_level_key": code("service_level")}
         | {"container_mode_key": code("container_mode"), **same("weight_unit_key co2e_unit_key", code("unit"))}
         | {"total_weight": money, "total_volume": rate, "co2e": money, "container_count": count, "is_hazardous": flag},
-        ("fact_sub_shipments", 10): {"sub_shipment_key": key, "shipment_key": column(pa.int64(), 1, 3, 5, 6, 7, 7, 8, 9)}
+        ("fact_sub_shipments", 10): {
+            "sub_shipment_key": key, "shipment_key": column(pa.int64(), 1, 3, 5, 6, 7, 7, 8, 9)
+        }
         | {"waybill_number": column(pa.string(), "W1", "W1", "W2", ""), "transport_mode": mode}
         | same("origin_port_key destination_port_key", code("port"))
         | {"goods_value": money, "total_weight": money, "pack_count": count},
@@ -374,14 +423,18 @@ def _stored_tables(seed):
 
 def write_inbox(path: Path, files) -> None:
     """Write rows of file name, folder, landing time and content."""
-    schema = pa.schema({"file_name": pa.string(), "folder": pa.string(), "landed_at": pa.timestamp("us"), "content": pa.string()})
+    schema = pa.schema(
+        {"file_name": pa.string(), "folder": pa.string(), "landed_at": pa.timestamp("us"), "content": pa.string()}
+    )
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, file)) for file in files], schema), path)
 
 
 def write_data_folder(folder: Path, seed: int = 1, files: int = 130, stored: bool = True) -> str:
     write_inbox(folder / "inbox_files.parquet", Author(seed).inbox(files))
     for (name, size), columns in _stored_tables(seed).items():
-        rows = [{column: value(number) for column, (_, value) in columns.items()} for number in range(1, size * stored + 1)]
+        rows = [
+            {column: value(number) for column, (_, value) in columns.items()} for number in range(1, size * stored + 1)
+        ]
         if name in ("fact_transport_legs", "fact_milestones"):
             rows += [row | {next(iter(row)): size + number} for number, row in enumerate(rows[:5], 1)]
         schema = pa.schema({column: kind for column, (kind, _) in columns.items()})

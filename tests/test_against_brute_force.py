@@ -1,46 +1,65 @@
 """Every job whose result is fixed returns exactly what the plain Python version of its rules returns."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quayhouse.jobs import accounting, administration, dimensions, headers, intake, loads, operations, sub_shipments
-from quayhouse.profiling import elements, structure
-from quayhouse.quality import values
-from quayhouse.reports import deliveries, organizations, transport
-from quayhouse.streaming import business, feed, loading
-from tests.brute_force import contents as plain_contents
-from tests.brute_force import dimensions as plain_dimensions
-from tests.brute_force import facts as plain_facts
-from tests.brute_force import loads as plain_loads
-from tests.brute_force import reports as plain_reports
+from quayhouse.catalog import JOBS
+from tests.brute_force import contents, dimensions, facts, loads, reports
 from tests.compare import assert_rows
 
+PLAIN = {
+    name: getattr(module, name)
+    for name in JOBS
+    for module in (contents, dimensions, facts, loads, reports)
+    if hasattr(module, name)
+}
 
-def functions_of(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+ON_REALISTIC_ROWS = [
+    "invoiced_by_country_quarter",
+    "refresh_sub_shipment_legs",
+    "organization_clusters",
+    "arrival_slippage",
+]
+
+ON_NO_ROWS = [
+    "load_range",
+    "bulk_load_invoices",
+    "scan_xml_folders",
+    "assign_surrogate_keys",
+    "infer_document_schemas",
+    "feed_completeness",
+    "organization_clusters",
+    "port_connections",
+    "stream_open_receivables",
+]
 
+CASES = [
+    *(("hostile", name) for name in PLAIN),
+    *(("sample", name) for name in ON_REALISTIC_ROWS),
+    *(("empty", name) for name in ON_NO_ROWS),
+]
 
-JOBS = functions_of(
-    *(accounting, administration, dimensions, headers, intake, loads, operations, sub_shipments),
-    *(elements, structure, values, deliveries, organizations, transport, business, feed, loading),
-)
-PLAIN = functions_of(plain_contents, plain_dimensions, plain_facts, plain_loads, plain_reports)
-COMPARED = sorted(JOBS.keys() & PLAIN.keys())
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The rows of the selected cases, as futures. They run side by side, as one small job leaves most cores idle."""
 
-@pytest.mark.parametrize("name", COMPARED)
-def test_job_on_hostile_rows(spark, hostile, name):
-    expected = PLAIN[name](hostile)
-    assert expected
-    assert_rows(JOBS[name](spark, hostile.location), expected)
+    def rows_of(name, location):
+        return JOBS[name](spark, location).collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["name"]): pool.submit(rows_of, case["name"], request.getfixturevalue(case["data"]).location)
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["invoiced_by_country_quarter", "refresh_sub_shipment_legs", "organization_clusters"])
-def test_job_on_realistic_rows(spark, sample, name):
-    assert_rows(JOBS[name](spark, sample.location), PLAIN[name](sample))
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_job(request, results, data, name):
+    expected = PLAIN[name](request.getfixturevalue(data))
+    # So few hostile dates are readable that no shipment's promise moves there.
+    assert expected or data == "empty" or (data, name) == ("hostile", "arrival_slippage")
+    assert_rows(results[data, name].result(), expected)

@@ -23,7 +23,9 @@ def run(spark, tmp_path, capsys):
         (tmp_path / "INBOX" / path).write_text(content)
 
     def command(line, *more):
-        words = [str(tmp_path / word) if word.startswith(("WAREHOUSE", "INBOX", "OUT")) else word for word in line.split()]
+        words = [
+            str(tmp_path / word) if word.startswith(("WAREHOUSE", "INBOX", "OUT")) else word for word in line.split()
+        ]
         return main([*words, *more]), capsys.readouterr().out.splitlines()
 
     return command
@@ -40,7 +42,22 @@ def test_from_an_empty_folder_to_answers(run):
     assert run("compact WAREHOUSE")[0] == 0
     answer = run("query WAREHOUSE", "SELECT invoice_number, local_total FROM fact_invoices ORDER BY 1")
     assert answer == (0, ["invoice_number\tlocal_total", "N1\t12.5000", "N2\t"])
-    assert run("report WAREHOUSE shipment_billing_status")[1][1:] == ["S1\t0\t0.0000\t0\t0.0000\tunbilled"]
+    assert run("run-job WAREHOUSE shipment_billing_status")[1][1:] == ["S1\t0\t0.0000\t0\t0.0000\tunbilled"]
+
+
+def test_a_job_takes_settings_of_the_type_of_their_defaults(run, hostile):
+    def buckets(setting):
+        return {line.split("\t")[2] for line in run(f"run-job {hostile.location} receivables_aging {setting}")[1][1:]}
+
+    assert buckets("--set as_of=2030-01-01") == {"over_90", "unknown"} < buckets("")
+    assert run(f"run-job {hostile.location} receivables_aging --set colour=red") == (2, [])
+
+
+def test_jobs_and_tables_describe_themselves(run):
+    assert {"load_day", "stream_load", "top_debtors"} <= set(run("jobs")[1])
+    header, *columns = run("describe")[1]
+    assert len({line.split("\t")[0] for line in columns}) == 44
+    assert "fact_transport_legs\tloading_port_key\tbigint\tdim_port\tPortOfLoading/Code" in columns
 
 
 def test_a_stopped_range_resumes_after_its_last_commit(spark, run, tmp_path, monkeypatch):
@@ -66,7 +83,10 @@ def test_a_stopped_range_resumes_after_its_last_commit(spark, run, tmp_path, mon
 
 @pytest.mark.parametrize(
     ("options", "status"),
-    [("--day 20250702", 1), ("--from 20250701", 2), ("--from 20250703 --to 20250701", 2), ("--day 2025-07-01", 2), ("", 2)],
+    [
+        ("--day 20250702", 1), ("--from 20250701", 2), ("--from 20250703 --to 20250701", 2), ("--day 2025-07-01", 2),
+        ("", 2)
+    ],
 )
 def test_a_missing_folder_or_wrong_range_loads_nothing(run, tmp_path, options, status):
     assert run(f"load WAREHOUSE INBOX {options}") == (status, [])

@@ -81,7 +81,9 @@ def test_transit_quantiles(spark, data):
 @pytest.mark.parametrize("name", ["hostile", "sample"])
 def test_element_cardinality(spark, request, name):
     folder = request.getfixturevalue(name)
-    rows, exact = sorted(approx_element_cardinality(spark, folder.location).collect()), sorted(element_cardinality(folder))
+    rows, exact = (
+        sorted(approx_element_cardinality(spark, folder.location).collect()), sorted(element_cardinality(folder))
+    )
     assert_rows([row[:4] for row in rows], [row[:4] for row in exact])
     assert all(close(row[4], truth[4]) for row, truth in zip(rows, exact))
 
@@ -153,17 +155,25 @@ def test_a_new_wording_is_coded_by_its_words(spark, tmp_path):
     taught = [("Ocean freight", "FRT")] * 3 + [("Customs fee", "CUS"), ("Document fee", "DOC")]
     asked = [(" OCEAN  freight", None), ("Late customs fee", "FRT"), ("???", None), (" ", None)]
     lines = [
-        {"charge_line_key": key, "description": text, "charge_code": code, "sell_date_key": 20240101 if key < 5 else None}
+        {
+            "charge_line_key": key, "description": text, "charge_code": code,
+            "sell_date_key": 20240101 if key < 5 else None
+        }
         for key, (text, code) in enumerate(taught + asked)
     ]
     rewrite(write_data_folder(tmp_path, files=0), "fact_charge_lines", lambda stored: lines)
     assert_rows(suggest_charge_codes(spark, str(tmp_path)), [(5, None, "FRT"), (6, "FRT", "CUS"), (7, None, "FRT")])
-    assert {row.suggested_code for row in suggest_charge_codes(spark, str(tmp_path), cut_off=20000101).collect()} == {None}
+    assert (
+        {row.suggested_code for row in suggest_charge_codes(spark, str(tmp_path), cut_off=20000101).collect()} == {None}
+    )
 
 
 def test_late_arrival_does_not_look_at_the_outcomes_that_it_predicts(spark, tmp_path):
     def without_outcomes(legs):
-        return [leg | {"act_arrival_date_key": None} if (leg["est_arrival_date_key"] or 0) >= CUT_OFF else leg for leg in legs]
+        return [
+            leg | {"act_arrival_date_key": None} if (leg["est_arrival_date_key"] or 0) >= CUT_OFF else leg
+            for leg in legs
+        ]
 
     folder = write_data_folder(tmp_path, files=0)
     informed = predict_late_arrival(spark, folder).drop("was_late").collect()

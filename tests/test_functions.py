@@ -37,7 +37,10 @@ def evaluate(spark, request):
         (values.blank_to_null, ["a", "", None], ["a", None, None]),
         (values.clean, ["a  \n b", "", None], ["a b", None, None]),
         (values.utf16_length, ["añb", "😀", ""], [3, 2, 0]),
-        (values.integer, ["007", "-7", "7.0", "", "2147483647", "2147483648", "٧"], [7, None, None, None, 2**31 - 1, None, None]),
+        (
+            values.integer, ["007", "-7", "7.0", "", "2147483647", "2147483648", "٧"],
+            [7, None, None, None, 2**31 - 1, None, None]
+        ),
         (values.integer_or_zero, ["7", "-7", None], [7, 0, 0]),
         (values.decimal, ["1.00005", "-1.00005", "+.5", "7."], [Decimal(n) for n in ("1.0001", "-1.0001", "0.5", "7")]),
         (values.decimal, ["12,50", "1e3", ".", "", "99999999999999.99995", "9" * 60], [None] * 6),
@@ -49,12 +52,18 @@ def evaluate(spark, request):
         (values.affirmed_flag, FLAGS, [True, True, False, False, False, None, None]),
         (dates.date_key, ["2025-07-09T10:00", "2025-02-30", "soon", "25-07-09"], [20250709, 20250230, None, None]),
         (dates.time_text, ["2025-07-09T10:08:15.0365-05:00", "2025-07-09", "aTbTc"], ["10:08:15.036", None, "bTc"]),
-        (dates.is_calendar_date, [20000229, 20401231, 20250229, 19991231, 20251301, 20250100], [True] * 2 + [False] * 4),
+        (
+            dates.is_calendar_date, [20000229, 20401231, 20250229, 19991231, 20251301, 20250100],
+            [True] * 2 + [False] * 4
+        ),
         (dates.calendar_date, [20240229, 20250431, -1, None], [datetime.date(2024, 2, 29), None, None, None]),
         (file_names.is_day_folder, ["20250709", "19000229", "00000101", "2025079", "manual"], [True] + [False] * 4),
         (file_names.family, NAMES, ["AR", "AR", "AR", "CSL", "AR", None]),
         (file_names.named_date_key, NAMES, [20250709, 20250709, 20251399, 20250709, None, 20250709]),
-        (file_names.named_time, NAMES, ["10:08:15.036", "10:08:15.500", "25:61:61.000", "10:08:00.000", None, "10:08:00.000"]),
+        (
+            file_names.named_time, NAMES,
+            ["10:08:15.036", "10:08:15.500", "25:61:61.000", "10:08:00.000", None, "10:08:00.000"]
+        ),
         (freight.port_country, ["cobog", "CO", "C"], ["CO", "CO", None]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from quayhouse.model import records, tables
 from quayhouse.model.sequences import key_owner, referenced_table
 from quayhouse.operators import joins, numbering
-from quayhouse.plans import operations, outcomes
+from quayhouse.plans import operations, outcomes, staging, sub_shipments
 from quayhouse.plans.batch import Plan, Step
 from quayhouse.plans.load import ALL_PLANS, load
 from quayhouse.quality.integrity import audit
 from quayhouse.session import run_together
-from quayhouse.sources.inbox import inbox_of
-from quayhouse.warehouse import views
+from quayhouse.sources.inbox import inbox_of, spread
+from quayhouse.warehouse import store, views
 from quayhouse.warehouse.setup import compact, empty_warehouse, working_copy
 from tests.brute_force import facts as plain_facts
 from tests.compare import assert_rows
@@ -24,7 +24,10 @@ from tests.documents import collection, embedded, files_frame, invoice, shipment
 COMPARED = (*tables.STAR, tables.QUARANTINED_FILES, tables.QUARANTINED_VALUES, tables.QUARANTINED_CHARGE_LINES)
 
 # What names a row in the tables that others point at. A row that was taken over is named by its key.
-NAMED_BY = {table: table.unique for table in (tables.CODES, tables.ORGANIZATIONS, tables.JOBS, tables.INVOICES, tables.SHIPMENTS)}
+NAMED_BY = {
+    table: table.unique
+    for table in (tables.CODES, tables.ORGANIZATIONS, tables.JOBS, tables.INVOICES, tables.SHIPMENTS)
+}
 NAMED_BY |= dict.fromkeys([tables.SUB_SHIPMENTS, tables.POSTING_JOURNALS], ("folder", "file_name", "position"))
 
 
@@ -49,7 +52,9 @@ def without_surrogate_keys(stored):
 
     return {
         table: [
-            tuple(named(table, *cell) for cell in row.items() if not (cell[0].endswith("_key") and cell[0] in table.key))
+            tuple(
+                named(table, *cell) for cell in row.items() if not (cell[0].endswith("_key") and cell[0] in table.key)
+            )
             for row in own
         ]
         for table, own in rows.items()
@@ -98,7 +103,9 @@ def test_loading_twice_changes_no_row_and_no_key(at_once, files):
     ],
     ids=["in order", "newest first", "shuffled"],
 )
-def test_batches_in_any_order_equal_one_load(spark, hostile, files, expected, batch_of_file):
+def test_batches_in_any_order_equal_one_load(spark, hostile, files, expected, monkeypatch, batch_of_file):
+    if "hash" in batch_of_file:
+        monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     warehouse = working_copy(spark, hostile.location)
     for batch in range(3):
         load(warehouse, files.where(f"{batch_of_file} = {batch}"))
@@ -108,9 +115,11 @@ def test_batches_in_any_order_equal_one_load(spark, hostile, files, expected, ba
 def test_the_plans_for_large_batches_give_the_same(spark, hostile, files, expected, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(numbering, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(staging, "FILES_PER_TASK", 5)
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     warehouse = working_copy(spark, hostile.location)
     for family in ("file_name >= 'C'", "file_name < 'C'"):
-        load(warehouse, files.where(family))
+        load(warehouse, spread(files.where(family)))
     assert_same_business_content(compact(warehouse), expected)
 
 
@@ -134,14 +143,33 @@ def test_later_invoices_refresh_the_dates_of_subs(at_once, hostile):
     assert_rows(dates.select(columns), plain_facts.sub_shipment_dates(hostile))
 
 
+def test_of_two_subs_with_one_waybill_the_later_refreshes(spark):
+    def sub(vessel):
+        return "<WayBillNumber>W</WayBillNumber>" + collection("TransportLeg", f"<VesselName>{vessel}</VesselName>")
+
+    contents = {
+        "20250701/CSL1.xml": shipment("S1", collection("SubShipment", sub("planned"))),
+        "20250702/AR_1.xml": invoice("N1", embedded("S1", collection("SubShipment", sub("first"), sub("second")))),
+    }
+    plans = [sub_shipments.SUB_SHIPMENTS, operations.TRANSPORT_LEGS]
+    legs = load(empty_warehouse(spark), files_frame(spark, contents), plans).after.read(tables.TRANSPORT_LEGS)
+    assert_rows(legs.select("doc_source", "vessel_name"), [("CSL", "planned"), ("AR", "second")])
+
+
 def test_the_counts_per_file_add_up_to_the_rows_gained(at_once, hostile):
-    counts, before, after = outcomes.table_counts_by_file(at_once).collect(), all_rows(at_once.before), all_rows(at_once.after)
-    assert Counter((row.folder, row.file_name) for row in counts) == dict.fromkeys((file.place for file in hostile.files), 18)
+    counts, before, after = (
+        outcomes.table_counts_by_file(at_once).collect(), all_rows(at_once.before), all_rows(at_once.after)
+    )
+    assert Counter(
+        (row.folder, row.file_name) for row in counts
+    ) == dict.fromkeys((file.place for file in hostile.files), 18)
     assert min(min(row.added, row.updated) for row in counts) == 0
     for table in outcomes.TRACKED:
         gained = {row[table.key[0]] for row in after[table]} - {row[table.key[0]] for row in before[table]}
         assert sum(row.added for row in counts if row.table_name == table.name) == len(gained), table.name
-    assert sum(row.added + row.updated for row in counts if row.table_name == "fact_invoices") == len(hostile.documents("AR"))
+    assert sum(
+        row.added + row.updated for row in counts if row.table_name == "fact_invoices"
+    ) == len(hostile.documents("AR"))
 
 
 def test_a_failing_table_keeps_all_others_uncommitted(spark, files):
@@ -173,11 +201,13 @@ def filled(*groups):
     tree = {}
     for field in (field for record in groups for field in record):
         is_moment = field.name.endswith(("date_key", "_time", "time_text"))
-        for path in (path for path in field.paths if path[0] not in "@_"):
+        for path in (path for path in field.paths if "@" not in path and path != "_text"):
             node = tree
             for name in path.split("/"):
                 node = node.setdefault(name, {})
-            node.setdefault("", "2025-07-09T10:00:00" if is_moment else "true" if field.data_type.typeName() == "boolean" else "1")
+            node.setdefault(
+                "", "2025-07-09T10:00:00" if is_moment else "true" if field.data_type.typeName() == "boolean" else "1"
+            )
 
     def xml(node):
         return node.get("", "") + "".join(f"<{name}>{xml(below)}</{name}>" for name, below in node.items() if name)
@@ -186,7 +216,9 @@ def filled(*groups):
 
 
 def test_every_declared_column_is_filled_by_a_complete_document(spark):
-    costing = f"<JobCosting>{filled(records.JOB_COSTING)}{collection('ChargeLine', filled(records.CHARGE_LINE))}</JobCosting>"
+    costing = (
+        f"<JobCosting>{filled(records.JOB_COSTING)}{collection('ChargeLine', filled(records.CHARGE_LINE))}</JobCosting>"
+    )
     listed = {
         "Date": records.EVENT_DATE,
         "TransportLeg": records.TRANSPORT_LEG,
@@ -198,19 +230,28 @@ def test_every_declared_column_is_filled_by_a_complete_document(spark):
     }
     address = filled(records.PARTY, records.ADDRESS, records.LOCATION, records.SCREENING, records.GOVERNMENT_NUMBER)
     children = costing + "".join(collection(name, filled(record)) for name, record in listed.items())
-    children += f"<OrganizationAddress>{address}{collection('RegistrationNumber', filled(records.REGISTRATION))}</OrganizationAddress>"
+    numbers = collection("RegistrationNumber", filled(records.REGISTRATION))
+    children += f"<OrganizationAddress>{address}{numbers}</OrganizationAddress>"
     children += f'<NoteCollection Content="All"><Note>{filled(records.NOTE)}</Note></NoteCollection>'
     children += '<MessageNumberCollection><MessageNumber Type="T">1</MessageNumber></MessageNumberCollection>'
-    sources = collection("DataSource", "<Type>ForwardingConsol</Type><Key>C1</Key>", "<Type>ForwardingShipment</Type><Key>S1</Key>")
+    sources = collection(
+        "DataSource", "<Type>ForwardingConsol</Type><Key>C1</Key>", "<Type>ForwardingShipment</Type><Key>S1</Key>"
+    )
     office = "<EventBranch><Code>1</Code></EventBranch>" + collection("RecipientRole", "<Code>R</Code>")
     context = f"<DataContext>{filled(records.CONTEXT)}{sources}{office}</DataContext>"
-    cargo = context + filled(records.SHIPMENT) + children + collection("SubShipment", filled(records.SUB_SHIPMENT) + children)
+    cargo = context + filled(records.SHIPMENT) + children + collection(
+        "SubShipment", filled(records.SUB_SHIPMENT) + children
+    )
     journal = filled(records.POSTING_JOURNAL) + collection("PostingJournalDetail", filled(records.POSTING_DETAIL))
-    header = context + filled(records.INVOICE) + f"<BranchAddress>{address}</BranchAddress>" + collection("PostingJournal", journal)
+    header = context + filled(records.INVOICE) + f"<BranchAddress>{address}</BranchAddress>" + collection(
+        "PostingJournal", journal
+    )
     contents = {
         "20250709/AR_1_A_20250709100000.xml": invoice("N1", header + children + embedded("S1", cargo)),
         "20250709/CSL1.xml": f"<UniversalShipment><Shipment>{cargo}</Shipment></UniversalShipment>",
     }
     rows = all_rows(load(empty_warehouse(spark), files_frame(spark, contents)).after)
     loaded = [table for table in tables.STAR if table is not tables.CALENDAR]
-    assert [(t.name, column) for t in loaded for column in rows[t][0] if all(row[column] is None for row in rows[t])] == []
+    assert (
+        [(t.name, column) for t in loaded for column in rows[t][0] if all(row[column] is None for row in rows[t])] == []
+    )

@@ -30,7 +30,9 @@ def plan_of(rows):
 
 
 def numbered(rows):
-    return [(*row, place) for own in grouped(rows, lambda row: row[0]).values() for place, row in enumerate(sorted(own), 1)]
+    return [
+        (*row, place) for own in grouped(rows, lambda row: row[0]).values() for place, row in enumerate(sorted(own), 1)
+    ]
 
 
 def test_picking_limits_each_group_before_the_shuffle(spark, skewed):
@@ -66,12 +68,12 @@ def test_look_up_keeps_rows_with_null_and_unknown_keys(spark):
 
 
 def test_insert_absent_keeps_the_earliest_whatever_arrived_first(spark):
-    schema = "name STRING, origin STRING"
-    stored = frame(spark, [("old", None), ("same", "2"), ("later", "3"), (None, "1")], schema)
-    offered = frame(spark, [("old", "1"), ("same", "2"), ("later", "2"), (None, "2"), ("new", "2"), ("new", "1")], schema)
-    changes = insert_absent(stored, offered, ["name"], ["origin"])
-    assert_rows(changes.rows, [("later", "2"), ("new", "1")])
-    assert_rows(changes.removed, [("later", "3")])
+    schema = "name STRING, origin STRING, key INT"
+    stored = frame(spark, [("old", None, 1), ("same", "2", 2), ("later", "3", 3), (None, "1", 4)], schema)
+    offered = [("old", "1", 11), ("same", "2", 12), ("later", "2", 13), (None, "2", 14), ("new", "2", 15)]
+    changes = insert_absent(stored, frame(spark, [*offered, ("new", "1", 16)], schema), ["name"], ["origin"], key="key")
+    # The row that came too early is replaced under its own key.
+    assert_rows(changes.rows, [("later", "2", 3), ("new", "1", 16)])
 
 
 def test_count_changes_tells_null_from_empty(spark):
@@ -82,7 +84,9 @@ def test_count_changes_tells_null_from_empty(spark):
 
 
 def test_repeats_in_lists(spark):
-    lists = frame(spark, [(["b", None, "A", "B", None, "c"], ["C"]), ([], None)], "own ARRAY<STRING>, known ARRAY<STRING>")
+    lists = frame(
+        spark, [(["b", None, "A", "B", None, "c"], ["C"]), ([], None)], "own ARRAY<STRING>, known ARRAY<STRING>"
+    )
 
     def identity(member):
         return f"struct(upper({member}))"
@@ -96,9 +100,15 @@ def test_repeats_in_lists(spark):
     assert_members(unnest_repeats(lists, "own", identity), ["B", None])
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, many_partitions):
+@pytest.mark.parametrize("held", [2, 1000], ids=["hardly contracted", "contracted per task"])
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, many_partitions, configure, monkeypatch, held):
+    monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", held)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(held)})
     nodes = random.Random(3).sample(range(-400, 400), 600)
-    edges = [*zip(nodes[:299], nodes[1:300]), *((nodes[300], node) for node in nodes[300:500]), *zip(nodes[500::2], nodes[501::2])]
+    edges = [
+        *zip(nodes[:299], nodes[1:300]), *((nodes[300], node) for node in nodes[300:500]),
+        *zip(nodes[500::2], nodes[501::2])
+    ]
     neighbours = {node: [b for a, b in edges if a == node] + [a for a, b in edges if b == node] for node in nodes}
     roots = {node: min(distances(neighbours, node)) for node in nodes}
     components = graphs.connected_components(frame(spark, edges, "a BIGINT, b BIGINT"))
@@ -122,5 +132,7 @@ def test_events_within_include_both_ends(spark, skewed, at_most, many_partitions
     for name, key, time in probes:
         near = sorted((moment, other) for holder, other, moment in events if holder == name and abs(moment - time) <= 3)
         expected.append((name, key, len(near), near[0][1] if near else None))
-    found = events_within(frame(spark, probes, schema), frame(spark, events, schema), "name", "time", 3, ["key"], at_most)
+    found = events_within(
+        frame(spark, probes, schema), frame(spark, events, schema), "name", "time", 3, ["key"], at_most
+    )
     assert_rows(found.select("name", "key", "events", "first_event.key"), expected)

@@ -28,7 +28,9 @@ def test_text_is_that_of_the_first_match_before_any_child(spark):
 
 
 def test_only_well_formed_text_without_a_doctype_is_read(spark):
-    broken = [None, "", "<R>", "<R/><R/>", "<R/>x", "<x:R/>", "<R>&nbsp;</R>", '<!DOCTYPE R [<!ENTITY e "x">]><R>&e;</R>']
+    broken = [
+        None, "", "<R>", "<R/><R/>", "<R/>x", "<x:R/>", "<R>&nbsp;</R>", '<!DOCTYPE R [<!ENTITY e "x">]><R>&e;</R>'
+    ]
     sound = ["﻿<R/>", '<?xml version="1.0" encoding="utf-16"?><R/>', "<!-- <!DOCTYPE R> --><R/>\n"]
     assert [row is not None for row in parsed(spark, Texts(), *broken, *sound)] == [False] * 8 + [True] * 3
 
@@ -36,7 +38,9 @@ def test_only_well_formed_text_without_a_doctype_is_read(spark):
 def test_selectors_keep_document_order(spark):
     content = """<R><XCollection><X>1<XCollection><X>2</X></XCollection></X><X>3</X></XCollection>
                  <XCollection><X>4</X></XCollection><Sub><X>5</X></Sub></R>"""
-    selectors = {"own": members("X"), "collected": members_of(anywhere("XCollection"), "X"), "outer": outside("X", "Sub")}
+    selectors = {
+        "own": members("X"), "collected": members_of(anywhere("XCollection"), "X"), "outer": outside("X", "Sub")
+    }
     (row,) = parsed(spark, Texts(**{name: Each(select, Texts("_text")) for name, select in selectors.items()}), content)
     assert ["".join(x["_text"] for x in row[name]) for name in selectors] == ["13", "1234", "1234"]
 
@@ -44,7 +48,7 @@ def test_selectors_keep_document_order(spark):
 def test_a_header_value_falls_back_to_any_depth_only_if_it_is_missing(spark):
     content = invoice("N1", "<Posted><Ledger>nested</Ledger><Category>nested</Category></Posted><Ledger/>")
     files = files_frame(spark, {"20250701/AR_1.xml": content})
-    header = classify_files(files, {"header": layout.header("Ledger", "Category")}).first().header
+    header = classify_files(files, {"header": layout.header(Present("Ledger"), "Category")}).first().header
     assert (header.Ledger, header.Category) == ("", "nested")
 
 
@@ -71,7 +75,9 @@ def test_each_file_gets_the_first_reason_that_applies(spark, monkeypatch):
 
 
 def test_a_folder_tree_gives_back_every_file_that_was_written(spark, tmp_path):
-    contents = {"20250701/AR_1.xml": "añejo 😀", "20250701/_AR [1]:%20.xml.gz": "x", "a/b/AR_2.xml": "", "/top.xml": None}
+    contents = {
+        "20250701/AR_1.xml": "añejo 😀", "20250701/_AR [1]:%20.xml.gz": "x", "a/b/AR_2.xml": "", "/top.xml": None
+    }
     tree = FolderInbox(spark, str(tmp_path / "tree"))
     tree.write(files_frame(spark, contents))
     expected = [(*path.rsplit("/", 1), len((text or "").encode()), text or "") for path, text in contents.items()]
@@ -111,7 +117,10 @@ def test_selection_by_range_family_and_limit(spark, tmp_path, selection, expecte
 
 @pytest.mark.parametrize(
     "arguments",
-    [("20250701",), ("20250702", "20250701"), ("2025-07-01", "2025-07-02"), ("20250230", "20250301"), (None, None, "AP")],
+    [
+        ("20250701",), ("20250702", "20250701"), ("2025-07-01", "2025-07-02"), ("20250230", "20250301"),
+        (None, None, "AP")
+    ],
 )
 def test_a_wrong_selection_is_rejected(arguments):
     with pytest.raises(ValueError):

@@ -9,7 +9,8 @@ from tests.brute_force.terms import grouped
 from tests.compare import assert_rows
 from tests.documents import collection, files_frame, invoice
 
-SCHEMA = """<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema" targetNamespace="urn:x" elementFormDefault="qualified">
+SCHEMA = """<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema"
+    targetNamespace="urn:x" elementFormDefault="qualified">
   <xs:element name="R"><xs:complexType>
     <xs:all><xs:element name="A" type="xs:int"/><xs:element name="B" type="xs:string" minOccurs="0"/></xs:all>
     <xs:attribute name="version" type="xs:string"/>

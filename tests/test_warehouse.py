@@ -92,7 +92,9 @@ def test_the_calendar_gains_only_missing_days_unless_replaced(warehouse):
 
     fill_calendar(warehouse, datetime.date(2025, 7, 10), datetime.date(2025, 7, 19))
     assert load_times(fill_calendar(warehouse, *JULY)) == [10, 21]
-    assert load_times(fill_calendar(warehouse, datetime.date(2025, 7, 9), datetime.date(2025, 7, 11), True)) == [3, 8, 20]
+    assert (
+        load_times(fill_calendar(warehouse, datetime.date(2025, 7, 9), datetime.date(2025, 7, 11), True)) == [3, 8, 20]
+    )
 
 
 @pytest.mark.parametrize("days", [(None, JULY[1]), (JULY[0], None), JULY[::-1]])
