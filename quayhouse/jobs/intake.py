@@ -8,7 +8,7 @@ from quayhouse.functions import file_names
 from quayhouse.jobs.common import built_from_inbox, merged_into_stored
 from quayhouse.model import layout, tables
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import look_up
+from quayhouse.operators.joins import look_up, union_all
 from quayhouse.plans import intake
 from quayhouse.scratch import materialize, new_folder
 from quayhouse.sources.documents import classify_files
@@ -60,31 +60,33 @@ def log_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.file_log(merged_into_stored(spark, data_dir, intake.FILE_LOG))
 
 
+def _date(day_folder: str) -> str:
+    return f"CAST(regexp_replace({day_folder}, '(....)(..)(..)', '$1-$2-$3') AS DATE)"
+
+
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the deliveries, to notice a day that never came or a sender that repeats itself.
 
     Returns a row per day, gaps included, that counts its files, those produced on an earlier day, those already
     in the log, and those sent before with the same or another content. Contents are compared by SHA-256, so no
-    text is shuffled. A name occurs at most once a day, so the calendar bounds both windows.
+    text is shuffled. A name occurs at most once a day, which bounds its window.
     """
-    deliveries = day_files(inbox_of(spark, data_dir).rows).selectExpr(
-        *LOAD_ORDER, "coalesce(sha2(content, 256), '') AS digest"
-    )
+    in_day_folders = day_files(inbox_of(spark, data_dir).rows)
+    deliveries = in_day_folders.selectExpr(*LOAD_ORDER, "coalesce(sha2(content, 256), '') AS digest")
     compared = deliveries.selectExpr("*", "lag(digest) OVER (PARTITION BY file_name ORDER BY folder) AS earlier")
     log = open_tables(spark, data_dir).read(tables.FILE_LOG)
     counts = {
-        "files": "true",
+        "files": "file_name IS NOT NULL",
         "late_files": f"{file_names.named_date_key('file_name')} < CAST(folder AS INT)",
         "already_logged": "logged",
         "resent_same": "digest = earlier",
         "resent_changed": "digest != earlier",
     }
-    days = (
-        look_up(compared, "file_name", log, "file_name", logged="true")
-        .groupBy(F.expr("CAST(regexp_replace(folder, '(....)(..)(..)', '$1-$2-$3') AS DATE) AS day"))
+    span = in_day_folders.selectExpr("min(folder) AS first_day", "max(folder) AS last_day")
+    every_day = span.selectExpr(f"explode(sequence({_date('first_day')}, {_date('last_day')})) AS day")
+    flagged = look_up(compared, "file_name", log, "file_name", logged="true")
+    return (
+        union_all([flagged, every_day.selectExpr("date_format(day, 'yyyyMMdd') AS folder")])
+        .groupBy("folder")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
     )
-    with_gaps = days.selectExpr("*", "coalesce(date_sub(lead(day) OVER (ORDER BY day), 1), day) AS last_quiet_day")
-    return with_gaps.selectExpr("*", "explode(sequence(day, last_quiet_day)) AS listed").selectExpr(
-        "date_format(listed, 'yyyyMMdd') AS folder", *(f"if(listed = day, {name}, 0) AS {name}" for name in counts)
-    )

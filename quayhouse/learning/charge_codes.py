@@ -7,7 +7,7 @@ from quayhouse.functions.dates import is_calendar_date
 from quayhouse.model import tables
 from quayhouse.operators.joins import join_back, join_hot_first, union_all
 from quayhouse.operators.picking import first_per
-from quayhouse.scratch import materialize_counted
+from quayhouse.scratch import materialize_measured
 from quayhouse.warehouse.store import open_tables
 
 _WORDS = r"explode(array_distinct(regexp_extract_all(wording, r'[\p{L}\p{N}]+', 0))) AS word"
@@ -42,8 +42,9 @@ def suggest_charge_codes(spark: SparkSession, data_dir: str, cut_off: int = 2025
                       AND {is_calendar_date('sell_date_key')} THEN charge_code END AS code""",
         )
     )
-    counts = materialize_counted(lines.groupBy("wording", "code").agg(F.expr("count(1) AS lines")), "wordings")
-    seen, asked = counts.rows.where("code IS NOT NULL"), counts.rows.where("code IS NULL").drop("code")
+    counts = lines.groupBy("wording", "code").agg(F.expr("count(1) AS lines"))
+    counts, size = materialize_measured(counts, "wordings", wordings="count(1)", lines="coalesce(sum(lines), 0)")
+    seen, asked = counts.where("code IS NOT NULL"), counts.where("code IS NULL").selectExpr("wording", "lines AS uses")
     commonest = seen.groupBy("code").agg(F.expr("sum(lines) AS lines")).orderBy(F.desc("lines"), "code").first()
     voted = (
         join_back(asked.selectExpr("wording", _WORDS), _word_votes(seen), ["word"])
@@ -60,5 +61,5 @@ def suggest_charge_codes(spark: SparkSession, data_dir: str, cut_off: int = 2025
     )
     best = first_per(candidates, ["wording"], ["tier", "support DESC", "code"])
     answers = asked.join(best.selectExpr("wording", "code AS suggested_code"), "wording")
-    suggested = join_hot_first(lines.where("code IS NULL"), answers, "wording", "lines", counts.count)
+    suggested = join_hot_first(lines.where("code IS NULL"), answers, "wording", size["wordings"], size["lines"])
     return suggested.select("charge_line_key", "charge_code", "suggested_code")

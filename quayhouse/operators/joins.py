@@ -56,13 +56,14 @@ def look_up(rows: DataFrame, column: str, table: DataFrame, key: str, **attribut
     return rows.join(side, F.expr(f"{column} = _looked_up"), "left").drop("_looked_up")
 
 
-def join_hot_first(rows: DataFrame, members: DataFrame, on: str, uses: str, member_count: int) -> DataFrame:
+def join_hot_first(rows: DataFrame, members: DataFrame, on: str, member_count: int, total_uses: int) -> DataFrame:
     """Inner join to unique `members`, some of which may match a large share of all rows.
 
-    The members with the most `uses` are broadcast, so their rows never move. Each member that is
-    left has at most 1 / `BROADCAST_ROWS` of the rows, which a shuffle join spreads evenly.
+    Each member has its number of `uses`, and these add up to at most `total_uses`. Fewer than `BROADCAST_ROWS`
+    members can have more than 1 / `BROADCAST_ROWS` of that. They are broadcast, so their rows never move, and a
+    shuffle join spreads the others evenly.
     """
     if is_few(member_count):
-        return rows.join(F.broadcast(members.drop(uses)), on)
-    hot = F.broadcast(members.orderBy(F.desc(uses), on).limit(BROADCAST_ROWS).drop(uses))
-    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(members.drop(uses), on))
+        return rows.join(F.broadcast(members.drop("uses")), on)
+    hot = F.broadcast(members.where(f"uses > {total_uses // BROADCAST_ROWS}").drop("uses"))
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(members.drop("uses"), on))

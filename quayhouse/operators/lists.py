@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 _IS_FIRST = "(i = 0 OR entry.identity != get(_ranked, i - 1).identity)"
 
 
-def _unnest(rows: DataFrame, column: str, identity: Callable[[str], str], wanted: str, pool: str, when: str):
+def _unnest(
+    rows: DataFrame, column: str, identity: Callable[[str], str], wanted: str, pool: str, when: str
+) -> DataFrame:
     """Sort the `pool`, which ends with the members, by identity and place, and keep those that are `wanted`."""
     place = f"i - size(_pool) + size({column})"
     ranked = f"sort_array(transform(_pool, (member, i) -> struct({identity('member')} AS identity, {place} AS place)))"

@@ -46,7 +46,7 @@ def running_total(
 
 
 def number_by_key(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by a unique integer key."""
+    """Number each group's rows from 1 by a unique integer key, such as a surrogate one, whose values come in runs."""
     numbered = running_total(rows, group, [key], f"shiftright({key}, {KEY_BLOCK_BITS})", "1", name)
     return numbered.withColumn(name, F.expr(f"CAST({name} AS INT)"))
 

@@ -68,7 +68,7 @@ class Batch:
 
     def ever_stored(self, table: Table, parents: DataFrame) -> DataFrame:
         """At least the rows ever written under some parents, of which each document names at most two."""
-        return self.stored.versions_near(table, self.documents.few(parents))
+        return self.stored.versions_near(table, self.documents.key_set(parents))
 
 
 @dataclass(frozen=True)

@@ -78,24 +78,24 @@ def highest_keys(stored: Snapshot) -> dict[str, int]:
     """
     if "highest_keys" in stored.notes:
         return stored.notes["highest_keys"]
+    present = [table for table in tables.STAR if stored.has(table)]
     owners = {sequence.table: name for name, sequence in SEQUENCES.items()}
-
-    def keys_in(table: tables.Table) -> DataFrame:
-        found = {name: ["0L", "0L"] for name in SEQUENCES}
-        for column in (field.name for field in table.fields if field.data_type == BIGINT):
-            owner = referenced_table(table, column) or table
-            if owner in owners:
-                found[owners[owner]].append(column)
-            else:
-                found["document"].append(f"shiftright({column}, {ROW_BITS})")
-        greatest = (f"greatest({', '.join(columns)}) AS {name}" for name, columns in found.items())
-        return stored.versions(table).selectExpr(*greatest)
-
-    present = [keys_in(table) for table in tables.STAR if stored.has(table) and table is not tables.FILE_LOG]
-    if not present:
+    sequence_by_column = {
+        field.name: owners.get(referenced_table(table, field.name) or table)
+        for table in present
+        for field in table.fields
+        if field.data_type == BIGINT
+    }
+    if not sequence_by_column:
         return dict.fromkeys(SEQUENCES, 0)
-    highest = union_all(present).selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in SEQUENCES))
-    return highest.first().asDict()
+    found = {name: ["0L", "0L"] for name in SEQUENCES}
+    for column, name in sequence_by_column.items():
+        found[name or "document"].append(column if name else f"shiftright({column}, {ROW_BITS})")
+    # A key column means the same in every table, so one scan can take them all; each file has only some.
+    reader = stored.spark.read.schema(", ".join(f"{column} BIGINT" for column in sequence_by_column))
+    folders = [folder for table in present for folder in stored.folders[table.name]]
+    highest = (f"coalesce(max(greatest({', '.join(columns)})), 0) AS {name}" for name, columns in found.items())
+    return reader.parquet(*folders, recursiveFileLookup=True).selectExpr(*highest).first().asDict()
 
 
 def issued_keys(stored: Snapshot, sequences: Collection[str]) -> DataFrame:
@@ -172,9 +172,9 @@ def key_documents(batch: Batch) -> Batch:
     resolved = join_hot_first(
         mentions_of(batch.parsed.rows, entities),
         members.selectExpr("token", "uses", "struct(entity, struct(code, key) AS entry) AS member"),
-        "token",
-        "uses",
-        sum(batch.members.counts.values()),
+        on="token",
+        member_count=sum(batch.members.counts.values()),
+        total_uses=batch.mention_count,
     )
     gathered = (
         union_all([resolved, sets.last_offers(batch.parsed.rows)])

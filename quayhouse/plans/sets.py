@@ -42,6 +42,7 @@ def offers(plans: Iterable[Plan]) -> str:
         offer = f"'{name}' AS table_name, {level} AS level, {element_no} AS element_no, {waybill} AS waybill"
         return f"CASE WHEN {condition} THEN struct({offer}) END"
 
+    # The first entry is never offered. It gives the array its type if there is no other.
     own, of_subs = [entry("", "false", 0)], []
     for plan in (plan for plan in plans if plan.sets):
         name, rule = plan.table.name, plan.sets

@@ -1,9 +1,11 @@
 """The first step of a load: parse the files once, into Parquet from which every plan reads its own columns."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayhouse.model import layout, tables
 from quayhouse.model.codes import CODE_DIMENSIONS
@@ -22,6 +24,9 @@ FILES_PER_TASK = 1000
 
 _PATH = "concat(folder, '/', file_name)"
 
+# A load gives all its rows one time, which so tells the staged row of a document from those of other deliveries.
+_STAGED_ROW = (*LOAD_ORDER, "updated_at")
+
 _MEASURES = {
     "files": "count(1)",
     "documents": "count_if(reason IS NULL)",
@@ -60,14 +65,14 @@ def later_versions(arrived: Counted, stored: Snapshot, first_folder: str) -> Dat
 
     def by_parent(documents: DataFrame) -> DataFrame:
         parents = "stack(2, true, invoice_number, false, shipment_ref) AS (is_invoice, parent)"
-        return documents.selectExpr(*tables.STAGED_FILES.key, parents).where("parent IS NOT NULL")
+        return documents.selectExpr("*", parents).where("parent IS NOT NULL")
 
     firsts = by_parent(arrived.rows).groupBy("parent", "is_invoice").agg(F.expr(f"min({_PATH}) AS first_path"))
     loaded = by_parent(stored.read(tables.DOCUMENTS).where(F.col("folder") >= first_folder))
     return (
         join_null_safe(loaded, arrived.few(firsts), ["parent", "is_invoice"], "left_semi", f"{_PATH} > first_path")
         .join(arrived.few(arrived.rows.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
-        .groupBy(*tables.STAGED_FILES.key)
+        .groupBy(*_STAGED_ROW)
         .agg(
             F.expr("max(if(is_invoice, parent, NULL)) AS invoice_number"),
             F.expr("max(if(is_invoice, NULL, parent)) AS shipment_ref"),
@@ -75,13 +80,26 @@ def later_versions(arrived: Counted, stored: Snapshot, first_folder: str) -> Dat
     )
 
 
-def _staged_again(later: Counted, stored: Snapshot, first_folder: str, plans: Sequence[Plan]) -> DataFrame:
-    """The parsed rows of later versions, as an earlier load kept them."""
-    key = list(tables.STAGED_FILES.key)
-    kept = stored.read(tables.STAGED_FILES, among=later.few(later.rows.select(key)))
-    unused = layout.PARTS.keys() - _parts_for(plans).keys()
-    parsed = kept.where(F.col("folder") >= first_folder).drop("invoice_number", "shipment_ref", *unused)
-    return _with_summaries(parsed.join(later.few(later.rows), key), plans)
+def _read(spark: SparkSession, schema: StructType, file_count: int, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders).coalesce(max(file_count // FILES_PER_TASK, 1))
+
+
+def _with_later_versions(batch: Batch, own_folder: str, first_folder: str) -> Batch:
+    """Add the later versions of a batch's documents to it, from the parsed rows that earlier loads kept."""
+    spark = batch.stored.spark
+    later = materialize_counted(later_versions(batch.parsed, batch.stored, first_folder), "later", batch.work_folder)
+    if not later.count:
+        return batch
+    kept = (
+        batch.stored.versions(tables.STAGED_FILES)
+        .where(F.col("folder") >= first_folder)
+        .drop("invoice_number", "shipment_ref", *(layout.PARTS.keys() - _parts_for(batch.plans).keys()))
+        .join(later.few(later.rows), list(_STAGED_ROW))
+    )
+    folder, count = new_folder(spark, "parsed", batch.work_folder), batch.parsed.count + later.count
+    seen = write_measured(_with_summaries(kept, batch.plans), folder, **_MEASURES)
+    both = _read(spark, batch.parsed.rows.schema, count, own_folder, folder).where("reason IS NULL")
+    return replace(batch, parsed=Counted(both, count), mention_count=batch.mention_count + seen["mentions"])
 
 
 def stage(
@@ -92,30 +110,24 @@ def stage(
     A load of all tables keeps the parsed files in the warehouse. A load with `own_parts` reads those in place of
     the declared parts of their names; it stands outside the load order and takes files from any folder.
     """
-    spark, stored = run.warehouse.spark, run.before
+    spark = run.warehouse.spark
     parts = _parts_for(plans) | dict(own_parts or {})
     hashed = files.selectExpr(*LOAD_ORDER, "content", "xxhash64(content) AS content_hash")
     parsed = _with_summaries(classify_files(hashed, parts, any_folder=bool(own_parts)), plans)
     if parts.keys() == layout.PARTS.keys():
-        folder, seen = run.folder_of(tables.STAGED_FILES), run.apply(tables.STAGED_FILES, Changes(parsed), **_MEASURES)
+        folder = run.folder_of(tables.STAGED_FILES)
+        seen = run.apply(tables.STAGED_FILES, Changes(parsed), **_MEASURES)
     else:
         folder = new_folder(spark, "parsed", work_folder)
         seen = write_measured(parsed, folder, **_MEASURES)
     run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
 
-    def read(count: int, *folders: str) -> DataFrame:
-        return spark.read.schema(parsed.schema).parquet(*folders).coalesce(max(count // FILES_PER_TASK, 1))
-
-    arrived = Counted(read(seen["files"], folder), seen["files"])
-    documents, mentions = Counted(arrived.rows.where("reason IS NULL"), seen["documents"]), seen["mentions"]
-    if documents.count and not own_parts:
-        last_loaded, first_folder = stored.notes.get("last_loaded", ""), seen["first_path"].partition("/")[0]
-        run.notes["last_loaded"] = max(last_loaded, seen["last_path"])
-        if seen["first_path"] < last_loaded and stored.has(tables.STAGED_FILES):
-            later = materialize_counted(later_versions(documents, stored, first_folder), "later", work_folder)
-            if later.count:
-                second_folder = new_folder(spark, "parsed", work_folder)
-                again = write_measured(_staged_again(later, stored, first_folder, plans), second_folder, **_MEASURES)
-                count, mentions = documents.count + later.count, mentions + again["mentions"]
-                documents = Counted(read(count, folder, second_folder).where("reason IS NULL"), count)
-    return Batch(run, tuple(plans), work_folder, arrived, documents, mentions)
+    arrived = Counted(_read(spark, parsed.schema, seen["files"], folder), seen["files"])
+    documents = Counted(arrived.rows.where("reason IS NULL"), seen["documents"])
+    batch = Batch(run, tuple(plans), work_folder, arrived, documents, seen["mentions"])
+    if own_parts or not documents.count:
+        return batch
+    last_loaded = run.before.notes.get("last_loaded", "")
+    run.notes["last_loaded"] = max(last_loaded, seen["last_path"])
+    is_late = seen["first_path"] < last_loaded and run.before.has(tables.STAGED_FILES)
+    return _with_later_versions(batch, folder, seen["first_path"].partition("/")[0]) if is_late else batch

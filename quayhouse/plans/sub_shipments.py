@@ -33,7 +33,7 @@ def _decide_subs(batch: Batch, offers: DataFrame) -> DataFrame:
     """Each sub-shipment that the batch concerns, with its `state`: new, kept or removed."""
     offered = offers.where(f"table_name = '{tables.SUB_SHIPMENTS.name}'").selectExpr("*", "false AS is_stored")
     shipments = batch.documents.rows.where("size(sub_offers) > 0 AND shipment_key IS NOT NULL").select("shipment_key")
-    stored = batch.stored.read(tables.SUB_SHIPMENTS, among=batch.documents.few(shipments)).selectExpr(
+    stored = batch.stored.read(tables.SUB_SHIPMENTS, among=batch.documents.key_set(shipments)).selectExpr(
         *LOAD_ORDER,
         "shipment_key",
         "sub_shipment_key",

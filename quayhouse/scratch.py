@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.filesystem import WorkFolder
-from quayhouse.operators.joins import broadcast_if_few
+from quayhouse.operators.joins import broadcast_if_few, is_few
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class Counted:
         """Mark narrow rows, at most one or two per counted row, for broadcast if the count allows."""
         return broadcast_if_few(derived, 2 * self.count)
 
+    def key_set(self, keys: DataFrame) -> DataFrame:
+        """Like `few`, for the keys of a semi join. Those that must be shuffled are made distinct, as one may be hot."""
+        return self.few(keys) if is_few(2 * self.count) else keys.distinct()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.

@@ -68,6 +68,35 @@ def _by_level(depths: np.ndarray) -> np.ndarray:
     return depths.astype(np.min_scalar_type(depths.max(initial=0))).argsort(kind="stable")
 
 
+def _cut_at_tags(content: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Each tag with the text that follows it, without a copy, and whether it is an end tag."""
+    data = np.frombuffer(content, np.uint8)
+    tags = np.flatnonzero(data == ord("<"))
+    buffers = [None, pa.py_buffer(np.append(tags, len(data))), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(tags), buffers), data[tags + 1] == ord("/")
+
+
+def _without_prefixes(names: pa.Array) -> pa.DictionaryArray:
+    qualified = names.dictionary_encode()
+    return pc.replace_substring_regex(qualified.dictionary, ".*:", "").dictionary_encode().take(qualified.indices)
+
+
+def _nesting(is_end_tag: np.ndarray, stays_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each element's depth, and the number of elements that start before it ends.
+
+    On each level, the nth element that stays open after its start tag is closed by the nth end tag.
+    """
+    steps = np.full(len(is_end_tag), -1, np.int32)
+    steps[~is_end_tag] = stays_open
+    open_before = steps.cumsum(dtype=np.int32) - steps
+    depths = open_before[~is_end_tag] + 1
+    opened, end_tags = np.flatnonzero(stays_open), np.flatnonzero(is_end_tag)
+    starts_before = end_tags - np.arange(len(end_tags))
+    ends = np.arange(1, len(depths) + 1)
+    ends[opened[_by_level(depths[opened])]] = starts_before[_by_level(open_before[end_tags])]
+    return depths, ends
+
+
 class Forest:
     """One row per element of the well-formed files, in the order of their start tags.
 
@@ -78,35 +107,22 @@ class Forest:
     def __init__(self, contents: Iterable[bytes | None]):
         files = [_only_tags_and_text(content) if is_well_formed(content) else b"" for content in contents]
         self.read_files = np.flatnonzero([len(file) for file in files])
-        data = np.frombuffer(b"".join(files), np.uint8)
-        tags = np.flatnonzero(data == ord("<"))
-        is_end_tag = data[tags + 1] == ord("/")
-        bounds = pa.py_buffer(np.append(tags, len(data)))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(tags), [None, bounds, pa.py_buffer(data)])
+        pieces, is_end_tag = _cut_at_tags(b"".join(files))
         spelled = pieces.take(np.flatnonzero(~is_end_tag)).dictionary_encode()
         self.spellings = spelled.indices.to_numpy()
+
         cut = pc.extract_regex(spelled.dictionary, _START_TAG_AND_TEXT).flatten()
         self._qualified_names, self._rests, following_texts = (part.cast(pa.string()) for part in cut)
         is_empty_tag = pc.ends_with(self._rests, "/")
         self._raw_texts = pc.if_else(is_empty_tag, "", following_texts)
 
-        qualified = self._qualified_names.dictionary_encode()
-        local = pc.replace_substring_regex(qualified.dictionary, ".*:", "").dictionary_encode().take(qualified.indices)
+        local = _without_prefixes(self._qualified_names)
         self.local_names = local.dictionary_decode()
         self.names = {name: number for number, name in enumerate(local.dictionary.to_pylist())}
         self.name_ids = local.indices.to_numpy().astype(np.min_scalar_type(len(self.names)))[self.spellings]
 
-        # On each level, the nth element that stays open is closed by the nth end tag.
-        stays_open = ~np.asarray(is_empty_tag)[self.spellings]
-        steps = np.full(len(tags), -1, np.int32)
-        steps[~is_end_tag] = stays_open
-        open_before = steps.cumsum(dtype=np.int32) - steps
-        self.depths = open_before[~is_end_tag] + 1
+        self.depths, self.ends = _nesting(is_end_tag, stays_open=~np.asarray(is_empty_tag)[self.spellings])
         self.roots = np.flatnonzero(self.depths == 1)
-        opened, end_tags = np.flatnonzero(stays_open), np.flatnonzero(is_end_tag)
-        elements_before = end_tags - np.arange(len(end_tags))
-        self.ends = np.arange(1, len(self) + 1)
-        self.ends[opened[_by_level(self.depths[opened])]] = elements_before[_by_level(open_before[end_tags])]
 
     def __len__(self) -> int:
         return len(self.spellings)

@@ -88,7 +88,7 @@ def _update_balances(run: Run, files: DataFrame) -> None:
     """Withdraw what the batch's invoices contributed so far, and add what their last versions say."""
     with work_folder(run.warehouse.spark) as folder:
         arrived = materialize_counted(_open_amounts(files), "versions", folder)
-        numbers = arrived.few(arrived.rows.select("invoice_number"))
+        numbers = arrived.key_set(arrived.rows.select("invoice_number"))
         so_far = run.before.read(OPEN_AMOUNTS, among=numbers).drop("updated_at")
         run.apply(OPEN_AMOUNTS, Changes(last_per(union_all([so_far, arrived.rows]), ["invoice_number"], LOAD_ORDER)))
         withdrawn, added = _as_balances(so_far, -1), _as_balances(run.written(OPEN_AMOUNTS))

@@ -53,7 +53,7 @@ def _statuses(files: DataFrame) -> DataFrame:
 def _track_shipments(run: Run, files: DataFrame) -> None:
     with work_folder(run.warehouse.spark) as folder:
         arrived = materialize_counted(_statuses(files), "statuses", folder)
-        known = run.before.read(SHIPMENT_STATUS, among=arrived.few(arrived.rows.select("shipment_ref")))
+        known = run.before.read(SHIPMENT_STATUS, among=arrived.key_set(arrived.rows.select("shipment_ref")))
         rivals = union_all([known.drop("updated_at"), arrived.rows.withColumn("is_arrival", F.lit(True))])
         run.apply(SHIPMENT_STATUS, Changes(last_per(rivals, ["shipment_ref"], LOAD_ORDER).where("is_arrival")))
 

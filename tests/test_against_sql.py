@@ -6,8 +6,7 @@ import duckdb
 import pytest
 
 import quayhouse
-from quayhouse.quality import integrity
-from quayhouse.reports import receivables, transport
+from quayhouse.catalog import JOBS
 from tests.compare import assert_rows
 
 STATEMENTS = {path.stem: path for path in sorted(Path(quayhouse.__file__).parent.rglob("*.sql"))}
@@ -24,7 +23,6 @@ def in_duckdb(folder, sql):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report(spark, request, name, data):
     folder = request.getfixturevalue(data)
-    (report,) = (getattr(module, name) for module in (integrity, receivables, transport) if hasattr(module, name))
     expected = in_duckdb(folder, STATEMENTS[name].read_text())
     assert expected
-    assert_rows(report(spark, folder.location), expected)
+    assert_rows(JOBS[name](spark, folder.location), expected)

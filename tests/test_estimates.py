@@ -153,7 +153,7 @@ def test_charge_codes_are_as_good_as_the_commonest_code_of_each_wording(spark, d
 
 def test_a_new_wording_is_coded_by_its_words(spark, tmp_path):
     taught = [("Ocean freight", "FRT")] * 3 + [("Customs fee", "CUS"), ("Document fee", "DOC")]
-    asked = [(" OCEAN  freight", None), ("Late customs fee", "FRT"), ("???", None), (" ", None)]
+    asked = [(" OCEAN\u00a0 freight", None), ("Late customs fee", "FRT"), ("???", None), (" ", None)]
     lines = [
         {
             "charge_line_key": key, "description": text, "charge_code": code,

@@ -19,7 +19,7 @@ ATTRIBUTES = st.lists(
 CHARACTERS = st.lists(
     st.sampled_from(
         [
-            *("text", " ", "\r\n", "\r", " ", "\u0085", " ", "😀", " > ", "/", "'", '"', "?", "!"),
+            *("text", " ", "\r\n", "\r", "\u00a0", "\u0085", "\u2003", "😀", " > ", "/", "'", '"', "?", "!"),
             *("&amp;", "&amp;lt;", "&lt;", "&#13;", "&#x1F600;", "&#128;", "&#32;"),
             *("<!-- <a> ?> <![CDATA[ -->", "<?note <b> <!-- ?>", "<![CDATA[ <a>&amp; <!-- --> ]]]>", "<![CDATA[]]>"),
         ]
@@ -43,7 +43,7 @@ ELEMENTS = st.recursive(
     lambda inner: elements_around(st.lists(st.tuples(inner, CHARACTERS), max_size=4)),
     max_leaves=12,
 )
-PROLOGS = st.sampled_from(["", "﻿", '<?xml version="1.0"?>\n', '<?xml version="1.0"?><?a?>', "<!-- <b/> -->"])
+PROLOGS = st.sampled_from(["", "\ufeff", '<?xml version="1.0"?>\n', '<?xml version="1.0"?><?a?>', "<!-- <b/> -->"])
 DOCUMENTS = st.tuples(PROLOGS, ELEMENTS, st.sampled_from(["", "\n", "<?a <b>?>"])).map("".join)
 BROKEN = st.sampled_from([None, "", "<a>", "<a/><a/>", "<q:a/>", "<\0a\0/\0>\0"])
 BATCHES = st.lists(DOCUMENTS | BROKEN, max_size=4)

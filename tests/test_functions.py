@@ -35,7 +35,7 @@ def evaluate(spark, request):
     ("rule", "inputs", "expected"),
     [
         (values.blank_to_null, ["a", "", None], ["a", None, None]),
-        (values.clean, ["a  \n b", "", None], ["a b", None, None]),
+        (values.clean, ["a\u00a0 \n b", "", None], ["a b", None, None]),
         (values.utf16_length, ["añb", "😀", ""], [3, 2, 0]),
         (
             values.integer, ["007", "-7", "7.0", "", "2147483647", "2147483648", "٧"],

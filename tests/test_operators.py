@@ -52,12 +52,12 @@ def test_number_by_key_adds_up_its_blocks(spark, skewed, monkeypatch):
     assert_rows(numbering.number_by_key(frame(spark, skewed), ["name"], "key", "place"), numbered(skewed))
 
 
-@pytest.mark.parametrize("hot_members", [3, 1000])
+@pytest.mark.parametrize("hot_members", [3, 10, 1000])
 def test_join_hot_first_is_an_inner_join(spark, skewed, monkeypatch, hot_members):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", hot_members)
     uses = [(name, name.upper(), len(own)) for name, own in grouped(skewed, lambda row: row[0]).items() if name]
     members = frame(spark, uses, "name STRING, label STRING, uses BIGINT")
-    joined = join_hot_first(frame(spark, skewed), members, "name", "uses", len(uses))
+    joined = join_hot_first(frame(spark, skewed), members, "name", len(uses), len(skewed))
     assert_rows(joined, [(name, key, name.upper()) for name, key in skewed if name])
 
 

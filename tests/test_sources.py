@@ -21,7 +21,7 @@ def parsed(spark, shape, *contents):
 
 
 def test_text_is_that_of_the_first_match_before_any_child(spark):
-    content = """<u:R xmlns:u="urn:x" kind=" k "><u:A>  a<!-- c -->&amp;<![CDATA[<b>]]> <B/>tail</u:A><A>second</A>
+    content = """<u:R xmlns:u="urn:x" kind=" k "><u:A>\u00a0 a<!-- c -->&amp;<![CDATA[<b>]]> <B/>tail</u:A><A>second</A>
                  <C/><C><D>deep</D></C></u:R>"""
     (row,) = parsed(spark, Texts("A", Present("A/B"), "C", "C/D", Present("Missing"), "@kind", "_name"), content)
     assert tuple(row) == (1, "a&<b>", "", None, "deep", None, " k ", "R", "urn:x")
@@ -31,7 +31,7 @@ def test_only_well_formed_text_without_a_doctype_is_read(spark):
     broken = [
         None, "", "<R>", "<R/><R/>", "<R/>x", "<x:R/>", "<R>&nbsp;</R>", '<!DOCTYPE R [<!ENTITY e "x">]><R>&e;</R>'
     ]
-    sound = ["﻿<R/>", '<?xml version="1.0" encoding="utf-16"?><R/>', "<!-- <!DOCTYPE R> --><R/>\n"]
+    sound = ["\ufeff<R/>", '<?xml version="1.0" encoding="utf-16"?><R/>', "<!-- <!DOCTYPE R> --><R/>\n"]
     assert [row is not None for row in parsed(spark, Texts(), *broken, *sound)] == [False] * 8 + [True] * 3
 
 
@@ -62,7 +62,7 @@ def test_each_file_gets_the_first_reason_that_applies(spark, monkeypatch):
     expected = {
         "manual/other.xml": ("", "stray_name"),
         "manual/AR_1.xml": ("", "not_day_folder"),
-        "20250701/AR_2.xml": (" \n", "empty"),
+        "20250701/AR_2.xml": ("\u00a0\n", "empty"),
         "20250701/AR_3.xml": (invoice("N1")[:-1], "malformed"),
         "20250701/AR_4.xml": (shipment("S1"), "wrong_root"),
         "20250701/AR_5.xml": (invoice(" "), "no_number"),

@@ -19,7 +19,7 @@ SCHEMA = """<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema"
 
 CASES = [
     ('<R xmlns="urn:x" version="1"><B/><A>1</A></R>', "valid", None),
-    ('﻿<?xml version="1.0"?><!-- <!DOCTYPE R> --><u:R xmlns:u="urn:x"><u:A>1</u:A></u:R>', "valid", None),
+    ('\ufeff<?xml version="1.0"?><!-- <!DOCTYPE R> --><u:R xmlns:u="urn:x"><u:A>1</u:A></u:R>', "valid", None),
     ("<R><A>1</A></R>", "invalid", "/R: the namespace"),
     ('<Other xmlns="urn:x"/>', "invalid", "/Other: this element is not declared"),
     ('<R xmlns="urn:x"><A>1</A><C/><A>2</A></R>', "invalid", "/R/C: this element is not declared"),
