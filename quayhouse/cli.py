@@ -113,8 +113,11 @@ def bulk_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take in the inbox files that land in a folder as Parquet, resuming from a checkpoint."""
-    files = runner.read_landing(spark, args.landing, args.files_per_batch)
+    """Take in the files that land in a folder, resuming from a checkpoint."""
+    if args.xml:
+        files = FolderInbox(spark, args.landing).stream(args.files_per_batch)
+    else:
+        files = runner.read_landing(spark, args.landing, args.files_per_batch)
     running = runner.start(STREAMS[args.job], files, Warehouse(spark, args.warehouse), args.checkpoint, args.every)
     running.awaitTermination()
 
@@ -240,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(stream, "warehouse", "landing", "checkpoint")
     option("--job", choices=STREAMS, default="load")
-    option("--files-per-batch", type=int, default=1000, help="Parquet files per micro-batch")
+    option("--files-per-batch", type=int, default=1000)
+    option("--xml", action="store_true", help="XML files land in day folders, instead of Parquet files of inbox rows")
     option("--every", metavar="INTERVAL", help="keep running, and look for files this often, such as '5 minutes'")
 
     command(query, "warehouse", "sql")("--out", metavar="FOLDER")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from quayhouse.filesystem import WorkFolder
 from quayhouse.operators.joins import broadcast_if_few, is_few
 
+# A folder is only ever read after its write has returned or a commit has named it, so it needs no marker.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -63,7 +66,7 @@ def write_measured(rows: DataFrame, folder: str, partitioned_by: Sequence[str] =
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
-    rows.write.partitionBy(*partitioned_by).parquet(folder)
+    rows.write.partitionBy(*partitioned_by).options(**_WRITE_OPTIONS).parquet(folder)
     return observation.get if measures else {}
 
 

@@ -13,9 +13,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayhouse import filesystem
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.sources.inbox import Selection
+from quayhouse.sources.inbox import Selection, stream_reader
 
 FILES_PER_BATCH = 256
 
@@ -88,6 +90,27 @@ class FolderInbox:
         )
         return read.selectExpr("* EXCEPT (content)", "CAST(content AS STRING) AS content")
 
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The files as they appear, as a stream of inbox rows. Deliver each under a new name, by a rename.
+
+        Spark's stream source passes over empty files and never reads a path twice. A later load of the day
+        quarantines the former and picks up any that were overwritten.
+        """
+
+        @F.arrow_udf("binary")
+        def as_utf8(contents: pa.Array) -> pa.Array:
+            return pa.array(map(_as_utf8, contents.to_pylist()), pa.binary())
+
+        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+        found = stream_reader(self.spark, files_per_batch).schema(schema).format("binaryFile").load(self.root)
+        below_root = f"substr(path, {len(filesystem.qualify(self.spark, self.root)) + 2})"
+        return found.select(
+            F.expr("substring_index(path, '/', -1) AS file_name"),
+            F.expr(f"regexp_extract({below_root}, '(.*)/', 1) AS folder"),
+            F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at"),
+            as_utf8("content").cast("string").alias("content"),
+        )
+
     def write(self, files: DataFrame) -> None:
         """Lay rows out as files in UTF-8; null content makes an empty file. A repeated task rewrites the same files."""
         root = self.root

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quayhouse import filesystem
 from quayhouse.functions import file_names
@@ -91,6 +92,12 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *LOAD_ORDER)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that land at any depth under a folder, a bounded number of them per micro-batch."""
+    # By default Spark skips files that are a week older than the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+
+
 class Inbox(Protocol):
     def names(self, selection: Selection = ...) -> DataFrame:
         """Folder and file_name of the selected files."""

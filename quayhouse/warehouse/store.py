@@ -90,8 +90,9 @@ class Snapshot:
         return rows.drop("_run")
 
     def columns_on_disk(self, table: Table) -> list[str]:
-        """The declared columns that the newest files hold. Tables that were taken over may have only some."""
-        present = self.spark.read.parquet(self.folders[table.name][-1]).columns if self.has(table) else []
+        """The declared columns that the table's files hold. Tables that were taken over may have only some."""
+        folders = self.folders.get(table.name, [])
+        present = {name for folder in folders for name in self.spark.read.parquet(folder).columns}
         return [name for name in table.fields.names if name in present]
 
     def table(self, name: str) -> DataFrame:
