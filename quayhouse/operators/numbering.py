@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from quayhouse.operators.joins import join_null_safe
 from quayhouse.scratch import materialize
 
-# Narrow rows that one task sorts in about a second.
-ROWS_PER_TASK = 2_000_000
+# Narrow rows that one task numbers in a few seconds.
+ROWS_PER_TASK = 250_000
 
 # A block of unique integer keys holds at most 2 ** KEY_BLOCK_BITS rows.
-KEY_BLOCK_BITS = 20
+KEY_BLOCK_BITS = 16
 
 
 def _over(group: Sequence[str], order: Sequence[str]) -> str:
