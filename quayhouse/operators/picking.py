@@ -26,10 +26,3 @@ def first_per(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Da
 def last_per(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group: the last writer wins."""
     return first_per(rows, group, [f"{column} DESC" for column in order])
-
-
-def last_set_per(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """All rows of each group that tie for last, such as the lines of its last version."""
-    descending = ", ".join(f"{column} DESC" for column in order)
-    ranked = rows.selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {descending}) AS _rank")
-    return ranked.where("_rank = 1").drop("_rank")

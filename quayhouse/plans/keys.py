@@ -209,7 +209,8 @@ def key_documents(batch: Batch) -> Batch:
 def _reserve_keys(batch: Batch, plan: Plan) -> Changes:
     """Remember the new keys of sequences whose table this load does not write, and release those that it does."""
     merged = {each.table for each in batch.plans}
-    gets_row = one_of("sequence", ["", *(name for name, each in SEQUENCES.items() if each.table in merged)])
+    written = [name for name, each in SEQUENCES.items() if each.table in merged]
+    gets_row = one_of("sequence", written) if written else "false"
     members = Counted(batch.members.rows, sum(batch.members.counts.values()))
     released = batch.stored.versions(plan.table, among=members.few(members.rows.where(gets_row).select("token")))
     return Changes(members.rows.where(f"is_new AND NOT {gets_row}"), released)

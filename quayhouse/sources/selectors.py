@@ -56,17 +56,19 @@ def all_children(forest: Forest, starts: np.ndarray) -> Matches:
     return _ranges(forest.by_depth, lows, lows + forest.child_counts[starts])
 
 
-def _filtered(select: Selector, test: Callable[[Forest, Matches], np.ndarray]) -> Selector:
-    def select_passing(forest, starts):
+def _picked(select: Selector, pick: Callable[[Forest, Matches], np.ndarray]) -> Selector:
+    """The matches that `pick` chooses, by a mask or by their positions."""
+
+    def select_picked(forest, starts):
         found = select(forest, starts)
-        return found.take(np.asarray(test(forest, found)))
+        return found.take(np.asarray(pick(forest, found)))
 
-    return select_passing
+    return select_picked
 
 
 def only_named(name: str, select: Selector = itself) -> Selector:
     """The selected elements, by default the starting one, that have this name."""
-    return _filtered(select, lambda forest, found: forest.has_name(found.elements, name))
+    return _picked(select, lambda forest, found: forest.has_name(found.elements, name))
 
 
 def children(name: str) -> Selector:
@@ -124,11 +126,11 @@ def one_after_another(*selectors: Selector) -> Selector:
 
 
 def first(select: Selector) -> Selector:
-    return _filtered(select, lambda forest, found: found.owners != np.append(-1, found.owners[:-1]))
+    return _picked(select, lambda forest, found: found.owners != np.append(-1, found.owners[:-1]))
 
 
 def last(select: Selector) -> Selector:
-    return _filtered(select, lambda forest, found: found.owners != np.append(found.owners[1:], -1))
+    return _picked(select, lambda forest, found: found.owners != np.append(found.owners[1:], -1))
 
 
 def having(select: Selector, name: str, text: str | None = None) -> Selector:
@@ -139,7 +141,7 @@ def having(select: Selector, name: str, text: str | None = None) -> Selector:
         texts = forest.spelled(forest.trimmed_texts, elements)
         return owners[np.asarray(pc.not_equal(texts, "") if text is None else pc.equal(texts, text))]
 
-    return _filtered(select, test)
+    return _picked(select, test)
 
 
 def longer_than(select: Selector, size: int) -> Selector:
@@ -148,7 +150,7 @@ def longer_than(select: Selector, size: int) -> Selector:
     def test(forest, found):
         return forest.spelled(pc.greater(pc.binary_length(forest.trimmed_texts), size), found.elements)
 
-    return _filtered(select, test)
+    return _picked(select, test)
 
 
 def child(name: str) -> Selector:
@@ -162,7 +164,7 @@ def members(name: str) -> Selector:
 
 def members_of(collections: Selector, name: str) -> Selector:
     """The children of one name of several collections, which may lie inside one another."""
-    return _filtered(within(collections, children(name)), lambda forest, found: np.lexsort(found[::-1]))
+    return _picked(within(collections, children(name)), lambda forest, found: np.lexsort(found[::-1]))
 
 
 def first_matches(

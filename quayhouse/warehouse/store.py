@@ -69,6 +69,7 @@ class Snapshot:
         return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
 
     def is_small(self, table: Table) -> bool:
+        """Whether a table's files are few bytes. The newest folders are measured first, so a large base need not be."""
         folders = self.folders.get(table.name, [])
         sizes = accumulate(filesystem.size(self.spark, folder) for folder in reversed(folders))
         return all(size < SMALL_TABLE_BYTES for size in sizes)

@@ -9,7 +9,7 @@ from quayhouse.operators.intervals import events_within
 from quayhouse.operators.joins import join_hot_first, look_up
 from quayhouse.operators.lists import unnest_firsts, unnest_repeats
 from quayhouse.operators.merges import count_changes, insert_absent
-from quayhouse.operators.picking import first_per, last_set_per
+from quayhouse.operators.picking import first_per, last_per
 from tests.brute_force.reports import distances
 from tests.brute_force.terms import grouped
 from tests.compare import assert_rows
@@ -38,7 +38,7 @@ def numbered(rows):
 def test_picking_limits_each_group_before_the_shuffle(spark, skewed):
     first = first_per(frame(spark, skewed), ["name"], ["key"])
     assert_rows(first, [row[:2] for row in numbered(skewed) if row[2] == 1])
-    for picked in (first, last_set_per(frame(spark, skewed), ["name"], ["key"])):
+    for picked in (first, last_per(frame(spark, skewed), ["name"], ["key"])):
         assert "1, Partial" in plan_of(picked)
 
 
