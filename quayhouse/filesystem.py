@@ -69,13 +69,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 class WorkFolder:
     """A new, uniquely named folder under `parent` that is removed when the `with` block ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "work"):
         self._spark = spark
-        self._location = f"{parent}/work-{uuid.uuid4().hex}"
+        self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        file_system, path = _locate(self._spark, self.location)
+        file_system.delete(path, True)
 
     def __enter__(self) -> str:
-        return self._location
+        return self.location
 
     def __exit__(self, *error) -> None:
-        file_system, path = _locate(self._spark, self._location)
-        file_system.delete(path, True)
+        self.remove()

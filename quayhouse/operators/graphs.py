@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayhouse.filesystem import WorkFolder
 from quayhouse.operators.joins import broadcast_if_few, join_back, union_all
-from quayhouse.scratch import materialize_measured
+from quayhouse.scratch import materialize_measured, shared_folder
 
 # Edges that a task contracts at once.
 EDGES_IN_MEMORY = 1_000_000
@@ -52,26 +53,37 @@ def _star_steps(edges: DataFrame, edge_count: int) -> DataFrame:
     return with_lowest(large, large).selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None, parent: str | None = None) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for each node that is not itself a root.
 
     `edges` are pairs of long integers. This is the alternating large-star and small-star method of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It shortens chains
     geometrically, never adds edges, and handles a hub by partial aggregation. Between its steps, each task
-    contracts the edges that it happens to hold, which saves passes.
+    contracts the edges that it happens to hold. Once a measured count, which the caller may bring as
+    `edge_count`, shows that one contraction takes all that are left, that one is the last pass.
     """
-    edges, before = edges.toDF("node", "other").where("node != other"), None
+    spark = edges.sparkSession
+    edges, before, superseded = edges.toDF("node", "other").where("node != other"), None, None
     while True:
+        last = edge_count is not None and edge_count <= EDGES_IN_MEMORY
+        if last:
+            edges = edges.coalesce(1)
+        elif before:
+            edges = _star_steps(edges, edge_count)
+        folder = WorkFolder(spark, parent or shared_folder(spark), "components")
         edges, now = materialize_measured(
             edges.mapInArrow(_contract, "node BIGINT, other BIGINT"),
-            "components",
+            "edges",
+            folder.location,
             edges="count(1)",
             ends="sum(CAST(node AS DECIMAL(20)) + other)",
         )
+        if superseded:
+            superseded.remove()
         # Any step that changes the edges lowers their number or the sum of their ends.
-        if now == before:
+        if last or now == before:
             return edges.toDF("node", "root")
-        edges, before = _star_steps(edges, now["edges"]), now
+        before, edge_count, superseded = now, now["edges"], folder
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
