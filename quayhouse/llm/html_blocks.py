@@ -19,8 +19,8 @@ _UNSEEN = frozenset(
 )
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN["tr"] = {"td", "th", "tr"}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_RUNNING_TEXT = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+_RUNNING_TEXT = frozenset([*_HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()])
 
 # Tags, and words of a class, id or role, that mark what surrounds an article and what holds it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -47,7 +47,7 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    heading: bool
+    heading_level: int
     placement: int
 
 
@@ -166,7 +166,8 @@ def _mark_core(elements: list[_Element], own_words: dict[_Element, int]) -> _Ele
     """
     siblings, weights = Counter((element.parent, element.path) for element in own_words), Counter()
     for element, words in own_words.items():
-        container = (element.parent if siblings[element.parent, element.path] > 1 else element).container
+        is_paragraph = siblings[element.parent, element.path] > 1 and element.tag != "td"
+        container = (element.parent if is_paragraph else element).container
         weights[container] += 3 * words if container.has_title else words
     richest = max(weights, key=weights.get, default=elements[0])
     for element in elements[1:]:
@@ -205,6 +206,6 @@ def text_blocks(html: str | None) -> list[Block]:
         return APART if stands_out and not content and element.tag != "h1" else UNKNOWN
 
     return [
-        Block(" ".join(words), len(words), link_density, element.tag in _HEADINGS, placement(element))
+        Block(" ".join(words), len(words), link_density, _HEADINGS.get(element.tag, 0), placement(element))
         for element, words, link_density in page.texts
     ]

@@ -30,7 +30,7 @@ FEATURES = {name: f"double(block.{name})" for name in _OWN_FEATURES} | {
 # In the bundled example pages, a block of main text begins with this sign.
 _MAIN_MARK = "¶"
 
-_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
+_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64()}
 _BLOCK_LISTS = pa.list_(pa.struct([(name, _ARROW_TYPES[kind]) for name, kind in Block.__annotations__.items()]))
 _PAGES_AT_ONCE = 256
 

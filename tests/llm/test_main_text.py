@@ -71,7 +71,7 @@ def test_neighbours_decide_only_where_the_markup_does_not(spark, tree):
     assert set(blocks.select("placement", "kept").collect()) - {(UNKNOWN, True), (UNKNOWN, False)} == {
         (FURNITURE, False), (CORE, True), (ARTICLE, True)
     }
-    short = blocks.where(f"placement = {UNKNOWN} AND words = 3 AND link_density = 0 AND heading = 0")
+    short = blocks.where(f"placement = {UNKNOWN} AND words = 3 AND link_density = 0 AND heading_level = 0")
     assert short.select("kept").distinct().count() == 2
 
 
