@@ -91,7 +91,8 @@ def pack_documents(
         pieces = materialize(_cut_documents(docs, tokenizer_path, window, end_id), "pieces")
         places = materialize(_place(pieces, window, depth, max_padding, work), "places")
     room = f"{window} - position % {window}"
-    parts = pieces.join(places, "piece_id").selectExpr(
+    # The places grow with the corpus and are never broadcast. Hashing them spares the ids a sort.
+    parts = pieces.join(places.hint("shuffle_hash"), "piece_id").selectExpr(
         "*", f"stack(2, 0L, least(length, {room}), {room}, length - ({room})) AS (skipped, part_length)"
     )
     return parts.where("part_length > 0").selectExpr(
