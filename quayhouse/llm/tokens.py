@@ -5,7 +5,9 @@ to begin, and the ids of its pieces, joined, are the ids of the text. Most piece
 """
 
 import os
+import re
 import string
+import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 64 * 2**20
 
 _OTHER, _SPACE, _VISIBLE, _LETTER, _PUNCTUATION = range(5)
 _BYTE_KINDS = np.where(np.arange(256) > 0x20, _VISIBLE, _OTHER).astype(np.uint8)
@@ -30,7 +32,8 @@ _BYTE_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
 # Has every kind of cut, in the surroundings on which tokenizers differ.
 _PROBE = "It's  one of the (two) e-mails, isn't it?\n \tSee a.b/c_d: 12.5%, \"déjà vu\"... and so on! "
 
-_PIECES_PER_CALL = 256
+# Latin, Greek and Cyrillic letters that have a case. No normalization changes them according to their neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if unicodedata.category(letter) in ("Lu", "Ll")]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,6 +49,17 @@ def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's model gets to see for a leading space, and for each letter that does not split a word."""
+
+    def spelled(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    letters = {letter: words[0][1:-1] for letter in _LETTERS if len(words := spelled(f"a{letter}a")) == 1}
+    return letters | {" ": spelled(" a")[0][:-1]}
+
+
 class Encoder:
     """Encodes without special tokens; their spellings in a text are ordinary text.
 
@@ -58,6 +72,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.table({"piece": pa.array([], pa.large_binary()), "ids": pa.array([], pa.list_(pa.int32()))})
+        spellings = _spellings(self._tokenizer)
+        self._spellings = [spellings.get(chr(code), "") for code in range(ord(_LETTERS[-1]) + 1)]
+        self._is_plain_word = re.compile(f" ?[{''.join(spellings).rstrip()}]+").fullmatch
         self._by_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_words = self.encode(pa.array([_PROBE]), END_ID).to_pylist() == [[*whole, END_ID]]
@@ -92,13 +109,15 @@ class Encoder:
         return self._known["ids"].take(places).combine_chunks()
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.zeros(0, np.int32)], [[0]]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [piece.decode(errors="replace") for piece in pieces.slice(start, _PIECES_PER_CALL).to_pylist()]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(lengths), dtype=np.int32), np.concatenate(ids))
+        """Plain words go straight to the tokenizer's model, which takes half the time of its whole pipeline."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for piece in (piece.decode(errors="replace") for piece in pieces.to_pylist()):
+            if self._by_words and self._is_plain_word(piece):
+                ids += [token.id for token in tokenize(piece.translate(self._spellings))]
+            else:
+                ids += self._tokenizer.encode(piece, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
 
 def task_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
