@@ -19,8 +19,8 @@ from quayhouse.scratch import Counted, materialize, materialize_counted
 # Words are counted in at most 2 ** RARITY_BITS hash slots. Any order is exact; a better one is only faster.
 RARITY_BITS = 21
 
-# Lines that agree in their rarest shared tokens are a crowd if there are this many.
-CROWD = 8
+# Lines that agree in the two tokens where their prefix ends are a crowd if there are this many.
+CROWD = 4
 
 # The earliest lines of a crowd, with which all its others are compared first.
 LEADERS = 32
@@ -29,6 +29,7 @@ LEADERS = 32
 JOIN_PASSES = 2
 
 _LINES = r"split(text, '\n')"
+_DIFFERING_BITS = "bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)"
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,7 @@ class _Jaccard:
 
     def plausible(self) -> str:
         """The length filter and the bitmap filter: each bit that differs stands for a token that is not shared."""
-        unshared = "bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)"
-        by_bitmap = self.reached_with(f"shiftright(a.size + b.size - ({unshared}), 1)")
+        by_bitmap = self.reached_with(f"shiftright(a.size + b.size - ({_DIFFERING_BITS}), 1)")
         return f"{self.reached_with('least(a.size, b.size)')} AND {by_bitmap}"
 
     def verified(self) -> str:
@@ -95,7 +95,7 @@ def _sketch_lines(texts: DataFrame, rarity: DataFrame, slots: int, jaccard: _Jac
         f"{flips.format('~token')} AS even_bits",
         f"{flips.format('token')} AS odd_bits",
         f"transform(slice(tokens, 1, {prefix}), token -> token & {2**40 - 1}) AS prefix",
-        f"xxhash64(size(tokens), slice(tokens, {prefix}, 3)) AS crowd",
+        f"xxhash64(slice(tokens, {prefix}, 2)) AS crowd",
     )
 
 
@@ -141,18 +141,29 @@ def _candidates(lines: DataFrame, settled: Counted, jaccard: _Jaccard, part: int
     wanted = "if(b.settled OR a.size = b.size, b.line_id < a.line_id, b.size < a.size)"
     match = f"a.token = b.token AND {by_position} AND {jaccard.plausible()} AND {wanted}"
     pairs = probes.alias("a").join(index.hint("merge").alias("b"), F.expr(match))
-    return pairs.selectExpr("greatest(a.line_id, b.line_id) AS later", "least(a.line_id, b.line_id) AS earlier")
+    return pairs.selectExpr(
+        "greatest(a.line_id, b.line_id) AS later", "least(a.line_id, b.line_id) AS earlier", f"{_DIFFERING_BITS} AS bits"
+    )
 
 
 def _matched_by_join(lines: DataFrame, settled: Counted, texts: DataFrame, jaccard: _Jaccard, work: str) -> DataFrame:
-    """`line_id` of the lines that are not `settled` and match any earlier line."""
+    """`line_id` of the lines that are not `settled` and match any earlier line.
+
+    One match is enough, so a line's other candidates are verified only if its likeliest one fails.
+    """
     parts = [materialize(_candidates(lines, settled, jaccard, part), "pairs", work) for part in range(JOIN_PASSES)]
-    pairs = union_all(parts).distinct()
-    involved = union_all(parts).selectExpr("explode(array(later, earlier)) AS line_id").distinct()
+    pairs = union_all(parts)
+    involved = pairs.selectExpr("explode(array(later, earlier)) AS line_id").distinct()
     places = lines.select("line_id", "doc_key", "line_no").join(involved, "line_id")
     sets = _with_words(materialize_counted(places, "involved", work), texts, work)
-    both = pairs.join(sets.alias("b"), F.expr("earlier = b.line_id")).join(sets.alias("a"), F.expr("later = a.line_id"))
-    return both.where(jaccard.verified()).selectExpr("later AS line_id").distinct()
+
+    def verified(some: DataFrame) -> DataFrame:
+        both = some.join(sets.alias("b"), F.expr("earlier = b.line_id")).join(sets.alias("a"), F.expr("later = a.line_id"))
+        return both.where(jaccard.verified()).select("later")
+
+    likeliest = pairs.groupBy("later").agg(F.expr("min_by(earlier, bits) AS earlier"))
+    matched = materialize(verified(likeliest), "matched", work)
+    return matched.union(verified(pairs.join(matched, "later", "left_anti").distinct())).toDF("line_id").distinct()
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
