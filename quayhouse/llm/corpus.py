@@ -28,8 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def words(text: str) -> str:
-    """SQL for the words of a text: its runs of anything but ASCII white space. Null has none."""
-    return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"
+    """SQL for the words of a text: its runs of anything but ASCII white space. Null has none.
+
+    Splitting at one character takes a fraction of the time of matching `WORD`.
+    """
+    spaced = f"coalesce({text}, '')"
+    for code in range(0x09, 0x0E):
+        spaced = f"replace({spaced}, char({code}), ' ')"
+    return f"array_remove(split({spaced}, ' '), '')"
 
 
 def bind(body: str, **values: str) -> str:
