@@ -27,6 +27,17 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
+def resolve(spark: SparkSession, file: str, relative: str) -> str:
+    """The location that a path written in a file stands for."""
+    folder = _locate(spark, qualify(spark, file))[1].getParent()
+    return spark._jvm.org.apache.hadoop.fs.Path(folder, relative).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, path = _locate(spark, folder)
@@ -66,6 +77,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this process has named and made itself."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+
+
 class WorkFolder:
     """A new, uniquely named folder under `parent` that is removed when the `with` block ends."""
 
@@ -74,8 +91,7 @@ class WorkFolder:
         self.location = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     def remove(self) -> None:
-        file_system, path = _locate(self._spark, self.location)
-        file_system.delete(path, True)
+        remove(self._spark, self.location)
 
     def __enter__(self) -> str:
         return self.location

@@ -8,6 +8,7 @@ from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import union_all
 from quayhouse.plans import dimensions, headers, intake, outcomes
 from quayhouse.plans.bulk import prepare_bulk_load
+from quayhouse.plans.file_counts import table_counts_by_file
 from quayhouse.plans.load import load, prepare
 from quayhouse.plans.ranges import ResumableLoad, require_folder
 from quayhouse.sources.inbox import Selection, inbox_of
@@ -146,4 +147,15 @@ def per_file_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns a row per file and each of the 18 tracked tables, with the rows added and updated, zeros included.
     """
-    return outcomes.table_counts_by_file(load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files()))
+    return table_counts_by_file(load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files()))
+
+
+def load_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every mapped amount, count, date and text that does not fit its column, as each full load does.
+
+    Returns a row per value and declared type that it breaks, with its place, the problem and the whole text.
+    """
+    run = load(working_copy(spark, data_dir), inbox_of(spark, data_dir).files(), [intake.QUARANTINED_VALUES])
+    return run.written(tables.QUARANTINED_VALUES).selectExpr(
+        "folder", "file_name", "element_no", "field AS path", "declared_type", "rule AS problem", "raw_text"
+    )

@@ -17,7 +17,6 @@ from quayhouse.sources.selectors import (
     first,
     having,
     last,
-    longer_than,
     members,
     members_of,
     named,
@@ -91,10 +90,15 @@ def _source_key(source_type: str) -> First:
     return First(last(having(sources, "Type", source_type)), Texts("Type", "Key"))
 
 
-def _long_texts(field: str, limit: int) -> Selector:
-    """No text has more UTF-16 code units than bytes, so shorter ones need not be measured."""
+def _labels(label: str) -> Each:
+    """The mentions of the dimensions that are labelled by a child of this name, with only what those store."""
+    dimensions = [name for name, dimension in CODE_DIMENSIONS.items() if dimension.label == label]
+    return Each(mentions(dimensions).select, Texts("Code", label))
+
+
+def _limited_texts(field: str) -> Selector:
     parent, name = field.split("/")
-    return longer_than(within(anywhere(parent), children(name)), limit)
+    return within(anywhere(parent), children(name))
 
 
 _SUB = only_named("SubShipment")
@@ -104,7 +108,7 @@ _INVOICE_COSTING = by_family(AR=first(outside("JobCosting", "SubShipment")))
 # What every read needs to tell documents from other files and to find their business keys.
 IDENTITY = {"invoice": header("Number"), "job": _source_key(SHIPMENT_JOB), "consol": _source_key(CONSOL_JOB)}
 
-MAPPED_PARTS = {
+PARTS = {
     # Headers
     "context": context(*records.CONTEXT.paths, Clean("EventBranch/Code")),
     "header": header(*records.INVOICE.paths),
@@ -174,13 +178,18 @@ MAPPED_PARTS = {
     "message_numbers": Each(first_collection("MessageNumber"), records.MESSAGE_NUMBER.shape()),
 }
 
-# Values that are checked against the limits of their columns, wherever they occur.
-CHECKED_PARTS = {
-    "long_texts": Each(
-        one_after_another(*(_long_texts(field, limit) for field, limit in limits.TEXT_LIMITS.items())),
-        Texts("../_name", "_name", "_text"),
-    ),
-    "typed_texts": Each(longer_than(named("|".join(limits.AMOUNTS + limits.DATES)), 0), Texts("_name", "_text")),
+# The parts, less what they read only because several tables share them: the other kind of label, and the costing
+# of an embedded Shipment itself, which is stored only if it is also the invoice's.
+_COSTED_LEVELS = one_after_another(by_family(CSL=THE_SHIPMENT), SUBS)
+STORED_PARTS = IDENTITY | PARTS | {
+    "mentions": Texts(names=_labels("Name"), descriptions=_labels("Description"), of=context("Company/Country/Code")),
+    "costings": Each(_COSTED_LEVELS, PARTS["costings"].shape),
+    "charge_lines": Each(_COSTED_LEVELS, PARTS["charge_lines"].shape),
 }
 
-PARTS = MAPPED_PARTS | CHECKED_PARTS
+# The values that senders most often get wrong, wherever they occur, for the checks that run without a load.
+_LIMITED_TEXTS = one_after_another(*map(_limited_texts, limits.TEXT_LIMITS))
+WATCHED_PARTS = {
+    "long_texts": Each(_LIMITED_TEXTS, Texts("../_name", "_name", "_text")),
+    "typed_texts": Each(named("|".join(limits.AMOUNTS + limits.DATES)), Texts("_name", "_text")),
+}

@@ -25,3 +25,9 @@ AMOUNTS = (
 
 # Elements that must hold a day of the calendar wherever they occur.
 DATES = ("TransactionDate", "PostDate", "DueDate", "EstimatedDate", "ActualDate", "EstimatedArrival", "ActualArrival")
+
+# The lengths as declared types. Addresses are stored, and so measured, with each run of white space made one space.
+TEXT_TYPES = {
+    field: f"{'clean' if field.startswith('OrganizationAddress/') else 'text'}({limit})"
+    for field, limit in TEXT_LIMITS.items()
+}

@@ -59,17 +59,29 @@ def sequence_of(entity: str) -> str:
     return f"if({one_of(entity, SEQUENCES)}, {entity}, 'code')"
 
 
-# A child row's key is its document's key, then its element's number, then two bits for the kind of
-# parent, as one element can serve several. Such keys are unique, repeatable and follow document
-# order, and a child can work out the key of its parent row without a join.
-ELEMENT_BITS = 24
-ROW_BITS = ELEMENT_BITS + 2
+# A child row's key counts on from its document's key by its element's number, and has two bits for the kind of
+# parent, as one element can serve several. Such keys are unique, repeatable and follow document order, and a child
+# can work out the key of its parent row without a join. A document takes as many keys as its elements need.
+ELEMENTS_PER_KEY = 2**24
 UNDER_SHIPMENT, UNDER_SUB, UNDER_INVOICE = range(3)
 
 
+def document_keys_needed(element_count: str) -> str:
+    return f"({element_count} DIV {ELEMENTS_PER_KEY} + 1)"
+
+
 def row_key(element_no: str, parent_kind: int | str = UNDER_SHIPMENT) -> str:
     """SQL for the key of the row made from an element of the document with `document_key`."""
-    return f"(document_key * {1 << ROW_BITS} + {element_no} * 4 + {parent_kind})"
+    return f"((document_key * {ELEMENTS_PER_KEY} + {element_no}) * 4 + {parent_kind})"
+
+
+def last_row_key(document_key: int) -> int:
+    return (document_key + 1) * ELEMENTS_PER_KEY * 4 - 1
+
+
+def document_key_under(key: str) -> str:
+    """SQL for the document key within whose range a row key lies."""
+    return f"({key} DIV {4 * ELEMENTS_PER_KEY})"
 
 
 def referenced_table(table: tables.Table, column: str) -> tables.Table | None:

@@ -16,6 +16,7 @@ LOAD_ORDER = ("folder", "file_name")
 PARENT_KEYS = ("shipment_key", "sub_shipment_key", "invoice_key")
 
 _REQUIRED = ("dim_name", "org_code", "reg_value", "invoice_number", "shipment_ref", "display_sequence", "message_value")
+_SOURCE_OPTIONAL = ("fact_shipments", "fact_sub_shipments", "fact_transport_legs", "fact_posting_journals")
 
 
 class Table:
@@ -48,10 +49,18 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
+    @property
+    def looked_up_by(self) -> tuple[str, ...]:
+        """The columns by which loads find rows, and files are sorted. They are the same in all versions of a row."""
+        parents = [name for name in PARENT_KEYS if name in self.fields.names and name not in self.key]
+        return (*parents, *self.key)
+
     @property
     def required(self) -> list[str]:
         """The columns that must not be null."""
         always = (*self.key, *_REQUIRED, *(self.unique if self.name.startswith("bridge_") else ()))
+        if self.name not in _SOURCE_OPTIONAL:
+            always += ("doc_source",)
         return [name for name in self.fields.names if name in always]
 
 
@@ -264,16 +273,22 @@ DOCUMENTS = Table(
 
 _OFFER = StructType().add("table_name", STRING).add("level", INT).add("element_no", INT).add("waybill", STRING)
 
+DECLARED_VALUE = (
+    StructType().add("element_no", INT).add("path", STRING).add("declared_type", STRING).add("raw_text", STRING)
+)
+
 # Every file of a full load in parsed form. A late file is merged together with the later versions kept here.
 STAGED_FILES = Table(
     "staged_files",
     _ORIGIN,
-    derived(BIGINT, "content_hash"),
+    derived(BIGINT, "content_hash", "content_bytes"),
+    derived(INT, "element_count"),
     derived(STRING, "family", "reason", "rejected_content"),
     derived(STRING, "business_key", "invoice_number", "shipment_ref", "shipment_job", "consol_job"),
     derived(ArrayType(STRING), "tokens"),
     derived(ArrayType(_OFFER), "offers"),
     [Field(name, part.data_type) for name, part in PARTS.items()],
+    derived(ArrayType(DECLARED_VALUE), "unusual_values"),
     key=(*LOAD_ORDER, "content_hash"),
 )
 
@@ -286,7 +301,7 @@ QUARANTINED_VALUES = Table(
     "quarantined_values",
     _ORIGIN,
     derived(INT, "element_no"),
-    derived(STRING, "rule", "field", "raw_text"),
+    derived(STRING, "rule", "field", "declared_type", "raw_text"),
     derived(INT, "max_allowed", "length"),
     key=(*LOAD_ORDER, "element_no"),
 )
@@ -318,7 +333,25 @@ CHANGE_SUMMARY = Table(
     key=("run", "table_name"),
 )
 
+# Which values of a document feed which column, and the type and length declared for it. Loads check against these.
+ELEMENT_MAPPINGS = Table(
+    "element_mappings",
+    derived(BIGINT, "mapping_key"),
+    derived(STRING, "family", "scope", "path", "target_table", "field", "declared_type"),
+)
+
+# The rows that a repair removed, as JSON, and the keys that it cleared.
+REPAIRS = Table(
+    "quarantined_rows",
+    derived(STRING, "run", "table_name"),
+    derived(BIGINT, "row_key"),
+    derived(STRING, "column_name", "reason", "content"),
+    key=("run", "table_name", "row_key", "column_name"),
+)
+
 CONTROL = (
+    ELEMENT_MAPPINGS,
+    REPAIRS,
     DOCUMENTS,
     STAGED_FILES,
     RESERVED_KEYS,

@@ -19,6 +19,10 @@ ROWS_PER_TASK = 250_000
 KEY_BLOCK_BITS = 16
 
 
+def fits_one_task(at_most: int | None) -> bool:
+    return at_most is not None and at_most <= ROWS_PER_TASK
+
+
 def _over(group: Sequence[str], order: Sequence[str]) -> str:
     return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
 
@@ -45,6 +49,18 @@ def running_total(
     )
 
 
+def greatest_so_far(
+    rows: DataFrame, group: Sequence[str], block: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """The greatest `value` so far within each group, along the column `block` and then `order`."""
+    before = f"PARTITION BY {', '.join(group)} ORDER BY {block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = rows.groupBy(*group, block).agg(F.expr(f"max({value}) AS _most"))
+    earlier = earlier.selectExpr(*group, block, f"max(_most) OVER ({before}) AS _earlier")
+    partial = rows.selectExpr("*", f"max({value}) {_over([*group, block], order)} AS _partial")
+    joined = join_null_safe(partial, earlier, [*group, block])
+    return joined.selectExpr("* EXCEPT (_earlier, _partial)", f"greatest(_earlier, _partial) AS {name}")
+
+
 def number_by_key(rows: DataFrame, group: Sequence[str], key: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by a unique integer key, such as a surrogate one, whose values come in runs."""
     numbered = running_total(rows, group, [key], f"shiftright({key}, {KEY_BLOCK_BITS})", "1", name)
@@ -58,16 +74,15 @@ def number_rows(
     name: str,
     at_most: int | None = None,
     work_folder: str | None = None,
-    counted: str = "true",
+    step: str = "1",
 ) -> DataFrame:
     """Number each group's rows from 1 by columns of any type that order them completely.
 
-    A row that is not `counted` repeats the number before it. The blocks are Spark's range
+    Each row moves the number on by its `step`. The blocks are Spark's range
     partitions. They are written down first, because their sampled bounds could differ if computed
     twice. A caller that has measured `at_most` rows, few enough for one task, is spared that step.
     """
-    step = f"if({counted}, 1, 0)"
-    if at_most is not None and at_most <= ROWS_PER_TASK:
+    if fits_one_task(at_most):
         return rows.selectExpr("*", f"sum({step}) {_over(group, order)} AS {name}")
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     return running_total(materialize(ranged, "ranges", work_folder), group, order, "_range", step, name).drop("_range")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quayhouse.model.fields import Record
 from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.merges import Changes
+from quayhouse.operators.pruning import Spans
 from quayhouse.scratch import Counted
 from quayhouse.warehouse.store import Run, Snapshot
 
@@ -46,6 +47,8 @@ class Batch:
     documents: a narrow row for each of `parsed`, with its keys and the `targets` that take a set from it.
         Its count is that of the entries in all those rows.
     subs: the sub-shipments concerned, each with its `state`.
+    spans: per business or surrogate key, where the stored rows lie that the batch can concern. A key that was
+        issued in this load is in no span, as nothing stored has it.
     """
 
     run: Run
@@ -54,6 +57,7 @@ class Batch:
     files: Counted
     parsed: Counted
     mention_count: int
+    spans: Spans
     members: Members | None = None
     documents: Counted | None = None
     subs: Counted | None = None
@@ -62,13 +66,17 @@ class Batch:
     def stored(self) -> Snapshot:
         return self.run.before
 
+    def within(self, *columns: str) -> Spans:
+        return {column: self.spans.get(column, ()) for column in columns}
+
     def with_parts(self, documents: DataFrame, *parts: str) -> DataFrame:
         """Add parsed columns to rows of `self.documents`. Only those columns are read, and no key is hot."""
         return self.parsed.rows.selectExpr(*LOAD_ORDER, *parts).join(self.documents.few(documents), list(LOAD_ORDER))
 
     def ever_stored(self, table: Table, parents: DataFrame) -> DataFrame:
         """At least the rows ever written under some parents, of which each document names at most two."""
-        return self.stored.versions_near(table, self.documents.key_set(parents))
+        headers = [column for column in parents.columns if column != "sub_shipment_key"]
+        return self.stored.versions_near(table, self.documents.key_set(parents), self.within(*headers))
 
 
 @dataclass(frozen=True)

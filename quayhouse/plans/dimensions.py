@@ -162,7 +162,7 @@ def merge_organizations(batch: Batch, plan: Plan) -> Changes:
         f"{statement(when, number, has_number)} AS government_number",
     )
     statements = _keyed_statements(batch, "organization", ("org_code",), by_any_mention, by_addresses)
-    stored = batch.stored.read(plan.table, among=_mentioned(batch, "organization"))
+    stored = batch.stored.read(plan.table, _mentioned(batch, "organization"), batch.within("org_key"))
     return Changes(merge_attributes(stored, statements, ("org_key", "org_code"), ORGANIZATION_GROUPS, LOAD_ORDER))
 
 
@@ -180,7 +180,7 @@ def merge_registrations(batch: Batch, plan: Plan) -> Changes:
         )
         .where("org_key IS NOT NULL AND reg_value IS NOT NULL")
     )
-    stored = batch.stored.versions_near(plan.table, _mentioned(batch, "organization"))
+    stored = batch.stored.versions_near(plan.table, _mentioned(batch, "organization"), batch.within("org_key"))
     return add_absent_children(plan.table, stored, offered)
 
 
@@ -192,7 +192,7 @@ def merge_jobs(batch: Batch, plan: Plan) -> Changes:
         r"split_part(code, '\t', 1) AS job_type",
         r"split_part(code, '\t', 2) AS job_number",
     )
-    stored = batch.stored.versions_near(plan.table, _mentioned(batch, "job"))
+    stored = batch.stored.versions_near(plan.table, _mentioned(batch, "job"), batch.within("job_key"))
     return insert_absent(stored, offered, ["job_key"], LOAD_ORDER)
 
 

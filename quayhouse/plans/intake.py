@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quayhouse.functions import file_names, freight
 from quayhouse.model import records, tables
 from quayhouse.model.tables import LOAD_ORDER, Table
-from quayhouse.operators.joins import union_all
 from quayhouse.operators.lists import unnest_repeats
 from quayhouse.operators.merges import Changes, insert_absent
 from quayhouse.plans.batch import Batch, Plan, Step
@@ -37,7 +36,8 @@ def log_files(batch: Batch, plan: Plan) -> Changes:
         f"coalesce({file_names.named_date_key('file_name')}, try_cast(folder AS INT)) AS file_date_key",
         f"{file_names.named_time('file_name')} AS file_time",
     )
-    logged = batch.stored.versions_near(plan.table, batch.files.few(documents.select("file_name")))
+    names = batch.files.few(documents.select("file_name"))
+    logged = batch.stored.versions_near(plan.table, names, batch.within("file_name"))
     added = insert_absent(logged, entries, ["file_name"], ["folder"]).rows
     return Changes(added.withColumn("loaded_at", F.expr(batch.run.timestamp)))
 
@@ -46,7 +46,7 @@ def _earlier_findings(batch: Batch, table: Table) -> DataFrame | None:
     """What an earlier load held against these files, which may have been repaired since."""
     if not batch.stored.has(table):
         return None
-    return batch.stored.versions(table, among=batch.files.few(batch.files.rows.select(*LOAD_ORDER)))
+    return batch.stored.versions(table, batch.files.few(batch.files.rows.select(*LOAD_ORDER)), batch.within("folder"))
 
 
 def quarantine_files(batch: Batch, plan: Plan) -> Changes:
@@ -57,8 +57,7 @@ def quarantine_files(batch: Batch, plan: Plan) -> Changes:
 
 def quarantine_values(batch: Batch, plan: Plan) -> Changes:
     """Report unreadable and overlong values. Their rows are loaded all the same, with null or the whole text."""
-    documents = batch.files.rows.where("reason IS NULL")
-    findings = union_all(find(documents) for find in value_rules.FINDERS.values())
+    findings = value_rules.misfits(batch.files.rows.where("reason IS NULL"), "unusual_values")
     return Changes(findings, _earlier_findings(batch, plan.table))
 
 
@@ -84,7 +83,7 @@ def quarantine_charge_lines(batch: Batch, plan: Plan) -> Changes:
 DOCUMENTS = Plan(tables.DOCUMENTS, Step.MEMBERS, record_documents, entities=OWN_ENTITIES)
 FILE_LOG = Plan(tables.FILE_LOG, Step.FILES, log_files)
 QUARANTINED_FILES = Plan(tables.QUARANTINED_FILES, Step.FILES, quarantine_files)
-QUARANTINED_VALUES = Plan(tables.QUARANTINED_VALUES, Step.FILES, quarantine_values, parts=tuple(value_rules.FINDERS))
+QUARANTINED_VALUES = Plan(tables.QUARANTINED_VALUES, Step.FILES, quarantine_values)
 QUARANTINED_CHARGE_LINES = Plan(
     tables.QUARANTINED_CHARGE_LINES, Step.DOCUMENTS, quarantine_charge_lines, parts=("charge_lines",)
 )

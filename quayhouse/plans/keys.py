@@ -16,8 +16,9 @@ from quayhouse.functions.values import one_of
 from quayhouse.model import codes, records, tables
 from quayhouse.model.fields import BIGINT, Record
 from quayhouse.model.sequences import (
-    ROW_BITS,
     SEQUENCES,
+    document_key_under,
+    document_keys_needed,
     referenced_table,
     sequence_of,
     token,
@@ -27,7 +28,8 @@ from quayhouse.model.sequences import (
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import is_few, join_hot_first, union_all
 from quayhouse.operators.merges import Changes
-from quayhouse.operators.numbering import number_rows
+from quayhouse.operators.numbering import fits_one_task, number_rows
+from quayhouse.operators.pruning import Spans, bucket_spans, key_buckets, probably_among
 from quayhouse.plans import sets
 from quayhouse.plans.batch import Batch, Members, Plan, Step
 from quayhouse.scratch import Counted, materialize_measured
@@ -36,6 +38,9 @@ from quayhouse.warehouse.store import Snapshot
 # The entities of which a document is, or has, at most one.
 OWN_ENTITIES = ("document", "invoice", "shipment")
 
+# The names that rise with time, so that a batch has only a narrow span of them.
+_NAMED_BY = {"document": "folder", "invoice": "invoice_number", "shipment": "shipment_ref", "job": "job_number"}
+
 
 def entities_of(plans: Iterable[Plan]) -> set[str]:
     return {entity for plan in plans for entity in plan.keyed_entities}
@@ -64,10 +69,14 @@ def mentioned_tokens(entities: Collection[str]) -> str:
 
 
 def mentions_of(documents: DataFrame, entities: Collection[str], tokens: str = "tokens") -> DataFrame:
-    """One row per document and `token`: those in its array `tokens`, and those of what it is itself."""
+    """One row per document and `token`: those in its array `tokens`, and those of what it is itself.
+
+    `width` is the number of keys that the member takes.
+    """
     own = ", ".join(SEQUENCES[name].token for name in OWN_ENTITIES if name in entities)
-    mentions = documents.selectExpr(*LOAD_ORDER, f"explode(concat({tokens}, array({own}))) AS token")
-    return mentions.where("token IS NOT NULL")
+    mentions = documents.selectExpr(*LOAD_ORDER, "element_count", f"explode(concat({tokens}, array({own}))) AS token")
+    width = f"if({token_entity('token')} = 'document', {document_keys_needed('element_count')}, 1L) AS width"
+    return mentions.where("token IS NOT NULL").selectExpr(*LOAD_ORDER, "token", width)
 
 
 def highest_keys(stored: Snapshot) -> dict[str, int]:
@@ -90,7 +99,7 @@ def highest_keys(stored: Snapshot) -> dict[str, int]:
         return dict.fromkeys(SEQUENCES, 0)
     found = {name: ["0L", "0L"] for name in SEQUENCES}
     for column, name in sequence_by_column.items():
-        found[name or "document"].append(column if name else f"shiftright({column}, {ROW_BITS})")
+        found[name or "document"].append(column if name else document_key_under(column))
     # A key column means the same in every table, so one scan can take them all; each file has only some.
     reader = stored.spark.read.schema(", ".join(f"{column} BIGINT" for column in sequence_by_column))
     folders = [folder for table in present for folder in stored.folders[table.name]]
@@ -98,10 +107,16 @@ def highest_keys(stored: Snapshot) -> dict[str, int]:
     return reader.parquet(*folders, recursiveFileLookup=True).selectExpr(*highest).first().asDict()
 
 
-def issued_keys(stored: Snapshot, sequences: Collection[str]) -> DataFrame:
-    """`token`, `key` and `has_row` of the members that have a key. Keys never change, so repeats do no harm."""
+def issued_keys(stored: Snapshot, sequences: Collection[str], spans: Spans | None = None) -> DataFrame:
+    """`token`, `key` and `has_row` of the members that have a key, or at least of those whose names lie in `spans`.
+
+    Keys never change, so repeats do no harm.
+    """
+    within = {name: {column: spans[column]} for name, column in _NAMED_BY.items() if column in (spans or ())}
     in_tables = [
-        stored.versions(each.table).selectExpr(f"{each.token} AS token", f"{each.key} AS key", "true AS has_row")
+        stored.versions(each.table, within=within.get(name)).selectExpr(
+            f"{each.token} AS token", f"{each.key} AS key", "true AS has_row"
+        )
         for name, each in SEQUENCES.items()
         if name in sequences and stored.has(each.table)
     ]
@@ -121,12 +136,13 @@ def assign_keys(
     file to mention them, so the keys do not depend on how the rows are partitioned.
     """
     members = (
-        union_all([mentions.selectExpr("token", f"struct({', '.join(LOAD_ORDER)}) AS origin"), issued])
+        union_all([mentions.selectExpr("token", "width", f"struct({', '.join(LOAD_ORDER)}) AS origin"), issued])
         .groupBy("token")
         .agg(
             F.expr("min(origin) AS origin"),
             F.expr("count(origin) AS uses"),
             F.expr("max(key) AS issued"),
+            F.expr("max(width) AS width"),
             F.expr("count_if(has_row) > 0 AS has_row"),
         )
         .where("uses > 0")
@@ -139,9 +155,26 @@ def assign_keys(
             "issued IS NULL AS is_new",
         )
     )
-    numbered = number_rows(members, ["sequence", "is_new"], [*LOAD_ORDER, "token"], "place", at_most, work_folder)
+    group, order = ["sequence", "is_new"], [*LOAD_ORDER, "token"]
+    if fits_one_task(at_most):
+        numbered = number_rows(members, group, order, "place", at_most, work_folder, "width")
+    else:
+        members, measured = materialize_measured(members, "members", work_folder, new="count_if(is_new)")
+        new = number_rows(members.where("is_new"), group, order, "place", measured["new"], work_folder, "width")
+        numbered = union_all([new, members.where("NOT is_new")])
     starts = ", ".join(f"'{name}', {key}L" for name, key in highest.items())
-    return numbered.selectExpr("* EXCEPT (issued, place)", f"coalesce(issued, map({starts})[sequence] + place) AS key")
+    key = f"coalesce(issued, map({starts})[sequence] + place - width + 1) AS key"
+    return numbered.selectExpr("* EXCEPT (issued, place)", key)
+
+
+def keys_for(batch: Batch, mentions: DataFrame, sequences: Collection[str]) -> DataFrame:
+    """The issued keys of what a batch mentions, and few others, so that its shuffle does not grow with the history."""
+    issued = issued_keys(batch.stored, sequences, batch.spans)
+    if all(batch.stored.is_small(SEQUENCES[name].table) for name in sequences):
+        return issued
+    if is_few(batch.mention_count):
+        return issued.join(F.broadcast(mentions.select("token").distinct()), "token", "left_semi")
+    return probably_among(issued, mentions, "token", batch.mention_count)
 
 
 def issue_keys(batch: Batch) -> Batch:
@@ -149,20 +182,24 @@ def issue_keys(batch: Batch) -> Batch:
     all_highest = batch.run.notes["highest_keys"]
     highest = {name: all_highest[name] for name in sequences_of(batch.plans)}
     mentions = mentions_of(batch.parsed.rows, entities_of(batch.plans))
-    issued = issued_keys(batch.stored, highest)
-    if is_few(batch.mention_count) and not all(batch.stored.is_small(SEQUENCES[name].table) for name in highest):
-        issued = issued.join(F.broadcast(mentions.select("token").distinct()), "token", "left_semi")
+    issued = keys_for(batch, mentions, highest)
     members, measured = materialize_measured(
         assign_keys(mentions, issued, highest, batch.mention_count, batch.work_folder),
         "members",
         batch.work_folder,
         **{f"{name}_count": f"count_if(sequence = '{name}')" for name in highest},
-        **{f"{name}_added": f"count_if(sequence = '{name}' AND is_new)" for name in highest},
+        **{f"{name}_added": f"coalesce(sum(if(sequence = '{name}' AND is_new, width, 0)), 0)" for name in highest},
+        **{
+            f"{name}_known": key_buckets(f"if(sequence = '{name}' AND NOT is_new, key, NULL)", last)
+            for name, last in highest.items()
+        },
     )
     batch.run.notes["highest_keys"] = all_highest | {
         name: key + measured[f"{name}_added"] for name, key in highest.items()
     }
-    return replace(batch, members=Members(members, {name: measured[f"{name}_count"] for name in highest}))
+    spans = {SEQUENCES[name].key: bucket_spans(measured[f"{name}_known"], last) for name, last in highest.items()}
+    counts = {name: measured[f"{name}_count"] for name in highest}
+    return replace(batch, members=Members(members, counts), spans={**batch.spans, **spans})
 
 
 def key_documents(batch: Batch) -> Batch:

@@ -84,9 +84,14 @@ def merge_files(
         if keys.sequences_of(plans):
             run.notes["highest_keys"] = keys.highest_keys(run.before)
 
-    with work_folder(spark) as folder:
-        batch, _ = run_together(spark, [partial(stage, run, files, plans, folder, own_parts), note_highest_keys])
-        _continue_after(Step.FILES, batch)
+    try:
+        with work_folder(spark) as folder:
+            batch, _ = run_together(spark, [partial(stage, run, files, plans, folder, own_parts), note_highest_keys])
+            _continue_after(Step.FILES, batch)
+            sub_shipments.remove_orphans(run, plans, folder)
+    except Exception:
+        run.discard()
+        raise
 
 
 def prepare(warehouse: Warehouse, files: DataFrame, plans: Sequence[Plan] = ALL_PLANS) -> Run:

@@ -94,16 +94,18 @@ def _members(rule: SetRule) -> str:
 
 def taken_members(batch: Batch, plan: Plan, *of_set: str) -> DataFrame:
     """One row per all-text `member` of each winning set, with any further expressions `of_set`."""
+    winners = batch.with_parts(governing_documents(batch, plan.table), *plan.parts)
+    return kept_members(winners.selectExpr("* EXCEPT (targets)", "inline(targets)"), plan, *of_set)
+
+
+def kept_members(offered: DataFrame, plan: Plan, *of_set: str) -> DataFrame:
+    """One row per `member` that the plan's rule keeps of each set, given as a document's parts and a `level`."""
     rule = plan.sets
-    sets = (
-        batch.with_parts(governing_documents(batch, plan.table), *plan.parts)
-        .selectExpr("* EXCEPT (targets)", "inline(targets)")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(plan.parts)})",
-            f"{_members(rule)} AS members",
-            f"{rule.unless_in or 'NULL'} AS known",
-            *of_set,
-        )
+    sets = offered.selectExpr(
+        f"* EXCEPT ({', '.join(plan.parts)})",
+        f"{_members(rule)} AS members",
+        f"{rule.unless_in or 'NULL'} AS known",
+        *of_set,
     )
     if rule.identity is None:
         return unnest(sets, "members")
@@ -162,7 +164,8 @@ def replaced_rows(batch: Batch, table: Table) -> DataFrame | None:
         f"_kind = CASE {kind} END AND _parent = coalesce({', '.join(parents)})"
         f" AND (_family IS NULL OR (_family = doc_source AND {parent_count} = 1))"
     )
-    return batch.stored.versions(table).join(broadcast_if_few(scopes, at_most), F.expr(in_scope), "left_semi")
+    stored = batch.stored.versions(table, within=batch.within(*parents))
+    return stored.join(broadcast_if_few(scopes, at_most), F.expr(in_scope), "left_semi")
 
 
 def replace_sets(batch: Batch, plan: Plan) -> Changes:

@@ -7,28 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayhouse.functions.freight import CONSOL_JOB
 from quayhouse.model import layout, tables
 from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import join_null_safe
 from quayhouse.operators.merges import Changes
+from quayhouse.operators.pruning import Spans
 from quayhouse.plans import keys, sets
 from quayhouse.plans.batch import Batch, Plan, Step
+from quayhouse.quality.declarations import DeclaredValues, declarations_of
+from quayhouse.quality.value_rules import unusual
 from quayhouse.scratch import Counted, materialize_counted, new_folder, write_measured
 from quayhouse.sources.documents import classify_files
 from quayhouse.sources.xml_reader import Shape
 from quayhouse.warehouse.store import Run, Snapshot
 
-# A task should have at least this many files to work on, so that a small load writes few files per table.
-FILES_PER_TASK = 1000
+# A task should have at least this much XML to work on, so that a small load writes few files per table.
+BYTES_PER_TASK = 11 << 20
 
 _PATH = "concat(folder, '/', file_name)"
 
 # A load gives all its rows one time, which so tells the staged row of a document from those of other deliveries.
 _STAGED_ROW = (*LOAD_ORDER, "updated_at")
 
+_JOB_NUMBERS = r"transform(filter(tokens, it -> endswith(it, '\tjob') AND {}), it -> split_part(it, '\t', 2))"
+
+# SQL for the arrays of the names that a file has. Names of different series get a span each.
+_NAMES = (
+    ("folder", "array(folder)"),
+    ("invoice_number", "array(invoice_number)"),
+    *(("file_name", f"array(if(family = '{family}', file_name, NULL))") for family in layout.ROOTS),
+    *(("shipment_ref", f"array(if(shipment_job IS {test} NULL, shipment_ref, NULL))") for test in ("", "NOT")),
+    *(("job_number", _JOB_NUMBERS.format(f"{test} startswith(it, '{CONSOL_JOB}')")) for test in ("", "NOT")),
+)
+
 _MEASURES = {
+    **{f"{end}_{no}": f"{end}(array_{end}({names}))" for no, (_, names) in enumerate(_NAMES) for end in ("min", "max")},
     "files": "count(1)",
+    "bytes": "coalesce(sum(content_bytes), 0)",
     "documents": "count_if(reason IS NULL)",
     "mentions": f"coalesce(sum(if(reason IS NULL, size(tokens) + {len(keys.OWN_ENTITIES)}, 0)), 0)",
     "first_path": f"min(if(reason IS NULL, {_PATH}, NULL))",
@@ -68,7 +85,7 @@ def later_versions(arrived: Counted, stored: Snapshot, first_folder: str) -> Dat
         return documents.selectExpr("*", parents).where("parent IS NOT NULL")
 
     firsts = by_parent(arrived.rows).groupBy("parent", "is_invoice").agg(F.expr(f"min({_PATH}) AS first_path"))
-    loaded = by_parent(stored.read(tables.DOCUMENTS).where(F.col("folder") >= first_folder))
+    loaded = by_parent(stored.read(tables.DOCUMENTS, within={"folder": [(first_folder, "99999999")]}))
     return (
         join_null_safe(loaded, arrived.few(firsts), ["parent", "is_invoice"], "left_semi", f"{_PATH} > first_path")
         .join(arrived.few(arrived.rows.select(*LOAD_ORDER)), list(LOAD_ORDER), "left_anti")
@@ -80,13 +97,20 @@ def later_versions(arrived: Counted, stored: Snapshot, first_folder: str) -> Dat
     )
 
 
-def _read(spark: SparkSession, schema: StructType, file_count: int, *folders: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders).coalesce(max(file_count // FILES_PER_TASK, 1))
+def _read(spark: SparkSession, schema: StructType, xml_bytes: int, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders).coalesce(max(xml_bytes // BYTES_PER_TASK, 1))
+
 
+def _spans(*measured: Mapping) -> Spans:
+    spans = {column: [] for column, _ in _NAMES}
+    for no, (column, _) in enumerate(_NAMES):
+        spans[column] += [(seen[f"min_{no}"], seen[f"max_{no}"]) for seen in measured if seen[f"min_{no}"] is not None]
+    return spans
 
-def _with_later_versions(batch: Batch, own_folder: str, first_folder: str) -> Batch:
+
+def _with_later_versions(batch: Batch, own_folder: str, own: Mapping) -> Batch:
     """Add the later versions of a batch's documents to it, from the parsed rows that earlier loads kept."""
-    spark = batch.stored.spark
+    spark, first_folder = batch.stored.spark, own["first_path"].partition("/")[0]
     later = materialize_counted(later_versions(batch.parsed, batch.stored, first_folder), "later", batch.work_folder)
     if not later.count:
         return batch
@@ -98,8 +122,9 @@ def _with_later_versions(batch: Batch, own_folder: str, first_folder: str) -> Ba
     )
     folder, count = new_folder(spark, "parsed", batch.work_folder), batch.parsed.count + later.count
     seen = write_measured(_with_summaries(kept, batch.plans), folder, **_MEASURES)
-    both = _read(spark, batch.parsed.rows.schema, count, own_folder, folder).where("reason IS NULL")
-    return replace(batch, parsed=Counted(both, count), mention_count=batch.mention_count + seen["mentions"])
+    both = _read(spark, batch.parsed.rows.schema, own["bytes"] + seen["bytes"], own_folder, folder).where("reason IS NULL")
+    mention_count = batch.mention_count + seen["mentions"]
+    return replace(batch, parsed=Counted(both, count), mention_count=mention_count, spans=_spans(own, seen))
 
 
 def stage(
@@ -112,9 +137,14 @@ def stage(
     """
     spark = run.warehouse.spark
     parts = _parts_for(plans) | dict(own_parts or {})
-    hashed = files.selectExpr(*LOAD_ORDER, "content", "xxhash64(content) AS content_hash")
-    parsed = _with_summaries(classify_files(hashed, parts, any_folder=bool(own_parts)), plans)
-    if parts.keys() == layout.PARTS.keys():
+    is_checked = any(plan.table is tables.QUARANTINED_VALUES for plan in plans)
+    checked = {"unusual_values": DeclaredValues(declarations_of(run.before))} if is_checked else {}
+    measured = files.selectExpr(
+        *LOAD_ORDER, "content", "xxhash64(content) AS content_hash", "bigint(octet_length(content)) AS content_bytes"
+    )
+    parsed = _with_summaries(classify_files(measured, parts | checked, any_folder=bool(own_parts)), plans)
+    parsed = parsed.withColumns({name: F.expr(unusual(name, shape.types)) for name, shape in checked.items()})
+    if is_checked and parts.keys() == layout.PARTS.keys():
         folder = run.folder_of(tables.STAGED_FILES)
         seen = run.apply(tables.STAGED_FILES, Changes(parsed), **_MEASURES)
     else:
@@ -122,12 +152,12 @@ def stage(
         seen = write_measured(parsed, folder, **_MEASURES)
     run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
 
-    arrived = Counted(_read(spark, parsed.schema, seen["files"], folder), seen["files"])
+    arrived = Counted(_read(spark, parsed.schema, seen["bytes"], folder), seen["files"])
     documents = Counted(arrived.rows.where("reason IS NULL"), seen["documents"])
-    batch = Batch(run, tuple(plans), work_folder, arrived, documents, seen["mentions"])
+    batch = Batch(run, tuple(plans), work_folder, arrived, documents, seen["mentions"], _spans(seen))
     if own_parts or not documents.count:
         return batch
     last_loaded = run.before.notes.get("last_loaded", "")
     run.notes["last_loaded"] = max(last_loaded, seen["last_path"])
     is_late = seen["first_path"] < last_loaded and run.before.has(tables.STAGED_FILES)
-    return _with_later_versions(batch, folder, seen["first_path"].partition("/")[0]) if is_late else batch
+    return _with_later_versions(batch, folder, seen) if is_late else batch

@@ -1,21 +1,26 @@
 """Sub-shipments: each shipment takes all of its own from one place, and their children follow them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.functions.values import one_of
 from quayhouse.model import records, tables
-from quayhouse.model.sequences import row_key
+from quayhouse.model.sequences import last_row_key, row_key
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import join_back, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import first_per, last_per
+from quayhouse.operators.pruning import Spans, bucket_spans, key_buckets
 from quayhouse.plans.batch import Batch, Plan, SetRule, Step
 from quayhouse.plans.headers import by_precedence
 from quayhouse.plans.sets import child_rows, taken_members
-from quayhouse.scratch import Counted, materialize, materialize_counted
+from quayhouse.scratch import Counted, materialize, materialize_measured
+from quayhouse.session import run_together
+from quayhouse.warehouse.store import Run
 
 _ORIGIN = f"struct({', '.join(LOAD_ORDER)})"
 
@@ -33,7 +38,8 @@ def _decide_subs(batch: Batch, offers: DataFrame) -> DataFrame:
     """Each sub-shipment that the batch concerns, with its `state`: new, kept or removed."""
     offered = offers.where(f"table_name = '{tables.SUB_SHIPMENTS.name}'").selectExpr("*", "false AS is_stored")
     shipments = batch.documents.rows.where("size(sub_offers) > 0 AND shipment_key IS NOT NULL").select("shipment_key")
-    stored = batch.stored.read(tables.SUB_SHIPMENTS, among=batch.documents.key_set(shipments)).selectExpr(
+    stored = batch.stored.read(tables.SUB_SHIPMENTS, batch.documents.key_set(shipments), batch.within("shipment_key"))
+    stored = stored.selectExpr(
         *LOAD_ORDER,
         "shipment_key",
         "sub_shipment_key",
@@ -59,10 +65,19 @@ def _refreshes(offers: DataFrame, subs: Counted, refreshed: list[str]) -> DataFr
     return join_back(of_invoices, subs.few(matches), ["shipment_key", "waybill"], where=f"{_ORIGIN} > since")
 
 
+def _with_spans(run: Run, subs: DataFrame, stored_key: str, work_folder: str) -> tuple[Counted, Spans]:
+    """Some subs, written down, and where the keys of the stored ones among them lie."""
+    highest = last_row_key(run.notes["highest_keys"]["document"])
+    known = key_buckets(stored_key, highest)
+    subs, measured = materialize_measured(subs, "subs", work_folder, count="count(1)", known=known)
+    return Counted(subs, measured["count"]), {"sub_shipment_key": bucket_spans(measured["known"], highest)}
+
+
 def settle_subs(batch: Batch) -> Batch:
     """The step that adds `subs`, and adds to the `targets` of each document the subs that take a set from it."""
     offers = _sub_offers(batch)
-    subs = materialize_counted(_decide_subs(batch, offers), "subs", batch.work_folder)
+    known = "if(state = 'new', NULL, sub_shipment_key)"
+    subs, spans = _with_spans(batch.run, _decide_subs(batch, offers), known, batch.work_folder)
     new = subs.rows.where("state = 'new'").select("sub_shipment_key")
     taken = offers.join(subs.few(new), "sub_shipment_key", "left_semi")
     if refreshed := [plan.table.name for plan in batch.plans if plan.after is Step.SUBS and plan.sets.refreshed]:
@@ -75,7 +90,8 @@ def settle_subs(batch: Batch) -> Batch:
         "* EXCEPT (targets, sub_targets, sub_offers)", "coalesce(concat(targets, sub_targets), targets) AS targets"
     )
     documents = materialize(documents, "documents", batch.work_folder)
-    return replace(batch, subs=subs, documents=replace(batch.documents, rows=documents))
+    documents = replace(batch.documents, rows=documents)
+    return replace(batch, subs=subs, spans={**batch.spans, **spans}, documents=documents)
 
 
 def merge_sub_shipments(batch: Batch, plan: Plan) -> Changes:
@@ -91,6 +107,21 @@ def merge_sub_shipments(batch: Batch, plan: Plan) -> Changes:
     return Changes(rows, batch.subs.rows.where("state = 'removed'"))
 
 
+def remove_orphans(run: Run, plans: Sequence[Plan], work_folder: str) -> None:
+    """Remove the children of the subs that a run has removed from the tables whose plans have not seen to that."""
+    settled = {plan.table for plan in plans if plan.after is Step.SUBS}
+    others = [table for table in tables.FACTS if "sub_shipment_key" in table.parents and table not in settled]
+    others = list(filter(run.before.has, others))
+    if tables.SUB_SHIPMENTS not in settled or not others:
+        return
+    gone, spans = _with_spans(run, run.removed(tables.SUB_SHIPMENTS), "sub_shipment_key", work_folder)
+
+    def remove(table: tables.Table) -> None:
+        run.apply(table, Changes(removed=run.before.versions(table, gone.few(gone.rows), spans)))
+
+    run_together(run.warehouse.spark, [partial(remove, table) for table in others if gone.count])
+
+
 SUB_SHIPMENTS = Plan(
     tables.SUB_SHIPMENTS,
     Step.SUBS,

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from quayhouse.functions.dates import DATE_FORM
 from quayhouse.functions.sketches import distinct_estimate, distinct_sketch
 from quayhouse.functions.values import matches
+from quayhouse.model import layout
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.scratch import materialize_counted
 from quayhouse.sources.documents import read_documents
-from quayhouse.sources.elements import AllElements, document_elements
+from quayhouse.sources.elements import AllElements, ReadBy, document_elements
 from quayhouse.sources.inbox import inbox_of
+from quayhouse.sources.xml_reader import Texts
 
 # What a text that starts with a sign or a digit may look like, in the order in which the forms are tried.
 NUMERIC_FORMS = {
@@ -72,12 +74,15 @@ def element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the texts that the load leaves behind, to see which mappings are worth adding.
 
-    Returns, per family and path, the elements with a text that no mapping reads, and the lowest such text as an
+    Returns, per family and path, the elements with a text that feeds no column, and the lowest such text as an
     example. Beside unknown elements, these are doubled ones and those nested deeper than the model goes.
     """
+    parts = {"elements": AllElements("text"), "stored": ReadBy(Texts(**layout.STORED_PARTS))}
+    left_behind = "transform(array_except(sequence(1, size(elements)), stored), number -> elements[number - 1])"
     return (
-        document_elements(inbox_of(spark, data_dir).files(), "text", "is_mapped")
-        .where("text IS NOT NULL AND NOT is_mapped")
+        read_documents(inbox_of(spark, data_dir).files(), parts)
+        .selectExpr("family", f"inline({left_behind})")
+        .where("text IS NOT NULL")
         .groupBy("family", "path")
         .agg(F.expr("count(1) AS elements"), F.expr("min(text) AS example"))
     )

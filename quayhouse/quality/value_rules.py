@@ -1,53 +1,77 @@
 """Values that do not fit their columns: too long, no number or no date."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from quayhouse.functions import dates, values
-from quayhouse.model.limits import AMOUNTS, TEXT_LIMITS
+from quayhouse.model.limits import AMOUNTS, TEXT_TYPES
 from quayhouse.model.tables import LOAD_ORDER
 
-# Nearly all values have one of these forms, which are certain to be readable and so need no closer look.
-_USUAL_AMOUNT = r"-?[0-9]{1,13}(\.[0-9]+)?"
 _USUAL_DATE = "20[0-3][0-9]-(0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8]).*"
 
+# A decimal is too large if it has too many digits before the point, or just enough nines to be rounded up.
+_RULE = rf"""CASE
+    WHEN max_allowed IS NOT NULL THEN if(length > max_allowed, 'too_long', NULL)
+    WHEN declared_type = 'integer' THEN if({values.integer('raw_text')} IS NULL, 'not_integer', NULL)
+    WHEN declared_type = 'date' AND date_key IS NULL THEN 'not_date'
+    WHEN declared_type = 'date' THEN if({dates.is_calendar_date('date_key')}, NULL, 'not_in_calendar')
+    WHEN NOT {values.matches('raw_text', values.DECIMAL_FORM)} THEN 'not_number'
+    WHEN raw_text RLIKE format_string(
+        r'^[+-]?0*+([0-9]{{%d}}|9{{%d}}\.9{{%d}}[5-9])', size - scale + 1, size - scale, scale) THEN 'too_large'
+    END"""
 
-def overlong_values(documents: DataFrame) -> DataFrame:
-    """One row per text over its limit, with `max_allowed` and `length`. Addresses are measured clean, as stored."""
-    limits = ", ".join(f"'{field}', {limit}" for field, limit in TEXT_LIMITS.items())
-    as_stored = f"if(startswith(field, 'OrganizationAddress/'), {values.clean('_text')}, _text)"
-    return (
-        documents.selectExpr(*LOAD_ORDER, "inline(long_texts)")
-        .selectExpr("*", "concat(`../_name`, '/', _name) AS field")
-        .selectExpr(
-            *LOAD_ORDER,
-            "_no AS element_no",
-            "field",
-            "_text AS raw_text",
-            "'too_long' AS rule",
-            f"map({limits})[field] AS max_allowed",
-            f"{values.utf16_length(as_stored)} AS length",
-        )
-        .where("length > max_allowed")
-    )
 
+def _is_usual(declared_type: str, text: str) -> str:
+    """SQL for a quick test that nearly all values of a type pass, and no misfit."""
+    kind, *sizes = re.findall(r"\w+", declared_type)
+    if kind in ("text", "clean"):
+        return f"octet_length({text}) <= {sizes[0]}"
+    if kind == "decimal":
+        digits = int(sizes[0]) - int(sizes[1]) - 1
+        return values.matches(text, rf"-?[0-9]{{1,{digits}}}(\.[0-9]+)?") if digits > 0 else "false"
+    return values.matches(text, _USUAL_DATE if kind == "date" else "[0-9]{1,9}")
 
-def unreadable_values(documents: DataFrame) -> DataFrame:
-    """One row per amount or date that is loaded as null or finds no calendar day."""
-    is_amount = values.one_of("_name", AMOUNTS)
-    rule = f"""CASE WHEN {is_amount} THEN
-                    CASE WHEN NOT {values.matches('_text', values.DECIMAL_FORM)} THEN 'not_number'
-                         WHEN {values.decimal('_text')} IS NULL THEN 'too_large' END
-                    WHEN date_key IS NULL THEN 'not_date'
-                    WHEN NOT {dates.is_calendar_date('date_key')} THEN 'not_in_calendar' END"""
+
+def unusual(declared_values: str, types: Iterable[str]) -> str:
+    """SQL for those of an array of declared values that need a closer look."""
+    cases = " ".join(f"WHEN '{each}' THEN NOT {_is_usual(each, 'it.raw_text')}" for each in sorted({"date", *types}))
+    return f"filter({declared_values}, it -> CASE it.declared_type {cases} END)"
+
+
+def misfits(documents: DataFrame, declared_values: str) -> DataFrame:
+    """One row per value that breaks its `declared_type`, with its path as `field`, the `rule` and any lengths."""
+    number = "try_cast(regexp_extract(declared_type, r'{}') AS INT)".format
+    as_stored = f"if(startswith(declared_type, 'clean'), {values.clean('raw_text')}, raw_text)"
+    # As generated columns, these are worked out once and not copied into every comparison of the rule.
+    facts = f"""inline(array(struct({dates.date_key('raw_text')} AS date_key,
+        {number(r'decimal.(\d+)')} AS size, {number(r',(\d+)')} AS scale, {number(r'\((\d+)\)')} AS max_allowed,
+        if(declared_type RLIKE '^(text|clean)', {values.utf16_length(as_stored)}, NULL) AS length)))"""
     return (
-        documents.selectExpr(*LOAD_ORDER, "inline(typed_texts)")
-        .where(f"NOT if({is_amount}, {values.matches('_text', _USUAL_AMOUNT)}, {values.matches('_text', _USUAL_DATE)})")
-        # As a generated column, the key is worked out once and not copied into every comparison of the rule.
-        .selectExpr("*", f"explode(array({dates.date_key('_text')})) AS date_key")
-        .selectExpr(*LOAD_ORDER, "_no AS element_no", "_name AS field", "_text AS raw_text", f"{rule} AS rule")
+        documents.selectExpr(*LOAD_ORDER, f"inline({declared_values})")
+        .selectExpr("*", facts)
+        .selectExpr("* EXCEPT (path, date_key, size, scale)", "path AS field", f"{_RULE} AS rule")
         .where("rule IS NOT NULL")
     )
 
 
+def _watched(documents: DataFrame, part: str, field: str, types: dict[str, str]) -> DataFrame:
+    """The misfits in a watched part. A field without an entry in `types` is a date."""
+    declared = f"CASE {field} {' '.join(f'WHEN {name!r} THEN {own!r}' for name, own in types.items())} ELSE 'date' END"
+    value = f"struct(it._no AS element_no, {field} AS path, {declared} AS declared_type, it._text AS raw_text)"
+    return misfits(documents, unusual(f"transform({part}, it -> {value})", types.values()))
+
+
+def overlong_values(documents: DataFrame) -> DataFrame:
+    """The watched texts that are over their limits."""
+    return _watched(documents, "long_texts", "concat(it.`../_name`, '/', it._name)", TEXT_TYPES)
+
+
+def unreadable_values(documents: DataFrame) -> DataFrame:
+    """The watched amounts and dates that are loaded as null or find no calendar day."""
+    return _watched(documents, "typed_texts", "it._name", dict.fromkeys(AMOUNTS, "decimal(18,4)"))
+
+
 # Each check, by the part of a document that it reads.
 FINDERS = {"long_texts": overlong_values, "typed_texts": unreadable_values}

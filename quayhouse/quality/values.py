@@ -41,7 +41,7 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantined(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    documents = documents_of(spark, data_dir, **{part: layout.PARTS[part]})
+    documents = documents_of(spark, data_dir, **{part: layout.WATCHED_PARTS[part]})
     run = empty_warehouse(spark).begin()
     run.apply(tables.QUARANTINED_VALUES, Changes(FINDERS[part](documents)))
     return run.commit().read(tables.QUARANTINED_VALUES)

@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from quayhouse.functions import file_names
 from quayhouse.functions.values import matches
 from quayhouse.model import layout
-from quayhouse.model.sequences import ELEMENT_BITS
 from quayhouse.sources.inbox import Selection, inbox_of
 from quayhouse.sources.xml_reader import Shape, Texts, parse_xml
 
-# An element takes at least four bytes, so no smaller file can run out of element numbers in its row keys.
-MAX_FILE_BYTES = 4 << ELEMENT_BITS
-
 _IS_BLANK = f"content IS NULL OR {matches('content', r'(?U)\s*')}"
 _EXPECTED_ROOT = f"if(family = 'AR', '{layout.ROOTS['AR']}', '{layout.ROOTS['CSL']}')"
 _IS_DOCUMENT = f"_xml._name = {_EXPECTED_ROOT} AND (family = 'CSL' OR _xml.invoice.Number IS NOT NULL)"
@@ -32,8 +28,7 @@ def classify_files(files: DataFrame, parts: Mapping[str, Shape] | None = None, a
     parts = parts or {}
     is_placed = "true" if any_folder else file_names.is_day_folder("folder")
     refused = f"""CASE WHEN family IS NULL THEN 'stray_name'
-                       WHEN NOT {is_placed} THEN 'not_day_folder'
-                       WHEN octet_length(content) >= {MAX_FILE_BYTES} THEN 'too_large' END"""
+                       WHEN NOT {is_placed} THEN 'not_day_folder' END"""
     shape = Texts("_name", **layout.IDENTITY, **parts)
     parsed = (
         files.withColumn("family", F.expr(file_names.family("file_name")))
@@ -54,6 +49,7 @@ def classify_files(files: DataFrame, parts: Mapping[str, Shape] | None = None, a
         "_xml.job.Key AS shipment_job",
         "_xml.consol.Key AS consol_job",
         "_xml._namespace AS namespace",
+        "_xml._elements AS element_count",
         *(f"_xml.{name}" for name in parts),
     )
 

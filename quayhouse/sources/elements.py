@@ -5,17 +5,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from quayhouse.model import layout
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.sources.documents import read_documents
 from quayhouse.sources.forest import Forest
-from quayhouse.sources.xml_reader import Texts
+from quayhouse.sources.xml_reader import Shape
 
-_MAPPINGS = Texts(**layout.IDENTITY, **layout.MAPPED_PARTS)
-_PAIRS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+_PAIR = pa.struct([("name", pa.string()), ("value", pa.string())])
 
 
-def _paths(forest: Forest) -> tuple[np.ndarray, list[str]]:
+def element_paths(forest: Forest) -> tuple[np.ndarray, list[str]]:
     """The distinct paths of local names, and which of them each element has. They grow a level at a time."""
     names, paths = list(forest.names), []
     path_ids = np.full(len(forest) + 1, -1)
@@ -34,22 +32,32 @@ def _is_first(scopes: np.ndarray, path_ids: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _is_mapped(forest: Forest) -> np.ndarray:
-    _MAPPINGS.read(forest, forest.roots)
-    return forest.was_read[:-1]
+def _attribute_lists(forest: Forest) -> pa.Array:
+    """Per element, the local name and value of each attribute."""
+    pairs = [(name.rpartition("}")[2], value) for own in forest.attributes for name, value in own]
+    bounds = np.cumsum([0, *map(len, forest.attributes)], dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(pairs, _PAIR))
 
 
-def _local_pairs(attributes: dict[str, str]) -> list[tuple[str, str]]:
-    """Local name and value of each attribute that is no namespace declaration."""
-    return [(name.rpartition(":")[2], value) for name, value in attributes.items() if name.split(":")[0] != "xmlns"]
+class ReadBy:
+    """A shape for a root that lists the numbers of the elements whose text another shape reads."""
+
+    data_type = ArrayType(IntegerType())
+
+    def __init__(self, shape: Shape):
+        self.shape = shape
+
+    def read(self, forest: Forest, roots: np.ndarray) -> pa.ListArray:
+        self.shape.read(forest, roots)
+        rows = np.flatnonzero(forest.was_read[:-1])
+        return pa.ListArray.from_arrays(rows.searchsorted(np.append(roots, len(forest))), forest.numbers[rows])
 
 
 class AllElements:
     """A shape for a root that lists all elements of its file, each with its `path` and the `facts` asked for.
 
     `first_in_file` and `first_in_parent` mark the first element with a path, so that counting the files or
-    parents that have the path needs no distinct over the whole corpus. `is_mapped` says whether a full load reads
-    the element's text.
+    parents that have the path needs no distinct over the whole corpus.
     """
 
     FACTS = {
@@ -62,7 +70,6 @@ class AllElements:
         "attributes": ArrayType(StructType().add("name", StringType()).add("value", StringType())),
         "first_in_file": BooleanType(),
         "first_in_parent": BooleanType(),
-        "is_mapped": BooleanType(),
     }
 
     def __init__(self, *facts: str):
@@ -70,7 +77,7 @@ class AllElements:
         self.data_type = ArrayType(StructType([StructField(fact, self.FACTS[fact]) for fact in self.facts]))
 
     def read(self, forest: Forest, roots: np.ndarray) -> pa.ListArray:
-        path_ids, paths = _paths(forest)
+        path_ids, paths = element_paths(forest)
         is_root = forest.parents < 0
         columns = {
             "path": lambda: pa.array(paths, pa.string()).take(path_ids),
@@ -78,11 +85,10 @@ class AllElements:
             "parent_no": lambda: pa.array(forest.numbers[forest.parents], mask=is_root),
             "depth": lambda: forest.depths,
             "child_count": lambda: forest.child_counts.astype(np.int32),
-            "text": lambda: forest.texts.take(forest.spellings),
-            "attributes": lambda: forest.from_attributes(_local_pairs, _PAIRS).take(forest.spellings),
+            "text": lambda: forest.texts,
+            "attributes": lambda: _attribute_lists(forest),
             "first_in_file": lambda: _is_first(forest.root_of, path_ids),
             "first_in_parent": lambda: _is_first(forest.parents, path_ids) | is_root,
-            "is_mapped": lambda: _is_mapped(forest),
         }
         elements = pa.StructArray.from_arrays([columns[fact]() for fact in self.facts], self.facts)
         return pa.ListArray.from_arrays(np.append(roots, len(forest)), elements)

@@ -5,21 +5,28 @@ process. So tasks list the folders, the names are filtered and spread as a DataF
 tasks read them. Any location that `pyarrow.fs` understands will do: a mount, hdfs://, s3://, gs://.
 """
 
-import os
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayhouse import filesystem
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.sources.inbox import Selection, stream_reader
+from quayhouse.scratch import materialize_measured
+from quayhouse.sources.inbox import NEVER_TOO_OLD, Selection, spread
 
-FILES_PER_BATCH = 256
+BYTES_PER_BATCH = 8 << 20
+BYTES_PER_TASK = 128 << 20
+
+_LISTED = "folder STRING, file_name STRING, size_bytes BIGINT, landed_at TIMESTAMP_NTZ"
+_LISTING = pa.schema(
+    {"folder": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")}
+)
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
@@ -43,14 +50,31 @@ def _as_utf8(data: bytes) -> bytes:
         return data
 
 
+def _with_contents(root: str, listed: DataFrame) -> DataFrame:
+    """Add its `content` to each listed file."""
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(root)
+        for batch in batches:
+            slices = np.cumsum(batch["size_bytes"].to_numpy()) // BYTES_PER_BATCH
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(batch)]):
+                names = batch[start:stop]
+                paths = (posixpath.join(base, *place.values()) for place in names.select(list(LOAD_ORDER)).to_pylist())
+                contents = [_as_utf8(_read(file_system, path)) for path in paths]
+                yield names.append_column("content", pa.array(contents, pa.binary()))
+
+    read = listed.mapInArrow(read_files, f"{listed.schema.toDDL()}, content BINARY")
+    return read.selectExpr("* EXCEPT (content)", "CAST(content AS STRING) AS content")
+
+
 class FolderInbox:
     """Files at any depth under `root`. A file's folder is the path between the root and its name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/") if ":" in root else os.path.abspath(root)
+        self.root = filesystem.qualify(spark, root)
 
-    def names(self, selection: Selection = Selection()) -> DataFrame:
+    def _listed(self, selection: Selection) -> DataFrame:
         root = self.root
         file_system, base = _open(root)
         entries = file_system.get_file_info(fs.FileSelector(base))
@@ -61,55 +85,41 @@ class FolderInbox:
             file_system, base = _open(root)
             for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
                 found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=bool(folder)))
-                paths = [entry.path[len(base) :].lstrip("/").rpartition("/") for entry in found if entry.is_file]
-                columns = [pa.array([path[piece] for path in paths], pa.string()) for piece in (0, 2)]
-                yield pa.record_batch(columns, LOAD_ORDER)
+                for files in batched((entry for entry in found if entry.is_file), 10_000):
+                    paths = [entry.path[len(base) :].lstrip("/").rpartition("/") for entry in files]
+                    rows = [(path[0], path[2], entry.size, entry.mtime_ns // 1000) for path, entry in zip(paths, files)]
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema=_LISTING)
 
         tasks = max(1, min(len(folders), self.spark.sparkContext.defaultParallelism))
-        listed = self.spark.range(0, len(folders), 1, tasks).mapInArrow(list_folders, "folder STRING, file_name STRING")
-        return selection.apply(listed)
+        return selection.apply(self.spark.range(0, len(folders), 1, tasks).mapInArrow(list_folders, _LISTED))
 
-    def files(self, selection: Selection = Selection()) -> DataFrame:
-        """The selected files with their `size_bytes`. A large folder is read by many tasks."""
-        root = self.root
+    def names(self, selection: Selection = Selection()) -> DataFrame:
+        return self._listed(selection).select(*LOAD_ORDER)
 
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = _open(root)
-            for batch in batches:
-                for start in range(0, len(batch), FILES_PER_BATCH):
-                    names = batch.slice(start, FILES_PER_BATCH)
-                    paths = (posixpath.join(base, name["folder"], name["file_name"]) for name in names.to_pylist())
-                    contents = [_read(file_system, path) for path in paths]
-                    yield names.append_column("size_bytes", pa.array(map(len, contents), pa.int64())).append_column(
-                        "content", pa.array(map(_as_utf8, contents), pa.binary())
-                    )
-
-        tasks = self.spark.sparkContext.defaultParallelism
-        read = self.names(selection).repartition(tasks, *LOAD_ORDER).mapInArrow(
-            read_files, "folder STRING, file_name STRING, size_bytes BIGINT, content BINARY"
-        )
-        return read.selectExpr("* EXCEPT (content)", "CAST(content AS STRING) AS content")
-
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The files as they appear, as a stream of inbox rows. Deliver each under a new name, by a rename.
-
-        Spark's stream source passes over empty files and never reads a path twice. A later load of the day
-        quarantines the former and picks up any that were overwritten.
+    def files(self, selection: Selection = Selection()) -> DataFrame:
+        """The selected files with their `size_bytes`, read by as many tasks as those call for."""
+        listed = self._listed(selection).drop("landed_at")
+        listed, measured = materialize_measured(listed, "listing", size="coalesce(sum(size_bytes), 0)")
+        tasks = max(self.spark.sparkContext.defaultParallelism, measured["size"] // BYTES_PER_TASK)
+        return _with_contents(self.root, listed.repartition(tasks, *LOAD_ORDER))
+
+    def announce(self, journal: str, files_per_batch: int) -> None:
+        """Add to a journal the names of the files that it does not have yet, in parts of `files_per_batch`."""
+        new = self._listed(Selection()).where("file_name NOT RLIKE '^[._]'")
+        if filesystem.exists(self.spark, journal):
+            new = new.join(self.spark.read.schema(_LISTED).parquet(journal), list(LOAD_ORDER), "left_anti")
+            if new.isEmpty():
+                return
+        new.orderBy(*LOAD_ORDER).write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(journal)
+
+    def stream(self, journal: str) -> DataFrame:
+        """The announced files, empty ones too, as a stream of inbox rows with one part of the journal per batch.
+
+        Deliver each file under a new name, by a rename from one that begins with a dot. No path is read twice, so
+        a file that is overwritten waits for a later load of its day.
         """
-
-        @F.arrow_udf("binary")
-        def as_utf8(contents: pa.Array) -> pa.Array:
-            return pa.array(map(_as_utf8, contents.to_pylist()), pa.binary())
-
-        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-        found = stream_reader(self.spark, files_per_batch).schema(schema).format("binaryFile").load(self.root)
-        below_root = f"substr(path, {len(filesystem.qualify(self.spark, self.root)) + 2})"
-        return found.select(
-            F.expr("substring_index(path, '/', -1) AS file_name"),
-            F.expr(f"regexp_extract({below_root}, '(.*)/', 1) AS folder"),
-            F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at"),
-            as_utf8("content").cast("string").alias("content"),
-        )
+        names = self.spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=NEVER_TOO_OLD).schema(_LISTED)
+        return _with_contents(self.root, spread(names.parquet(journal))).drop("size_bytes")
 
     def write(self, files: DataFrame) -> None:
         """Lay rows out as files in UTF-8; null content makes an empty file. A repeated task rewrites the same files."""

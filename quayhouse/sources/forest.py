@@ -1,165 +1,88 @@
-"""The elements of a batch of XML files as columns.
+"""The elements of a batch of XML files as columns, taken from the standard library's parse of each file."""
 
-Expat decides whether a file is well-formed, and that is nearly all the work done per row in Python. No
-object is made per element: in well-formed XML without comments and CDATA sections every `<` starts a tag,
-so numpy and Arrow can cut a whole batch into elements at once.
-"""
-
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cached_property
+from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
 from xml.parsers import expat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_NO_TAG = re.compile(rb"<(?:!--.*?-->|\?.*?\?>|!\[CDATA\[(.*?)\]\]>)", re.DOTALL)
-_START_TAG_AND_TEXT = r"""(?s)^<(?P<name>[^\s/>]+)(?P<rest>(?:[\s/](?:[^>"']|"[^"]*"|'[^']*')*)?)>(?P<text>.*)$"""
-_REFERENCE = re.compile("&(#x|#|)([^;]+);")
-
-# The entities that XML predefines. Without a DOCTYPE there are no others.
-_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
 
+def _refuse(*declaration):
+    raise expat.ExpatError("DOCTYPE")
 
-def is_well_formed(content: bytes | None) -> bool:
-    """Whether the bytes are XML 1.0 with namespaces, in UTF-8. A DOCTYPE is refused, so no entity is ever expanded."""
-
-    def refuse(*declaration):
-        raise expat.ExpatError("DOCTYPE")
 
+def parse_tree(content: bytes | None) -> Element | None:
+    """The root of XML 1.0 with namespaces, in UTF-8, else None. A DOCTYPE is refused, so no entity is ever expanded."""
     # Expat would take a zero byte near the start as a sign of UTF-16.
     if not content or b"\0" in content[:4]:
-        return False
-    parser = expat.ParserCreate("utf-8", namespace_separator="}")
-    parser.StartDoctypeDeclHandler = refuse
+        return None
     try:
-        parser.Parse(content, True)
-    except expat.ExpatError:
-        return False
-    return True
-
-
-def _only_tags_and_text(content: bytes) -> bytes:
-    """End all lines with a line feed, drop comments and processing instructions, and make CDATA plain text."""
-
-    def as_text(markup: re.Match) -> bytes:
-        return (markup[1] or b"").replace(b"&", b"&amp;").replace(b"<", b"&lt;")
-
-    if b"\r" in content:
-        content = content.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-    has_several = b"!" in content or content.count(b"?") > 2
-    return _NO_TAG.sub(as_text, content, count=0 if has_several else 1)
-
-
-def _character(reference: re.Match) -> str:
-    kind, value = reference.groups()
-    return chr(int(value, 16 if kind == "#x" else 10)) if kind else _ENTITIES[value]
-
-
-def _attributes(rest_of_tag: str) -> dict[str, str]:
-    found, parser = {}, expat.ParserCreate()
-    parser.StartElementHandler = lambda name, attributes: found.update(attributes)
-    parser.Parse(f"<any{rest_of_tag.removesuffix('/')}/>", True)
-    return found
-
-
-def _by_level(depths: np.ndarray) -> np.ndarray:
-    return depths.astype(np.min_scalar_type(depths.max(initial=0))).argsort(kind="stable")
+        if b"<!DOCTYPE" in content:
+            guard = expat.ParserCreate("utf-8")
+            guard.StartDoctypeDeclHandler = _refuse
+            guard.Parse(content, True)
+        return fromstring(content, XMLParser(encoding="utf-8"))
+    except (expat.ExpatError, ParseError):
+        return None
 
 
-def _cut_at_tags(content: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Each tag with the text that follows it, without a copy, and whether it is an end tag."""
-    data = np.frombuffer(content, np.uint8)
-    tags = np.flatnonzero(data == ord("<"))
-    buffers = [None, pa.py_buffer(np.append(tags, len(data))), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(tags), buffers), data[tags + 1] == ord("/")
+def at_rows(values: pa.Array, rows: np.ndarray) -> pa.Array:
+    """Of values per element, those of some rows; null for row -1."""
+    return values.take(pa.array(rows, mask=rows < 0))
 
 
-def _without_prefixes(names: pa.Array) -> pa.DictionaryArray:
-    qualified = names.dictionary_encode()
-    return pc.replace_substring_regex(qualified.dictionary, ".*:", "").dictionary_encode().take(qualified.indices)
-
-
-def _nesting(is_end_tag: np.ndarray, stays_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each element's depth, and the number of elements that start before it ends.
-
-    On each level, the nth element that stays open after its start tag is closed by the nth end tag.
-    """
-    steps = np.full(len(is_end_tag), -1, np.int32)
-    steps[~is_end_tag] = stays_open
-    open_before = steps.cumsum(dtype=np.int32) - steps
-    depths = open_before[~is_end_tag] + 1
-    opened, end_tags = np.flatnonzero(stays_open), np.flatnonzero(is_end_tag)
-    starts_before = end_tags - np.arange(len(end_tags))
-    ends = np.arange(1, len(depths) + 1)
-    ends[opened[_by_level(depths[opened])]] = starts_before[_by_level(open_before[end_tags])]
-    return depths, ends
+def _ends(child_counts: np.ndarray) -> np.ndarray:
+    """The row after each element's last descendant: the first at which one element fewer is awaited than at its own."""
+    awaited, rows = np.cumsum(child_counts - 1), np.arange(len(child_counts))
+    places = np.sort(awaited * len(rows) + rows)
+    return places[places.searchsorted((awaited - child_counts) * len(rows) + rows)] % max(len(rows), 1) + 1
 
 
 class Forest:
     """One row per element of the well-formed files, in the order of their start tags.
 
-    So the descendants of element `i` are the rows from `i + 1` up to, but without, `ends[i]`. Most elements have
-    the same *spelling*, start tag and text, as many others. Texts and attributes are kept once per spelling.
+    So the descendants of element `i` are the rows from `i + 1` up to, but without, `ends[i]`.
+    `trimmed_texts` are the characters before each element's first child.
     """
 
     def __init__(self, contents: Iterable[bytes | None]):
-        files = [_only_tags_and_text(content) if is_well_formed(content) else b"" for content in contents]
-        self.read_files = np.flatnonzero([len(file) for file in files])
-        pieces, is_end_tag = _cut_at_tags(b"".join(files))
-        spelled = pieces.take(np.flatnonzero(~is_end_tag)).dictionary_encode()
-        self.spellings = spelled.indices.to_numpy()
-
-        cut = pc.extract_regex(spelled.dictionary, _START_TAG_AND_TEXT).flatten()
-        self._qualified_names, self._rests, following_texts = (part.cast(pa.string()) for part in cut)
-        is_empty_tag = pc.ends_with(self._rests, "/")
-        self._raw_texts = pc.if_else(is_empty_tag, "", following_texts)
-
-        local = _without_prefixes(self._qualified_names)
-        self.local_names = local.dictionary_decode()
+        read_files, tags, texts, child_counts = [], [], [], []
+        self.attributes: list[tuple[tuple[str, str], ...]] = []
+        for number, root in enumerate(map(parse_tree, contents)):
+            if root is not None:
+                elements = list(root.iter())
+                read_files.append(number)
+                tags += [element.tag for element in elements]
+                texts += [element.text for element in elements]
+                child_counts += map(len, elements)
+                self.attributes += map(tuple, map(Element.items, elements))
+        self.read_files, self.child_counts = np.array(read_files, np.int64), np.array(child_counts, np.int64)
+        self.trimmed_texts = pc.utf8_trim_whitespace(pa.array(texts, pa.string()).fill_null(""))
+
+        self._tags = pa.array(tags, pa.string()).dictionary_encode()
+        local = pc.replace_substring_regex(self._tags.dictionary, "(?s).*}", "").dictionary_encode()
+        self.local_names = local.take(self._tags.indices)
         self.names = {name: number for number, name in enumerate(local.dictionary.to_pylist())}
-        self.name_ids = local.indices.to_numpy().astype(np.min_scalar_type(len(self.names)))[self.spellings]
+        self.name_ids = self.local_names.indices.to_numpy().astype(np.min_scalar_type(len(self.names)))
 
-        self.depths, self.ends = _nesting(is_end_tag, stays_open=~np.asarray(is_empty_tag)[self.spellings])
+        self.ends = _ends(self.child_counts)
+        self.depths = np.cumsum(1 - np.bincount(self.ends, minlength=len(self) + 1)[:-1], dtype=np.int32)
         self.roots = np.flatnonzero(self.depths == 1)
 
     def __len__(self) -> int:
-        return len(self.spellings)
-
-    def spelled(self, per_spelling: pa.Array, rows: np.ndarray) -> pa.Array:
-        """Of values per spelling, those of some rows; null for row -1."""
-        return per_spelling.take(pa.array(self.spellings[rows], mask=rows < 0))
-
-    @cached_property
-    def trimmed_texts(self) -> pa.Array:
-        """Per spelling, the characters before the first child, with references resolved and the ends trimmed."""
-        refers = pc.match_substring(self._raw_texts, "&")
-        resolved = [_REFERENCE.sub(_character, text) for text in self._raw_texts.filter(refers).to_pylist()]
-        return pc.utf8_trim_whitespace(pc.replace_with_mask(self._raw_texts, refers, pa.array(resolved, pa.string())))
+        return len(self.child_counts)
 
     @cached_property
     def texts(self) -> pa.Array:
         """Like `trimmed_texts`, but null if blank."""
         return pc.if_else(pc.equal(self.trimmed_texts, ""), None, self.trimmed_texts)
 
-    @cached_property
-    def clean_texts(self) -> pa.Array:
-        """Like `texts`, with each inner run of white space made one space."""
-        return pc.binary_join(pc.utf8_split_whitespace(self.texts), " ")
-
-    def from_attributes(self, read: Callable[[dict[str, str]], object], value_type: pa.DataType) -> pa.Array:
-        """Per spelling, what a function reads from the dict of its attributes, namespace declarations included."""
-        distinct = self._rests.dictionary_encode()
-        values = [read(_attributes(rest)) for rest in distinct.dictionary.to_pylist()]
-        return pa.array(values, value_type).take(distinct.indices)
-
     def root_namespaces(self) -> pa.Array:
         """The namespace of each root, '' for none."""
-        names, rests = (self.spelled(part, self.roots).to_pylist() for part in (self._qualified_names, self._rests))
-        declared = {rest: _attributes(rest) for rest in set(rests)}
-        declarations = (f"xmlns:{name.rpartition(':')[0]}".removesuffix(":") for name in names)
-        return pa.array([declared[rest].get(name, "") for name, rest in zip(declarations, rests)], pa.string())
+        return pa.array([tag.rpartition("}")[0][1:] for tag in self._tags.take(self.roots).to_pylist()], pa.string())
 
     @cached_property
     def was_read(self) -> np.ndarray:
@@ -178,7 +101,7 @@ class Forest:
     @cached_property
     def by_depth(self) -> np.ndarray:
         """All rows level by level. In this order, the children of successive elements follow one another."""
-        return _by_level(self.depths)
+        return self.depths.astype(np.min_scalar_type(self.depths.max(initial=0))).argsort(kind="stable")
 
     @cached_property
     def parents(self) -> np.ndarray:
@@ -188,10 +111,6 @@ class Forest:
         parents[self.by_depth] = (self.by_depth[is_first_child] - 1)[is_first_child.cumsum() - 1]
         return parents
 
-    @cached_property
-    def child_counts(self) -> np.ndarray:
-        return np.bincount(self.parents + 1, minlength=len(self) + 1)[1:]
-
     @cached_property
     def first_children(self) -> np.ndarray:
         """Where in `by_depth` the children of each element start."""

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from quayhouse import filesystem
 from quayhouse.functions import file_names
@@ -16,11 +15,14 @@ from quayhouse.scratch import materialize_counted
 
 INBOX_SCHEMA = "file_name STRING, folder STRING, landed_at TIMESTAMP_NTZ, content STRING"
 
-# XML compresses so well that a scan with fewer bytes per core has too few row groups to keep all cores busy.
+# XML compresses so well that a file with fewer bytes per core has too few row groups to keep all cores busy.
 BUSY_BYTES_PER_CORE = 4 << 20
 
-# About how many days an inbox holds, to guess what share of it one day is.
-DAYS_IN_INBOX = 30
+# By default, a stream skips files that are a week older than the newest one.
+NEVER_TOO_OLD = "36500d"
+
+# Above this limit, Spark no longer thins out a group before it is sorted in one task.
+_GROUP_LIMIT = 1000
 
 
 def parse_day(day: str) -> datetime.date:
@@ -52,11 +54,6 @@ class Selection:
         if self.limit is not None and self.limit < 1:
             raise ValueError("A file limit is at least 1")
 
-    @property
-    def is_narrow(self) -> bool:
-        """Whether this takes only one day, or only some files of each."""
-        return self.limit is not None or (self.first_day is not None and self.first_day == self.last_day)
-
     def covers(self, folder: str) -> bool:
         return self.first_day is None or self.first_day <= folder <= self.last_day
 
@@ -71,6 +68,8 @@ class Selection:
     def places(self, files: DataFrame) -> DataFrame:
         """The names within the limit, with their `place` in the folder. No content is read for this."""
         names = day_files(self._filter(files)).select(*LOAD_ORDER)
+        if self.limit > _GROUP_LIMIT:
+            names = top_per(names, ["folder", "hash(file_name) % 32"], ["file_name"], self.limit, "place").drop("place")
         return top_per(names, ["folder"], ["file_name"], self.limit, "place")
 
     def apply(self, files: DataFrame) -> DataFrame:
@@ -92,12 +91,6 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *LOAD_ORDER)
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader of the files that land at any depth under a folder, a bounded number of them per micro-batch."""
-    # By default Spark skips files that are a week older than the newest one.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-
-
 class Inbox(Protocol):
     def names(self, selection: Selection = ...) -> DataFrame:
         """Folder and file_name of the selected files."""
@@ -112,6 +105,7 @@ class TableInbox:
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
         self.rows = spark.read.schema(INBOX_SCHEMA).parquet(location)
+        self.is_one_file = filesystem.is_file(spark, location)
 
     def names(self, selection: Selection = Selection()) -> DataFrame:
         return selection.apply(self.rows).select(*LOAD_ORDER)
@@ -119,9 +113,11 @@ class TableInbox:
     def files(self, selection: Selection = Selection()) -> DataFrame:
         """The selected files. They are parsed where they are read, unless that would leave cores idle."""
         files = selection.apply(self.rows)
-        bytes_per_core = filesystem.size(self.spark, self.location) / self.spark.sparkContext.defaultParallelism
-        enough = BUSY_BYTES_PER_CORE * (DAYS_IN_INBOX if selection.is_narrow else 1)
-        return files if bytes_per_core >= enough else spread(files)
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.is_one_file and filesystem.size(self.spark, self.location) < cores * BUSY_BYTES_PER_CORE:
+            return spread(files)
+        busy = files.selectExpr("spark_partition_id()").distinct().count()
+        return files if busy >= cores else spread(files)
 
 
 def inbox_of(spark: SparkSession, data_dir: str) -> TableInbox:

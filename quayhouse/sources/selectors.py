@@ -138,21 +138,12 @@ def having(select: Selector, name: str, text: str | None = None) -> Selector:
 
     def test(forest, found):
         owners, elements = child(name)(forest, found.elements)
-        texts = forest.spelled(forest.trimmed_texts, elements)
+        texts = forest.trimmed_texts.take(elements)
         return owners[np.asarray(pc.not_equal(texts, "") if text is None else pc.equal(texts, text))]
 
     return _picked(select, test)
 
 
-def longer_than(select: Selector, size: int) -> Selector:
-    """The selected elements whose text has more than `size` bytes."""
-
-    def test(forest, found):
-        return forest.spelled(pc.greater(pc.binary_length(forest.trimmed_texts), size), found.elements)
-
-    return _picked(select, test)
-
-
 def child(name: str) -> Selector:
     return first(children(name))
 

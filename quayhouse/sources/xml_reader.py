@@ -7,19 +7,21 @@ out text; typing and every merge rule run in Spark.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-from quayhouse.sources.forest import Forest
+from quayhouse.sources.forest import Forest, at_rows
 from quayhouse.sources.selectors import Selector, first, first_matches
 
-# Files that are held as columns at once; the rest of a batch waits unparsed.
-FILES_PER_SLICE = 1024
+# About this much XML, or one larger file, is held as columns at once; the rest of a batch waits unparsed.
+BYTES_PER_SLICE = 12 << 20
 
 
 class Clean(str):
@@ -54,13 +56,14 @@ def _texts(forest: Forest, path: str, rows: np.ndarray) -> pa.Array:
         return pa.nulls(len(rows), pa.string())
     if "@" in path:
         name = path.partition("@")[2]
-        return forest.spelled(forest.from_attributes(lambda own: own.get(name) or None, pa.string()), rows)
+        values = [dict(forest.attributes[row]).get(name) or None if row >= 0 else None for row in rows.tolist()]
+        return pa.array(values, pa.string())
     if path.endswith("_name"):
-        return forest.spelled(forest.local_names, rows)
+        return at_rows(forest.local_names, rows).dictionary_decode()
     forest.was_read[rows] = True
     if isinstance(path, Clean):
-        return forest.spelled(forest.clean_texts, rows)
-    return forest.spelled(forest.trimmed_texts if isinstance(path, Present) else forest.texts, rows)
+        return pc.binary_join(pc.utf8_split_whitespace(at_rows(forest.texts, rows)), " ")
+    return at_rows(forest.trimmed_texts if isinstance(path, Present) else forest.texts, rows)
 
 
 class Texts:
@@ -128,10 +131,11 @@ class First:
 
 
 def read_batch(contents: pa.Array, shape: Texts) -> pa.StructArray:
-    """One struct per text, with the `_namespace` of its root added; null if the text is not well-formed."""
+    """One struct per text, with its `_namespace` and number of `_elements` added; null if it is not well-formed."""
     forest = Forest(content.as_py() for content in contents.cast(pa.large_binary()))
     read = pa.RecordBatch.from_struct_array(shape.read(forest, forest.roots))
     read = read.append_column("_namespace", forest.root_namespaces())
+    read = read.append_column("_elements", pa.array(forest.ends[forest.roots] - forest.roots, pa.int32()))
     return _scatter(read.to_struct_array(), forest.read_files, len(contents))
 
 
@@ -139,8 +143,10 @@ def parse_xml(content: Column, shape: Texts) -> Column:
     """Read each text into `shape`, matching elements by local name; null if it is not well-formed."""
 
     def parse_xml_batch(contents: pa.Array) -> pa.Array:
-        starts = range(0, len(contents) or 1, FILES_PER_SLICE)
-        return pa.concat_arrays([read_batch(contents.slice(start, FILES_PER_SLICE), shape) for start in starts])
+        slices = np.cumsum(pc.binary_length(contents).fill_null(0).to_numpy()) // BYTES_PER_SLICE
+        bounds = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(contents)]
+        return pa.concat_arrays([read_batch(contents[start:stop], shape) for start, stop in pairwise(bounds)])
 
     # Declared nondeterministic so that Catalyst never copies the call into a filter and parses twice.
-    return arrow_udf(parse_xml_batch, shape.data_type.add("_namespace", StringType())).asNondeterministic()(content)
+    data_type = shape.data_type.add("_namespace", StringType()).add("_elements", IntegerType())
+    return arrow_udf(parse_xml_batch, data_type).asNondeterministic()(content)

@@ -1,6 +1,7 @@
 """Create a warehouse, branch one off stored tables, and keep one tidy."""
 
 import datetime
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.scratch import new_folder
 from quayhouse.session import run_together
 from quayhouse.warehouse.calendar import calendar_changes, calendar_days, fill_calendar
-from quayhouse.warehouse.store import Run, Snapshot, Warehouse, open_tables
+from quayhouse.warehouse.store import Run, Snapshot, Warehouse, clustered, open_tables
 
 
 def initialize(
@@ -31,11 +32,13 @@ def initialize(
         complete = calendar is None or calendar_changes(run.before, *calendar).rows.isEmpty()
         return run.before if complete else fill_calendar(warehouse, *calendar)
     source = take_over or Snapshot(spark)
-    rows = {table: source.read(table).drop("updated_at") for table in tables.STAR}
+    created = [*tables.STAR, *filter(source.has, [tables.ELEMENT_MAPPINGS])]
+    rows = {table: source.read(table).drop("updated_at") for table in created}
+    rows |= {table: clustered(table, rows[table]) for table in created if not source.is_small(table)}
     if calendar:
         rows[tables.CALENDAR] = calendar_days(spark, *calendar)
     run.clear()
-    run_together(spark, [partial(run.overwrite, table, rows[table]) for table in tables.STAR])
+    run_together(spark, [partial(run.overwrite, table, rows[table]) for table in created])
     _write_empty_code_dimensions(run)
     return run.commit()
 
@@ -66,10 +69,10 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
-def compact(warehouse: Warehouse) -> Snapshot:
-    """Rewrite each table that has changes as one folder, so that reading it needs no join."""
+def compact(warehouse: Warehouse, chosen: Iterable[tables.Table] = tables.STAR) -> Snapshot:
+    """Rewrite each chosen table that has changes as one sorted folder, so that reading it needs no join."""
     run = warehouse.begin()
-    changed = [table for table in tables.BY_NAME.values() if len(run.folders.get(table.name, [])) > 1]
+    changed = [table for table in chosen if len(run.folders.get(table.name, [])) > 1]
     run_together(warehouse.spark, [partial(run.compact, table) for table in changed])
     return run.commit() if changed else run.before
 

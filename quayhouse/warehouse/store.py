@@ -10,7 +10,6 @@ import json
 import re
 import uuid
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +22,11 @@ from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.model.tables import Table
 from quayhouse.operators.joins import join_null_safe, union_all
 from quayhouse.operators.merges import Changes
+from quayhouse.operators.pruning import Spans, in_spans
 from quayhouse.scratch import write_measured
-from quayhouse.session import run_together
 
 COMMITS = "_commits"
 
-# A table with more folders than this is rewritten as one.
-MAX_FOLDERS = 30
-
 # Shuffling some columns of a table with fewer bytes than this is quicker than first narrowing it by a join.
 SMALL_TABLE_BYTES = 8 << 20
 
@@ -59,14 +55,24 @@ class Snapshot:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*chosen)
 
-    def versions(self, table: Table, among: DataFrame | None = None, folders: slice = slice(None)) -> DataFrame:
+    def _narrowed(self, table: Table, rows: DataFrame, among: DataFrame | None, within: Spans | None) -> DataFrame:
+        if within is not None and not any(within.values()):
+            return rows.limit(0)
+        if within is not None and not self.is_small(table):
+            rows = rows.where(in_spans(within))
+        return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
+
+    def versions(
+        self, table: Table, among: DataFrame | None = None, within: Spans | None = None, folders: slice = slice(None)
+    ) -> DataFrame:
         """The current rows and those that they have replaced since the table was last compacted.
 
         This needs no join, and is enough to find keys and to see whether a row was ever inserted.
-        `among` keeps only the rows that agree with one of its rows.
+        `among` keeps only the rows that agree with one of its rows. `within` says where the wanted rows lie, so
+        that the scan may skip the rest; without any span, nothing is read.
         """
         rows = self._scan(table, folders).where("_removed IS NULL").drop("_removed")
-        return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
+        return self._narrowed(table, rows, among, within)
 
     def is_small(self, table: Table) -> bool:
         """Whether a table's files are few bytes. The newest folders are measured first, so a large base need not be."""
@@ -74,19 +80,32 @@ class Snapshot:
         sizes = accumulate(filesystem.size(self.spark, folder) for folder in reversed(folders))
         return all(size < SMALL_TABLE_BYTES for size in sizes)
 
-    def versions_near(self, table: Table, among: DataFrame) -> DataFrame:
+    def versions_near(self, table: Table, among: DataFrame, within: Spans | None = None) -> DataFrame:
         """Like `versions`, for a merge that is not disturbed by further rows: a small table comes whole."""
-        return self.versions(table, None if self.is_small(table) else among)
+        return self.versions(table, None if self.is_small(table) else among, within)
 
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+    def removals(self, table: Table, folders: slice = slice(None)) -> DataFrame:
+        """The keys that runs have removed."""
+        return self._scan(table, folders).where("_removed").select(*table.key)
+
+    def read(self, table: Table, among: DataFrame | None = None, within: Spans | None = None) -> DataFrame:
         """The current rows, with the declared schema; columns that older files lack are null.
 
-        `among` is applied at the scan, before replaced rows are weeded out, so a small batch never
-        shuffles a large table.
+        `among` and `within` are applied at the scan, before replaced rows are weeded out. If they go by the
+        columns that the table is looked up by, they narrow the changes too, so a small batch never shuffles a
+        large table.
         """
-        rows = self.versions(table, among)
+        rows = self.versions(table, among, within)
         if len(self.folders.get(table.name, [])) > 1:
-            changes = self._scan(table, slice(1, None)).selectExpr(*table.key, "_run AS _changed_in")
+            changes = self._scan(table, slice(1, None))
+            columns = {*(among.columns if among is not None else ()), *(within or ())}
+            if columns and columns <= set(table.key):
+                changes = self._narrowed(table, changes, among, within)
+            elif columns and columns <= set(table.looked_up_by):
+                # A removal may name nothing but the key.
+                unplaced = " AND ".join(["_removed", *(f"{name} IS NULL" for name in sorted(columns - {*table.key}))])
+                changes = self._narrowed(table, changes, among, within).union(changes.where(unplaced))
+            changes = changes.selectExpr(*table.key, "_run AS _changed_in")
             rows = join_null_safe(rows, changes, table.key, "left_anti", "_changed_in > coalesce(_run, '')")
         return rows.drop("_run")
 
@@ -138,7 +157,7 @@ class Warehouse:
 class Run:
     """Writes to any number of tables, invisible to readers until `commit`.
 
-    A run writes each table at most once. Different tables may be written from different threads.
+    A run's removals apply to the rows stored before it. Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse, before: Snapshot):
@@ -149,7 +168,7 @@ class Run:
         self.started_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
         self.notes = dict(self.before.notes)
         self.folders = dict(self.before.folders)
-        self._tables: dict[str, Table] = {}
+        self._made: list[str] = []
 
     @property
     def after(self) -> Snapshot:
@@ -165,37 +184,56 @@ class Run:
         """
         return f"get(array(TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S.%f}'), least(spark_partition_id(), 0))"
 
-    def has_written(self, table: Table) -> bool:
-        return self.folders.get(table.name) != self.before.folders.get(table.name)
-
     def folder_of(self, table: Table) -> str:
-        """Where this run writes a table."""
+        """Where this run first writes a table."""
         return f"{self.warehouse.root}/{table.name}/{self.name}"
 
+    def _own_folders(self, table: Table) -> slice:
+        """This run's part of a table's folders."""
+        own = sum(folder.startswith(self.folder_of(table)) for folder in self.folders.get(table.name, []))
+        return slice(-own, None) if own else slice(0)
+
     def written(self, table: Table) -> DataFrame:
         """The rows that this run has inserted or replaced."""
-        own = slice(-1, None) if self.has_written(table) else slice(0)
-        return self.after.versions(table, folders=own).drop("_run")
+        return self.after.versions(table, folders=self._own_folders(table)).drop("_run")
+
+    def removed(self, table: Table) -> DataFrame:
+        """The keys of the stored rows that this run has removed."""
+        return self.after.removals(table, self._own_folders(table))
+
+    def _write(self, table: Table, rows: DataFrame, **measures: str) -> tuple[str, dict]:
+        earlier = sum(folder.startswith(self.folder_of(table)) for folder in list(self._made))
+        folder = self.folder_of(table) + (f"-{earlier + 1}" if earlier else "")
+        self._made.append(folder)
+        return folder, write_measured(rows, folder, table.partitioned_by, **measures)
 
     def apply(self, table: Table, changes: Changes, **measures: str) -> dict:
         """Write only what changes, and return any `measures`, SQL aggregates of what was written."""
         written = [] if changes.rows is None else [self._conform(table, changes.rows)]
         if changes.removed is not None and self.before.has(table):
-            written.append(changes.removed.selectExpr(*table.key, f"'{self.name}' AS _run", "true AS _removed"))
+            known = [name for name in table.looked_up_by if name in changes.removed.columns]
+            written.append(changes.removed.selectExpr(*known, f"'{self.name}' AS _run", "true AS _removed"))
         if not written:
             return {}
-        measured = write_measured(union_all(written), self.folder_of(table), table.partitioned_by, **measures)
-        self.folders[table.name] = [*self.folders.get(table.name, []), self.folder_of(table)]
-        self._tables[table.name] = table
+        rows = union_all(written)
+        if table in tables.STAR and not self.before.is_small(table):
+            rows = rows.sortWithinPartitions(*(name for name in table.looked_up_by if name in rows.columns))
+        folder, measured = self._write(table, rows, **measures)
+        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
         return measured
 
     def compact(self, table: Table) -> None:
-        self.overwrite(table, self.after.read(table))
+        self.overwrite(table, clustered(table, self.after.read(table)))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Write the whole table anew."""
-        write_measured(self._conform(table, rows), self.folder_of(table), table.partitioned_by)
-        self.folders[table.name] = [self.folder_of(table)]
+        self.folders[table.name] = [self._write(table, self._conform(table, rows))[0]]
+
+    def discard(self) -> None:
+        """Give up a run that was not committed, and remove the folders that it made."""
+        while self._made:
+            filesystem.remove(self.warehouse.spark, self._made.pop())
+        self.folders = dict(self.before.folders)
 
     def clear(self) -> None:
         """Start from an empty warehouse. The files of earlier versions stay readable."""
@@ -211,17 +249,9 @@ class Run:
             filesystem.publish_text(self.warehouse.spark, self.warehouse.commit_file(self.version), text)
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"Version {self.version} was committed by another run") from taken
-        self._compact_crowded_tables()
+        self._made = []
         return self.after
 
-    def _compact_crowded_tables(self) -> None:
-        """In a run of its own, rewrite the tables to which this one added one folder too many."""
-        crowded = [table for name, table in self._tables.items() if len(self.folders[name]) > MAX_FOLDERS]
-        if crowded:
-            run = self.warehouse.begin()
-            run_together(self.warehouse.spark, [partial(run.compact, table) for table in crowded])
-            run.commit()
-
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, with their types. Those that `rows` lack are null."""
         given = {column.name: column.dataType for column in rows.schema}
@@ -238,6 +268,11 @@ class Run:
         return rows.selectExpr(*map(declared, table.fields), f"'{self.name}' AS _run")
 
 
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows such that each file holds one range of the keys by which the table is looked up."""
+    return rows.repartitionByRange(*table.looked_up_by).sortWithinPartitions(*table.looked_up_by)
+
+
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The tables at a location: a warehouse's last commit, or a folder of `<table>.parquet` exports."""
     names = filesystem.list_names(spark, location)
@@ -246,5 +281,5 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     if not names:
         raise FileNotFoundError(f"No tables at {location}")
     root = filesystem.qualify(spark, location)
-    exported = [table.name for table in tables.STAR if f"{table.name}.parquet" in names]
+    exported = [table.name for table in (*tables.STAR, tables.ELEMENT_MAPPINGS) if f"{table.name}.parquet" in names]
     return Snapshot(spark, folders={name: [f"{root}/{name}.parquet"] for name in exported})

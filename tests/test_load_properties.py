@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from quayhouse.model import records, tables
 from quayhouse.model.sequences import key_owner, referenced_table
 from quayhouse.operators import joins, numbering
-from quayhouse.plans import operations, outcomes, staging, sub_shipments
+from quayhouse.plans import accounting, operations, staging, sub_shipments
 from quayhouse.plans.batch import Plan, Step
+from quayhouse.plans.file_counts import TRACKED, table_counts_by_file
 from quayhouse.plans.load import ALL_PLANS, load
 from quayhouse.quality.integrity import audit
 from quayhouse.session import run_together
 from quayhouse.sources.inbox import inbox_of, spread
 from quayhouse.warehouse import store, views
-from quayhouse.warehouse.setup import compact, empty_warehouse, working_copy
+from quayhouse.warehouse.setup import compact, empty_warehouse, unused_folders, working_copy
 from tests.brute_force import facts as plain_facts
 from tests.compare import assert_rows
 from tests.documents import collection, embedded, files_frame, invoice, shipment
@@ -30,6 +31,15 @@ NAMED_BY = {
 }
 NAMED_BY |= dict.fromkeys([tables.SUB_SHIPMENTS, tables.POSTING_JOURNALS], ("folder", "file_name", "position"))
 
+NEVER_REPLACED = (
+    tables.FILE_LOG,
+    tables.INVOICES,
+    tables.SHIPMENTS,
+    tables.MESSAGE_NUMBERS,
+    tables.POSTING_JOURNALS,
+    tables.SHIPMENT_ORGANIZATIONS,
+)
+
 
 def all_rows(stored):
     def collected(table):
@@ -103,19 +113,21 @@ def test_loading_twice_changes_no_row_and_no_key(at_once, files):
     ],
     ids=["in order", "newest first", "shuffled"],
 )
-def test_batches_in_any_order_equal_one_load(spark, hostile, files, expected, monkeypatch, batch_of_file):
+def test_batches_in_any_order_equal_one_load(spark, hostile, files, at_once, expected, monkeypatch, batch_of_file):
     if "hash" in batch_of_file:
         monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     warehouse = working_copy(spark, hostile.location)
-    for batch in range(3):
-        load(warehouse, files.where(f"{batch_of_file} = {batch}"))
+    runs = [load(warehouse, files.where(f"{batch_of_file} = {batch}")) for batch in range(3)]
     assert_same_business_content(warehouse.snapshot(), expected)
+    if batch_of_file.endswith("ELSE 2 END"):
+        counts = [row for run in runs for row in table_counts_by_file(run).collect()]
+        assert_rows(table_counts_by_file(at_once), counts)
 
 
 def test_the_plans_for_large_batches_give_the_same(spark, hostile, files, expected, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
     monkeypatch.setattr(numbering, "ROWS_PER_TASK", 5)
-    monkeypatch.setattr(staging, "FILES_PER_TASK", 5)
+    monkeypatch.setattr(staging, "BYTES_PER_TASK", 50_000)
     monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
     warehouse = working_copy(spark, hostile.location)
     for family in ("file_name >= 'C'", "file_name < 'C'"):
@@ -158,20 +170,40 @@ def test_of_two_subs_with_one_waybill_the_later_refreshes(spark):
 
 def test_the_counts_per_file_add_up_to_the_rows_gained(at_once, hostile):
     counts, before, after = (
-        outcomes.table_counts_by_file(at_once).collect(), all_rows(at_once.before), all_rows(at_once.after)
+        table_counts_by_file(at_once).collect(), all_rows(at_once.before), all_rows(at_once.after)
     )
     assert Counter(
         (row.folder, row.file_name) for row in counts
     ) == dict.fromkeys((file.place for file in hostile.files), 18)
     assert min(min(row.added, row.updated) for row in counts) == 0
-    for table in outcomes.TRACKED:
+    for table in TRACKED:
         gained = {row[table.key[0]] for row in after[table]} - {row[table.key[0]] for row in before[table]}
-        assert sum(row.added for row in counts if row.table_name == table.name) == len(gained), table.name
+        added = sum(row.added for row in counts if row.table_name == table.name)
+        # Rows that a later file replaces were added all the same.
+        assert added == len(gained) if table in NEVER_REPLACED else added >= len(gained), table.name
     assert sum(
         row.added + row.updated for row in counts if row.table_name == "fact_invoices"
     ) == len(hostile.documents("AR"))
 
 
+@pytest.mark.parametrize(
+    "plans",
+    [[], [operations.TRANSPORT_LEGS, operations.EVENT_DATES], [accounting.INVOICE_CHARGE_LINES]],
+    ids=["no children", "legs and dates", "charges of invoices"],
+)
+def test_a_partial_load_takes_all_children_of_the_subs_that_it_removes(spark, plans):
+    children = [table for table in tables.FACTS if "sub_shipment_key" in table.parents]
+    run, two = empty_warehouse(spark).begin(), spark.range(1, 3, numPartitions=1)
+    run.overwrite(tables.SHIPMENTS, two.selectExpr("id AS shipment_key", "concat('S', id) AS shipment_ref"))
+    run.overwrite(tables.SUB_SHIPMENTS, two.selectExpr("id AS sub_shipment_key", "id AS shipment_key"))
+    for table in children:
+        run.overwrite(table, two.selectExpr(f"id AS {table.key[0]}", "id AS sub_shipment_key"))
+    run.commit()
+    files = files_frame(spark, {"20250701/CSL1.xml": shipment("S1", collection("SubShipment", ""))})
+    after = load(run.warehouse, files, [sub_shipments.SUB_SHIPMENTS, *plans]).after
+    assert_rows(joins.union_all(after.read(table).select("sub_shipment_key") for table in children), [(2,)] * 8)
+
+
 def test_a_failing_table_keeps_all_others_uncommitted(spark, files):
     def fail(batch, plan):
         return batch.files.rows.select(F.raise_error(F.lit("lost the disk")).cast("bigint").alias("job_key"))
@@ -179,7 +211,7 @@ def test_a_failing_table_keeps_all_others_uncommitted(spark, files):
     warehouse = empty_warehouse(spark)
     with pytest.raises(Exception, match="lost the disk"):
         load(warehouse, files, [operations.NOTES, Plan(tables.JOBS, Step.FILES, fail)])
-    assert warehouse.snapshot().folders == {}
+    assert warehouse.snapshot().folders == {} and not unused_folders(warehouse)
 
 
 def test_a_repaired_file_leaves_the_quarantine_and_replaces_its_rows(spark):

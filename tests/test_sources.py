@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayhouse.model import layout
-from quayhouse.sources import documents
 from quayhouse.sources.documents import classify_files
 from quayhouse.sources.elements import document_elements
 from quayhouse.sources.folders import FolderInbox
@@ -24,7 +23,7 @@ def test_text_is_that_of_the_first_match_before_any_child(spark):
     content = """<u:R xmlns:u="urn:x" kind=" k "><u:A>\u00a0 a<!-- c -->&amp;<![CDATA[<b>]]> <B/>tail</u:A><A>second</A>
                  <C/><C><D>deep</D></C></u:R>"""
     (row,) = parsed(spark, Texts("A", Present("A/B"), "C", "C/D", Present("Missing"), "@kind", "_name"), content)
-    assert tuple(row) == (1, "a&<b>", "", None, "deep", None, " k ", "R", "urn:x")
+    assert tuple(row) == (1, "a&<b>", "", None, "deep", None, " k ", "R", "urn:x", 7)
 
 
 def test_only_well_formed_text_without_a_doctype_is_read(spark):
@@ -57,8 +56,7 @@ def test_very_deep_nesting_is_read(spark):
     assert document_elements(files).count() == 3003
 
 
-def test_each_file_gets_the_first_reason_that_applies(spark, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_FILE_BYTES", 1000)
+def test_each_file_gets_the_first_reason_that_applies(spark):
     expected = {
         "manual/other.xml": ("", "stray_name"),
         "manual/AR_1.xml": ("", "not_day_folder"),
@@ -66,7 +64,7 @@ def test_each_file_gets_the_first_reason_that_applies(spark, monkeypatch):
         "20250701/AR_3.xml": (invoice("N1")[:-1], "malformed"),
         "20250701/AR_4.xml": (shipment("S1"), "wrong_root"),
         "20250701/AR_5.xml": (invoice(" "), "no_number"),
-        "20250701/AR_6.xml": (invoice("N1", "<a/>" * 300), "too_large"),
+        "20250701/AR_6.xml": (invoice("N1", "<a/>" * 300), None),
         "20250701/AR_7.xml": (invoice("N1"), None),
     }
     files = files_frame(spark, {path: content for path, (content, _) in expected.items()})

@@ -13,7 +13,7 @@ from quayhouse.model import tables
 from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.model.fields import BIGINT, STRING, derived
 from quayhouse.operators.merges import Changes
-from quayhouse.warehouse import setup, store
+from quayhouse.warehouse import setup
 from quayhouse.warehouse.calendar import calendar_days, fill_calendar
 from quayhouse.warehouse.export import run_sql, write_tsv
 from quayhouse.warehouse.store import ConcurrentCommitError, Warehouse, open_tables
@@ -57,13 +57,13 @@ def test_the_second_of_two_concurrent_runs_fails_and_leaves_no_rows(warehouse):
     assert setup.unused_folders(warehouse) == second.folders["names"]
 
 
-def test_a_table_with_too_many_folders_is_rewritten(warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
-    change(warehouse, [(1, "a"), (2, "b")]).commit()
-    change(warehouse, [(3, "c")]).commit()
-    uncompacted = change(warehouse, [(1, "A")], removed=[2]).commit()
-    assert len(warehouse.snapshot().folders["names"]) == 1
-    assert_rows(warehouse.snapshot().read(NAMES), uncompacted.read(NAMES).collect())
+def test_commits_rewrite_nothing_until_a_table_is_compacted(warehouse):
+    (base,) = change(warehouse, [(1, "a"), (2, "b")]).commit().folders["names"]
+    for number in range(40):
+        last = change(warehouse, [(1, str(number))], removed=[2]).commit()
+    assert warehouse.snapshot() == last and last.folders["names"][0] == base and not setup.unused_folders(warehouse)
+    assert len(setup.compact(warehouse, [NAMES]).folders["names"]) == 1
+    assert_rows(warehouse.snapshot().read(NAMES), last.read(NAMES).collect())
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
