@@ -11,10 +11,10 @@ from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.joins import union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import last_per
-from quayhouse.scratch import materialize_counted, work_folder
+from quayhouse.scratch import work_folder
 from quayhouse.sources.inbox import inbox_of
 from quayhouse.sources.xml_reader import Clean
-from quayhouse.streaming.runner import StreamJob, documents_in, replay
+from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, documents_in, replay, with_state
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
 from quayhouse.warehouse.store import Run, Warehouse
@@ -87,21 +87,19 @@ def _open_amounts(files: DataFrame) -> DataFrame:
 def _update_balances(run: Run, files: DataFrame) -> None:
     """Withdraw what the batch's invoices contributed so far, and add what their last versions say."""
     with work_folder(run.warehouse.spark) as folder:
-        arrived = materialize_counted(_open_amounts(files), "versions", folder)
-        numbers = arrived.key_set(arrived.rows.select("invoice_number"))
-        so_far = run.before.read(OPEN_AMOUNTS, among=numbers).drop("updated_at")
-        run.apply(OPEN_AMOUNTS, Changes(last_per(union_all([so_far, arrived.rows]), ["invoice_number"], LOAD_ORDER)))
+        arrived, so_far = with_state(run, _open_amounts(files), OPEN_AMOUNTS, folder)
+        run.apply(OPEN_AMOUNTS, Changes(last_per(union_all([so_far, arrived]), ["invoice_number"], LOAD_ORDER)))
         withdrawn, added = _as_balances(so_far, -1), _as_balances(run.written(OPEN_AMOUNTS))
         _write_balances(run, run.before.read(OPEN_BALANCES), withdrawn, added)
 
 
-BALANCES = StreamJob(_update_balances, set_up=_seed_balances)
+BALANCES = StreamJob(_update_balances, set_up=_seed_balances, family="AR")
 
 
-def stream_open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_receivables(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the open balances current, starting from the stored invoices. A new version retracts the old amount.
 
     Returns the number of open invoices and their sum per company and currency.
     """
-    stored = replay(BALANCES, inbox_of(spark, data_dir).files(), working_copy(spark, data_dir))
+    stored = replay(BALANCES, inbox_of(spark, data_dir), working_copy(spark, data_dir), files_per_batch)
     return stored.read(OPEN_BALANCES).drop("updated_at")

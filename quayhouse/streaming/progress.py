@@ -10,10 +10,10 @@ from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.joins import union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.picking import last_per
-from quayhouse.scratch import materialize_counted, work_folder
+from quayhouse.scratch import work_folder
 from quayhouse.sources.inbox import inbox_of
 from quayhouse.sources.xml_reader import Each
-from quayhouse.streaming.runner import StreamJob, documents_in, replay
+from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, documents_in, replay, with_state
 from quayhouse.warehouse.setup import empty_warehouse
 from quayhouse.warehouse.store import Run
 
@@ -52,19 +52,18 @@ def _statuses(files: DataFrame) -> DataFrame:
 
 def _track_shipments(run: Run, files: DataFrame) -> None:
     with work_folder(run.warehouse.spark) as folder:
-        arrived = materialize_counted(_statuses(files), "statuses", folder)
-        known = run.before.read(SHIPMENT_STATUS, among=arrived.key_set(arrived.rows.select("shipment_ref")))
-        rivals = union_all([known.drop("updated_at"), arrived.rows.withColumn("is_arrival", F.lit(True))])
+        arrived, known = with_state(run, _statuses(files), SHIPMENT_STATUS, folder)
+        rivals = union_all([known, arrived.withColumn("is_arrival", F.lit(True))])
         run.apply(SHIPMENT_STATUS, Changes(last_per(rivals, ["shipment_ref"], LOAD_ORDER).where("is_arrival")))
 
 
-PROGRESS = StreamJob(_track_shipments)
+PROGRESS = StreamJob(_track_shipments, family="CSL")
 
 
-def stream_shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shipment_milestones(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Track each shipment as its documents arrive. An older version that arrives later changes nothing.
 
     Returns, per shipment, how many of its milestones are reached, the last event with its day, and the next one.
     """
-    stored = replay(PROGRESS, inbox_of(spark, data_dir).files(), empty_warehouse(spark))
+    stored = replay(PROGRESS, inbox_of(spark, data_dir), empty_warehouse(spark), files_per_batch)
     return stored.read(SHIPMENT_STATUS).drop("folder", "updated_at")
