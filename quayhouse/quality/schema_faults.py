@@ -1,23 +1,27 @@
 """Put into words why a file fails its XML Schema.
 
-Spark validates completely but reports only the verdict. This looks, in the few files that failed,
-for the usual cause: an element or attribute that is undeclared, doubled or missing.
+Spark validates completely but reports only the verdict. This walks the few files that failed, up to the first
+element, attribute or text that is out of place.
 """
 
+import re
 from collections import Counter
-from xml.etree.ElementTree import Element, XMLParser, fromstring
-
-from quayhouse.sources.forest import is_well_formed
+from xml.etree.ElementTree import Element
 
 XS = "{http://www.w3.org/2001/XMLSchema}"
 INSTANCE_NAMESPACE = "{http://www.w3.org/2001/XMLSchema-instance}"
 
-OTHER_FAULT = "A text or the order of elements is not allowed by the schema"
-
+OTHER_FAULT = "A value or a combination of elements is not allowed by the schema"
 
-def parse_tree(content: bytes | None) -> Element | None:
-    """The root of well-formed XML, else None."""
-    return fromstring(content, XMLParser(encoding="utf-8")) if is_well_formed(content) else None
+# The forms of the common built-in types of XML Schema.
+_DATE, _ZONE = r"-?\d{4,}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])", r"(Z|[+-]\d\d:\d\d)?"
+_FORMS = {
+    **dict.fromkeys(("byte", "short", "int", "long", "integer"), r"[+-]?\d+"),
+    "decimal": r"[+-]?(\d+\.?\d*|\.\d+)",
+    "boolean": "true|false|0|1",
+    "date": _DATE + _ZONE,
+    "dateTime": _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?" + _ZONE,
+}
 
 
 def _declared(definition: Element | None, kind: str) -> dict[str, Element]:
@@ -32,17 +36,38 @@ def _declared(definition: Element | None, kind: str) -> dict[str, Element]:
     return found
 
 
+def _text_form(declaration: Element, definition: Element | None) -> str:
+    """A pattern for the text that may stand directly in an element."""
+    if definition is None:
+        return _FORMS.get(declaration.get("type", "").rpartition(":")[2], ".*")
+    takes_text = definition.get("mixed") in ("true", "1") or definition.find(XS + "simpleContent") is not None
+    return ".*" if takes_text else ""
+
+
+def _fixed_order(definition: Element | None) -> list[str]:
+    """The names of the children that must come in this order."""
+    sequence = None if definition is None else definition.find(XS + "sequence")
+    if sequence is None or sequence.get("maxOccurs", "1") != "1":
+        return []
+    return [node.get("name") for node in sequence.findall(XS + "element")]
+
+
 def describe_fault(root: Element, schema: Element) -> str:
     """The first fault, in document order, of a well-formed file that is known to be invalid."""
     namespace = schema.get("targetNamespace", "")
     types = {node.get("name"): node for node in schema.findall(XS + "complexType")}
-    pending = [(root, "", {node.get("name"): node for node in schema.findall(XS + "element")}, Counter())]
+    # An entry is a child, a text, or None for the end tag, with what its parent allows and has had so far.
+    pending = [(root, "", {node.get("name"): node for node in schema.findall(XS + "element")}, [], "", Counter())]
     while pending:
-        element, parent_path, allowed, seen = pending.pop()
+        element, parent_path, allowed, order, text_form, seen = pending.pop()
+        missing = (name for name, declaration in allowed.items() if seen[name] < int(declaration.get("minOccurs", "1")))
         if element is None:
-            for name, declaration in allowed.items():
-                if seen[name] < int(declaration.get("minOccurs", "1")):
-                    return f"{parent_path}: the required element {name} is missing"
+            if name := next(missing, None):
+                return f"{parent_path}: the required element {name} is missing"
+            continue
+        if isinstance(element, str):
+            if not re.fullmatch(text_form, text := element.strip(" \t\r\n"), re.ASCII | re.DOTALL):
+                return f"{parent_path}: the text {text[:40]!r} is not allowed by the schema"
             continue
         own_namespace, _, name = element.tag.lstrip("{").rpartition("}")
         path = f"{parent_path}/{name}"
@@ -54,10 +79,16 @@ def describe_fault(root: Element, schema: Element) -> str:
         declaration = allowed[name]
         if seen[name] > float(declaration.get("maxOccurs", "1").replace("unbounded", "inf")):
             return f"{path}: this element occurs too often"
+        if name in order:
+            place = order.index(name)
+            if any(seen[later] for later in order[place + 1 :]) or not set(missing).isdisjoint(order[:place]):
+                return f"{path}: this element is out of order"
         definition = types.get(declaration.get("type", "").rpartition(":")[2], declaration.find(XS + "complexType"))
         for attribute in element.keys():
             if attribute not in _declared(definition, "attribute") and not attribute.startswith(INSTANCE_NAMESPACE):
                 return f"{path}: the attribute {attribute} is not declared"
-        scope = (path, _declared(definition, "element"), Counter())
-        pending += [(child, *scope) for child in (None, *reversed(element))]
+        rules = (_declared(definition, "element"), _fixed_order(definition), _text_form(declaration, definition))
+        content = [element.text or "", *(part for child in element for part in (child, child.tail or "")), None]
+        scope = (path, *rules, Counter())
+        pending += [(part, *scope) for part in reversed(content)]
     return OTHER_FAULT

@@ -10,17 +10,18 @@ from quayhouse import filesystem
 from quayhouse.functions import file_names
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.picking import top_per
-from quayhouse.quality.schema_faults import XS, describe_fault, parse_tree
+from quayhouse.quality.schema_faults import describe_fault
+from quayhouse.quality.schema_sets import MissingSchemaError, read_schema, require_usable, write_with_shared_types
 from quayhouse.scratch import materialize, new_folder
+from quayhouse.sources.forest import parse_tree
 from quayhouse.sources.inbox import inbox_of
 
 MALFORMED = "The file is not well-formed XML without a DOCTYPE"
 
 LISTED_FAILURES = 20
 
-
-class MissingSchemaError(LookupError):
-    """There is no usable schema to validate against."""
+# The pairs of children that both families use.
+COMMON_TYPES = "CodeAndDescription,CodeAndName,DataSource"
 
 
 def _verdict(spark: SparkSession, schema: str) -> Column:
@@ -31,16 +32,15 @@ def _verdict(spark: SparkSession, schema: str) -> Column:
     return F.from_xml("_text", "_rejected STRING", options)["_rejected"].isNull()
 
 
-def validate_files(files: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
+def validate_files(files: DataFrame, schemas: Mapping[str, str], *carried: str) -> DataFrame:
     """`status` (valid, invalid or malformed) and `message` for files with a `family` that is a key of `schemas`.
 
     A file with a DOCTYPE never reaches the validator, so it cannot make an executor fetch anything.
     Only the text of failed files is handed to Python, to word the fault.
     """
+    for family, schema in schemas.items():
+        require_usable(files.sparkSession, schema, f"The schema for {family}")
     trees = {family: parse_tree(schema.encode()) for family, schema in schemas.items()}
-    for family, tree in trees.items():
-        if tree is None or tree.tag != f"{XS}schema":
-            raise MissingSchemaError(f"The schema for {family} is no XML Schema")
 
     def describe(family: str, content: bytes | None) -> str:
         root = parse_tree(content)
@@ -62,6 +62,7 @@ def validate_files(files: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
         .selectExpr(
             *LOAD_ORDER,
             "family",
+            *carried,
             "passed",
             f"CASE WHEN passed THEN 'valid' WHEN fault = '{MALFORMED}' THEN 'malformed' ELSE 'invalid' END AS status",
             "if(passed, NULL, fault) AS message",
@@ -85,13 +86,25 @@ def summarize_validation(verdicts: DataFrame, listed: int = LISTED_FAILURES, wit
     )
 
 
-def _validated_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_verdicts(files: DataFrame, current: Mapping[str, str], proposed: Mapping[str, str]) -> DataFrame:
+    """Each file's status under two sets of schemas, in one pass, with the first fault if it stops being valid."""
+    judged = validate_files(files, current, "content").withColumnRenamed("status", "current_status")
+    return validate_files(judged, proposed, "current_status").selectExpr(
+        *LOAD_ORDER,
+        "family",
+        "current_status",
+        "status AS proposed_status",
+        "if(current_status = 'valid', message, NULL) AS message",
+    )
+
+
+def _inbox_and_schemas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
     stored = spark.read.schema("family STRING, content STRING").parquet(f"{data_dir}/xsd_files.parquet")
     schemas = dict(stored.where(F.col("family").isin(*file_names.FAMILY_PREFIXES)).collect())
     if missing := file_names.FAMILY_PREFIXES.keys() - schemas.keys():
         raise MissingSchemaError(f"No schema for {', '.join(sorted(missing))}")
     files = inbox_of(spark, data_dir).files().withColumn("family", F.expr(file_names.family("file_name")))
-    return validate_files(files.where("family IS NOT NULL"), schemas)
+    return files.where("family IS NOT NULL"), schemas
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +112,7 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each file as `valid`, `invalid` or `malformed`, with its first fault in words. Invalid files still load.
     """
-    return _validated_inbox(spark, data_dir).drop("passed")
+    return validate_files(*_inbox_and_schemas(spark, data_dir)).drop("passed")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +120,14 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns per family its files, those that passed, the paths of the first twenty failures and how many more.
     """
-    return summarize_validation(_validated_inbox(spark, data_dir))
+    return summarize_validation(validate_files(*_inbox_and_schemas(spark, data_dir)))
+
+
+def schema_change_impact(spark: SparkSession, data_dir: str, types: str = COMMON_TYPES) -> DataFrame:
+    """Try out a stricter set of schemas, in which the common `types` stand in one shared file and need all children.
+
+    Returns each file's status now and under that set, and the first fault of those that would stop being valid.
+    """
+    files, current = _inbox_and_schemas(spark, data_dir)
+    written = write_with_shared_types(spark, current, types.split(","), new_folder(spark, "proposed-schemas"))
+    return compare_verdicts(files, current, {family: read_schema(spark, file) for family, file in written.items()})

@@ -1,10 +1,13 @@
 """Schema validation and inference. The files are made up, and most are faulty on purpose."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from quayhouse.profiling.structure import infer_structure, write_schemas
-from quayhouse.quality.validation import MissingSchemaError, validate_documents, validate_files, validation_report
+from quayhouse.quality.schema_sets import MissingSchemaError, read_schema
+from quayhouse.quality.validation import schema_change_impact, validate_documents, validate_files, validation_report
 from tests.brute_force.terms import grouped
 from tests.compare import assert_rows
 from tests.documents import collection, files_frame, invoice
@@ -27,6 +30,8 @@ CASES = [
     ('<R xmlns="urn:x" action="x"><A>1</A></R>', "invalid", "attribute action"),
     ('<R xmlns="urn:x"><B/></R>', "invalid", "required element A"),
     ('<R xmlns="urn:x"><A>one</A></R>', "invalid", "not allowed by the schema"),
+    ('<R xmlns="urn:x"><A>one</A><C/></R>', "invalid", "/R/A: the text 'one'"),
+    ('<R xmlns="urn:x"><A>1</A>stray<C/></R>', "invalid", "/R: the text 'stray'"),
     ('<R xmlns="urn:x"><C/><A>1</A>', "malformed", "not well-formed"),
     ('<R xmlns="urn:x"><A>1</A></R><R/>', "malformed", "not well-formed"),
     ('<!-- c --><!DOCTYPE R><R xmlns="urn:x"><A>1</A></R>', "malformed", "not well-formed"),
@@ -52,6 +57,41 @@ def test_something_that_is_no_schema_is_an_error(spark):
         verdicts(spark, "<schema/>", [])
 
 
+def test_a_schema_that_does_not_compile_is_an_error(spark):
+    with pytest.raises(MissingSchemaError, match="nothing"):
+        verdicts(spark, SCHEMA.replace("xs:int", "xs:nothing"), [])
+
+
+def test_includes_are_followed_from_the_file_that_names_them(spark, tmp_path):
+    def write(name, attributes, body):
+        (tmp_path / name).write_text(f'<s:schema xmlns:s="http://www.w3.org/2001/XMLSchema" {attributes}>{body}</s:schema>')
+
+    (tmp_path / "parts").mkdir()
+    in_namespace = 'targetNamespace="urn:x" xmlns:x="urn:x"'
+    write("main.xsd", in_namespace, '<s:include schemaLocation="parts/a.xsd"/><s:element name="R" type="x:T"/>')
+    write("parts/a.xsd", in_namespace, '<s:include schemaLocation="b.xsd"/><s:include schemaLocation="../main.xsd"/>')
+    with pytest.raises(MissingSchemaError, match="parts/b.xsd"):
+        read_schema(spark, str(tmp_path / "main.xsd"))
+    pair = '<s:sequence><s:element name="A" type="s:int"/><s:element name="B" type="s:string"/></s:sequence>'
+    write("parts/b.xsd", 'elementFormDefault="qualified"', f'<s:complexType name="T">{pair}</s:complexType>')
+    contents = ['<R xmlns="urn:x"><A>1</A><B/></R>', '<R xmlns="urn:x"><B/><A>1</A><C/></R>']
+    found = verdicts(spark, read_schema(spark, str(tmp_path / "main.xsd")), contents)
+    assert [row.message for row in found] == [None, "/R/B: this element is out of order"]
+
+
+def test_stricter_shared_types_refuse_only_files_that_lack_a_child(spark, sample):
+    statuses = {(row.folder, row.file_name): row.status for row in validate_documents(spark, sample.location).collect()}
+    rows = schema_change_impact(spark, sample.location).collect()
+    assert {(row.folder, row.file_name): row.current_status for row in rows} == statuses
+    changed = [row for row in rows if row.current_status != row.proposed_status]
+    assert changed and changed == [row for row in rows if row.message]
+    files = {file.place: file for file in sample.files}
+    for row in changed:
+        path, child = re.fullmatch(r"/\w+/(.*): the required element (\w+) is missing", row.message).groups()
+        assert any(each.find(child) is None for each in files[row.folder, row.file_name].root.findall(path))
+    assert schema_change_impact(spark, sample.location, types="").where("current_status != proposed_status").isEmpty()
+
+
 def test_the_report_summarizes_the_verdicts(spark, sample):
     rows = validate_documents(spark, sample.location).collect()
     expected = [(*file.place, file.root is None) for file in sample.files if file.family]
