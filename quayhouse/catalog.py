@@ -11,14 +11,14 @@ from quayhouse.model import tables
 from quayhouse.model.codes import CODE_DIMENSIONS
 from quayhouse.model.sequences import referenced_table
 from quayhouse.profiling import elements, structure
-from quayhouse.quality import integrity, validation, values
-from quayhouse.reports import deliveries, organizations, receivables, transport
+from quayhouse.quality import integrity, repair, validation, values
+from quayhouse.reports import deliveries, lifecycles, organizations, receivables, transport
 from quayhouse.streaming import balances, feed, loading, matching, progress
 
 _MODULES = (
     administration, loads, intake, dimensions, headers, sub_shipments, accounting, operations,
-    validation, values, integrity, elements, structure,
-    receivables, transport, organizations, deliveries,
+    validation, values, integrity, repair, elements, structure,
+    receivables, transport, organizations, deliveries, lifecycles,
     loading, feed, progress, balances, matching,
     forecasts, charge_codes,
 )

@@ -20,10 +20,13 @@ from quayhouse.model import tables
 from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.plans import outcomes
 from quayhouse.plans.bulk import prepare_bulk_load
+from quayhouse.plans.file_counts import table_counts_by_file
 from quayhouse.plans.load import prepare
 from quayhouse.plans.ranges import ResumableLoad, require_folder
 from quayhouse.profiling.structure import infer_structure, write_schemas
 from quayhouse.quality import integrity, validation
+from quayhouse.quality.repair import repair_tables
+from quayhouse.quality.schema_sets import MissingSchemaError, read_schema
 from quayhouse.session import build_session
 from quayhouse.sources.folders import FolderInbox
 from quayhouse.sources.inbox import Inbox, Selection, TableInbox
@@ -50,6 +53,9 @@ MONITOR_TABLES = (
     matching.INVOICE_MATCHES,
 )
 
+_MONITOR_STATE = (feed.DELIVERED_CONTENTS, balances.OPEN_AMOUNTS, matching.JOB_ARRIVALS)
+COMPACTABLE = tables.BY_NAME | {table.name: table for table in (*MONITOR_TABLES, *_MONITOR_STATE)}
+
 
 def _inbox(spark: SparkSession, location: str) -> Inbox:
     if not filesystem.exists(spark, location):
@@ -95,7 +101,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         run.commit()
         files, documents = files + run.notes["last_run"]["files"], documents + run.notes["last_run"]["documents"]
         if args.verbose:
-            _emit(outcomes.table_counts_by_file(run).orderBy(*LOAD_ORDER, "table_name"))
+            _emit(table_counts_by_file(run).orderBy(*LOAD_ORDER, "table_name"), args.out and f"{args.out}/{run.name}")
         if summary is not None:
             _emit(summary)
     ended = datetime.datetime.now()
@@ -114,12 +120,13 @@ def bulk_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the files that land in a folder, resuming from a checkpoint."""
+    job, warehouse = STREAMS[args.job], Warehouse(spark, args.warehouse)
     if args.xml:
-        files = FolderInbox(spark, args.landing).stream(args.files_per_batch)
+        inbox = FolderInbox(spark, args.landing)
+        runner.follow_folders(job, inbox, warehouse, args.checkpoint, args.files_per_batch, args.every)
     else:
         files = runner.read_landing(spark, args.landing, args.files_per_batch)
-    running = runner.start(STREAMS[args.job], files, Warehouse(spark, args.warehouse), args.checkpoint, args.every)
-    running.awaitTermination()
+        runner.start(job, files, warehouse, args.checkpoint, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,22 +174,29 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if findings else 0
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the rows without a parent or repeated, and clear the keys that find nothing."""
+    changes = repair_tables(Warehouse(spark, args.warehouse))
+    _emit(changes.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite changed tables as one folder each, and list the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
-    setup.compact(warehouse)
+    setup.compact(warehouse, [COMPACTABLE[name] for name in args.table] or (*tables.STAR, *MONITOR_TABLES))
     print(*setup.unused_folders(warehouse), sep="\n")
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Validate the XML files with a name prefix, in any folder, against a schema."""
-    if not filesystem.exists(spark, args.schema):
-        raise validation.MissingSchemaError(f"No schema at {args.schema}")
-    name = F.col("file_name")
+    """Validate the XML files with a name prefix, in any folder, against a schema and the files it includes."""
+    schemas, name = {args.prefix: read_schema(spark, args.schema)}, F.col("file_name")
     files = _inbox(spark, args.inbox).files().where(name.startswith(args.prefix) & name.endswith(".xml"))
-    schemas = {args.prefix: filesystem.read_text(spark, args.schema)}
-    verdicts = validation.validate_files(files.withColumn("family", F.lit(args.prefix)), schemas)
-    summary = validation.summarize_validation(verdicts, with_messages=True).first()
+    files = files.withColumn("family", F.lit(args.prefix))
+    if args.proposed:
+        compared = validation.compare_verdicts(files, schemas, {args.prefix: read_schema(spark, args.proposed)})
+        _emit(compared.where("current_status != proposed_status").drop("family").orderBy(*LOAD_ORDER), args.out)
+        return 0
+    summary = validation.summarize_validation(validation.validate_files(files, schemas), with_messages=True).first()
     if summary is None:
         raise FileNotFoundError(f"No {args.prefix}*.xml files in {args.inbox}")
     print(f"{summary.passed} of {summary.total} files passed")
@@ -238,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--days-per-commit", type=int, help="commit in steps, and resume after the last committed one")
     option("--summary", action="store_true", help="count and keep the rows added, updated and unchanged")
     option("--verbose", action="store_true", help="list the rows added and updated per file and table")
+    option("--out", metavar="FOLDER", help="write that list there, in a subfolder per commit, instead of printing it")
 
     command(bulk_load, "warehouse", "inbox")("--apply", action="store_true")
 
@@ -257,9 +272,14 @@ def _parser() -> argparse.ArgumentParser:
     command(jobs)
     command(describe)
     command(audit, "warehouse")
-    command(compact, "warehouse")
-    command(validate, "inbox", "schema")("--prefix", default=FAMILY_PREFIXES["AR"])
+    command(compact, "warehouse")("--table", action="append", default=[], choices=COMPACTABLE, metavar="NAME")
+    command(repair, "warehouse")
     command(infer, "inbox", "out")
+
+    option = command(validate, "inbox", "schema")
+    option("--prefix", default=FAMILY_PREFIXES["AR"])
+    option("--proposed", metavar="SCHEMA", help="list the files whose status would change under this schema")
+    option("--out", metavar="FOLDER", help="write that list there")
     return parser
 
 
@@ -272,6 +292,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except FileNotFoundError as missing:
         print(missing, file=sys.stderr)
         return 1
-    except (ValueError, validation.MissingSchemaError) as wrong:
+    except (ValueError, MissingSchemaError) as wrong:
         print(wrong, file=sys.stderr)
         return 2

@@ -18,7 +18,7 @@ STORED_CHILDREN = (tables.CHARGE_LINES, tables.TRANSPORT_LEGS, tables.MILESTONES
 STORED_FACTS = (tables.INVOICES, tables.SHIPMENTS, tables.SUB_SHIPMENTS, *STORED_CHILDREN)
 
 
-def _natural_key(table: Table) -> tuple[Sequence[str], str]:
+def natural_key(table: Table) -> tuple[Sequence[str], str]:
     """The columns on which no two rows should agree, and the rows to which that applies."""
     if table is tables.SUB_SHIPMENTS:
         return ("shipment_key", "waybill_number"), "shipment_key IS NOT NULL AND waybill_number IS NOT NULL"
@@ -33,7 +33,7 @@ def _natural_key(table: Table) -> tuple[Sequence[str], str]:
 
 def repeated_rows(stored: Snapshot, table: Table) -> DataFrame:
     """One row per group that repeats the natural key or, in a table without one, a whole row."""
-    columns, applies = _natural_key(table)
+    columns, applies = natural_key(table)
     key = table.key[0]
     return (
         stored.read(table)
@@ -61,11 +61,17 @@ def misparented_rows(stored: Snapshot, table: Table) -> DataFrame:
     )
 
 
-def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> DataFrame:
+def kind_of_member(owner: Table) -> str:
+    """SQL for `kind`: the dimension of a code, and '' for the rows of other tables."""
+    return "coalesce(dim_name, '') AS kind" if owner is tables.CODES else "'' AS kind"
+
+
+def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]], by_dimension: bool = False) -> DataFrame:
     """Nulls and orphans of each foreign key among some columns. A date key must be a day of the calendar.
 
     Each table is scanned once, whatever its number of keys. Values are counted before they are looked
-    up, so a debtor on a third of all rows costs one lookup.
+    up, so a debtor on a third of all rows costs one lookup. With `by_dimension`, a key that finds a code of
+    another dimension than its column's is an orphan too.
     """
     owners = {
         (table, name): owner
@@ -84,10 +90,12 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> Data
 
     owner_no = by_check(keyed.index(owner) if owner in keyed else -1 for owner in owners.values())
     known = union_all(
-        stored.read(owner).selectExpr(f"{number} AS owner_no", f"{owner.key[0]} AS value", "true AS found")
+        stored.read(owner).selectExpr(f"{number} AS owner_no", f"{owner.key[0]} AS value", kind_of_member(owner))
         for number, owner in enumerate(keyed)
     )
-    is_unknown = f"if(owner_no < 0, NOT {is_calendar_date('value')}, found IS NULL)"
+    kinds = (table.fields[name].entity if owner is tables.CODES else "" for (table, name), owner in owners.items())
+    is_missed = f"NOT kind <=> {by_check(kinds)}" if by_dimension else "kind IS NULL"
+    is_unknown = f"if(owner_no < 0, NOT {is_calendar_date('value')}, {is_missed})"
     judged = (
         union_all(map(values_of, dict.fromkeys(table for table, _ in checks)))
         .groupBy("check_no", "value")
@@ -114,9 +122,9 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]]) -> Data
     )
 
 
-def audit(stored: Snapshot) -> DataFrame:
+def audit(stored: Snapshot, audited: Sequence[Table] = tables.STAR) -> DataFrame:
     """Every broken constraint of the star, as table_name, rule, column_name and the number of violations."""
-    present = [table for table in tables.STAR if stored.has(table)]
+    present = [table for table in audited if stored.has(table)]
     # A waybill that repeats within a shipment is worth a look, but the model allows it.
     keyed = [table for table in present if table is not tables.SUB_SHIPMENTS]
 
@@ -133,7 +141,8 @@ def audit(stored: Snapshot) -> DataFrame:
     for table in present:
         missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.required)
         findings.append(finding(stored.read(table), table, "not_null", f"explode(array_compact(array({missing})))"))
-    orphans = orphan_counts(stored, {table: table.fields.names for table in present}).where("orphan_rows > 0")
+    columns = {table: table.fields.names for table in present}
+    orphans = orphan_counts(stored, columns, by_dimension=True).where("orphan_rows > 0")
     findings.append(orphans.selectExpr("*", "'foreign_key' AS rule", "orphan_rows AS violations"))
     return union_all(findings).groupBy("table_name", "rule", "column_name").agg(F.sum("violations").alias("violations"))
 

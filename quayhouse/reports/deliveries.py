@@ -186,21 +186,22 @@ def job_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exception_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of trouble shipments run into, and how long each takes to clear.
+    """Which kinds of trouble invoices and shipments run into, and how long each takes to clear.
 
-    Returns, per code and severity of the shipments' current exceptions, their number, those not marked resolved,
-    the day on which the oldest of those was raised, and the mean days from raising to resolving.
+    Returns, per family, code and severity of the current exceptions, their number, those not marked resolved, the
+    day on which the oldest of those was raised, and the mean days that the resolved ones took.
     """
-    stored = built_from_inbox(spark, data_dir, operations.EXCEPTIONS, family="CSL")
+    stored = built_from_inbox(spark, data_dir, operations.EXCEPTIONS)
     is_open, is_dated = "is_resolved IS NOT TRUE", dates.is_calendar_date("raised_date_key")
+    took = dates.days_between("raised_date_key", "resolved_date_key")
     return (
         stored.read(tables.EXCEPTIONS)
-        .groupBy("code", "severity")
+        .groupBy(F.col("doc_source").alias("family"), "code", "severity")
         .agg(
             F.expr("count(1) AS exceptions"),
             F.expr(f"count_if({is_open}) AS unresolved"),
             F.expr(f"min(if({is_open} AND {is_dated}, raised_date_key, NULL)) AS oldest_unresolved_date_key"),
-            F.expr(f"avg({dates.days_between('raised_date_key', 'resolved_date_key')}) AS mean_days_to_resolve"),
+            F.expr(f"avg(if(is_resolved, {took}, NULL)) AS mean_days_to_resolve"),
         )
     )
 

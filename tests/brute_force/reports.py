@@ -199,12 +199,19 @@ def exception_resolution(data):
     def days(exception):
         return [calendar(day(text(exception, name))) for name in ("RaisedDate", "ResolvedDate")]
 
-    current = [each for d in data.last("CSL", lambda d: d.all("Exception")) for each in d.all("Exception")]
+    current = [
+        (family, each)
+        for family in ("AR", "CSL")
+        for document in data.last(family, lambda document: document.all("Exception"))
+        for each in document.all("Exception")
+    ]
     rows = []
-    for kind, own in grouped(current, lambda each: (text(each, "Code"), text(each, "Severity"))).items():
+    for kind, own in grouped(current, lambda it: (it[0], text(it[1], "Code"), text(it[1], "Severity"))).items():
+        own = [each for _, each in own]
         still_open = [each for each in own if not true_flag(text(each, "IsResolved"))]
         oldest = min((day(text(each, "RaisedDate")) for each in still_open if days(each)[0]), default=None)
-        took = [(resolved - raised).days for raised, resolved in map(days, own) if raised and resolved]
+        settled = [each for each in own if each not in still_open]
+        took = [(resolved - raised).days for raised, resolved in map(days, settled) if raised and resolved]
         rows.append((*kind, len(own), len(still_open), oldest, sum(took) / len(took) if took else None))
     return rows
 

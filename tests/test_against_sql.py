@@ -24,5 +24,6 @@ def in_duckdb(folder, sql):
 def test_report(spark, request, name, data):
     folder = request.getfixturevalue(data)
     expected = in_duckdb(folder, STATEMENTS[name].read_text())
-    assert expected
+    # No hostile charge is billed by the last day of the roll-forward.
+    assert expected or (data, name) == ("hostile", "receivables_roll_forward")
     assert_rows(JOBS[name](spark, folder.location), expected)

@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+from quayhouse.model import tables
 from quayhouse.profiling.elements import unmapped_elements
-from quayhouse.quality.integrity import audit_warehouse
-from quayhouse.reports.deliveries import arrival_slippage
+from quayhouse.quality.integrity import audit, audit_warehouse
+from quayhouse.reports.deliveries import arrival_slippage, exception_resolution
+from quayhouse.warehouse.setup import empty_warehouse
 from tests.brute_force.terms import calendar
 from tests.compare import assert_rows
-from tests.documents import collection, invoice, shipment
+from tests.documents import collection, embedded, invoice, shipment
 from tests.made_up import write_inbox
 from tests.test_against_sql import STATEMENTS, in_duckdb
 
@@ -33,6 +35,14 @@ def test_the_audit_counts_what_the_single_checks_find_and_covers_the_dimensions(
     ]:
         keys = [getattr(row, column) for row in getattr(hostile, table)]
         expected[table, "foreign_key", column] = sum(key is not None and find(key) is None for key in keys)
+    dimensions = {row.code_key: row.dim_name for row in hostile.dim_codes}
+    for table in {table for table, _, _ in expected}:
+        for column, value in (cell for row in getattr(hostile, table) for cell in list(vars(row).items())[1:]):
+            if column.endswith("_key") and not column.endswith(("date_key", "org_key", "shipment_key", "invoice_key")):
+                is_foreign = value in dimensions and not column.endswith(f"{dimensions[value]}_key")
+                expected[table, "foreign_key", column] += is_foreign
+            if column == "doc_source" and table != "fact_transport_legs":
+                expected[table, "not_null", column] += value is None
     assert_rows(audit_warehouse(spark, hostile.location), [(*rule, count) for rule, count in (+expected).items()])
 
 
@@ -54,6 +64,35 @@ def test_unknown_doubled_and_too_deep_elements_are_unmapped(spark, tmp_path):
     )
 
 
+def test_texts_that_are_read_but_not_stored_are_unmapped(spark, tmp_path):
+    costing = f"<JobCosting><TotalCost>{{0}}</TotalCost>{collection('ChargeLine', '<Description>{0}</Description>')}</JobCosting>"
+    currency = "<LocalCurrency><Code>EUR</Code><Name>name</Name><Description>Euro</Description></LocalCurrency>"
+    content = invoice("N1", currency + costing.format(1) + embedded("S1", costing.format(2)))
+    write_inbox(tmp_path / "inbox_files.parquet", [("AR_1.xml", "20250701", None, content)])
+    found = unmapped_elements(spark, str(tmp_path)).selectExpr("substring_index(path, '/', -2)", "example")
+    assert_rows(found, [("LocalCurrency/Name", "name"), ("JobCosting/TotalCost", "2"), ("ChargeLine/Description", "2")])
+
+
+def test_the_audit_finds_a_key_of_another_dimension_and_a_missing_source(spark):
+    run = empty_warehouse(spark).begin()
+    run.overwrite(tables.CODES, spark.sql("SELECT 7 AS code_key, 'currency' AS dim_name, 'EUR' AS code"))
+    run.overwrite(tables.SHIPMENTS, spark.sql("SELECT 1 AS shipment_key, 'S1' AS shipment_ref, 7 AS loading_port_key"))
+    run.overwrite(tables.MILESTONES, spark.sql("SELECT 1 AS milestone_key, 1 AS shipment_key"))
+    expected = [("fact_shipments", "foreign_key", "loading_port_key", 1), ("fact_milestones", "not_null", "doc_source", 1)]
+    assert_rows(audit(run.after), expected)
+
+
+def test_exceptions_of_both_families_count_and_only_resolved_ones_are_timed(spark, tmp_path):
+    def exceptions(*states):
+        dated = "<Code>LATE</Code><RaisedDate>2025-07-01</RaisedDate><ResolvedDate>2025-07-0{}</ResolvedDate>"
+        return collection("Exception", *(f"{dated.format(day)}<IsResolved>{done}</IsResolved>" for day, done in states))
+
+    contents = {"AR_1.xml": invoice("N1", exceptions((3, "true"), (9, "false"))), "CSL1.xml": shipment("S1", exceptions((5, "true")))}
+    write_inbox(tmp_path / "inbox_files.parquet", [(name, "20250701", None, text) for name, text in contents.items()])
+    expected = [("AR", "LATE", None, 2, 1, 20250701, 2.0), ("CSL", "LATE", None, 1, 0, None, 4.0)]
+    assert_rows(exception_resolution(spark, str(tmp_path)), expected)
+
+
 def test_slippage_follows_the_last_leg_and_skips_versions_without_a_readable_promise(spark, tmp_path):
     versions = [
         ("S1", ["2025-07-10", "2025-07-20T08:00"]),

@@ -67,9 +67,10 @@ def test_a_stream_of_xml_files_goes_on_from_its_checkpoint(run, tmp_path):
         return sorted(run("query WAREHOUSE", f"{sql} WHERE first_landed_day > DATE '2020-01-01'")[1][1:])
 
     at_first = deliveries()
-    assert at_first == ["AR_1.xml\t2\t2\t20250701", "AR_2.xml\t1\t1\t20250703", "CSL1.xml\t1\t1\t20250701"]
+    assert at_first[3:] == ["CSL2.xml\t1\t1\t20250701"]
+    assert at_first[:3] == ["AR_1.xml\t2\t2\t20250701", "AR_2.xml\t1\t1\t20250703", "CSL1.xml\t1\t1\t20250701"]
     (tmp_path / "INBOX/20250701/AR_2.xml").write_text(FILES["20250703/AR_2.xml"], encoding="utf-16")
-    assert deliveries() == [at_first[0], "AR_2.xml\t2\t1\t20250701", at_first[2]]
+    assert deliveries() == [at_first[0], "AR_2.xml\t2\t1\t20250701", *at_first[2:]]
 
 
 def test_a_stopped_range_resumes_after_its_last_commit(spark, run, tmp_path, monkeypatch):
