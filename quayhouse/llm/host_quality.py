@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayhouse.llm.corpus import WORD, bind, bundle, words
+from quayhouse.llm.steps import workspace
 from quayhouse.operators.joins import join_hot_first
 from quayhouse.scratch import materialize_counted
 
@@ -119,18 +120,15 @@ def judge_by_host(
     # As a struct, even a null host is a key that joins.
     host_key = F.struct((F.col(host) if isinstance(host, str) else host).alias("host")).alias("host_key")
     measured = docs.select(bundle(carry, "carried"), host_key, "text").select("carried", "host_key", _measures())
-    measured = materialize_counted(
-        measured.selectExpr(
-            "*",
-            f"array_compact(array({failed})) AS failed_rules",
-            f"{' OR '.join(BASE_RULES.values())} AS base_failed",
-        ),
-        "measures",
+    measured = measured.selectExpr(
+        "*", f"array_compact(array({failed})) AS failed_rules", f"{' OR '.join(BASE_RULES.values())} AS base_failed"
     )
-    counts = measured.rows.groupBy("host_key").agg(
-        F.expr("count(1) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")
-    )
-    counts = materialize_counted(counts, "hosts")
+    with workspace(docs.sparkSession):
+        measured = materialize_counted(measured, "measures")
+        counts = measured.rows.groupBy("host_key").agg(
+            F.expr("count(1) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")
+        )
+        counts = materialize_counted(counts, "hosts")
     prior = fit_prior(counts.rows)
     rate = (F.col("failures") + prior.mean * prior.strength) / (F.col("documents") + prior.strength)
     doubt = CONFIDENCE * F.sqrt(rate * (1 - rate) / (F.col("documents") + prior.strength + 1))
