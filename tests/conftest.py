@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
