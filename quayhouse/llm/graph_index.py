@@ -20,7 +20,7 @@ _TRAIL = 8
 
 @dataclass(frozen=True)
 class GraphShape:
-    """A node keeps `degree` of the `build_beam` neighbours proposed to it, and gains half as many before it prunes again.
+    """A node keeps `degree` of the `build_beam` neighbours proposed, and prunes again after gaining half as many.
 
     An edge is dropped if a kept neighbour is nearer to its end by the factor `relaxation`.
     """
@@ -72,7 +72,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, sh
     The strict rule goes first, so that long edges are chosen before the relaxed rule fills up with short ones.
     """
     offsets = points[proposed] - points[nodes, None]
-    lengths = np.where((proposed < 0) | (proposed == nodes[:, None]), np.inf, np.einsum("ijk,ijk->ij", offsets, offsets))
+    lengths = np.einsum("ijk,ijk->ij", offsets, offsets)
+    lengths[(proposed < 0) | (proposed == nodes[:, None])] = np.inf
     rows, order = np.arange(len(nodes))[:, None], np.argsort(lengths, axis=1, kind="stable")
     proposed, offsets, lengths = proposed[rows, order], offsets[rows, order], lengths[rows, order]
     between = lengths[:, :, None] + lengths[:, None, :] - 2 * (offsets @ offsets.transpose(0, 2, 1))
@@ -81,7 +82,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, sh
     from_kept = np.full(proposed.shape, np.inf, lengths.dtype)
     for factor in (1, shape.relaxation**2):
         for column in range(proposed.shape[1]):
-            taking = np.flatnonzero((room > 0) & ~kept[:, column] & (factor * from_kept[:, column] > lengths[:, column]))
+            uncovered = factor * from_kept[:, column] > lengths[:, column]
+            taking = np.flatnonzero((room > 0) & ~kept[:, column] & uncovered)
             kept[taking, column] = True
             room[taking] -= 1
             from_kept[taking] = np.minimum(from_kept[taking], between[taking, column])
@@ -137,7 +139,9 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     return np.column_stack([graph, np.roll(np.arange(len(points), dtype=np.int32), -1)])
 
 
-def search_graph(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def search_graph(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the nodes of its final beam and their inner products, summed in order and in double precision."""
     points, bias = in_unit_ball(vectors), np.zeros(len(vectors), np.float32)
     batches = np.array_split(in_unit_ball(queries, axis=1), -(-len(queries) // _BATCH))

@@ -52,11 +52,12 @@ def _repeated_words() -> str:
     """SQL for how many `words` lie in a window that occurs twice. Hashes clear most texts without sorting them."""
     starts = f"sequence(0, size(words) - {REPEAT_WINDOW})"
     window = ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW))
+    newly_covered = f"transform(twice, (i, k) -> least({REPEAT_WINDOW}, i - get(twice, k - 1)))"
+    has_twin = "it.phrase IN (get(sorted, k - 1).phrase, get(sorted, k + 1).phrase)"
     covered = bind(
-        f"aggregate(transform(twice, (i, k) -> least({REPEAT_WINDOW}, i - get(twice, k - 1))), 0L, (n, new) -> n + new)",
+        f"aggregate({newly_covered}, 0L, (n, new) -> n + new)",
         sorted=f"sort_array(transform({starts}, i -> struct(concat_ws(' ', {window}) AS phrase, i AS place)))",
-        twice="sort_array(filter(sorted, (it, k) -> it.phrase IN (get(sorted, k - 1).phrase, get(sorted, k + 1).phrase))"
-        ".place)",
+        twice=f"sort_array(filter(sorted, (it, k) -> {has_twin}).place)",
     )
     distinct = f"size(array_distinct(transform({starts}, i -> xxhash64({window}))))"
     return f"""CASE WHEN size(words) <= {REPEAT_WINDOW} THEN 0L
@@ -65,7 +66,7 @@ def _repeated_words() -> str:
 
 
 def _measures() -> Column:
-    """All measures of `text` as columns. Coming from a generator, they are computed once however often they are used."""
+    """All measures of `text` as columns. Coming from a generator, they are computed only once."""
     measures = rf"""struct(
         bigint(size(words)) AS n_words,
         bigint(length(array_join(words, ''))) AS word_chars,
@@ -93,7 +94,8 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
         return BetaPrior(mean, strongest)
     spread = (squared_rates - failures * mean) / (mean * (1 - mean))
     correlation = (spread - (count - 1)) / (documents - squared_sizes / documents - (count - 1))
-    return BetaPrior(mean, round(min(max(1 / correlation - 1, weakest), strongest), 6) if correlation > 0 else strongest)
+    strength = 1 / correlation - 1 if correlation > 0 else strongest
+    return BetaPrior(mean, round(min(max(strength, weakest), strongest), 6))
 
 
 def judge_by_host(

@@ -42,7 +42,7 @@ FURNITURE, APART, UNKNOWN, CORE, ARTICLE = range(-2, 3)
 
 
 class Block(NamedTuple):
-    """A stretch of text that a browser would begin on a new line. `link_density` is its share of characters in links."""
+    """A stretch of text that a browser would begin on a new line. `link_density` is its share within links."""
 
     text: str
     words: int
@@ -156,7 +156,8 @@ def _inherit_marks(elements: list[_Element]) -> None:
         parent, wraps = element.parent, element.has_title and 2 * element.words > root.words
         element.content = max(element.content, parent.content)
         element.header = parent.header or element.header and not wraps
-        element.furniture = parent.furniture or element.furniture and not wraps or element.header and not element.content
+        is_site_header = element.header and not element.content
+        element.furniture = parent.furniture or is_site_header or (element.furniture and not wraps)
 
 
 def _mark_core(elements: list[_Element], own_words: dict[_Element, int]) -> _Element:
@@ -190,7 +191,7 @@ def text_blocks(html: str | None) -> list[Block]:
     _inherit_marks(page.elements)
 
     content = max((element.content for element in own_words if not element.furniture), default=0)
-    inside = {element: words for element, words in own_words.items() if not element.furniture and element.content == content}
+    inside = {each: words for each, words in own_words.items() if not each.furniture and each.content == content}
     core = _mark_core(page.elements, inside)
     stands_out = core.parent is not None and (content or not all(element.in_core for element in own_words))
 

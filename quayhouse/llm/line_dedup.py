@@ -101,8 +101,10 @@ def _sketch_lines(texts: DataFrame, rarity: DataFrame, slots: int, jaccard: _Jac
 
 def _with_words(lines: Counted, texts: DataFrame, work: str) -> DataFrame:
     """Some lines with their distinct `words`, read again from their documents."""
-    wanted = lines.rows.groupBy("doc_key").agg(F.collect_list(F.struct(*lines.rows.drop("doc_key").columns)).alias("of"))
-    found = bind(f"transform(of, it -> struct(it, array_distinct({words('lines[it.line_no]')}) AS words))", lines=_LINES)
+    line = F.struct(*lines.rows.drop("doc_key").columns)
+    wanted = lines.rows.groupBy("doc_key").agg(F.collect_list(line).alias("wanted"))
+    word_set = f"array_distinct({words('lines[it.line_no]')})"
+    found = bind(f"transform(wanted, it -> struct(it, {word_set} AS words))", lines=_LINES)
     fetched = texts.join(lines.few(wanted), "doc_key").selectExpr(f"inline({found}) AS (it, words)")
     return materialize(first_per(fetched.select("it.*", "words"), ["line_id"], ["line_no"]), "words", work)
 
@@ -142,7 +144,9 @@ def _candidates(lines: DataFrame, settled: Counted, jaccard: _Jaccard, part: int
     match = f"a.token = b.token AND {by_position} AND {jaccard.plausible()} AND {wanted}"
     pairs = probes.alias("a").join(index.hint("merge").alias("b"), F.expr(match))
     return pairs.selectExpr(
-        "greatest(a.line_id, b.line_id) AS later", "least(a.line_id, b.line_id) AS earlier", f"{_DIFFERING_BITS} AS bits"
+        "greatest(a.line_id, b.line_id) AS later",
+        "least(a.line_id, b.line_id) AS earlier",
+        f"{_DIFFERING_BITS} AS bits",
     )
 
 
@@ -158,7 +162,8 @@ def _matched_by_join(lines: DataFrame, settled: Counted, texts: DataFrame, jacca
     sets = _with_words(materialize_counted(places, "involved", work), texts, work)
 
     def verified(some: DataFrame) -> DataFrame:
-        both = some.join(sets.alias("b"), F.expr("earlier = b.line_id")).join(sets.alias("a"), F.expr("later = a.line_id"))
+        both = some.join(sets.alias("b"), F.expr("earlier = b.line_id"))
+        both = both.join(sets.alias("a"), F.expr("later = a.line_id"))
         return both.where(jaccard.verified()).select("later")
 
     likeliest = pairs.groupBy("later").agg(F.expr("min_by(earlier, bits) AS earlier"))

@@ -101,7 +101,8 @@ def extract_main_text(pages: DataFrame, tree: str | None = None, carry: Sequence
     tree = tree or train_block_tree(example_blocks(pages.sparkSession))
     accepted = re.sub(r"\b[a-z_]+\b", lambda name: FEATURES.get(name[0], name[0]), tree)
     result = bind(
-        "struct(joined AS text, bigint(length(joined)) AS n_chars, size(blocks) AS n_blocks, size(main) AS n_main_blocks)",
+        """struct(joined AS text, bigint(length(joined)) AS n_chars,
+                  size(blocks) AS n_blocks, size(main) AS n_main_blocks)""",
         main=f"filter(blocks, (block, i) -> {accepted})",
         joined=r"array_join(main.text, '\n')",
     )

@@ -64,9 +64,8 @@ class VectorIndex:
         """
         queries = _usable(queries).selectExpr("vec_id", _fitted(self.dimensions)).distinct()
         blocks, width = max(1, -(-queries.count() // block_queries)), max(beam, k + 1)
-        asked = queries.selectExpr(
-            "*", f"explode(sequence(int(pmod(xxhash64(vec_id, vector), {blocks})), {blocks * self.shards - 1}, {blocks})) AS task"
-        )
+        own_block = f"int(pmod(xxhash64(vec_id, vector), {blocks}))"
+        asked = queries.selectExpr("*", f"explode(sequence({own_block}, {blocks * self.shards - 1}, {blocks})) AS task")
         stored = self.nodes.selectExpr("*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) AS task")
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -80,7 +79,8 @@ class VectorIndex:
         tasks = _dealt(asked, blocks * self.shards, "task").cogroup(_dealt(stored, blocks * self.shards, "task"))
         hits = tasks.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE").repartition("query_id")
         hits = hits.groupBy("query_id", "vec_id").agg(F.expr("max(score) AS score"))
-        return top_per(hits, ["query_id"], ["score DESC", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+        ranked = top_per(hits, ["query_id"], ["score DESC", "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(embeddings: DataFrame, shard_rows: int = 8192, shape: GraphShape = GraphShape()) -> VectorIndex:

@@ -108,7 +108,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """`sequence_id`, its `ids` padded to `window`, and the `doc_ids` and `lengths` of its pieces for attention masks."""
+    """`sequence_id`, its `ids` padded to `window`, and the `doc_ids` and `lengths` of its pieces, for masks."""
     padding = f"X'{pad_id.to_bytes(ID_BYTES, 'little').hex()}'"
     gathered = pieces.groupBy("sequence_id").agg(
         F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts")

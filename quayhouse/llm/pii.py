@@ -87,7 +87,8 @@ def _fit(candidates: DataFrame, labelers: Sequence[str]) -> SpanModel:
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
     """Certain spans all stay. Another goes if it overlaps one of them, or lies within another span."""
-    earlier = "OVER (PARTITION BY row_id ORDER BY start, end DESC, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before_this = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY row_id ORDER BY start, end DESC, kind {before_this})"
     later = "OVER (PARTITION BY row_id ORDER BY start DESC RANGE UNBOUNDED PRECEDING)"
     covered = f"""max(end) {earlier} >= end OR max(if(certain, end, NULL)) {earlier} > start
         OR min(if(certain, start, NULL)) {later} < end AS covered"""
@@ -135,6 +136,7 @@ def redact(text: str, spans: str = "spans") -> Column:
         sort_array(transform({spans}, it -> struct(it.start AS start, it.end AS end, it.kind AS kind))),
         struct('' AS done, 0L AS end),
         (so_far, it) -> struct(
-            concat(so_far.done, substring({text}, int(so_far.end + 1), int(it.start - so_far.end)), '[', it.kind, ']') AS done,
+            concat(so_far.done, substring({text}, int(so_far.end + 1), int(it.start - so_far.end)),
+                   '[', it.kind, ']') AS done,
             greatest(so_far.end, it.end) AS end),
         so_far -> concat(so_far.done, substring({text}, int(so_far.end + 1))))""")

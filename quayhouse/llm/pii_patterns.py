@@ -83,7 +83,10 @@ FINDERS = (
         rf"(?<!{_LOCAL_PART}){_LOCAL_PART}++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
         "contains(text, '[at]') OR contains(text, '(at)')",
     ),
-    Finder("phone", rf"(?=[(0-9])(?<![\w+.-]|[0-9] )(?:\(\d{{2,4}}\) ?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{4}}(?![ .-]?\d)"),
+    Finder(
+        "phone",
+        rf"(?=[(0-9])(?<![\w+.-]|[0-9] )(?:\(\d{{2,4}}\) ?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{4}}(?![ .-]?\d)",
+    ),
     Finder("ssn", rf"(?=[0-9])(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-])"),
     Finder("iban", rf"(?=[A-Z]){_ALONE}[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_ENDS}"),
     Finder("birth_date", rf"(?=[0-9]){_ALONE}(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}){_ENDS}"),
@@ -120,7 +123,8 @@ def by_kind(conditions: Mapping[str, str]) -> str:
 
 def _listed(personal: str | None, harmless: str | None) -> str:
     """A vote by two patterns of which the harmless one goes first. If neither matches, it abstains."""
-    cases = [f"WHEN value RLIKE r'{pattern}' THEN {vote}" for pattern, vote in ((harmless, False), (personal, True)) if pattern]
+    votes = ((harmless, False), (personal, True))
+    cases = [f"WHEN value RLIKE r'{pattern}' THEN {vote}" for pattern, vote in votes if pattern]
     return f"CASE {' '.join(cases)} END"
 
 
@@ -130,6 +134,8 @@ def _announced(words: str, between: int) -> str:
     return rf"before RLIKE r'(?iu)(?<!\p{{L}}){words}(?:{gap}+\p{{L}}+){{0,{between}}}{gap}*\z'"
 
 
+_IS_CUED = {kind: _announced(words, 1 if kind == "name" else 3) for kind, words in CUES.items()}
+
 # A labeler says true for personal data, false for something else, and null to abstain.
 LABELERS = {
     "layout": by_kind({
@@ -149,7 +155,7 @@ LABELERS = {
         "secret": _listed(f"^{KEY_PREFIXES}", None),
         "name": _listed(f"^{GIVEN_NAMES} | {SURNAMES}$", f"(^| ){THING_WORDS}( |$)"),
     }),
-    "cue": f"nullif({by_kind({kind: _announced(words, 1 if kind == 'name' else 3) for kind, words in CUES.items()})}, false)",
+    "cue": f"nullif({by_kind(_IS_CUED)}, false)",
     "decoy": f"if({_announced(DECOYS, 1)}, false, NULL)",
 }
 

@@ -16,6 +16,7 @@ from quayhouse.llm.near_duplicates import near_duplicate_groups
 from quayhouse.llm.neighbours import build_index
 from quayhouse.llm.packing import pack_documents
 from quayhouse.llm.pii import find_personal_data
+from quayhouse.llm.pii_patterns import FINDERS
 from quayhouse.llm.token_store import write_token_store
 from quayhouse.llm.tokens import tokenizer_file
 from quayhouse.scratch import new_folder
@@ -89,10 +90,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of personal data as kind:start:end, with counts and a hash of the certain ones."""
     found = find_personal_data(read_table(spark, data_dir, "documents")).documents
+    certain_kinds = [finder.kind for finder in FINDERS if finder.certain]
     listed = "array_join(transform({}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')"
     return found.selectExpr("*", "filter(spans, it -> it.certain) AS base").selectExpr(
         "carried.doc_id",
-        *(f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in ("email", "ip", "card", "phone")),
+        *(f"bigint(size(filter(base, it -> it.kind = '{kind}'))) AS n_{kind}" for kind in certain_kinds),
         f"sha2({listed.format('base')}, 256) AS base_sha256",
         f"{listed.format('spans')} AS spans",
     )

@@ -54,7 +54,8 @@ def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
 
     def spelled(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+        splitter = tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     letters = {letter: words[0][1:-1] for letter in _LETTERS if len(words := spelled(f"a{letter}a")) == 1}
     return letters | {" ": spelled(" a")[0][:-1]}

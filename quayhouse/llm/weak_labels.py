@@ -34,7 +34,8 @@ def fit_reliabilities(votes: np.ndarray, counts: np.ndarray, iterations: int = 2
     for _ in range(iterations):
         yes = posteriors(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * yes + (votes < 0) * (1 - yes)) + PRIOR_RELIABILITY * PRIOR_VOTES
-        before, reliabilities = reliabilities, np.clip(right / (counts @ (votes != 0) + PRIOR_VOTES), *RELIABILITY_RANGE)
+        cast = counts @ (votes != 0) + PRIOR_VOTES
+        before, reliabilities = reliabilities, np.clip(right / cast, *RELIABILITY_RANGE)
         if np.abs(reliabilities - before).max(initial=0) < 1e-9:
             break
     return reliabilities
