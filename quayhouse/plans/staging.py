@@ -122,7 +122,8 @@ def _with_later_versions(batch: Batch, own_folder: str, own: Mapping) -> Batch:
     )
     folder, count = new_folder(spark, "parsed", batch.work_folder), batch.parsed.count + later.count
     seen = write_measured(_with_summaries(kept, batch.plans), folder, **_MEASURES)
-    both = _read(spark, batch.parsed.rows.schema, own["bytes"] + seen["bytes"], own_folder, folder).where("reason IS NULL")
+    xml_bytes = own["bytes"] + seen["bytes"]
+    both = _read(spark, batch.parsed.rows.schema, xml_bytes, own_folder, folder).where("reason IS NULL")
     mention_count = batch.mention_count + seen["mentions"]
     return replace(batch, parsed=Counted(both, count), mention_count=mention_count, spans=_spans(own, seen))
 

@@ -42,7 +42,8 @@ def _bad_keys(run: Run, table: Table, columns: Sequence[str]) -> DataFrame:
         gone = run.removed(tables.SUB_SHIPMENTS).toDF("value")
         known.append(gone.selectExpr("value", f"'{tables.SUB_SHIPMENTS.name}' AS owner", "'removed' AS kind"))
     known = union_all(known).groupBy("owner", "value").agg(F.expr("max(kind) AS kind"))
-    reason = f"""CASE WHEN owner = '{tables.CALENDAR.name}' THEN if({is_calendar_date('value')}, NULL, 'not_in_calendar')
+    is_day = is_calendar_date("value")
+    reason = f"""CASE WHEN owner = '{tables.CALENDAR.name}' THEN if({is_day}, NULL, 'not_in_calendar')
                       WHEN kind IS NULL THEN 'unknown'
                       WHEN kind = 'removed' THEN 'parent_removed'
                       WHEN kind != wanted THEN 'wrong_dimension' END AS reason"""
