@@ -12,6 +12,7 @@ from quayhouse.plans import intake
 from quayhouse.plans.batch import Batch, Plan, Step
 from quayhouse.plans.dimensions import CODE_GROUPS, CODE_MEMBER, code_mentions, system_statements, with_key
 from quayhouse.plans.load import merge_files
+from quayhouse.scratch import materialize
 from quayhouse.sources.selectors import child, one_after_another, within
 from quayhouse.sources.xml_reader import Each
 from quayhouse.warehouse.store import Run, Warehouse
@@ -70,6 +71,7 @@ def _merge_pooled_codes(batch: Batch, plan: Plan) -> DataFrame:
     """
     pool = with_key(batch, _pool(batch), "code", SEQUENCES["code"].token, "code_key")
     pool = with_key(batch, pool, "code", token("'country'", "lowest_country"), "lowest_country_key")
+    pool = materialize(pool, "pool", batch.work_folder)
     naming = statement(stamp("''", 1), {name: f"naming.{name}" for name in CODE_GROUPS["naming"]})
     statements = union_all([pool.selectExpr("origin.*", *CODE_MEMBER, f"{naming} AS naming"), system_statements(batch)])
     stored = batch.stored.read(plan.table)

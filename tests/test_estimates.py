@@ -185,3 +185,17 @@ def test_late_arrival_does_not_look_at_the_outcomes_that_it_predicts(spark, tmp_
 def test_a_forecast_without_history_is_still_a_number(spark, hostile, forecast):
     rows = forecast(spark, hostile.location, cut_off=20000101).collect()
     assert rows and all(math.isfinite(row[2]) for row in rows)
+
+
+def test_a_payment_forecast_does_not_change_with_the_payments_that_it_forecasts(spark, sample, tmp_path):
+    cut_off = 20250301
+    forecast = {row.invoice_key for row in sample.fact_invoices if (row.transaction_date_key or 0) >= cut_off}
+    lines = pq.read_table(f"{sample.location}/fact_charge_lines.parquet")
+    moved = [row | {"paid_date_key": 20300101} if row["invoice_key"] in forecast else row for row in lines.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(moved, lines.schema), tmp_path / "fact_charge_lines.parquet")
+    pq.write_table(pq.read_table(f"{sample.location}/fact_invoices.parquet"), tmp_path / "fact_invoices.parquet")
+
+    folders = sample.location, str(tmp_path)
+    before, after = (sorted(predict_days_to_pay(spark, folder, cut_off).collect()) for folder in folders)
+    assert [row.actual_days for row in after] != [row.actual_days for row in before]
+    assert [row.predicted_days for row in after] == pytest.approx([row.predicted_days for row in before])

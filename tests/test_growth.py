@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from quayhouse.model import sequences, tables
 from quayhouse.operators import joins
 from quayhouse.operators.pruning import MAX_SPANS, bucket_spans, key_buckets, probably_among
