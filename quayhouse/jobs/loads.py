@@ -8,6 +8,7 @@ from quayhouse.model.tables import LOAD_ORDER
 from quayhouse.operators.joins import union_all
 from quayhouse.plans import dimensions, headers, intake, outcomes
 from quayhouse.plans.bulk import prepare_bulk_load
+from quayhouse.plans.control_totals import write_control_totals
 from quayhouse.plans.file_counts import table_counts_by_file
 from quayhouse.plans.load import load, prepare
 from quayhouse.plans.ranges import ResumableLoad, require_folder
@@ -159,3 +160,14 @@ def load_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.written(tables.QUARANTINED_VALUES).selectExpr(
         "folder", "file_name", "element_no", "field AS path", "declared_type", "rule AS problem", "raw_text"
     )
+
+
+def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, and commit with it control totals that show what the written tables hold of the documents.
+
+    Returns, per mapped fact column, its rows, those with a value, and the sum of the values or of their lengths.
+    """
+    run = prepare(working_copy(spark, data_dir), inbox_of(spark, data_dir).files())
+    totals = write_control_totals(run)
+    run.commit()
+    return totals

@@ -349,7 +349,16 @@ REPAIRS = Table(
     key=("run", "table_name", "row_key", "column_name"),
 )
 
+CONTROL_TOTALS = Table(
+    "control_totals",
+    derived(STRING, "run", "target_table", "field", "declared_type"),
+    derived(BIGINT, "row_count", "filled"),
+    derived(DecimalType(38, 6), "total"),
+    key=("run", "target_table", "field", "declared_type"),
+)
+
 CONTROL = (
+    CONTROL_TOTALS,
     ELEMENT_MAPPINGS,
     REPAIRS,
     DOCUMENTS,

@@ -1,11 +1,13 @@
 """Loads report every value that does not fit its column. The short documents are made up, and faulty on purpose."""
 
 import re
+import shutil
 
-from quayhouse.jobs.loads import load_value_report
+from quayhouse.jobs.loads import load_control_totals, load_value_report
+from quayhouse.model import tables
 from tests.brute_force.terms import calendar, day, is_number, number, squeeze, whole
 from tests.compare import assert_rows
-from tests.documents import invoice
+from tests.documents import collection, invoice
 from tests.made_up import write_inbox
 
 
@@ -66,3 +68,51 @@ def test_without_mappings_the_types_of_the_model_apply(spark, tmp_path):
     write_inbox(tmp_path / "inbox_files.parquet", [("AR_1.xml", "20250701", None, invoice("N1", body))])
     found = load_value_report(spark, str(tmp_path)).select("raw_text", "problem")
     assert_rows(found, [each for each in values.values() if each[1]])
+
+
+def test_each_column_of_the_facts_reads_a_path_that_the_mappings_name(sample):
+    """The mappings were written apart from the model, so a misspelled path in the model shows here."""
+    # Invoices repeat their job's type and key, and shipments keep the whole trigger, as invoices do.
+    unknown, shared_with = [], {"invoices": "dim_job", "shipments": "invoices"}
+    for target in {row.target_table for row in sample.element_mappings if f"fact_{row.target_table}" in tables.BY_NAME}:
+        owners = target, shared_with.get(target)
+        named = {f"/{row.path}" for row in sample.element_mappings if row.target_table in owners}
+        fields = [field for field in tables.BY_NAME[f"fact_{target}"].fields if not field.entity]
+        paths = {path.removeprefix("../") for field in fields for path in field.paths} - {"_text"}
+        unknown += [(target, path) for path in paths if not any(each.endswith(f"/{path}") for each in named)]
+    assert unknown == []
+
+
+def test_control_totals_of_a_hand_written_invoice(spark, sample, tmp_path):
+    event = "<Type><Code>ETA</Code><Description>Arrival</Description></Type><DateTime>2025-07-09T08:00</DateTime>"
+    body = f"""<DataContext><TriggerCount>4</TriggerCount>{collection("DataSource", "<Type>Ab</Type><Key>K</Key>")}
+        </DataContext><LocalTotal>12.5</LocalTotal><LocalVATAmount>2.25</LocalVATAmount><IsPrinted>true</IsPrinted>
+        <DueDate>2025-08-01</DueDate>{collection("Date", event)}<JobCosting><TotalCost>7.5</TotalCost></JobCosting>
+        <NoteCollection Content="Partial"><Note><NoteText>né😀</NoteText></Note><Note/></NoteCollection>
+        <MessageNumberCollection><MessageNumber Type="T1">12345</MessageNumber></MessageNumberCollection>"""
+    write_inbox(tmp_path / "inbox_files.parquet", [("AR_1.xml", "20250701", None, invoice("N00001", body))])
+    shutil.copy(f"{sample.location}/element_mappings.parquet", tmp_path)
+    totals = load_control_totals(spark, str(tmp_path))
+    assert totals.select("target_table").distinct().count() == 16
+    assert_rows(
+        totals.where("filled > 0").selectExpr("field", "row_count", "filled", "double(total)"),
+        [
+            ("Number", 1, 1, 6.0),
+            ("DataContext/TriggerCount", 1, 1, 4.0),
+            ("DataContext/DataSourceCollection/DataSource/Type", 1, 1, 2.0),
+            ("DataContext/DataSourceCollection/DataSource/Key", 1, 1, 1.0),
+            ("LocalTotal", 1, 1, 12.5),
+            ("LocalVATAmount", 1, 1, 2.25),
+            ("IsPrinted", 1, 1, 1.0),
+            ("DueDate", 1, 1, 20250801.0),
+            ("TotalCost", 1, 1, 7.5),
+            ("Type/Code", 1, 1, 3.0),
+            ("Type/Description", 1, 1, 7.0),
+            ("DateTime", 1, 1, 16.0),
+            ("DateTime", 1, 1, 20250709.0),
+            ("@Content", 2, 2, 14.0),
+            ("NoteText", 2, 1, 3.0),
+            ("MessageNumber", 1, 1, 5.0),
+            ("MessageNumber/@Type", 1, 1, 2.0),
+        ],
+    )
