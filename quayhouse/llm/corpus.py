@@ -27,15 +27,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def words(text: str) -> str:
-    """SQL for the words of a text: its runs of anything but ASCII white space. Null has none.
+def split_at_spaces(text: str) -> str:
+    """SQL for the pieces of a text between its ASCII white space characters, empty ones included.
 
-    Splitting at one character takes a fraction of the time of matching `WORD`.
+    Splitting at one character takes a fraction of the time of matching `WORD`, and looking for a character a
+    fraction of the time of replacing it. `text` is evaluated several times, so it should be cheap.
     """
-    spaced = f"coalesce({text}, '')"
-    for code in range(0x09, 0x0E):
-        spaced = f"replace({spaced}, char({code}), ' ')"
-    return f"array_remove(split({spaced}, ' '), '')"
+    unusual = " OR ".join(f"contains({text}, char({ord(space)}))" for space in "\t\v\f\r")
+    spaced = rf"""CASE WHEN {unusual} THEN regexp_replace({text}, r'[\x09-\x0D]', ' ')
+                       WHEN contains({text}, '\n') THEN replace({text}, '\n', ' ')
+                       ELSE coalesce({text}, '') END"""
+    return f"split({spaced}, ' ')"
+
+
+def words(text: str) -> str:
+    """SQL for the words of a text: its runs of anything but ASCII white space. Null has none."""
+    return f"array_remove({split_at_spaces(text)}, '')"
 
 
 def bind(body: str, **values: str) -> str:
