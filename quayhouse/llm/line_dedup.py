@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.llm.corpus import WORD, bind, bundle, document_key, words
+from quayhouse.llm.corpus import WORD, bind, bundle, document_key, split_at_spaces, words
 from quayhouse.llm.steps import with_rising_ids, workspace
 from quayhouse.operators.joins import join_back, union_all
 from quayhouse.operators.picking import first_per, top_per
@@ -69,31 +69,46 @@ def _rarity_table(texts: DataFrame, slots: int) -> DataFrame:
     return counts.selectExpr(f"transform(sort_array(collect_list({packed})), it -> tinyint(it % 128)) AS levels")
 
 
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """For each line with a word: its place, a `fingerprint` of its text, and the distinct `hashes` of its words.
+
+    Spark interprets all that stands inside a call with a lambda, arguments included. The closing generator keeps
+    these expressions out of later ones, so that the set is built by compiled code.
+    """
+    lines = texts.selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)").where(f"line RLIKE r'{WORD}'")
+    hashes = f"array_distinct(transform({split_at_spaces('line')}, word -> xxhash64(word)))"
+    hashed = lines.selectExpr("*", "unhex(md5(line)) AS fingerprint", f"array_remove({hashes}, xxhash64('')) AS found")
+    return hashed.selectExpr("doc_key", "line_no", "fingerprint", "explode(array(found)) AS hashes")
+
+
+def _bitmap(half: int) -> str:
+    """SQL for one half of a bitmap of 128 bits, in which each of the `bit_numbers` flips its bit."""
+    masks = ", ".join(f"shiftleft(1L, {number // 2})" if number % 2 == half else "0L" for number in range(128))
+    return f"aggregate(bit_numbers, 0L, (bits, number) -> bits ^ get(array({masks}), number))"
+
+
 def _sketch_lines(texts: DataFrame, rarity: DataFrame, slots: int, jaccard: _Jaccard) -> DataFrame:
-    """For each line with a word: its place, a `fingerprint` of its text, and what the filters need of its word set.
+    """The place and `fingerprint` of each line with a word, and what the filters need of its word set.
 
     A token is a word's hash under its level of frequency, so sorting a line's tokens puts the rarest first.
     """
-    lines = texts.selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)").where(f"line RLIKE r'{WORD}'")
-    hashes = F.expr(f"array_distinct(transform({words('line')}, word -> xxhash64(word)))")
 
     def tokens(levels):
         def token(hashed):
             level = F.coalesce(F.get(levels, hashed.bitwiseAND(slots - 1).cast("int")).cast("long"), F.lit(0))
             return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-        return F.transform(hashes, token)
+        return F.transform("hashes", token)
 
     # The table is used only once, so the optimizer puts it straight into the expression and not into every row.
-    lines = lines.withColumn("levels", rarity.scalar())
+    lines = _hash_lines(texts).withColumn("levels", rarity.scalar())
     rarest_first = F.sort_array(F.transform(F.array("levels"), tokens)[0]).alias("tokens")
-    ordered = lines.select("doc_key", "line_no", F.unhex(F.md5("line")).alias("fingerprint"), rarest_first)
-    flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({} & 1L, int(shiftright(token, 1) & 63)))"
+    bit_numbers = F.expr("transform(hashes, it -> shiftrightunsigned(it, 57))").cast("array<int>").alias("bit_numbers")
     prefix = jaccard.prefix("size(tokens)")
-    return ordered.selectExpr(
+    return lines.select("doc_key", "line_no", "fingerprint", rarest_first, bit_numbers).selectExpr(
         *("doc_key", "line_no", "fingerprint", "size(tokens) AS size"),
-        f"{flips.format('~token')} AS even_bits",
-        f"{flips.format('token')} AS odd_bits",
+        f"{_bitmap(0)} AS even_bits",
+        f"{_bitmap(1)} AS odd_bits",
         f"transform(slice(tokens, 1, {prefix}), token -> token & {2**40 - 1}) AS prefix",
         f"xxhash64(slice(tokens, {prefix}, 2)) AS crowd",
     )
