@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 class MinHash:
     """`bands` times `rows` hash functions, of whose minima a signature keeps the low `bits`.
 
-    With the defaults a signature has 40 bytes, and of ten million pairs with similarity 0.8, three share no band.
+    With the defaults a signature has 40 bytes, and of a million pairs with similarity 0.8, three share no band.
     """
 
     bands: int = 32
