@@ -235,7 +235,7 @@ def refresh_sub_shipment_legs(data):
 
 def sub_shipment_dates(data):
     def read(d, sub):
-        dates = [_date(date) for date in members(sub, "Date")]
+        dates = [event_date(date) for date in members(sub, "Date")]
         return firsts(dates, tuple) if d.is_invoice else dates
 
     return refreshed(data, "Date", read, lambda sub: {})
@@ -389,24 +389,25 @@ def _replaced(data, listed, read, offers=None):
     ]
 
 
-def _date(date):
+def event_date(date):
     code, description, value = _texts(date, "Type/Code Type/Description Value")
     stamp = text(date, "DateTime") or (value if re.match(r"\d{4}-\d\d-\d\dT\d\d:\d\d", value or "", re.ASCII) else None)
     return code if code or description else text(date, "Type"), *moment(stamp)
 
 
-def merge_event_dates(data):
-    def listed(d):
-        return (
-            firsts(children(d.header("DateCollection"), "Date"), _date) if d.is_invoice else members(d.shipment, "Date")
-        )
+def _own_dates(d):
+    if d.is_invoice:
+        return firsts(children(d.header("DateCollection"), "Date"), event_date)
+    return members(d.shipment, "Date")
 
+
+def merge_event_dates(data):
     def read(d, date):
-        code, *stamp = _date(date)
+        code, *stamp = event_date(date)
         estimate = token_flag(text(date, "IsEstimate"))
         return code, text(date, "Type/Description"), *stamp, *_texts(date, "DateTime Value TimeZone"), estimate
 
-    return _replaced(data, listed, read)
+    return _replaced(data, _own_dates, read)
 
 
 def merge_embedded_shipment_dates(data):
@@ -414,10 +415,10 @@ def merge_embedded_shipment_dates(data):
     for d in data.documents("AR"):
         listed = members(d.shipment, "Date") + children(d.header("DateCollection"), "Date")
         if d.ref and listed:
-            carried = {_date(date) for sub in d.subs for date in members(sub, "Date")}
-            kept[d.ref] = [date for date in firsts(listed, _date) if _date(date) not in carried]
+            carried = {event_date(date) for sub in d.subs for date in members(sub, "Date")}
+            kept[d.ref] = [date for date in firsts(listed, event_date) if event_date(date) not in carried]
     return [
-        (ref, position, *_date(date), token_flag(text(date, "IsEstimate")))
+        (ref, position, *event_date(date), token_flag(text(date, "IsEstimate")))
         for ref, dates in kept.items()
         for position, date in enumerate(dates, 1)
     ]
@@ -540,3 +541,122 @@ def merge_bridges(data):
         for role in members(d.context, "RecipientRole") if d.is_invoice else []:
             links.add(("invoice_recipient_role", d.key, clean(role, "Code"), ""))
     return [link for link in links if link[2]]
+
+
+def _own_members(data, listed, offers=None):
+    return [(d, member) for d in data.last(offers=offers or listed) for member in listed(d)]
+
+
+def _sub_members(data, listed):
+    return [(d, member) for _, _, d, sub in final_subs(data) if d for member in listed(d, sub)]
+
+
+def _refreshed_members(data, name, distinct):
+    def read(d, sub):
+        return [(d, member) for member in distinct(d, members(sub, name))]
+
+    return [row[-2:] for row in refreshed(data, name, read, lambda sub: {})]
+
+
+def _delivered_legs(data):
+    def of_invoice(d):
+        own = [leg for leg in d.collected("TransportLeg") if d.outside(leg, "Shipment", "SubShipment")]
+        return _distinct_legs(d, own)
+
+    routes = {(d.ref, d.family): d for d in data.documents() if d.ref and members(d.shipment, "TransportLeg")}
+    return [
+        *_own_members(data, of_invoice, lambda d: d.is_invoice),
+        *((d, leg) for d in routes.values() for leg in _distinct_legs(d, members(d.shipment, "TransportLeg"))),
+        *_refreshed_members(data, "TransportLeg", _distinct_legs),
+    ]
+
+
+def _delivered_dates(data):
+    def distinct(d, dates):
+        return firsts(dates, event_date) if d.is_invoice else dates
+
+    embedded = {}
+    for d in data.documents("AR"):
+        if d.ref and (listed := members(d.shipment, "Date") + _own_dates(d)):
+            carried = {event_date(date) for sub in d.subs for date in members(sub, "Date")}
+            embedded[d.ref] = [(d, date) for date in distinct(d, listed) if event_date(date) not in carried]
+    return _own_members(data, _own_dates) + sum(embedded.values(), []) + _refreshed_members(data, "Date", distinct)
+
+
+def _delivered_cargo(data, name, identity=id):
+    def listed(d):
+        of_all_levels = [member for level in (d.shipment, *d.subs) for member in members(level, name)]
+        return firsts(of_all_levels, identity) if d.is_invoice else members(d.shipment, name)
+
+    own = _own_members(data, listed, lambda d: d.shipment is not None if d.is_invoice else listed(d))
+    return own + _sub_members(data, lambda d, sub: members(sub, name))
+
+
+def _delivered_charge_lines(data):
+    def distinct(level):
+        return firsts(members(find(level, "JobCosting"), "ChargeLine"), _charge)
+
+    stored = [
+        ((invoice, r.display_sequence, r.charge_code or None), None, None)
+        for invoice, lines in data.under("fact_charge_lines", "invoice_key").items()
+        for r in lines
+    ]
+    billed = [
+        ((d.key, *_charge(line)), d, line)
+        for d in data.documents("AR")
+        for costing in (_own_costing(d), *(find(sub, "JobCosting") for sub in d.subs))
+        for line in members(costing, "ChargeLine")
+    ]
+    return [
+        *((d, line) for _, d, line in firsts(stored + billed, lambda row: row[0]) if d),
+        *_own_members(data, lambda d: [] if d.is_invoice else distinct(d.shipment)),
+        *_sub_members(data, lambda d, sub: distinct(sub)),
+    ]
+
+
+def _delivered_costings(data):
+    def offered(d):
+        own = _own_costing(d) if d.is_invoice else find(d.shipment, "JobCosting")
+        of_subs = [costing for sub in d.subs for costing in children(sub, "JobCosting")[:1]]
+        return [own] if own is not None else [of_subs] if d.is_invoice and of_subs else []
+
+    return _own_members(data, offered) + _sub_members(data, lambda d, sub: children(sub, "JobCosting")[:1])
+
+
+def delivered_rows(data):
+    """Per fact, the document and element of each row that a full load leaves. A roll-up has a list of elements."""
+
+    def references(d):
+        return d.collected("AdditionalReference") if d.is_invoice else members(d.shipment, "AdditionalReference")
+
+    def container(box):
+        return *_texts(box, "ContainerJobID ContainerNumber"), whole(text(box, "Link"))
+
+    messages = [
+        ((d.family, d.key, message.get("Type") or None, text(message)), d, message)
+        for d in data.documents()
+        for message in children(d.first("MessageNumberCollection"), "MessageNumber")
+        if text(message)
+    ]
+    journals = [(identity, d, journal) for identity, d, *_, journal in _journals(data)]
+    details = {identity: (d, own) for identity, d, j in journals if (own := members(j, "PostingJournalDetail"))}
+    return {
+        "invoices": [(d, None) for d in data.last("AR")],
+        "shipments": [(d, d.shipment) for d in governing(data, data.names["shipment_key"].values()).values() if d],
+        "sub_shipments": _sub_members(data, lambda d, sub: [sub]),
+        "containers": _delivered_cargo(data, "Container", container),
+        "packing_lines": _delivered_cargo(data, "PackingLine"),
+        "transport_legs": _delivered_legs(data),
+        "charge_lines": _delivered_charge_lines(data),
+        "job_costing": _delivered_costings(data),
+        "posting_journals": [row[1:] for row in firsts(journals, lambda row: row[0])],
+        "posting_details": [(d, detail) for d, own in details.values() for detail in own],
+        "additional_references": _own_members(data, references)
+        + _sub_members(data, lambda d, sub: members(sub, "AdditionalReference")),
+        "message_numbers": [row[1:] for row in firsts(messages, lambda row: row[0])],
+        "event_dates": _delivered_dates(data),
+        "milestones": _own_members(data, milestones_of)
+        + _sub_members(data, lambda d, sub: [] if d.is_invoice else members(sub, "Milestone")),
+        "exceptions": _own_members(data, lambda d: d.all("Exception")),
+        "notes": _own_members(data, lambda d: d.collected("Note")),
+    }

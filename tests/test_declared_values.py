@@ -2,10 +2,14 @@
 
 import re
 import shutil
+from pathlib import Path
+
+import pytest
 
 from quayhouse.jobs.loads import load_control_totals, load_value_report
 from quayhouse.model import tables
-from tests.brute_force.terms import calendar, day, is_number, number, squeeze, whole
+from tests.brute_force.terms import Folder, calendar, day, is_number, number, squeeze, whole
+from tests.brute_force.totals import control_totals
 from tests.compare import assert_rows
 from tests.documents import collection, invoice
 from tests.made_up import write_inbox
@@ -116,3 +120,11 @@ def test_control_totals_of_a_hand_written_invoice(spark, sample, tmp_path):
             ("MessageNumber/@Type", 1, 1, 2.0),
         ],
     )
+
+
+@pytest.mark.parametrize("name", ["sample", "hostile"])
+def test_control_totals_are_those_of_the_documents(spark, request, sample, tmp_path, name):
+    data, mappings = Folder(tmp_path), Path(sample.location, "element_mappings.parquet")
+    for table in {*Path(request.getfixturevalue(name).location).iterdir(), mappings}:
+        (tmp_path / table.name).symlink_to(table)
+    assert_rows(load_control_totals(spark, data.location), control_totals(data))
