@@ -25,6 +25,9 @@ CROWD = 4
 # The earliest lines of a crowd, with which all its others are compared first.
 LEADERS = 32
 
+# Leaders are first sought in this many parts of a crowd, which bounds the rows that meet in one task to choose them.
+CROWD_PARTS = 256
+
 # The join takes the tokens in this many parts, one after the other, which divides its need for disk.
 JOIN_PASSES = 2
 
@@ -133,7 +136,8 @@ def _matched_in_crowds(lines: DataFrame, texts: DataFrame, jaccard: _Jaccard, wo
     crowds = lines.groupBy("crowd").count().where(f"count >= {CROWD}").drop("count")
     members = materialize_counted(join_back(lines.drop("prefix"), crowds, ["crowd"]), "crowds", work)
     members = _with_words(members, texts, work)
-    leaders = top_per(members, ["crowd"], ["line_id"], LEADERS, "rank")
+    nominees = top_per(members, ["crowd", f"pmod(xxhash64(line_id), {CROWD_PARTS})"], ["line_id"], LEADERS, "rank")
+    leaders = top_per(nominees.drop("rank"), ["crowd"], ["line_id"], LEADERS, "rank")
     match = f"a.crowd <=> b.crowd AND a.line_id > b.line_id AND {jaccard.plausible()} AND {jaccard.verified()}"
     return members.alias("a").join(leaders.alias("b"), F.expr(match), "left_semi").select("line_id")
 
