@@ -10,15 +10,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayhouse.llm.corpus import WORD, bind, bundle, document_key, split_at_spaces, words
+from quayhouse.llm.corpus import bind, bundle, document_key, split_at_spaces, words
 from quayhouse.llm.steps import with_rising_ids, workspace
 from quayhouse.operators.joins import join_back, union_all
 from quayhouse.operators.picking import first_per, top_per
-from quayhouse.scratch import Counted, materialize, materialize_counted
+from quayhouse.scratch import Counted, materialize, materialize_counted, materialize_measured
 
 # Words are counted in at most 2 ** RARITY_BITS hash slots. Any order is exact; a better one is only faster.
 RARITY_BITS = 21
 
+# A level is a third of a doubling. Words this far below the commonest one, a thousand times, have their own bitmap.
+RARE_LEVELS = 30
+
 # Lines that agree in the two tokens where their prefix ends are a crowd if there are this many.
 CROWD = 4
 
@@ -32,7 +35,8 @@ CROWD_PARTS = 256
 JOIN_PASSES = 2
 
 _LINES = r"split(text, '\n')"
-_DIFFERING_BITS = "bit_count(a.even_bits ^ b.even_bits) + bit_count(a.odd_bits ^ b.odd_bits)"
+_FINGERPRINT = ("high_print", "low_print")
+_DIFFERING_BITS = "bit_count(a.rare_bits ^ b.rare_bits) + bit_count(a.common_bits ^ b.common_bits)"
 
 
 @dataclass(frozen=True)
@@ -60,71 +64,91 @@ class _Jaccard:
         return f"{self.reached_with('least(a.size, b.size)')} AND {by_bitmap}"
 
     def verified(self) -> str:
-        overlap = "size(array_intersect(a.words, b.words))"
-        return f"{overlap} * {self.above + self.below}L >= (bigint(size(a.words)) + size(b.words)) * {self.above}"
+        """Whether the lines of `a` and `b` are similar, by their words themselves."""
+        shared, either = "size(array_intersect(these, those))", "size(array_union(these, those))"
+        similar = f"{shared} * {self.below}L >= {either} * {self.above}L"
+        return bind(similar, these=words("a.line"), those=words("b.line"))
+
 
+@dataclass(frozen=True)
+class _Rarity:
+    """`table` is one row with the array `levels`: for each slot, the logarithm of how often the corpus has its words.
 
-def _rarity_table(texts: DataFrame, slots: int) -> DataFrame:
-    """One row with the array `levels`: for each slot, the logarithm of how often the corpus has its words."""
-    used = texts.selectExpr(f"explode({words('text')}) AS word").selectExpr(f"xxhash64(word) & {slots - 1} AS slot")
-    counts = used.union(texts.sparkSession.range(slots)).groupBy("slot").count()
-    packed = "int(slot * 128 + least(127, 3 * log2(count)))"
-    return counts.selectExpr(f"transform(sort_array(collect_list({packed})), it -> tinyint(it % 128)) AS levels")
+    `blank` is the token of the empty piece between two spaces, and the tokens of rare words lie below `divide`.
+    """
 
+    table: DataFrame
+    slots: int
+    blank: int
+    divide: int
 
-def _hash_lines(texts: DataFrame) -> DataFrame:
-    """For each line with a word: its place, a `fingerprint` of its text, and the distinct `hashes` of its words.
 
-    Spark interprets all that stands inside a call with a lambda, arguments included. The closing generator keeps
-    these expressions out of later ones, so that the set is built by compiled code.
-    """
-    lines = texts.selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)").where(f"line RLIKE r'{WORD}'")
-    hashes = f"array_distinct(transform({split_at_spaces('line')}, word -> xxhash64(word)))"
-    hashed = lines.selectExpr("*", "unhex(md5(line)) AS fingerprint", f"array_remove({hashes}, xxhash64('')) AS found")
-    return hashed.selectExpr("doc_key", "line_no", "fingerprint", "explode(array(found)) AS hashes")
+def _has_word(line: str) -> str:
+    return rf"trim(LEADING ' \t\u000B\u000C\r' FROM {line}) != ''"
 
 
-def _bitmap(half: int) -> str:
-    """SQL for one half of a bitmap of 128 bits, in which each of the `bit_numbers` flips its bit."""
-    masks = ", ".join(f"shiftleft(1L, {number // 2})" if number % 2 == half else "0L" for number in range(128))
-    return f"aggregate(bit_numbers, 0L, (bits, number) -> bits ^ get(array({masks}), number))"
+def _slot(word: str, slots: int) -> str:
+    return f"hash({word}) & {slots - 1}"
 
 
-def _sketch_lines(texts: DataFrame, rarity: DataFrame, slots: int, jaccard: _Jaccard) -> DataFrame:
-    """The place and `fingerprint` of each line with a word, and what the filters need of its word set.
+def _token(word: str, slots: int) -> str:
+    """SQL for a word's hash under its level, so that sorting a line's tokens puts the rarest first."""
+    return f"shiftleft(bigint(levels[{_slot(word, slots)}]), 56) | shiftrightunsigned(xxhash64({word}), 8)"
 
-    A token is a word's hash under its level of frequency, so sorting a line's tokens puts the rarest first.
-    """
 
-    def tokens(levels):
-        def token(hashed):
-            level = F.coalesce(F.get(levels, hashed.bitwiseAND(slots - 1).cast("int")).cast("long"), F.lit(0))
-            return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+def _count_words(lines: DataFrame, slots: int, work: str) -> _Rarity:
+    used = lines.selectExpr(f"explode({split_at_spaces('line')}) AS word").where("word != ''")
+    counts = used.groupBy(F.expr(f"{_slot('word', slots)} AS slot")).count()
+    counts = lines.sparkSession.range(slots).selectExpr("int(id) AS slot").join(counts, "slot", "left")
+    packed = "int(slot * 128 + least(127, 3 * log2(1 + coalesce(count, 0))))"
+    levels = counts.selectExpr(f"transform(sort_array(collect_list({packed})), it -> tinyint(it % 128)) AS levels")
+    blank = _token("''", slots)
+    table, measured = materialize_measured(levels, "rarity", work, blank=f"max({blank})", top="max(array_max(levels))")
+    # Parquet forgets that no level is null, and only arrays without nulls are sorted as plain numbers.
+    table = table.selectExpr("transform(levels, it -> coalesce(it, 0Y)) AS levels")
+    return _Rarity(table, slots, measured["blank"], (measured["top"] - RARE_LEVELS) << 56)
 
-        return F.transform("hashes", token)
 
+def _bitmap(tokens: str) -> str:
+    """SQL for 64 bits, of which each token flips one."""
+    masks = ", ".join(f"shiftleft(1L, {bit})" for bit in range(64))
+    return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ array({masks})[token & 63])"
+
+
+def _sketch_lines(lines: DataFrame, rarity: _Rarity, jaccard: _Jaccard) -> DataFrame:
+    """The place and 128-bit fingerprint of each line, and what the filters need of its word set.
+
+    Spark interprets lambdas, so a word passes through only two: one makes its token and one flips its bit. The
+    divide is sorted along with the tokens, and its position tells where the rare ones end.
+    """
     # The table is used only once, so the optimizer puts it straight into the expression and not into every row.
-    lines = _hash_lines(texts).withColumn("levels", rarity.scalar())
-    rarest_first = F.sort_array(F.transform(F.array("levels"), tokens)[0]).alias("tokens")
-    bit_numbers = F.expr("transform(hashes, it -> shiftrightunsigned(it, 57))").cast("array<int>").alias("bit_numbers")
+    found = bind(f"transform({split_at_spaces('line')}, word -> {_token('word', rarity.slots)})", levels="rarity")
+    ordered = lines.withColumn("rarity", F.coalesce(rarity.table.scalar(), F.array())).selectExpr(
+        *("doc_key", "line_no", "xxhash64(line) AS high_print", "xxhash64(1, line) AS low_print"),
+        f"sort_array(array_remove(array_distinct({found}), {rarity.blank}L) || array({rarity.divide}L)) AS divided",
+    )
+    parted = ordered.selectExpr(
+        "*",
+        f"array_remove(divided, {rarity.divide}L) AS tokens",
+        f"int(array_position(divided, {rarity.divide}L)) - 1 AS n_rare",
+    )
     prefix = jaccard.prefix("size(tokens)")
-    return lines.select("doc_key", "line_no", "fingerprint", rarest_first, bit_numbers).selectExpr(
-        *("doc_key", "line_no", "fingerprint", "size(tokens) AS size"),
-        f"{_bitmap(0)} AS even_bits",
-        f"{_bitmap(1)} AS odd_bits",
+    return parted.selectExpr(
+        *("doc_key", "line_no", *_FINGERPRINT, "size(tokens) AS size"),
+        f"{_bitmap('slice(tokens, 1, n_rare)')} AS rare_bits",
+        f"{_bitmap('slice(tokens, n_rare + 1, size(tokens))')} AS common_bits",
         f"transform(slice(tokens, 1, {prefix}), token -> token & {2**40 - 1}) AS prefix",
         f"xxhash64(slice(tokens, {prefix}, 2)) AS crowd",
     )
 
 
-def _with_words(lines: Counted, texts: DataFrame, work: str) -> DataFrame:
-    """Some lines with their distinct `words`, read again from their documents."""
+def _with_text(lines: Counted, texts: DataFrame, work: str) -> DataFrame:
+    """Some lines with their text as `line`, read again from their documents."""
     line = F.struct(*lines.rows.drop("doc_key").columns)
     wanted = lines.rows.groupBy("doc_key").agg(F.collect_list(line).alias("wanted"))
-    word_set = f"array_distinct({words('lines[it.line_no]')})"
-    found = bind(f"transform(wanted, it -> struct(it, {word_set} AS words))", lines=_LINES)
-    fetched = texts.join(lines.few(wanted), "doc_key").selectExpr(f"inline({found}) AS (it, words)")
-    return materialize(first_per(fetched.select("it.*", "words"), ["line_id"], ["line_no"]), "words", work)
+    found = bind("transform(wanted, it -> struct(it, lines[it.line_no] AS line))", lines=_LINES)
+    fetched = texts.join(lines.few(wanted), "doc_key").selectExpr(f"inline({found}) AS (it, line)")
+    return materialize(first_per(fetched.select("it.*", "line"), ["line_id"], ["line_no"]), "line-texts", work)
 
 
 def _matched_in_crowds(lines: DataFrame, texts: DataFrame, jaccard: _Jaccard, work: str) -> DataFrame:
@@ -134,8 +158,9 @@ def _matched_in_crowds(lines: DataFrame, texts: DataFrame, jaccard: _Jaccard, wo
     it leaves open go through the full join like all others.
     """
     crowds = lines.groupBy("crowd").count().where(f"count >= {CROWD}").drop("count")
-    members = materialize_counted(join_back(lines.drop("prefix"), crowds, ["crowd"]), "crowds", work)
-    members = _with_words(members, texts, work)
+    crowds = materialize_counted(crowds, "crowds", work)
+    members = materialize_counted(join_back(lines.drop("prefix"), crowds.few(crowds.rows), ["crowd"]), "members", work)
+    members = _with_text(members, texts, work)
     nominees = top_per(members, ["crowd", f"pmod(xxhash64(line_id), {CROWD_PARTS})"], ["line_id"], LEADERS, "rank")
     leaders = top_per(nominees.drop("rank"), ["crowd"], ["line_id"], LEADERS, "rank")
     match = f"a.crowd <=> b.crowd AND a.line_id > b.line_id AND {jaccard.plausible()} AND {jaccard.verified()}"
@@ -149,15 +174,15 @@ def _candidates(lines: DataFrame, settled: Counted, jaccard: _Jaccard, part: int
     lines. Two settled lines never meet.
     """
 
-    def postings(how: str, length: str) -> DataFrame:
-        some = lines.join(settled.few(settled.rows), "line_id", how)
+    def postings(some: DataFrame, length: str, *also: str) -> DataFrame:
         tokens = f"posexplode(slice(prefix, 1, {length})) AS (position, token)"
-        columns = ("line_id", "size", "even_bits", "odd_bits")
+        columns = ("line_id", "size", "rare_bits", "common_bits", *also)
         return some.selectExpr(*columns, tokens).where(f"token % {JOIN_PASSES} = {part}")
 
-    probes = postings("left_anti", "size(prefix)")
-    index = postings("left_anti", jaccard.short_prefix("size")).withColumn("settled", F.lit(False))
-    index = index.union(postings("left_semi", "size(prefix)").withColumn("settled", F.lit(True)))
+    probes = postings(lines.join(settled.few(settled.rows), "line_id", "left_anti"), "size(prefix)")
+    marked = lines.join(settled.few(settled.rows.withColumn("settled", F.lit(True))), "line_id", "left")
+    indexed = f"if(settled, size(prefix), {jaccard.short_prefix('size')})"
+    index = postings(marked.fillna({"settled": False}), indexed, "settled")
     by_position = jaccard.reached_with("least(a.size - a.position, b.size - b.position)")
     wanted = "if(b.settled OR a.size = b.size, b.line_id < a.line_id, b.size < a.size)"
     match = f"a.token = b.token AND {by_position} AND {jaccard.plausible()} AND {wanted}"
@@ -178,7 +203,7 @@ def _matched_by_join(lines: DataFrame, settled: Counted, texts: DataFrame, jacca
     pairs = union_all(parts)
     involved = pairs.selectExpr("explode(array(later, earlier)) AS line_id").distinct()
     places = lines.select("line_id", "doc_key", "line_no").join(involved, "line_id")
-    sets = _with_words(materialize_counted(places, "involved", work), texts, work)
+    sets = _with_text(materialize_counted(places, "involved", work), texts, work)
 
     def verified(some: DataFrame) -> DataFrame:
         both = some.join(sets.alias("b"), F.expr("earlier = b.line_id"))
@@ -210,13 +235,16 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, carry: tuple[str, ...]
     texts = docs.select(document_key(), "text")
     slots = 2 ** min(RARITY_BITS, docs.count().bit_length() + 4)
     with workspace(docs.sparkSession) as work:
-        rarity = materialize(_rarity_table(texts, slots), "rarity", work)
-        order = ["doc_key", "line_no"]
-        firsts = first_per(_sketch_lines(texts, rarity, slots, jaccard), ["fingerprint"], order)
-        lines = with_rising_ids(firsts.drop("fingerprint"), order, "line_id", work).rows
+        every_line = texts.selectExpr("doc_key", f"posexplode({_LINES}) AS (line_no, line)").where(_has_word("line"))
+        sketches = _sketch_lines(every_line, _count_words(every_line, slots, work), jaccard)
+        firsts = first_per(sketches, _FINGERPRINT, ["doc_key", "line_no"]).drop(*_FINGERPRINT)
+        # The order of the keys, spelled out: Spark sorts by a leading number much faster than by a struct.
+        order = [F.asc_nulls_last("doc_key.doc_id"), "doc_key.digest", "line_no"]
+        lines = with_rising_ids(firsts, order, "line_id", work).rows
         settled = materialize_counted(_matched_in_crowds(lines, texts, jaccard, work), "settled", work)
         matched = settled.rows.union(_matched_by_join(lines, settled, texts, jaccard, work))
-        staying = lines.join(matched, "line_id", "left_anti").groupBy("doc_key")
+        matched = materialize_counted(matched, "all-matched", work)
+        staying = lines.join(matched.few(matched.rows), "line_id", "left_anti").groupBy("doc_key")
         staying = materialize(staying.agg(F.expr("collect_list(line_no) AS staying")), "staying-lines")
 
     rewritten = bind(
@@ -226,7 +254,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, carry: tuple[str, ...]
                    coalesce(removed, array()) AS removed_lines)""",
         lines=_LINES,
         numbers="transform(lines, (line, n) -> n)",
-        worded=f"filter(numbers, n -> lines[n] RLIKE r'{WORD}')",
+        worded=f"filter(numbers, n -> {_has_word('lines[n]')})",
         removed="array_except(worded, coalesce(staying, array()))",
     )
     keyed = docs.select(document_key(), bundle(carry, "carried"), "text")
