@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -50,6 +51,22 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, monkeypatch, thresho
     assert Counter(map(tuple, found)) == Counter((row[0], *expected[row[:2]]) for row in rows)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sketches_have_true_sizes_and_never_overstate_a_difference(spark, configure, monkeypatch, tmp_path, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    monkeypatch.setattr(line_dedup, "RARE_LEVELS", 12)
+    texts = [line for row in confusable_rows() for line in (row[1] or "").split("\n") if words_of(line)]
+    texts += ["  p  q ", "q\x0b\x0cp\r"]
+    lines = spark.createDataFrame(enumerate(texts), "line_no INT, line STRING").selectExpr("*", "0 AS doc_key")
+    rarity = line_dedup._count_words(lines, 1024, str(tmp_path))
+    sketches = line_dedup._sketch_lines(lines, rarity, line_dedup._Jaccard(4, 5)).collect()
+    assert [row.size for row in sketches] == [len(set(words_of(texts[row.line_no]))) for row in sketches]
+    assert any(row.rare_bits and row.common_bits for row in sketches)
+    bitmaps = {(frozenset(words_of(texts[row.line_no])), row.rare_bits, row.common_bits) for row in sketches}
+    for (these, *own), (those, *other) in combinations(bitmaps, 2):
+        assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(own, other)) <= len(these ^ those)
+
+
 def test_the_sample_loses_the_same_lines(spark):
     expected = by_all_pairs([(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.001")])
     found = deduplicated_lines(spark, sample_folder("sf0.001")).collect()
