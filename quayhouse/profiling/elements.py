@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayhouse.functions.dates import DATE_FORM
-from quayhouse.functions.sketches import distinct_estimate, distinct_sketch
+from quayhouse.functions.sketches import MANY_SKETCHES, distinct_estimate, distinct_sketch
 from quayhouse.functions.values import matches
 from quayhouse.model import layout
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.scratch import materialize_counted
+from quayhouse.scratch import materialize, materialize_counted
+from quayhouse.session import tuned
 from quayhouse.sources.documents import read_documents
 from quayhouse.sources.elements import AllElements, ReadBy, document_elements
 from quayhouse.sources.inbox import inbox_of
@@ -122,7 +123,7 @@ def approx_element_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, per family and path, the exact number of texts, their greatest length and the estimate.
     """
-    return (
+    profile = (
         document_elements(inbox_of(spark, data_dir).files(), "child_count", "text")
         .where("child_count = 0 AND text IS NOT NULL")
         .groupBy("family", "path")
@@ -132,3 +133,5 @@ def approx_element_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"{distinct_estimate(distinct_sketch('text'))} AS distinct_values"),
         )
     )
+    with tuned(spark, MANY_SKETCHES):
+        return materialize(profile, "cardinality")
