@@ -5,7 +5,6 @@ Without it, they follow from the types of the model's own columns and the few le
 """
 
 from collections.abc import Iterable
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from quayhouse.model import layout, limits, records, tables
 from quayhouse.model.fields import INT, Field
 from quayhouse.sources.elements import element_paths
 from quayhouse.sources.forest import Forest
-from quayhouse.sources.selectors import Matches, all_children, anywhere, child, first, outside
+from quayhouse.sources.selectors import all_children, anywhere, child, first, outside
 from quayhouse.warehouse.store import Snapshot
 
 # What the first name of a path finds, from the root.
@@ -76,23 +75,21 @@ class DeclaredValues:
 
     def _selected(self, forest: Forest, roots: np.ndarray) -> dict[tuple[str, str], list[np.ndarray]]:
         """The elements found, by declared type and attribute. Paths share their common steps."""
-
-        @cache
-        def below(steps: tuple[str, ...]) -> Matches:
-            return all_children(forest, found(steps))
-
-        @cache
-        def found(steps: tuple[str, ...]) -> np.ndarray:
-            if steps in self.starts:
-                return self.starts[steps](forest, roots).elements
-            children = below(steps[:-1])
-            owners, elements = children.take(forest.has_name(children.elements, steps[-1]))
-            return elements if steps[-2] == f"{steps[-1]}Collection" else elements[np.diff(owners, prepend=-1) > 0]
-
-        selected = {("date", ""): [roots[:0]]}
+        found = {start: select(forest, roots).elements for start, select in self.starts.items()}
+        below, selected = {}, {("date", ""): [roots[:0]]}
         for family, scope, path, declared_type in self.declarations:
             path, _, attribute = path.partition("/@")
-            selected.setdefault((declared_type, attribute), []).append(found((family, scope, *path.split("/"))))
+            start, *names = path.split("/")
+            steps = (family, scope, start)
+            for name in names:
+                above, steps = steps, (*steps, name)
+                if above not in below:
+                    below[above] = all_children(forest, found[above])
+                if steps not in found:
+                    owners, elements = below[above].take(forest.has_name(below[above].elements, name))
+                    takes_all = above[-1] == f"{name}Collection"
+                    found[steps] = elements if takes_all else elements[np.diff(owners, prepend=-1) > 0]
+            selected.setdefault((declared_type, attribute), []).append(found[steps])
         return selected
 
     def read(self, forest: Forest, roots: np.ndarray) -> pa.ListArray:
