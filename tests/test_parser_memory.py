@@ -4,6 +4,8 @@ import gc
 import weakref
 
 from quayhouse.quality.declarations import Declaration, DeclaredValues
+from quayhouse.sources import xml_reader
+from quayhouse.sources.documents import read_documents
 from quayhouse.sources.forest import Forest
 from tests.documents import invoice
 
@@ -19,3 +21,19 @@ def test_checked_files_are_freed_without_waiting_for_the_cycle_collector():
         assert alive() is None
     finally:
         gc.enable()
+
+
+def test_a_long_task_reaches_python_in_small_batches(spark, monkeypatch, configure):
+    read_batch = xml_reader.read_batch
+
+    def bounded(contents, shape):
+        if contents.get_total_buffer_size() > 5 << 20:
+            raise MemoryError("The worker holds more than a slice")
+        return read_batch(contents, shape)
+
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    monkeypatch.setattr(xml_reader, "read_batch", bounded)
+    files = spark.range(400, numPartitions=1).selectExpr(
+        "'20250701' AS folder", "concat('AR_', id, '.xml') AS file_name", f"'{invoice('N1', 'x' * 50_000)}' AS content"
+    )
+    assert read_documents(files).count() == 400
