@@ -110,7 +110,7 @@ def merge_posting_details(batch: Batch, plan: Plan) -> Changes:
         return Changes(rows)
     renewed = deliveries.where("delivered IS NOT NULL").select(*_JOURNAL_IDENTITY).distinct()
     stored = _stored_for_invoices(batch, plan.table)
-    return Changes(rows, join_null_safe(stored, renewed, _JOURNAL_IDENTITY, "left_semi"))
+    return Changes(rows, join_null_safe(stored, batch.documents.few(renewed), _JOURNAL_IDENTITY, "left_semi"))
 
 
 INVOICE_CHARGE_LINES = Plan(

@@ -10,7 +10,7 @@ from quayhouse.model.fields import Record
 from quayhouse.model.tables import LOAD_ORDER, Table
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.pruning import Spans
-from quayhouse.scratch import Counted
+from quayhouse.scratch import Counted, CountedBatch
 from quayhouse.warehouse.store import Run, Snapshot
 
 
@@ -34,7 +34,7 @@ class Members:
     counts: Mapping[str, int]
 
     def of(self, sequence: str) -> Counted:
-        return Counted(self.rows.where(f"sequence = '{sequence}'"), self.counts.get(sequence, 0))
+        return CountedBatch(self.rows.where(f"sequence = '{sequence}'"), self.counts.get(sequence, 0))
 
 
 @dataclass(frozen=True)

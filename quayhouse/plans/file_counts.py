@@ -42,6 +42,11 @@ def _counts(rows: DataFrame, table: Table | None, added: str, updated: str = "0"
     return rows.selectExpr(*LOAD_ORDER, name, f"bigint({added}) AS added", f"bigint({updated}) AS updated")
 
 
+def _side(run: Run, rows: DataFrame) -> DataFrame:
+    """One side of a join between rows that grow with the files of a load."""
+    return run.after.for_join(rows, tables.STAGED_FILES)
+
+
 def _set_sizes(documents: DataFrame) -> DataFrame:
     """Each set that a document offers, with its `parent` invoice or shipment and the `size` that would be kept."""
     columns = (*LOAD_ORDER, "family", "table_name", "level", "waybill", "parent")
@@ -60,13 +65,14 @@ def _sets_under_subs(run: Run, sets: DataFrame) -> DataFrame:
         *_BEFORE_ALL, "'stored' AS family", "shipment_ref AS parent", "coalesce(waybill_number, '') AS waybill"
     )
     offered = sets.where(f"table_name = '{tables.SUB_SHIPMENTS.name}'").select(*stored.columns)
-    claims = union_all([offered, stored.join(offered.select("parent").distinct(), "parent", "left_semi")])
+    claims = union_all([offered, stored.join(_side(run, offered.select("parent").distinct()), "parent", "left_semi")])
     claims = claims.groupBy(*LOAD_ORDER, "family", "parent").agg(F.expr("collect_set(waybill) AS waybills"))
-    claims = join_back(claims, claims.groupBy("parent").agg(F.expr(f"min({_TURN}) AS earliest")), ["parent"])
+    firsts = claims.groupBy("parent").agg(F.expr(f"min({_TURN}) AS earliest"))
+    claims = join_back(claims, _side(run, firsts), ["parent"])
     claims = materialize(claims.selectExpr("*", f"family = 'CSL' OR {_TURN} = earliest AS brings"), "claims")
     standing = f"if(brings, struct({_TURN} AS turn, waybills), NULL)"
     claims = greatest_so_far(claims, ["parent"], "folder", ["file_name"], standing, "standing")
-    sets = sets.join(claims.select(*LOAD_ORDER, "brings", "standing.waybills"), list(LOAD_ORDER))
+    sets = sets.join(_side(run, claims.select(*LOAD_ORDER, "brings", "standing.waybills")), list(LOAD_ORDER))
     refreshed = one_of("table_name", [plan.table.name for plan in _SET_PLANS if plan.sets.refreshed])
     refreshes = sets.where(f"NOT brings AND {refreshed} AND array_contains(waybills, waybill)")
     return sets.where("brings").union(last_per(refreshes, [*LOAD_ORDER, "table_name", "waybill"], ["level"]))
@@ -77,7 +83,7 @@ def _costings(run: Run, sets: DataFrame) -> DataFrame:
     level = f"if(parent_kind = 'invoice', {INVOICE_LEVEL}, {SHIPMENT_LEVEL}) AS level"
     stored = views.of_headers(run.before, views.under_headers(run.before, tables.JOB_COSTING))
     rivals = union_all([sets, stored.selectExpr(*_BEFORE_ALL, level, "business_key AS parent")])
-    firsts = rivals.groupBy("level", "parent").agg(F.expr(f"min({_TURN}) AS earliest"))
+    firsts = _side(run, rivals.groupBy("level", "parent").agg(F.expr(f"min({_TURN}) AS earliest")))
     return _counts(join_back(sets, firsts, ["level", "parent"]), None, f"{_TURN} = earliest", f"{_TURN} != earliest")
 
 

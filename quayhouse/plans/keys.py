@@ -26,13 +26,13 @@ from quayhouse.model.sequences import (
     token_entity,
 )
 from quayhouse.model.tables import LOAD_ORDER
-from quayhouse.operators.joins import is_few, join_hot_first, union_all
+from quayhouse.operators.joins import is_few, join_hot_first, shuffled, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.operators.numbering import fits_one_task, number_rows
 from quayhouse.operators.pruning import Spans, bucket_spans, key_buckets, probably_among
 from quayhouse.plans import sets
 from quayhouse.plans.batch import Batch, Members, Plan, Step
-from quayhouse.scratch import Counted, materialize_measured
+from quayhouse.scratch import CountedBatch, materialize_measured
 from quayhouse.warehouse.store import Snapshot
 
 # The entities of which a document is, or has, at most one.
@@ -224,8 +224,9 @@ def key_documents(batch: Batch) -> Batch:
 
     context = Record(field for field in records.CONTEXT_KEYS if field.entity in entities)
     maps = {entity: f"{entity}_keys" for entity in sorted(entities - {*OWN_ENTITIES})}
+    parsed = batch.parsed.rows if is_few(batch.mention_count) else shuffled(batch.parsed.rows)
     keyed = (
-        gathered.join(batch.parsed.rows, list(LOAD_ORDER))
+        gathered.join(parsed, list(LOAD_ORDER))
         .selectExpr("*", *(f"map_from_entries({entries(entity)}) AS {name}" for entity, name in maps.items()))
         .selectExpr(
             *LOAD_ORDER,
@@ -240,7 +241,7 @@ def key_documents(batch: Batch) -> Batch:
     documents, measured = materialize_measured(
         keyed, "documents", batch.work_folder, sets="coalesce(sum(size(targets) + size(sub_offers)), 0)"
     )
-    return replace(batch, documents=Counted(documents, batch.mention_count + measured["sets"]))
+    return replace(batch, documents=CountedBatch(documents, batch.mention_count + measured["sets"]))
 
 
 def _reserve_keys(batch: Batch, plan: Plan) -> Changes:
@@ -248,7 +249,7 @@ def _reserve_keys(batch: Batch, plan: Plan) -> Changes:
     merged = {each.table for each in batch.plans}
     written = [name for name, each in SEQUENCES.items() if each.table in merged]
     gets_row = one_of("sequence", written) if written else "false"
-    members = Counted(batch.members.rows, sum(batch.members.counts.values()))
+    members = CountedBatch(batch.members.rows, sum(batch.members.counts.values()))
     released = batch.stored.versions(plan.table, among=members.few(members.rows.where(gets_row).select("token")))
     return Changes(members.rows.where(f"is_new AND NOT {gets_row}"), released)
 

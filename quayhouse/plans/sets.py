@@ -14,7 +14,7 @@ from quayhouse.model import records
 from quayhouse.model.fields import Record
 from quayhouse.model.sequences import UNDER_INVOICE, UNDER_SHIPMENT, UNDER_SUB, row_key
 from quayhouse.model.tables import LOAD_ORDER, Table
-from quayhouse.operators.joins import broadcast_if_few
+from quayhouse.operators.joins import broadcast_or_shuffle
 from quayhouse.operators.lists import unnest, unnest_firsts
 from quayhouse.operators.merges import Changes, insert_absent
 from quayhouse.operators.picking import last_per
@@ -165,7 +165,7 @@ def replaced_rows(batch: Batch, table: Table) -> DataFrame | None:
         f" AND (_family IS NULL OR (_family = doc_source AND {parent_count} = 1))"
     )
     stored = batch.stored.versions(table, within=batch.within(*parents))
-    return stored.join(broadcast_if_few(scopes, at_most), F.expr(in_scope), "left_semi")
+    return stored.join(broadcast_or_shuffle(scopes, at_most), F.expr(in_scope), "left_semi")
 
 
 def replace_sets(batch: Batch, plan: Plan) -> Changes:

@@ -18,7 +18,7 @@ from quayhouse.plans import keys, sets
 from quayhouse.plans.batch import Batch, Plan, Step
 from quayhouse.quality.declarations import DeclaredValues, declarations_of
 from quayhouse.quality.value_rules import unusual
-from quayhouse.scratch import Counted, materialize_counted, new_folder, write_measured
+from quayhouse.scratch import Counted, CountedBatch, materialize_counted, new_folder, write_measured
 from quayhouse.sources.documents import classify_files
 from quayhouse.sources.xml_reader import Shape
 from quayhouse.warehouse.store import Run, Snapshot
@@ -125,7 +125,7 @@ def _with_later_versions(batch: Batch, own_folder: str, own: Mapping) -> Batch:
     xml_bytes = own["bytes"] + seen["bytes"]
     both = _read(spark, batch.parsed.rows.schema, xml_bytes, own_folder, folder).where("reason IS NULL")
     mention_count = batch.mention_count + seen["mentions"]
-    return replace(batch, parsed=Counted(both, count), mention_count=mention_count, spans=_spans(own, seen))
+    return replace(batch, parsed=CountedBatch(both, count), mention_count=mention_count, spans=_spans(own, seen))
 
 
 def stage(
@@ -153,8 +153,8 @@ def stage(
         seen = write_measured(parsed, folder, **_MEASURES)
     run.notes["last_run"] = {"files": seen["files"], "documents": seen["documents"]}
 
-    arrived = Counted(_read(spark, parsed.schema, seen["bytes"], folder), seen["files"])
-    documents = Counted(arrived.rows.where("reason IS NULL"), seen["documents"])
+    arrived = CountedBatch(_read(spark, parsed.schema, seen["bytes"], folder), seen["files"])
+    documents = CountedBatch(arrived.rows.where("reason IS NULL"), seen["documents"])
     batch = Batch(run, tuple(plans), work_folder, arrived, documents, seen["mentions"], _spans(seen))
     if own_parts or not documents.count:
         return batch

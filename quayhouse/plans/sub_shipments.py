@@ -18,7 +18,7 @@ from quayhouse.operators.pruning import Spans, bucket_spans, key_buckets
 from quayhouse.plans.batch import Batch, Plan, SetRule, Step
 from quayhouse.plans.headers import by_precedence
 from quayhouse.plans.sets import child_rows, taken_members
-from quayhouse.scratch import Counted, materialize, materialize_measured
+from quayhouse.scratch import Counted, CountedBatch, materialize, materialize_measured
 from quayhouse.session import run_together
 from quayhouse.warehouse.store import Run
 
@@ -70,7 +70,7 @@ def _with_spans(run: Run, subs: DataFrame, stored_key: str, work_folder: str) ->
     highest = last_row_key(run.notes["highest_keys"]["document"])
     known = key_buckets(stored_key, highest)
     subs, measured = materialize_measured(subs, "subs", work_folder, count="count(1)", known=known)
-    return Counted(subs, measured["count"]), {"sub_shipment_key": bucket_spans(measured["known"], highest)}
+    return CountedBatch(subs, measured["count"]), {"sub_shipment_key": bucket_spans(measured["known"], highest)}
 
 
 def settle_subs(batch: Batch) -> Batch:

@@ -59,7 +59,8 @@ def of_invoices(stored: Snapshot, rows: DataFrame) -> DataFrame:
 
 def of_shipments(stored: Snapshot, rows: DataFrame) -> DataFrame:
     """The rows whose shipment exists, with its `shipment_ref`."""
-    return rows.join(members(stored, tables.SHIPMENTS).toDF("shipment_key", "shipment_ref"), "shipment_key")
+    shipments = members(stored, tables.SHIPMENTS).toDF("shipment_key", "shipment_ref")
+    return rows.join(stored.for_join(shipments, tables.SHIPMENTS), "shipment_key")
 
 
 def under_headers(stored: Snapshot, table: Table) -> DataFrame:
@@ -78,7 +79,7 @@ def of_headers(stored: Snapshot, rows: DataFrame) -> DataFrame:
         members(stored, owner).selectExpr(f"'{kind}' AS parent_kind", "key AS parent_key", "code AS business_key")
         for kind, owner in (("invoice", tables.INVOICES), ("shipment", tables.SHIPMENTS))
     )
-    return rows.join(parents, ["parent_key", "parent_kind"])
+    return rows.join(stored.for_join(parents, tables.INVOICES, tables.SHIPMENTS), ["parent_key", "parent_kind"])
 
 
 def of_documents(stored: Snapshot, table: Table) -> DataFrame:

@@ -91,3 +91,17 @@ def test_few_spans_cover_all_keys(spark):
     noted_buckets = spark.createDataFrame(zip([*found, None]), "key BIGINT").selectExpr(key_buckets("key", 10**12))
     spans = bucket_spans(noted_buckets.first()[0], 10**12)
     assert len(spans) == MAX_SPANS and all(any(low <= key <= high for low, high in spans) for key in found)
+
+
+def test_a_large_batch_is_not_broadcast_for_the_small_size_of_its_files(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    write, plans = store.Run._write, {}
+
+    def watched(run, table, rows, **measures):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(run, table, rows, **measures)
+
+    monkeypatch.setattr(store.Run, "_write", watched)
+    day = {f"20250701/AR_{number}.xml": noted(f"N{number:08}", "new") for number in range(8, 13)}
+    assert load(history(spark, 10), files_frame(spark, day), PLANS).after.read(tables.NOTES).count() == 12
+    assert not any("BroadcastExchange" in plans[plan.table] for plan in PLANS)
