@@ -101,7 +101,7 @@ def orphan_counts(stored: Snapshot, columns: dict[Table, Iterable[str]], by_dime
         .groupBy("check_no", "value")
         .count()
         .withColumn("owner_no", F.expr(owner_no))
-        .join(known, ["owner_no", "value"], "left")
+        .join(stored.for_join(known, *keyed), ["owner_no", "value"], "left")
         .withColumn("is_orphan", F.expr(f"value IS NOT NULL AND {is_unknown}"))
     )
     every_check = stored.spark.range(0, len(checks), 1, 1).selectExpr("CAST(id AS INT) AS check_no", "0L AS count")

@@ -26,31 +26,34 @@ def _parents(table: Table) -> Sequence[str]:
     return ("org_key",) if table is tables.REGISTRATIONS else table.parents
 
 
-def _bad_keys(run: Run, table: Table, columns: Sequence[str]) -> DataFrame:
-    """Per row that has any, `faults`: a map from each key column that finds no fit row to the reason."""
-    stored, owners = run.before, {name: referenced_table(table, name) for name in columns}
+def _judged_keys(run: Run, table: Table, columns: Sequence[str], owner: Table) -> DataFrame:
+    """A row per key in some columns that refer to one table, with the `reason` if it finds no fit row there."""
+    stored = run.before
     entries = (
-        f"'{name}', '{owner.name}', '{table.fields[name].entity if owner is tables.CODES else ''}', bigint({name})"
-        for name, owner in owners.items()
+        f"'{name}', '{table.fields[name].entity if owner is tables.CODES else ''}', bigint({name})" for name in columns
     )
-    values = f"stack({len(owners)}, {', '.join(entries)}) AS (column_name, owner, wanted, value)"
-    known = [
-        stored.read(owner).selectExpr(f"'{owner.name}' AS owner", f"{owner.key[0]} AS value", kind_of_member(owner))
-        for owner in {*owners.values()} - {tables.CALENDAR}
-    ]
-    if tables.SUB_SHIPMENTS in owners.values():
-        gone = run.removed(tables.SUB_SHIPMENTS).toDF("value")
-        known.append(gone.selectExpr("value", f"'{tables.SUB_SHIPMENTS.name}' AS owner", "'removed' AS kind"))
-    known = union_all(known).groupBy("owner", "value").agg(F.expr("max(kind) AS kind"))
-    is_day = is_calendar_date("value")
-    reason = f"""CASE WHEN owner = '{tables.CALENDAR.name}' THEN if({is_day}, NULL, 'not_in_calendar')
-                      WHEN kind IS NULL THEN 'unknown'
-                      WHEN kind = 'removed' THEN 'parent_removed'
-                      WHEN kind != wanted THEN 'wrong_dimension' END AS reason"""
+    values = f"stack({len(columns)}, {', '.join(entries)}) AS (column_name, wanted, value)"
     keys = stored.read(table).selectExpr(*table.key, values).where("value IS NOT NULL")
+    if owner is tables.CALENDAR:
+        reason = f"if({is_calendar_date('value')}, NULL, 'not_in_calendar') AS reason"
+        return keys.selectExpr(*table.key, "column_name", reason)
+    known = stored.read(owner).selectExpr(f"{owner.key[0]} AS value", kind_of_member(owner))
+    if owner is tables.SUB_SHIPMENTS:
+        known = known.union(run.removed(owner).selectExpr("*", "'removed' AS kind"))
+    known = stored.for_join(known.groupBy("value").agg(F.expr("max(kind) AS kind")), owner)
+    reason = """CASE WHEN kind IS NULL THEN 'unknown'
+                     WHEN kind = 'removed' THEN 'parent_removed'
+                     WHEN kind != wanted THEN 'wrong_dimension' END AS reason"""
+    return join_back(keys, known, ["value"], "left").selectExpr(*table.key, "column_name", reason)
+
+
+def _bad_keys(run: Run, table: Table, columns: Sequence[str]) -> DataFrame:
+    """Per row that has any, `faults`: a map from each key column that finds no fit row to the reason."""
+    by_owner = {}
+    for name in columns:
+        by_owner.setdefault(referenced_table(table, name), []).append(name)
     return (
-        join_back(keys, known, ["owner", "value"], "left")
-        .selectExpr(*table.key, "column_name", reason)
+        union_all(_judged_keys(run, table, own, owner) for owner, own in by_owner.items())
         .where("reason IS NOT NULL")
         .groupBy(*table.key)
         .agg(F.expr("map_from_entries(collect_set(struct(column_name, reason))) AS faults"))
@@ -76,14 +79,14 @@ def _repair(run: Run, table: Table, work: str) -> DataFrame:
     judged = (
         run.before.read(table)
         .select(*dict.fromkeys([*columns, *table.required, *_parents(table)]))
-        .join(_bad_keys(run, table, foreign), key, "left")
+        .join(run.before.for_join(_bad_keys(run, table, foreign), table), key, "left")
         .selectExpr("*", f"struct({', '.join(columns)}) AS original", f"{_removal(table)} AS removal")
         .withColumns({name: value for name, value in cleared.items() if name not in _parents(table)})
     )
     if table in STORED_CHILDREN:
         same, judged = [name for name in natural_key(table)[0] if name in columns], materialize(judged, "judged", work)
         groups = judged.where("removal IS NULL").groupBy(*same).agg(F.min(key).alias("kept"), F.count("*").alias("n"))
-        judged = join_back(judged, groups.where("n > 1"), same, "left")
+        judged = join_back(judged, run.before.for_join(groups.where("n > 1"), table), same, "left")
         judged = judged.withColumn("removal", F.expr(f"coalesce(removal, if({key} > kept, 'duplicate', NULL))"))
     changed = materialize(judged.where("removal IS NOT NULL OR faults IS NOT NULL"), "changed", work)
     staying, removed = changed.where("removal IS NULL"), changed.where("removal IS NOT NULL")

@@ -1,6 +1,9 @@
 """The repair changes what a row-by-row repair would, and a second one changes nothing."""
 
+from quayhouse.quality import repair
+from quayhouse.quality.integrity import audit
 from quayhouse.quality.repair import REPAIRED, repair_tables
+from quayhouse.warehouse import store
 from quayhouse.warehouse.setup import working_copy
 from tests.brute_force.terms import calendar
 from tests.compare import assert_rows
@@ -54,3 +57,18 @@ def test_repair(spark, sample):
     assert len({row[3] for row in expected}) >= 5
     assert_rows(repair_tables(warehouse).select("table_name", "row_key", "column_name", "reason"), expected)
     assert repair_tables(warehouse).isEmpty()
+
+
+def test_large_tables_are_repaired_and_audited_without_a_broadcast(spark, hostile, monkeypatch):
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
+    warehouse, materialize = working_copy(spark, hostile.location), repair.materialize
+    steps = [audit(warehouse.snapshot())]
+
+    def watched(rows, *others):
+        steps.append(rows)
+        return materialize(rows, *others)
+
+    monkeypatch.setattr(repair, "materialize", watched)
+    changes = repair_tables(warehouse).select("table_name", "row_key", "column_name", "reason")
+    assert_rows(changes, [row[:4] for row in repaired_row_by_row(hostile)])
+    assert not any("BroadcastExchange" in rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
