@@ -14,7 +14,7 @@ from quayhouse.operators.picking import last_per
 from quayhouse.scratch import work_folder
 from quayhouse.sources.inbox import inbox_of
 from quayhouse.sources.xml_reader import Clean
-from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, documents_in, replay, with_state
+from quayhouse.streaming.runner import BY_BACKLOG, StreamJob, documents_in, replay, with_state
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
 from quayhouse.warehouse.store import Run, Warehouse
@@ -96,7 +96,7 @@ def _update_balances(run: Run, files: DataFrame) -> None:
 BALANCES = StreamJob(_update_balances, set_up=_seed_balances, family="AR")
 
 
-def stream_open_receivables(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_open_receivables(spark: SparkSession, data_dir: str, files_per_batch: int = BY_BACKLOG) -> DataFrame:
     """Keep the open balances current, starting from the stored invoices. A new version retracts the old amount.
 
     Returns the number of open invoices and their sum per company and currency.

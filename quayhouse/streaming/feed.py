@@ -12,7 +12,7 @@ from quayhouse.operators.joins import union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.scratch import materialize_counted, work_folder
 from quayhouse.sources.inbox import day_files, inbox_of
-from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, replay
+from quayhouse.streaming.runner import BY_BACKLOG, StreamJob, replay
 from quayhouse.warehouse.setup import empty_warehouse, working_copy
 from quayhouse.warehouse.store import Run
 
@@ -100,7 +100,7 @@ DELIVERIES = StreamJob(_log_deliveries)
 HOURS = StreamJob(lambda run, hours: run.apply(HOURLY_FILES, Changes(hours)), _count_by_hour, unread=("content",))
 
 
-def stream_ingestion_log(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_ingestion_log(spark: SparkSession, data_dir: str, files_per_batch: int = BY_BACKLOG) -> DataFrame:
     """Recognize files that are sent again, however much later, and keep one entry per file name.
 
     Returns each name with how often it came, with how many different contents, when first, and if it was logged.
@@ -109,7 +109,7 @@ def stream_ingestion_log(spark: SparkSession, data_dir: str, files_per_batch: in
     return stored.read(DELIVERY_LOG).drop("updated_at")
 
 
-def stream_hourly_files(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_hourly_files(spark: SparkSession, data_dir: str, files_per_batch: int = BY_BACKLOG) -> DataFrame:
     """Watch the feed by the hour in which files were produced. One that lands days later still counts in its own hour.
 
     Returns, per family and hour, the files, those that took over a day to land, and the longest lag.

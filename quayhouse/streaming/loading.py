@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayhouse.plans.load import merge_files
 from quayhouse.sources.inbox import inbox_of
-from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, replay, spread_batch
+from quayhouse.streaming.runner import BY_BACKLOG, StreamJob, replay, spread_batch
 from quayhouse.warehouse import views
 from quayhouse.warehouse.setup import working_copy
 
 LOAD = StreamJob(lambda run, files: merge_files(run, spread_batch(files)))
 
 
-def stream_load(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_load(spark: SparkSession, data_dir: str, files_per_batch: int = BY_BACKLOG) -> DataFrame:
     """Stream the inbox into every table, so that the warehouse need not wait for the end of the day.
 
     It is the batch load, run per micro-batch, and ends as that would: load order decides, not arrival. Returns

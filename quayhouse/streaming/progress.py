@@ -13,7 +13,7 @@ from quayhouse.operators.picking import last_per
 from quayhouse.scratch import work_folder
 from quayhouse.sources.inbox import inbox_of
 from quayhouse.sources.xml_reader import Each
-from quayhouse.streaming.runner import FILES_PER_BATCH, StreamJob, documents_in, replay, with_state
+from quayhouse.streaming.runner import BY_BACKLOG, StreamJob, documents_in, replay, with_state
 from quayhouse.warehouse.setup import empty_warehouse
 from quayhouse.warehouse.store import Run
 
@@ -60,7 +60,7 @@ def _track_shipments(run: Run, files: DataFrame) -> None:
 PROGRESS = StreamJob(_track_shipments, family="CSL")
 
 
-def stream_shipment_milestones(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_shipment_milestones(spark: SparkSession, data_dir: str, files_per_batch: int = BY_BACKLOG) -> DataFrame:
     """Track each shipment as its documents arrive. An older version that arrives later changes nothing.
 
     Returns, per shipment, how many of its milestones are reached, the last event with its day, and the next one.
