@@ -76,6 +76,7 @@ def applied_versions(stored: Snapshot) -> DataFrame:
         "file_name AS last_file_name",
         "amount",
     )
+    facts = stored.for_join(facts, tables.DOCUMENTS, tables.INVOICES, tables.SHIPMENTS)
     return applied.join(facts, ["family", "business_key"])
 
 

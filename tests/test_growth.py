@@ -105,3 +105,11 @@ def test_a_large_batch_is_not_broadcast_for_the_small_size_of_its_files(spark, m
     day = {f"20250701/AR_{number}.xml": noted(f"N{number:08}", "new") for number in range(8, 13)}
     assert load(history(spark, 10), files_frame(spark, day), PLANS).after.read(tables.NOTES).count() == 12
     assert not any("BroadcastExchange" in plans[plan.table] for plan in PLANS)
+
+
+def test_many_changed_rows_are_not_broadcast_when_a_table_is_read(spark, monkeypatch):
+    day = files_frame(spark, {"20250701/AR_1.xml": invoice("N00000001")})
+    stored = load(history(spark, 10), day, PLANS[:1]).after
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", 0)
+    rows = stored.read(tables.INVOICES)
+    assert len(rows.collect()) == 10 and "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
