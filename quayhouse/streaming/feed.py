@@ -8,7 +8,7 @@ from quayhouse.functions import dates, file_names
 from quayhouse.model import tables
 from quayhouse.model.fields import BIGINT, BOOLEAN, INT, STRING, derived
 from quayhouse.model.tables import Table
-from quayhouse.operators.joins import union_all
+from quayhouse.operators.joins import broadcast_or_shuffle, union_all
 from quayhouse.operators.merges import Changes
 from quayhouse.scratch import materialize_counted, work_folder
 from quayhouse.sources.inbox import day_files, inbox_of
@@ -51,7 +51,8 @@ def _log_deliveries(run: Run, files: DataFrame) -> None:
     )
     with work_folder(run.warehouse.spark) as folder:
         arrived = materialize_counted(per_content, "deliveries", folder)
-        names, contents = arrived.few(arrived.rows.select("file_name")), arrived.rows.select(*DELIVERED_CONTENTS.key)
+        names = broadcast_or_shuffle(arrived.rows.select("file_name"), 2 * arrived.count)
+        contents = arrived.rows.select(*DELIVERED_CONTENTS.key)
         known = run.before.read(DELIVERED_CONTENTS, among=names)
         run.apply(DELIVERED_CONTENTS, Changes(contents.join(known, list(DELIVERED_CONTENTS.key), "left_anti")))
         contributions = [
